@@ -14,6 +14,8 @@ ROWS_PER_FILE = 1_000_000
 
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the export in ``folder``. Values may span lines, so a reader cannot split a file, and they stay small."""
+    if len(rows.columns) - len(partition_by) < 2:
+        raise ValueError("an export needs two columns in its files, because a lone null would be a blank line")
     writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).mode("overwrite")
     writer.options(
         **_DIALECT,
