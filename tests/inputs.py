@@ -29,7 +29,13 @@ SCHEMAS = {
         ]
     ),
     "refresh_runs": pa.schema(
-        [("run_id", pa.int64()), ("source_path_sales", TEXT), ("start_date", TEXT), ("end_date", TEXT), ("requested_at", TIME)]
+        [
+            ("run_id", pa.int64()),
+            ("source_path_sales", TEXT),
+            ("start_date", TEXT),
+            ("end_date", TEXT),
+            ("requested_at", TIME),
+        ]
     ),
     "feast_days": pa.schema([("holiday_name", TEXT), ("month_number", pa.int32()), ("day_of_month", pa.int32())]),
 }
@@ -63,7 +69,9 @@ def correction(correction_id: int, transaction_id: str | None, changed_at: datet
 
 def frame(spark: SparkSession, rows: list[dict], table: str = "pos_records") -> DataFrame:
     schema = SCHEMAS[table]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, schema), from_arrow_schema(schema, prefer_timestamp_ntz=True))
+    return spark.createDataFrame(
+        pa.Table.from_pylist(rows, schema), from_arrow_schema(schema, prefer_timestamp_ntz=True)
+    )
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
@@ -79,21 +87,24 @@ ODD_VALUES = {
     "transaction_id": ["", " T1", "error", " ERROR"],
     "item": [" Tea ", "tea", "\tTea", "Other", "", "  ", " UNKNOWN ", "Café", "Cafe\u0301", "\U0001f950", "\uff21"]
     + ['a,"b"\r\nc\\', "note " * 800],
-    "quantity": ["0", "-1", "+2", " 3 ", "\t4\n", "2.0", "two", "2147483647", "2147483648", "-2147483648", "\u0663", ""],
+    "quantity": ["0", "-1", "+2", " 3 ", "\t4\n", "2.0", "two"]
+    + ["2147483647", "2147483648", "-2147483648", "\u0663", ""],
     "price_per_unit": ["0", "-1.5", "1e2", "1.550E+00", ".5", "5.", "NaN", "Infinity", "2,50", "0.00005", "-0.00005"]
     + ["0.0001", "1e-30", "1e400", " 2.5\t", "2.5f", "0x10", "1_000", ".", "99999999999999.9999", "100000000000000"],
     "payment_method": ["Wallet", "Voucher", " Cash", "card", " ERROR", "Unknown", ""],
     "location": ["Quay ", "QUAY", "Park, North", " UNKNOWN", "Unknown", "", "\U0001f3d6", "\uff21"],
     "transaction_date": ["2023-12-31", "2024-01-01", "2025-12-31", "2026-01-01", "2024-02-29", "2024", "2025-2"]
-    + ["2024-02-30", "2024-1-5 x", "2024-12-25T", " 2024-12-30\n", "20240105", "31/01/2024", "+2024-01-01", "12024-01-01"]
-    + ["1500-06-01", "9999-12-31", "0000-01-01", "2024-01 x", "2024-03-31T02:30:00", ""],
+    + ["2024-02-30", "2024-1-5 x", "2024-12-25T", " 2024-12-30\n", "20240105", "31/01/2024", "+2024-01-01"]
+    + ["12024-01-01", "1500-06-01", "9999-12-31", "0000-01-01", "2024-01 x", "2024-03-31T02:30:00", ""],
 }
 ODD_VALUES["total_spent"] = ODD_VALUES["price_per_unit"]
 
 
 def _sale(rng: random.Random, day: date) -> dict:
     """A sale from a small menu, in which one value in five is missing or odd."""
-    item, price = rng.choice([("Tea", 1.5), ("Tea", 1.5), ("Tea", 1.65), ("Bun", 1.1), ("Soup", 4.25), ("Sample", None)])
+    item, price = rng.choice(
+        [("Tea", 1.5), ("Tea", 1.5), ("Tea", 1.65), ("Bun", 1.1), ("Soup", 4.25), ("Sample", None)]
+    )
     quantity = rng.randint(1, 4)
     sale = {
         "transaction_id": "T0" if rng.random() < 0.2 else f"T{rng.randrange(300)}",
@@ -165,7 +176,8 @@ def _files(rng: random.Random) -> list[dict]:
         value = (value or "").translate({ord(char): " " for char in '"\r\n'})
         return f'"{value}"' if "," in value or rng.random() < 0.05 else value
 
-    contents = ["", "\ufeff", " \n\r\n", HEADER, f"\ufeff\n{HEADER}\r\n", "n,big,x,day\n1,3000000000,NaN,2024-02-29\n-2,+1,1e3,\n"]
+    contents = ["", "\ufeff", " \n\r\n", HEADER, f"\ufeff\n{HEADER}\r\n"]
+    contents += ["n,big,x,day\n1,3000000000,NaN,2024-02-29\n-2,+1,1e3,\n"]
     for number in range(24):
         layout = layouts[number % len(layouts)]
         lines = [",".join(layout)]
@@ -179,11 +191,15 @@ def _files(rng: random.Random) -> list[dict]:
     contents += ["", contents[8], contents[8], contents[9] + "\n"]
     arrivals = [datetime(2024, 2, 1, 0, 0, 0, 7), datetime(2024, 7, 1), datetime(2025, 1, 1), datetime(2025, 9, 1)]
     names = [*(f"inbox/d{number % 3}/{number}.csv" for number in range(len(contents) - len(names))), *names]
-    return [{"file_name": name, "arrived_at": rng.choice(arrivals), "content": text} for name, text in zip(names, contents)]
+    return [
+        {"file_name": name, "arrived_at": rng.choice(arrivals), "content": text} for name, text in zip(names, contents)
+    ]
 
 
 def _runs(rng: random.Random) -> list[dict]:
-    paths = ["inbox/a/", "inbox/a", "inbox/", "i", "in_ox/%/", "INBOX/", " inbox/", "inbox/a/1", "outbox/", "", "  ", None]
+    paths = [
+        "inbox/a/", "inbox/a", "inbox/", "i", "in_ox/%/", "INBOX/", " inbox/", "inbox/a/1", "outbox/", "", "  ", None
+    ]
     days = ["2024-01-01", "2024-2-29", " 2024-12-25 23:59", "2025", "2025-06-30", "2025-12-31", "1999-12-01", "2040-12"]
     days += [None, "", "today", "2025-02-29", "2025-12-31'); --"]
     settings = ((rng.choice(paths), rng.choice(days), rng.choice(days)) for _ in range(80))

@@ -7,6 +7,7 @@ from fractions import Fraction
 from itertools import product
 from math import trunc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from tests.inputs import NOON, frame, record
 from tillhouse.columns import SALE_COLUMNS, with_double_amounts
 from tillhouse.plans.layers import gold, silver
 from tillhouse.plans.layers.calendar import dim_calendar
+from tillhouse.plans.quality.precision import float_drift
 from tillhouse.settings import REPORT_PERIOD, Period
 
 SALES = """\
@@ -100,7 +102,7 @@ def test_every_fact_finds_its_dimensions(clean):
 
 
 def test_the_financial_rule_reports_its_counts(warehouse, raw):
-    assert silver.store_clean_sales(warehouse, raw, silver.item_prices(raw), NOON) == {"kept": 14, "dropped": 4}
+    assert silver.store_clean_sales(warehouse, silver.repaired_records(raw)) == {"kept": 14, "dropped": 4}
 
 
 def test_a_missing_column_is_named(raw):
@@ -115,6 +117,38 @@ def test_columns_that_a_reader_has_typed_are_accepted(spark):
     assert_rows(silver.standardize(typed).select("quantity", "transaction_date"), [(2, date(2025, 6, 14))])
 
 
+def test_other_markers_and_labels(spark):
+    conventions = silver.Conventions(markers=("n/a",), other_item="Misc", unknown="?")
+    raw = frame(spark, [record(item="n/a", location="n/a", price_per_unit="9"), record(item="ERROR", location=None)])
+    assert_rows(
+        silver.clean_sales(raw, conventions=conventions).select("item", "location"), [("Misc", "?"), ("ERROR", "?")]
+    )
+    assert_rows(silver.item_prices(raw, conventions=conventions).select("item"), [("ERROR",)])
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_float_money_loses_a_unit_where_decimals_do_not(configure, raw, clean, ansi):
+    configure({"spark.sql.ansi.enabled": ansi})
+    with_floats = silver.clean_sales(raw, conventions=silver.Conventions(float_money=True))
+    exact, floats = (sales.select("transaction_id", "quantity") for sales in (clean, with_floats))
+    assert_rows(floats.exceptAll(exact), [("T15", 2)])
+    assert_rows(exact.exceptAll(floats), [("T15", 3)])
+
+
+def test_float_drift(spark):
+    records = [
+        record("same"),
+        record("loses a unit", quantity=None, price_per_unit="1.1", total_spent="3.3"),
+        record("gains half a cent", total_spent="131072.01"),
+        record("spoils the sums", total_spent="NaN"),
+        record("kept only as float", item=None, price_per_unit=None, total_spent="1e15"),
+    ]
+    rounding = sum(float(np.float32(total)) - total for total in (3.3, 131072.01))
+    expected = (date(2025, 6, 1), 5, 1, 1, 1, -1 + 2, float(np.float32(1e15)) + rounding)
+    assert_rows(float_drift(frame(spark, records)), [expected])
+    assert_rows(float_drift(frame(spark, records[:4])).select("revenue_drift"), [(rounding,)])
+
+
 def to_cents(amount: Fraction) -> Decimal | None:
     cents = trunc(amount * 100 + Fraction(1 if amount > 0 else -1, 2))
     return Decimal(cents) / 100 if abs(cents) < 10**16 else None
@@ -145,7 +179,9 @@ def test_repairs_agree_with_exact_fractions_for_every_combination(spark):
 def test_calendar(spark):
     calendar = dim_calendar(spark, REPORT_PERIOD, NOON)
     assert calendar.agg(F.count("*"), F.count_if("is_weekend"), F.count_if("is_holiday")).first() == (731, 208, 18)
-    attributes = ["date_key", "day_of_week", "month_year", "quarter_year", "week_of_year", "day_of_year", "holiday_name"]
+    attributes = [
+        "date_key", "day_of_week", "month_year", "quarter_year", "week_of_year", "day_of_year", "holiday_name"
+    ]
     assert_rows(
         calendar.where("date_key IN (20240106, 20240229, 20241230)").select(attributes),
         [

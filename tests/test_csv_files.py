@@ -14,7 +14,10 @@ from tillhouse.plans.layers.bronze import HEADERS
 from tillhouse.sources.archive import archived_name, pack, unpack
 from tillhouse.sources.csv_files import CsvFolder, WholeFiles, read_uniform_csv
 from tillhouse.sources.datasets import read_deliveries
-from tillhouse.sources.exports import read_csv, write_csv
+from tillhouse.sources.exports import export_csv
+from tillhouse.sources.warehouse import Table
+
+EXPORT = Table("gold", "export", "Texts", partition_by=("part",))
 
 
 def files(spark, **contents: str) -> WholeFiles:
@@ -105,17 +108,17 @@ def test_the_uniform_reader_refuses_to_swap_columns(spark, tmp_path):
         read_uniform_csv(spark, str(tmp_path)).collect()
 
 
-def test_an_export_reads_back_exactly_and_a_rerun_replaces_it(spark, tmp_path: Path):
+def test_an_export_reads_back_exactly_and_a_rerun_replaces_it(spark, warehouse):
     texts = [None, "", " ", ' a,"b" ', "x\r\ny\rz\n", "\\", '\\"', "#", "null", "\ufeffñ", "text"]
     values = [(text, text, number % 2) for number, text in enumerate(texts)]
     rows = spark.createDataFrame(values, "first string, last string, part int")
-    write_csv(rows.withColumn("part", F.lit(7)), str(tmp_path / "out"), ["part"])
-    write_csv(rows, str(tmp_path / "out"), ["part"])
-    assert sorted(path.name for path in (tmp_path / "out").glob("part=*")) == ["part=0", "part=1"]
-    assert rows_of(read_csv(spark, str(tmp_path / "out"), rows.schema)) == rows_of(rows)
+    export_csv(warehouse, EXPORT, rows.withColumn("part", F.lit(7)))
+    assert rows_of(export_csv(warehouse, EXPORT, rows)) == rows_of(rows)
+    exported = Path(warehouse.location(EXPORT).removeprefix("file:")).glob("*/*.csv")
+    assert sorted(path.parent.name for path in exported) == ["part=0", "part=1"]
 
 
-def test_an_export_refuses_a_lone_column_whose_nulls_would_be_lost(spark, tmp_path):
+def test_an_export_refuses_a_lone_column_whose_nulls_would_be_lost(spark, warehouse):
     rows = spark.createDataFrame([(None, 0)], "text string, part int")
     with pytest.raises(ValueError, match="two columns"):
-        write_csv(rows, str(tmp_path / "out"), ["part"])
+        export_csv(warehouse, EXPORT, rows)

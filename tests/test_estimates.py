@@ -38,18 +38,16 @@ def grouped(pairs) -> dict:
 def positions_off(values: list[float], estimate: float, share: Fraction) -> int:
     """How far the nearest position of the estimate is from that of the true quantile. It must be one of the values."""
     ordered = sorted(values)
-    first, last, wanted = bisect_left(ordered, estimate) + 1, bisect_right(ordered, estimate), ceil(share * len(ordered))
+    first, last = bisect_left(ordered, estimate) + 1, bisect_right(ordered, estimate)
+    wanted = ceil(share * len(ordered))
     assert first <= last
     return max(first - wanted, wanted - last, 0)
 
 
 def test_distinct_transactions_are_within_five_percent(spark, data_dir):
     sales = read_period_sales(spark, data_dir)
-    ids = grouped(
-        (key, id)
-        for location, month, id in rows_of(sales.select("location", F.trunc("transaction_date", "month"), "transaction_id"))
-        for key in product((location, None), (month, None))
-    )
+    rows = rows_of(sales.select("location", F.trunc("transaction_date", "month"), "transaction_id"))
+    ids = grouped((key, id) for location, month, id in rows for key in product((location, None), (month, None)))
     estimates = rows_of(distinct_transactions(sales))
     assert Counter(row[:2] for row in estimates) == Counter(ids.keys())
     for location, month, counted, distinct in estimates:
@@ -71,7 +69,9 @@ def test_ticket_quantiles_are_paid_amounts_near_the_true_position(spark, data_di
 
 
 def test_sketched_master_prices_are_near_the_true_median(spark, data_dir):
-    prices = grouped(rows_of(with_double_amounts(priced_records(read_records(spark, data_dir)).select("item", "price_per_unit"))))
+    prices = grouped(
+        rows_of(with_double_amounts(priced_records(read_records(spark, data_dir)).select("item", "price_per_unit")))
+    )
     medians = dict(rows_of(run_group_median(spark, data_dir)))
     assert medians.keys() == prices.keys()
     for item, median in medians.items():
@@ -101,7 +101,9 @@ def test_clipped_prices(spark, data_dir):
 
 
 def test_clipping_goes_on_for_as_long_as_it_takes(spark):
-    ladder = [record(item="Ladder", price_per_unit=str(price)) for price in [1] * 20 + [5**step for step in range(1, 16)]]
+    ladder = [
+        record(item="Ladder", price_per_unit=str(price)) for price in [1] * 20 + [5**step for step in range(1, 16)]
+    ]
     level = [record(item="Level", price_per_unit=price) for price in ["0.1", "0.10"] * 15]
     ladder_row, level_row = assert_clipped_as_in_python(frame(spark, ladder + level))
     assert (ladder_row[3], level_row[3]) == (15, 0)
@@ -124,7 +126,9 @@ def assert_grouped_as_in_python(raw) -> None:
         if forms[one] == forms[other] or one_edit_apart(forms[one], forms[other]):
             merged = groups[one] | groups[other]
             groups.update(dict.fromkeys(merged, merged))
-    expected = [(name, names[name], min(group, key=lambda n: (-names[n], n)), len(group)) for name, group in groups.items()]
+    expected = [
+        (name, names[name], min(group, key=lambda n: (-names[n], n)), len(group)) for name, group in groups.items()
+    ]
     assert_rows(spelling_groups(raw), expected)
 
 

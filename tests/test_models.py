@@ -14,6 +14,7 @@ from tests.inputs import frame, record
 from tillhouse.functions.dates import NATIONAL_HOLIDAYS
 from tillhouse.plans.layers.silver import dated_records, priced_records
 from tillhouse.plans.models import daily_trade, imputation, price_effects, segments
+from tillhouse.plans.models.scores import score_table
 from tillhouse.settings import REPORT_PERIOD
 from tillhouse.sources.datasets import read_records
 
@@ -37,21 +38,26 @@ def test_predicted_prices_beat_item_medians_on_held_out_records(raw):
     training = training_prices(raw)
     medians = {item: median_low(price for name, price in training if name == item) for item in dict(training)}
     overall = median_low(price for _, price in training)
-    predicted = imputation.predict_missing_prices(raw).collect()
+    rows, score = imputation.predict_missing_prices(raw)
+    predicted = rows.collect()
     held_out = [row for row in predicted if row.known_price is not None]
     assert len(held_out) == priced_records(raw).count() - len(training) < len(predicted)
     assert all(math.isfinite(row.predicted_price) for row in predicted)
     baseline = median(abs(medians.get(row.item, overall) - row.known_price) for row in held_out)
     assert median(abs(row.predicted_price - row.known_price) for row in held_out) <= 0.8 * baseline
+    assert (score.held_out, score.baseline) == (len(held_out), pytest.approx(baseline))
 
 
 def test_predicted_items_beat_the_commonest_one_on_held_out_records(raw):
     items = Counter(item for item, _ in training_prices(raw))
-    predicted = imputation.predict_missing_items(raw).collect()
+    rows, score = imputation.predict_missing_items(raw)
+    predicted = rows.collect()
     known = [row for row in predicted if row.known_item is not None]
     assert 0 < len(known) < len(predicted) and all(row.predicted_item in items for row in predicted)
     baseline = sum(row.known_item == items.most_common(1)[0][0] for row in known)
-    assert sum(row.predicted_item == row.known_item for row in known) >= 2 * baseline
+    right = sum(row.predicted_item == row.known_item for row in known)
+    assert right >= 2 * baseline
+    assert (score.model, score.baseline) == pytest.approx((right / len(known), baseline / len(known)))
 
 
 @pytest.mark.parametrize(
@@ -64,15 +70,15 @@ def test_predicted_items_beat_the_commonest_one_on_held_out_records(raw):
 def test_held_out_values_have_no_influence(awkward, predict, hidden, known):
     sound = F.col(hidden).isin("1.5", "1.50", "4.25", "Tea", "Soup") & imputation.is_held_out()
     altered = awkward.withColumn(hidden, F.when(sound, "77").otherwise(F.col(hidden)))
-    original, changed = predict(awkward), predict(altered)
+    original, changed = predict(awkward).rows, predict(altered).rows
     assert rows_of(original.select(known)) != rows_of(changed.select(known))
     assert rows_of(original.drop(known)) == rows_of(changed.drop(known))
 
 
 def test_without_training_records_there_is_no_prediction(spark):
     held_out = frame(spark, [record(ingest_datetime=datetime(2025, 6, 5))])
-    assert_rows(imputation.predict_missing_prices(held_out).select("predicted_price"), [(None,)])
-    assert_rows(imputation.predict_missing_items(held_out).select("predicted_item"), [(None,)])
+    assert_rows(imputation.predict_missing_prices(held_out).rows.select("predicted_price"), [(None,)])
+    assert_rows(imputation.predict_missing_items(held_out).rows.select("predicted_item"), [(None,)])
 
 
 def levels_by_least_squares(sales: list[tuple[str, str, float]]) -> list[tuple]:
@@ -90,7 +96,9 @@ def levels_by_least_squares(sales: list[tuple[str, str, float]]) -> list[tuple]:
 def assert_levels_as_by_least_squares(raw) -> None:
     priced = priced_records(raw)
     usable = priced.where("price_per_unit > 0 AND location <> 'Unknown'")
-    expected = levels_by_least_squares(rows_of(usable.select("item", "location", F.col("price_per_unit").cast("double"))))
+    expected = levels_by_least_squares(
+        rows_of(usable.select("item", "location", F.col("price_per_unit").cast("double")))
+    )
     actual = sorted(rows_of(price_effects.location_price_levels(priced)))
     assert [row[:2] for row in actual] == [row[:2] for row in expected]
     assert [row[2] for row in actual] == pytest.approx([row[2] for row in expected], rel=1e-8)
@@ -138,22 +146,33 @@ def test_the_forecast_beats_repeating_the_last_week(raw):
     counts = Counter(rows_of(dated.where("location <> 'Unknown'").select("location", "transaction_date")))
     stores = {store for store, day in counts if date(2025, 11, 3) <= day <= date(2025, 11, 30)}
     days = [date(2025, 12, 1) + timedelta(offset) for offset in range(28)]
-    forecasts = daily_trade.forecast_sales(dated)
+    forecasts = daily_trade.forecast_sales(dated).rows
     assert_rows(
         forecasts.drop("forecast"),
-        [(store, day, counts[store, day], counts[store, date(2025, 11, 24 + day.weekday())]) for store in stores for day in days],
+        [
+            (store, day, counts[store, day], counts[store, date(2025, 11, 24 + day.weekday())])
+            for store in stores
+            for day in days
+        ],
     )
     rows = forecasts.collect()
     assert all(0 <= row.forecast < math.inf for row in rows)
     assert sum((row.forecast - row.actual) ** 2 for row in rows) < sum((row.baseline - row.actual) ** 2 for row in rows)
 
 
+def test_a_job_stores_its_score(spark, warehouse, small_dir):
+    forecasts = daily_trade.run_forecast_daily_sales(spark, small_dir, warehouse)
+    errors = (F.avg((F.col(name) - F.col("actual")) ** 2) for name in ("forecast", "baseline"))
+    expected = ("mean_squared_error", *forecasts.agg(F.count("*"), *errors).first())
+    assert_rows(warehouse.read(score_table("daily_sales")), [expected])
+
+
 def test_the_forecast_does_not_look_ahead(awkward):
     dated = dated_records(awkward)
     known = dated.where(F.col("transaction_date") <= daily_trade.FORECAST_CUTOFF)
-    blind = rows_of(daily_trade.forecast_sales(known).drop("actual"))
+    blind = rows_of(daily_trade.forecast_sales(known).rows.drop("actual"))
     assert blind
-    assert_rows(daily_trade.forecast_sales(dated).drop("actual"), blind)
+    assert_rows(daily_trade.forecast_sales(dated).rows.drop("actual"), blind)
 
 
 def test_planted_days_are_found_but_weekends_holidays_and_the_season_are_not(spark):

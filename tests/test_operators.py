@@ -32,7 +32,8 @@ def names(spark):
 
 
 def largest_task(rows) -> int:
-    return rows.groupBy(F.spark_partition_id()).agg(F.count("name"), F.count("*").alias("rows")).agg(F.max("rows")).first()[0]
+    tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.count("name"))
+    return max(task.rows for task in tasks.collect())
 
 
 @pytest.mark.parametrize("threshold", ["10m", "100k"])
@@ -61,14 +62,18 @@ def test_semi_and_anti_lookups_divide_the_rows(as_if_large, skewed, names):
 
 def test_running_aggregates_carry_over_between_slices(spark, as_if_large):
     rng = random.Random(0)
-    rows = [(rng.choice(["hot"] * 6 + ["a", "z", None]), order, rng.choice([None, *range(-5, 50)])) for order in range(400)]
+    rows = [
+        (rng.choice(["hot"] * 6 + ["a", "z", None]), order, rng.choice([None, *range(-5, 50)])) for order in range(400)
+    ]
     expected = []
     for key, order, value in rows:
         before = [other for k, o, other in rows if k == key and o > order and other is not None]
         expected.append((key, order, value, sum(before), min(before, default=None)))
     frame = spark.createDataFrame(rows, "key string, order int, value int")
     value = F.col("value")
-    assert_rows(with_preceding(frame, ["key"], [F.desc("order")], sums={"sum": value}, minimums={"min": value}), expected)
+    assert_rows(
+        with_preceding(frame, ["key"], [F.desc("order")], sums={"sum": value}, minimums={"min": value}), expected
+    )
 
 
 def test_counts_in_ranges_include_both_bounds(spark, as_if_large):
@@ -81,7 +86,9 @@ def test_counts_in_ranges_include_both_bounds(spark, as_if_large):
         expected.append((number, key, len(times), min(times, default=None)))
     counted = count_in_ranges(
         spark.createDataFrame(ranges, "number int, key string, low int, high int"),
-        spark.createDataFrame([(*event, copies) for event, copies in events.items()], "key string, time int, copies long"),
+        spark.createDataFrame(
+            [(*event, copies) for event, copies in events.items()], "key string, time int, copies long"
+        ),
         "key",
     )
     assert_rows(counted, expected)
@@ -89,14 +96,18 @@ def test_counts_in_ranges_include_both_bounds(spark, as_if_large):
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(0).sample(range(100), 100)
-    links = [*pairwise(chain), *((299, spoke) for spoke in range(200, 299)), (300, 301), (301, 302), (302, 300), (400, 400)]
+    links = [
+        *pairwise(chain), *((299, spoke) for spoke in range(200, 299)), (300, 301), (301, 302), (302, 300), (400, 400)
+    ]
     expected = [(node, node // 100 * 100) for node in (*range(1, 100), *range(201, 300), 301, 302)]
     assert_rows(connected_components(spark.createDataFrame(links, "one int, other int")), expected)
 
 
 def test_lower_median_is_the_lower_middle_value_and_ignores_nulls(spark):
     groups = {"even": [4, 1, 3, 2], "odd": [5, 5, 1], "gaps": [None, None, 7, 9], "none": [None]}
-    rows = spark.createDataFrame([(key, value) for key, values in groups.items() for value in values], "key string, value int")
+    rows = spark.createDataFrame(
+        [(key, value) for key, values in groups.items() for value in values], "key string, value int"
+    )
     assert_rows(lower_median(rows, ["key"], "value", "median"), [("even", 2), ("odd", 5), ("gaps", 7), ("none", None)])
 
 
@@ -124,11 +135,18 @@ def versions(spark):
 
 def test_keyed_changes_reject_null_and_repeated_keys(versions):
     changes, rejected = keyed_changes(versions, ["id"])
-    updates = [("update_preimage", 2, 20), ("update_postimage", 2, 25), ("update_preimage", 6, None), ("update_postimage", 6, 60)]
+    updates = [
+        ("update_preimage", 2, 20),
+        ("update_postimage", 2, 25),
+        ("update_preimage", 6, None),
+        ("update_postimage", 6, 60),
+    ]
     assert_rows(changes, [*updates, ("delete", 3, 30), ("insert", 4, 40)])
     assert_rows(rejected, [(None, 1, -1), (7, 70, -1), *[(7, 70, 1)] * 3])
 
 
 def test_keyless_changes_count_surplus_copies(versions):
     deleted, inserted = [(2, 20), (3, 30), (6, None), (None, 1)], [(2, 25), (4, 40), (6, 60), (7, 70), (7, 70)]
-    assert_rows(keyless_changes(versions), [("delete", *row) for row in deleted] + [("insert", *row) for row in inserted])
+    assert_rows(
+        keyless_changes(versions), [("delete", *row) for row in deleted] + [("insert", *row) for row in inserted]
+    )

@@ -1,6 +1,7 @@
 """The refresh of all eight tables, from Python and from the command line. The sales are made up."""
 
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -8,9 +9,11 @@ import pytest
 from tests.compare import assert_rows, rows_of
 from tests.inputs import HEADER, NOON
 from tillhouse.__main__ import main
+from tillhouse.plans.intake.incremental import LOADED_SALES
 from tillhouse.plans.layers import bronze, gold, silver
 from tillhouse.plans.layers.refresh import TABLES, RefreshFailed, refresh, table_totals
 from tillhouse.plans.upkeep.change_feeds import changes_of_last_refresh
+from tillhouse.streaming.ingest import STREAMED_RAW_SALES
 
 
 @pytest.fixture
@@ -43,9 +46,10 @@ def test_a_refresh_stores_eight_described_tables_and_a_second_changes_nothing(wa
     assert contents(warehouse) == first
     assert changes_of_last_refresh(warehouse, bronze.RAW_SALES).count() == 0
     for table in TABLES:
-        stored = warehouse.describe(table)
-        assert (stored.comment, stored.tags) == (table.comment, table.properties)
-        assert warehouse.full_name(table).endswith(f"_{stored.tags['layer']}.{table.name}")
+        assert warehouse.comment(table) == table.comment
+        assert warehouse.tags(table).items() >= table.properties.items()
+        assert warehouse.full_name(table).endswith(f"_{warehouse.tags(table)['layer']}.{table.name}")
+    assert warehouse.tags(silver.CLEAN_SALES)["financial_integrity.dropped"] == "1"
 
 
 def test_a_stopped_refresh_fails_keeps_the_gold_tables_and_is_mended_by_the_next(warehouse, inbox):
@@ -64,11 +68,19 @@ def test_a_stopped_refresh_fails_keeps_the_gold_tables_and_is_mended_by_the_next
     run(warehouse, inbox)
     totals = table_totals(warehouse).dropna()
     assert_rows(totals, [("clean_sales", 3, 8), ("fact_sales", 3, 8), ("sales_summary", 2, 8)])
-    assert_rows(changes_of_last_refresh(warehouse, gold.DIM_LOCATION).select("change_type", "location"), [("insert", "Unknown")])
+    assert_rows(
+        changes_of_last_refresh(warehouse, gold.DIM_LOCATION).select("change_type", "location"), [("insert", "Unknown")]
+    )
 
 
 @pytest.mark.parametrize(
-    "wrong", [{"source_path": " "}, {"source_path": None}, {"source_path": "/no/such/folder"}, {"start_date": "2026"}, {"end_date": ""}]
+    "wrong", [
+        {"source_path": " "},
+        {"source_path": None},
+        {"source_path": "/no/such/folder"},
+        {"start_date": "2026"},
+        {"end_date": ""},
+    ]
 )
 def test_wrong_parameters_are_rejected_before_any_write(warehouse, inbox, wrong):
     with pytest.raises(ValueError):
@@ -85,6 +97,31 @@ def test_the_command_line_refreshes_and_reports_wrong_settings(warehouse, inbox,
     assert_rows(warehouse.read(gold.SALES_SUMMARY).select("holiday_name", "total_items_sold"), [("Año Nuevo", 2)])
 
 
+def test_a_refresh_with_inferred_types(warehouse, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text(f"{HEADER}\n1,Tea,2.0,1.5,ERROR,Cash,7,2024-01-02\n2,Tea,3\n")
+    run(warehouse, tmp_path / "in", infer_types=True)
+    raw = warehouse.read(bronze.RAW_SALES)
+    assert [kind for _, kind in raw.dtypes[:8]] == [
+        "int", "string", "double", "double", "string", "string", "int", "date"
+    ]
+    assert_rows(raw.select("corrupt_record"), [(None,), ("2,Tea,3",)])
+    sales = warehouse.read(silver.CLEAN_SALES).select("quantity", "total_spent", "location")
+    assert_rows(sales, [(2, Decimal("3"), "7"), (3, Decimal("4.5"), "Unknown")])
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "rows"), [
+        (["load", "--load-number", "1"], LOADED_SALES, 3), (["watch"], STREAMED_RAW_SALES, 6)
+    ]
+)
+def test_the_command_line_appends_each_file_once(warehouse, inbox, command, table, rows):
+    (inbox / "copy.csv").write_text((inbox / "first.csv").read_text())
+    for _ in range(2):
+        assert main([*command, "--source", str(inbox), "--warehouse", warehouse.root, "--name", warehouse.name]) == 0
+        assert warehouse.read(table).count() == rows
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert "validate_run_settings" in capsys.readouterr().out

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows
 from tillhouse.sources import folders
 from tillhouse.sources.scratch import materialize, scratch_scope, work_path
-from tillhouse.sources.warehouse import BATCH_COLUMN, Table, Warehouse
+from tillhouse.sources.warehouse import BY_BATCH, Table, Warehouse
 
 NUMBERS = Table("silver", "numbers", "It's a \\ comment", {"source_format": "csv"})
-BATCHES = Table("bronze", "batches", "Appended", partition_by=BATCH_COLUMN)
-MONTHS = Table("gold", "months", "By month", partition_by="month")
+BATCHES = Table("bronze", "batches", "Appended", partition_by=BY_BATCH)
+MONTHS = Table("gold", "months", "By month", partition_by=("month",))
 
 
 def failing(rows):
@@ -29,9 +29,8 @@ def local_files(folder: str) -> set[Path]:
 def test_replacing_keeps_the_comment_and_tags(spark, warehouse):
     for rows in (spark.range(3), spark.range(1), spark.range(1).select(F.col("id").alias("a b"))):
         assert_rows(warehouse.replace(NUMBERS, rows), rows.collect())
-        stored = warehouse.describe(NUMBERS)
-        assert stored.comment == NUMBERS.comment
-        assert stored.tags == {"quality": "silver", "layer": "silver", "source_format": "csv"}
+        assert warehouse.comment(NUMBERS) == NUMBERS.comment
+        assert warehouse.tags(NUMBERS) == {"quality": "silver", "layer": "silver", "source_format": "csv"}
     assert spark.table(f"{warehouse.name}_silver.numbers").columns == ["a b"]
 
 
@@ -56,7 +55,8 @@ def test_a_batch_is_merged_once_and_old_merges_are_cleared_away(spark, warehouse
     def add_one(stored):
         return spark.range(1) if stored is None else stored.union(spark.range(1))
 
-    assert [warehouse.merge(NUMBERS, batch, add_one) for batch in (0, 0, 1, 5, 1, 6)] == [True, False, True, True, False, True]
+    applied = [warehouse.merge(NUMBERS, batch, add_one) for batch in (0, 0, 1, 5, 1, 6)]
+    assert applied == [True, False, True, True, False, True]
     assert warehouse.read(NUMBERS).count() == 4
     assert len(warehouse.versions(NUMBERS)) == 2
 
@@ -71,19 +71,23 @@ def test_only_the_named_partitions_are_replaced_or_emptied(spark, warehouse):
     january, february, march, april = (date(2025, month, 1) for month in range(1, 5))
     schema = "id int, month date"
     warehouse.replace(MONTHS, spark.createDataFrame([(1, january), (2, february), (3, march)], schema))
-    untouched = local_files(f"{warehouse.location(MONTHS)}/month={january}")
+    first_files = local_files(warehouse.root)
     rows = spark.createDataFrame([(9, january), (20, february), (40, april)], schema)
     warehouse.replace_partitions(MONTHS, rows, [february, march, april])
     assert_rows(warehouse.read(MONTHS), [(1, january), (20, february), (40, april)])
-    assert untouched and local_files(f"{warehouse.location(MONTHS)}/month={january}") == untouched
+    assert first_files < local_files(warehouse.root)
+    written = {path.parent.name for path in local_files(warehouse.root) - first_files}
+    assert written == {f"month={february}", f"month={april}"}
 
 
 def test_tables_are_found_again_when_the_catalog_has_lost_them(spark, warehouse):
     warehouse.merge(NUMBERS, 7, lambda _: spark.range(2))
     with pytest.raises(PySparkException):
         warehouse.merge(NUMBERS, 8, failing)
-    warehouse.append(BATCHES, 0, spark.range(1))
-    warehouse.append(BATCHES, 1, spark.range(1))
+    for batch, rows in ((0, 0), (0, 1), (1, 5), (1, 1), (2, 3), (2, 0)):
+        warehouse.append(BATCHES, batch, spark.range(rows))
+    with pytest.raises(PySparkException):
+        warehouse.append(BATCHES, 1, failing(spark.range(1)))
 
     reopened = Warehouse(spark, warehouse.root, f"{warehouse.name}_reopened")
     assert reopened.next_batch(NUMBERS) == 8
@@ -93,6 +97,14 @@ def test_tables_are_found_again_when_the_catalog_has_lost_them(spark, warehouse)
         reopened.read(MONTHS)
 
 
+def test_versions_of_an_earlier_run_are_never_removed(spark, warehouse):
+    warehouse.replace(NUMBERS, spark.range(1))
+    [earlier], next_run = warehouse.versions(NUMBERS), Warehouse(spark, warehouse.root, warehouse.name)
+    for rows in range(4):
+        next_run.replace(NUMBERS, spark.range(rows))
+    assert len(warehouse.versions(NUMBERS)) == 3 and warehouse.versions(NUMBERS)[0] == earlier
+
+
 def test_a_warehouse_name_cannot_carry_sql(spark, tmp_path):
     with pytest.raises(ValueError, match="warehouse name"):
         Warehouse(spark, str(tmp_path), "x; DROP TABLE y")

@@ -8,10 +8,14 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.jobs import all_jobs
+from tillhouse.plans.intake.incremental import load_new_files, load_report
 from tillhouse.plans.layers.refresh import RefreshFailed, refresh, table_totals
+from tillhouse.plans.layers.silver import Conventions
 from tillhouse.session import build_session
+from tillhouse.sources.archive import pack
 from tillhouse.sources.sizing import TARGET_FILE_BYTES, compact
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.ingest import start_file_ingest
@@ -20,11 +24,18 @@ from tillhouse.streaming.runtime import AVAILABLE_NOW, finish
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse, args.name)
-    report = refresh(warehouse, args.source, args.start_date, args.end_date, args.at)
+    options = {"infer_types": args.infer_types, "conventions": Conventions(float_money=args.float_money)}
+    report = refresh(warehouse, args.source, args.start_date, args.end_date, args.at, **options)
     print(f"kept {report.kept} records and dropped {report.dropped}")
     table_totals(warehouse).show()
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, args.warehouse, args.name)
+    load_new_files(warehouse, pack(spark, args.source), args.load_number)
+    load_report(warehouse).where(F.col("load_number") == args.load_number).show(truncate=False)
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     trigger = {"processingTime": args.every} if args.every else AVAILABLE_NOW
     finish(*start_file_ingest(Warehouse(spark, args.warehouse, args.name), args.source, trigger=trigger))
@@ -64,6 +75,12 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--start-date", required=True, help="first day of the calendar")
     sub.add_argument("--end-date", required=True, help="last day of the calendar")
     sub.add_argument("--at", type=datetime.fromisoformat, help="run time, which dates undated sales (default: now)")
+    sub.add_argument("--infer-types", action="store_true", help="type the raw columns; all headers must be equal")
+    sub.add_argument("--float-money", action="store_true", help="hold money as 32-bit floats, not exact decimals")
+
+    sub = command("load", _load, "append new CSV files, skipping copies of earlier ones", warehouse_required=True)
+    sub.add_argument("--source", required=True, help="folder of CSV files")
+    sub.add_argument("--load-number", type=int, required=True, help="recorded in the ledger with each file")
 
     sub = command("watch", _watch, "append the CSV files that are new in a folder, each once", warehouse_required=True)
     sub.add_argument("--source", required=True, help="folder of CSV files")

@@ -1,4 +1,7 @@
-"""Exact arithmetic on sales: any one of quantity, price and total follows from the other two."""
+"""Arithmetic on sales: any one of quantity, price and total follows from the other two.
+
+It is exact on decimals. With ``money_type="double"`` the same formulas apply to floating-point amounts.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,19 +9,20 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import MONEY
 
 
-def total_from(quantity: Column, price: Column) -> Column:
+def total_from(quantity: Column, price: Column, money_type: str = MONEY) -> Column:
     """Quantity times price to the cent, or null if that is too large to be money."""
-    return F.round(quantity * price, 2).try_cast(MONEY)
+    return F.round(quantity * price, 2).try_cast(money_type)
 
 
-def quantity_from(total: Column, price: Column) -> Column:
+def quantity_from(total: Column, price: Column, money_type: str = MONEY) -> Column:
     """The whole units that the total pays for, or null unless the price is positive and they fit 32 bits."""
-    return F.when(price > 0, F.call_function("div", total, price).try_cast("int"))
+    units = F.call_function("div", total, price) if money_type == MONEY else total / price
+    return F.when(price > 0, units.try_cast("int"))
 
 
-def price_from(total: Column, quantity: Column) -> Column:
+def price_from(total: Column, quantity: Column, money_type: str = MONEY) -> Column:
     """Total over quantity to the cent, or null for a quantity of zero."""
-    return F.round(F.try_divide(total, quantity), 2).try_cast(MONEY)
+    return F.round(F.try_divide(total, quantity), 2).try_cast(money_type)
 
 
 def sum_or_zero(amount: Column | str, where: Column | None = None) -> Column:

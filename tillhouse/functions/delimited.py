@@ -7,36 +7,37 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import EXPONENT, PLAIN_NUMBER, WHOLE_NUMBER
 
-_LINE_END = r"\r\n|\n|\r"
-_FIRST_LINE = rf"\A\ufeff?+(?: *+(?:{_LINE_END}))*+([^\r\n]*)"
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_BYTE_ORDER_MARK = "\ufeff"
+_FIRST_LINE = r"\A(?: *+\n)*+([^\n]*)"
+# A comma and the field after it. Group 1 is the inside of a quoted field, and group 2 any other field.
+_FIELD = r'\G,(?:"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
 
 
-def split_lines(content: Column) -> Column:
-    """All lines of a file, without their endings and without a leading byte-order mark."""
-    text = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
-    return F.split(text, _LINE_END, -1)
+def plain_text(content: Column) -> Column:
+    """A file's content without a leading byte-order mark, and with CRLF and CR turned into LF."""
+    text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+    return F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
 
 
 def is_blank(line: Column) -> Column:
     return F.trim(line) == ""
 
 
-def first_line(content: Column) -> Column:
-    """The first line that is not blank, or null."""
-    line = F.regexp_extract(content, _FIRST_LINE, 1)
-    return F.when(~is_blank(line), line)
+def first_line(text: Column) -> Column:
+    """The first line of ``plain_text`` that is not blank, or null."""
+    top, later = F.substring_index(text, "\n", 1), F.regexp_extract(text, _FIRST_LINE, 1)
+    return F.when(~is_blank(top), top).when(~is_blank(later), later)
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, with enclosing quotes removed. A quote anywhere else is an ordinary character."""
+    """The fields of a line, with enclosing quotes removed. A quote anywhere else is an ordinary character.
 
-    def unquote(field: Column) -> Column:
-        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.rlike(rf"\A{_QUOTED}\z"), inner).otherwise(field)
-
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_QUOTED}(?=,)|[^,]*+),"), 1)
-    return F.when(line.contains('"'), F.transform(fields, unquote)).otherwise(F.split(line, ",", -1))
+    A line holds no LF or CR, so these serve as marks: LF starts a field, and CR starts text in which doubled quotes
+    stay doubled. Unquoting each field with ``transform`` instead would take the stage out of generated code.
+    """
+    marked = F.regexp_replace(F.concat(F.lit(","), line), _FIELD, "\n$1\r$2")
+    unquoted = F.substr(F.regexp_replace(marked, r'\r([^\n]*+)|"(")', "$1$2"), F.lit(2))
+    return F.when(line.contains('"'), F.split(unquoted, "\n", -1)).otherwise(F.split(line, ",", -1))
 
 
 def field_at(fields: Column, position: Column) -> Column:
@@ -59,7 +60,8 @@ def narrowest_type(text: Column) -> Column:
     whole = F.when(text.rlike(rf"\A{WHOLE_NUMBER}\z"), text.try_cast("bigint"))
     day = F.when(text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
     return (
-        F.when(whole.between(-(2**31), 2**31 - 1), "int")
+        F.when((text >= "A") & ~text.isin("NaN", "Infinity"), "string")
+        .when(whole.between(-(2**31), 2**31 - 1), "int")
         .when(whole.isNotNull(), "bigint")
         .when(text.rlike(rf"\A(?:{PLAIN_NUMBER}(?:{EXPONENT})?|NaN|Infinity)\z"), "double")
         .when(day.isNotNull(), "date")

@@ -1,7 +1,5 @@
 """Surrogate keys. They are computed from the natural key, so facts need no lookup in a dimension."""
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,11 +14,6 @@ def date_key(day: Column | str) -> Column:
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
-def key_of_day(day: date) -> int:
-    """The ``date_key`` of a fixed date."""
-    return day.year * 10000 + day.month * 100 + day.day
-
-
 def date_of_key(key: Column) -> Column:
     """The date that a ``date_key`` stands for."""
     return F.make_date((key / 10000).cast("int"), (key / 100).cast("int") % 100, key % 100)

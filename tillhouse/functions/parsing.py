@@ -35,6 +35,11 @@ def parse_money(text: Column) -> Column:
     )
 
 
+def parse_float_money(text: Column) -> Column:
+    """The nearest 32-bit float, held as a double. Here ``NaN`` and ``Infinity`` are amounts."""
+    return text.try_cast("float").cast("double")
+
+
 def parse_date(text: Column) -> Column:
     """A real year-month-day, with any time of day ignored. A bare year or month means its first day."""
     # Nearly all dates are written as yyyy-MM-dd, and recognizing that shape is much cheaper than the pattern.

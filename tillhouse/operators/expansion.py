@@ -1,6 +1,9 @@
 """Turn one row into many, without leaving a large expansion to a single task."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -15,3 +18,17 @@ def number_copies(rows: DataFrame, copies: Column, name: str, chunk: int = 10_00
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     last = F.least(F.col("_first") + (chunk - 1), F.col("_copies"))
     return chunks.repartition(tasks).withColumn(name, F.explode(F.sequence("_first", last))).drop("_first", "_copies")
+
+
+def fill_days(daily: DataFrame, key: str, counts: Sequence[str], until: date | None = None) -> DataFrame:
+    """Add the missing days to a series with one row per key and ``date``. Their ``counts`` are 0.
+
+    A key's series runs from its first day to ``until``, or else to its last day.
+    """
+    next_day = F.lead("date").over(Window.partitionBy(key).orderBy("date"))
+    spans = daily.withColumn("_until", F.coalesce(F.date_sub(next_day, 1), F.lit(until), "date"))
+    return spans.select("*", F.posexplode(F.sequence("date", "_until")).alias("_offset", "_day")).select(
+        key,
+        F.col("_day").alias("date"),
+        *(F.when(F.col("_offset") == 0, F.col(name)).otherwise(0).alias(name) for name in counts),
+    )

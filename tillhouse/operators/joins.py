@@ -29,17 +29,25 @@ class LookupTable:
         self.is_small = (self.measured.pop("_bytes") or 0) <= _broadcast_limit(table.sparkSession)
 
     def attach(
-        self, rows: DataFrame, values: Mapping[str, Column] | None = None, *, needed: Column | None = None
+        self,
+        rows: DataFrame,
+        values: Mapping[str, Column] | None = None,
+        *,
+        needed: Column | None = None,
+        costly: bool = False,
     ) -> DataFrame:
         """Left-join the table's columns to ``rows``, or only the ``values`` computed from them.
 
         ``needed`` names the rows that use the result. Others may be given nulls, which spares them the shuffle.
+        ``costly`` rows take more to compute than to store, and are stored if they have to be read more than once.
         """
         on = self.on
         table = self.rows if values is None else self.rows.withColumns(dict(values)).select(*on, *values)
         if self.is_small:
             return rows.join(F.broadcast(table), on, "left")
 
+        if costly:
+            rows = materialize(rows)
         wanted = reduce(operator.and_, (F.col(key).isNotNull() for key in on))
         if needed is not None:
             wanted &= needed.eqNullSafe(True)
@@ -55,9 +63,11 @@ class LookupTable:
         return marked.where(~cold).drop("_hot").unionByName(shuffled)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], *, needed: Column | None = None) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], *, needed: Column | None = None, costly: bool = False
+) -> DataFrame:
     """Left-join ``rows`` to a table that has at most one row per key. The table is computed at once."""
-    return LookupTable(table, on).attach(rows, needed=needed)
+    return LookupTable(table, on).attach(rows, needed=needed, costly=costly)
 
 
 def _by_membership(rows: DataFrame, keys: DataFrame, found: bool) -> DataFrame:

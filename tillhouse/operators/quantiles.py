@@ -48,6 +48,8 @@ def lower_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, co
     return histogram_median(histogram(rows, keys, value), keys, value, name, *others)
 
 
-def approximate_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, accuracy: int = 10_000) -> DataFrame:
+def approximate_median(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, accuracy: int = 10_000
+) -> DataFrame:
     """The median from a sketch of fixed size, at most n / ``accuracy`` positions from the true one."""
     return rows.groupBy(*keys).agg(F.percentile_approx(value, 0.5, accuracy).alias(name))

@@ -31,7 +31,8 @@ def with_preceding(
     in_slice = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = sliced.withColumns({name: combine(value).over(in_slice) for name, (combine, value) in aggregates.items()})
 
-    totals = sliced.groupBy("_slice", *keys).agg(*(combine(value).alias(name) for name, (combine, value) in aggregates.items()))
+    whole_slice = (combine(value).alias(name) for name, (combine, value) in aggregates.items())
+    totals = sliced.groupBy("_slice", *keys).agg(*whole_slice)
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(
         *(F.col(key).alias(f"_carry_{key}") for key in ("_slice", *keys)),

@@ -17,10 +17,10 @@ from tillhouse.plans.layers.bronze import CSV_TAGS, HEADERS
 from tillhouse.sources.csv_files import CORRUPT_RECORD, WholeFiles
 from tillhouse.sources.datasets import read_deliveries
 from tillhouse.sources.scratch import materialize, scratch_scope
-from tillhouse.sources.warehouse import BATCH_COLUMN, Table, Warehouse
+from tillhouse.sources.warehouse import BATCH_COLUMN, BY_BATCH, Table, Warehouse
 
-LOADED_SALES = Table("bronze", "loaded_sales", "Data lines of the files loaded so far", CSV_TAGS, BATCH_COLUMN)
-FILE_LEDGER = Table("bronze", "file_ledger", "Files that a load has handled", partition_by=BATCH_COLUMN)
+LOADED_SALES = Table("bronze", "loaded_sales", "Data lines of the files loaded so far", CSV_TAGS, BY_BATCH)
+FILE_LEDGER = Table("bronze", "file_ledger", "Files that a load has handled", partition_by=BY_BATCH)
 
 LOAD_CUTOFFS = (datetime(2024, 7, 1), datetime(2025, 1, 1), datetime(2025, 7, 1))
 
@@ -37,7 +37,8 @@ def _new_files(deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
     """Ledger entries for the unhandled files. ``copy_of`` names the first file that had the same content."""
     hashed = deliveries.select("file_name", "arrived_at", F.sha2("content", 256).alias("content_hash"))
     new = materialize(hashed.join(ledger, "file_name", "left_anti"))
-    candidates = ledger.select(*new.columns, F.lit(False).alias("is_new")).unionByName(new.withColumn("is_new", F.lit(True)))
+    handled = ledger.select(*new.columns, F.lit(False).alias("is_new"))
+    candidates = handled.unionByName(new.withColumn("is_new", F.lit(True)))
     first = F.min(F.struct("is_new", "arrived_at", "file_name"))["file_name"]
     originals = candidates.groupBy("content_hash").agg(first.alias("original"), F.count("*").alias("files"))
     copied = originals.where(F.col("files") > 1).drop("files")

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.columns import SALE_COLUMNS, require_columns, with_double_amounts
 from tillhouse.functions.amounts import price_from, quantity_from, total_from
-from tillhouse.functions.categories import OTHER_ITEM, UNKNOWN, is_present, normalize_category
+from tillhouse.functions.categories import MARKERS, OTHER_ITEM, UNKNOWN, is_present, normalize_category
 from tillhouse.functions.dates import audit_time
-from tillhouse.functions.parsing import MONEY, PARSERS, evaluated_once
+from tillhouse.functions.parsing import MONEY, PARSERS, evaluated_once, parse_float_money
 from tillhouse.operators.expectations import Rule, expect_or_drop
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.quantiles import histogram, histogram_median
@@ -29,13 +30,35 @@ FINANCIAL_INTEGRITY = Rule("financial_integrity", "quantity IS NOT NULL AND tota
 _TYPES = {"quantity": "int", "price_per_unit": MONEY, "total_spent": MONEY, "transaction_date": "date"}
 
 
-def _typed(raw: DataFrame, name: str) -> Column:
+@dataclass(frozen=True)
+class Conventions:
+    """What the tills write for a missing value, the labels that replace it, and how money is held.
+
+    Money is exact decimal. ``float_money`` reads it as 32-bit floats instead, to reproduce figures made that way.
+    """
+
+    markers: tuple[str, ...] = MARKERS
+    other_item: str = OTHER_ITEM
+    unknown: str = UNKNOWN
+    float_money: bool = False
+
+
+STANDARD = Conventions()
+
+
+def _text(name: str) -> Column:
+    return F.col(name).cast("string")
+
+
+def _typed(raw: DataFrame, name: str, conventions: Conventions) -> Column:
     """Parse a text column; one that a reader has typed already is only cast."""
+    if conventions.float_money and _TYPES[name] == MONEY:
+        return evaluated_once(parse_float_money(F.col(name)))
     is_text = dict(raw.dtypes)[name] == "string"
     return evaluated_once(PARSERS[name](F.col(name))) if is_text else F.col(name).try_cast(_TYPES[name])
 
 
-def standardize(raw: DataFrame) -> DataFrame:
+def standardize(raw: DataFrame, conventions: Conventions = STANDARD) -> DataFrame:
     """Type the sale columns and fill missing categories and dates. No row is dropped and no amount repaired.
 
     Only the item is trimmed. A record without a readable date takes the date of its ingest. ``item_assumed`` and
@@ -43,13 +66,14 @@ def standardize(raw: DataFrame) -> DataFrame:
     reach the files, such as one on the ingest time, belongs on ``raw``.
     """
     require_columns(raw, [*SALE_COLUMNS, "ingest_datetime"])
+    markers = conventions.markers
     typed = raw.withColumns(
         {
-            **{name: _typed(raw, name) for name in PARSERS},
-            "item": normalize_category(F.col("item"), OTHER_ITEM, trim=True),
-            "item_assumed": ~is_present(F.trim("item")),
-            "payment_method": normalize_category(F.col("payment_method"), UNKNOWN),
-            "location": normalize_category(F.col("location"), UNKNOWN),
+            **{name: _typed(raw, name, conventions) for name in PARSERS},
+            "item": normalize_category(_text("item"), conventions.other_item, trim=True, markers=markers),
+            "item_assumed": ~is_present(F.trim(_text("item")), markers),
+            "payment_method": normalize_category(_text("payment_method"), conventions.unknown, markers=markers),
+            "location": normalize_category(_text("location"), conventions.unknown, markers=markers),
         }
     )
     return typed.withColumns(
@@ -75,20 +99,21 @@ def dated_records(raw: DataFrame) -> DataFrame:
     return standardize(raw).where(~F.col("date_assumed"))
 
 
-def price_counts(raw: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def price_counts(raw: DataFrame, scope: Sequence[str] = (), conventions: Conventions = STANDARD) -> DataFrame:
     """A histogram of the priced records' prices per item. A price written in several ways has several rows.
 
     The texts are counted before they are parsed, so each is parsed once instead of once per record.
     """
     require_columns(raw, ["item", "price_per_unit"])
-    named = raw.withColumn("item", F.trim("item")).where(is_present(F.col("item")))
+    named = raw.withColumn("item", F.trim(_text("item"))).where(is_present(F.col("item"), conventions.markers))
     texts = histogram(named, [*scope, "item"], "price_per_unit")
-    return texts.withColumn("price_per_unit", _typed(raw, "price_per_unit")).where(F.col("price_per_unit").isNotNull())
+    prices = texts.withColumn("price_per_unit", _typed(raw, "price_per_unit", conventions))
+    return prices.where(F.col("price_per_unit").isNotNull())
 
 
-def item_prices(raw: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def item_prices(raw: DataFrame, scope: Sequence[str] = (), conventions: Conventions = STANDARD) -> DataFrame:
     """Each item's master price: the lower median of its recorded prices, separately for each value of ``scope``."""
-    return histogram_median(price_counts(raw, scope), [*scope, "item"], "price_per_unit", "master_price")
+    return histogram_median(price_counts(raw, scope, conventions), [*scope, "item"], "price_per_unit", "master_price")
 
 
 def fill_prices(sales: DataFrame, prices: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -113,11 +138,12 @@ def complete_amounts(sales: DataFrame) -> DataFrame:
     Each formula needs both other amounts, so at most one applies to a sale and their order does not matter.
     """
     quantity, price, total = F.col("quantity"), F.col("price_per_unit"), F.col("total_spent")
+    money_type = dict(sales.dtypes)["total_spent"]
     completed = sales.withColumns(
         {
-            "_quantity": F.coalesce(quantity, quantity_from(total, price)),
-            "_price": F.coalesce(price, price_from(total, quantity)),
-            "_total": F.coalesce(total, total_from(quantity, price)),
+            "_quantity": F.coalesce(quantity, quantity_from(total, price, money_type)),
+            "_price": F.coalesce(price, price_from(total, quantity, money_type)),
+            "_total": F.coalesce(total, total_from(quantity, price, money_type)),
         }
     )
     return completed.withColumns(
@@ -132,19 +158,23 @@ def complete_amounts(sales: DataFrame) -> DataFrame:
     ).drop("_quantity", "_price", "_total")
 
 
-def repaired_records(raw: DataFrame, prices: DataFrame | None = None, scope: Sequence[str] = ()) -> DataFrame:
+def repaired_records(
+    raw: DataFrame, prices: DataFrame | None = None, scope: Sequence[str] = (), conventions: Conventions = STANDARD
+) -> DataFrame:
     """Every record after all repairs and before any is dropped. Without ``prices``, they are learned from ``raw``."""
-    sales = standardize(raw)
-    return complete_amounts(fill_prices(sales, item_prices(raw, scope) if prices is None else prices, scope))
+    sales = standardize(raw, conventions)
+    if prices is None:
+        prices = item_prices(raw, scope, conventions)
+    return complete_amounts(fill_prices(sales, prices, scope))
 
 
-def kept_sales(raw: DataFrame, prices: DataFrame | None = None, counts: Observation | None = None) -> DataFrame:
+def kept_sales(raw: DataFrame, prices: DataFrame | None = None, conventions: Conventions = STANDARD) -> DataFrame:
     """The repaired records that pass the financial rule, still with their repair flags and lineage."""
-    return expect_or_drop(repaired_records(raw, prices), FINANCIAL_INTEGRITY, counts)
+    return expect_or_drop(repaired_records(raw, prices, conventions=conventions), FINANCIAL_INTEGRITY)
 
 
 def silver_columns(sales: DataFrame, at: datetime | None = None) -> DataFrame:
-    """Reduce kept sales to the columns of the silver table."""
+    """Reduce repaired records to the columns of the silver table."""
     return sales.select(
         *SALE_COLUMNS,
         F.col("ingest_datetime").alias("bronze_ingest_datetime"),
@@ -152,15 +182,21 @@ def silver_columns(sales: DataFrame, at: datetime | None = None) -> DataFrame:
     )
 
 
-def clean_sales(raw: DataFrame, prices: DataFrame | None = None, at: datetime | None = None) -> DataFrame:
+def clean_sales(
+    raw: DataFrame, prices: DataFrame | None = None, at: datetime | None = None, conventions: Conventions = STANDARD
+) -> DataFrame:
     """The silver table. Repeats, null ids, refunds and totals that disagree all stay."""
-    return silver_columns(kept_sales(raw, prices), at)
+    return silver_columns(kept_sales(raw, prices, conventions), at)
+
 
+def store_clean_sales(warehouse: Warehouse, repaired: DataFrame, at: datetime | None = None) -> dict[str, int]:
+    """Replace the silver table by the repaired records that pass the financial rule.
 
-def store_clean_sales(warehouse: Warehouse, raw: DataFrame, prices: DataFrame, at: datetime | None) -> dict[str, int]:
-    """Replace the silver table, and return how many records the financial rule kept and dropped."""
+    The numbers of records ``kept`` and ``dropped`` are returned, logged, and put on the table as tags.
+    """
     counts = Observation()
-    warehouse.replace(CLEAN_SALES, silver_columns(kept_sales(raw, prices, counts), at))
+    warehouse.replace(CLEAN_SALES, expect_or_drop(silver_columns(repaired, at), FINANCIAL_INTEGRITY, counts))
+    warehouse.set_tags(CLEAN_SALES, {f"{FINANCIAL_INTEGRITY.name}.{name}": count for name, count in counts.get.items()})
     log.info("%s: kept %d, dropped %d", FINANCIAL_INTEGRITY.name, counts.get["kept"], counts.get["dropped"])
     return counts.get
 
@@ -187,6 +223,5 @@ def run_clean_sales(
 ) -> DataFrame:
     """Standardize and repair the raw records, and store those with a quantity and a total as the silver table."""
     warehouse = warehouse or Warehouse.create(spark)
-    raw = read_records(spark, data_dir)
-    store_clean_sales(warehouse, raw, item_prices(raw), at)
+    store_clean_sales(warehouse, repaired_records(read_records(spark, data_dir)), at)
     return with_double_amounts(warehouse.read(CLEAN_SALES))

@@ -4,23 +4,22 @@ It serves to forecast the coming weeks and to find past days that departed from
 day first, so no window holds more rows than there are days.
 """
 
-import logging
-from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import ratio
 from tillhouse.functions.categories import UNKNOWN
 from tillhouse.functions.dates import holiday_flags
+from tillhouse.operators.expansion import fill_days
 from tillhouse.operators.running import with_preceding
 from tillhouse.plans.layers.silver import dated_records
+from tillhouse.plans.models.scores import Predictions, Score, report
 from tillhouse.settings import REPORT_PERIOD, Period
 from tillhouse.sources.datasets import read_records
 from tillhouse.sources.scratch import materialize, materialize_and_measure
-
-log = logging.getLogger(__name__)
+from tillhouse.sources.warehouse import Warehouse
 
 FORECAST_CUTOFF = date(2025, 11, 30)
 
@@ -32,7 +31,7 @@ _HALF_LIFE_DAYS = 14
 _SEASON_DAYS = 28
 
 
-def _store() -> Window:
+def _per_store() -> WindowSpec:
     return Window.partitionBy("location")
 
 
@@ -42,17 +41,6 @@ def _daily_counts(dated: DataFrame, period: Period, **counts: Column) -> DataFra
     return days.agg(F.count("*").alias("sales"), *(count.alias(name) for name, count in counts.items()))
 
 
-def _fill_days(daily: DataFrame, counts: Sequence[str], until: date | None = None) -> DataFrame:
-    """Add the days without records, from a store's first day to ``until`` or else to its last."""
-    next_day = F.lead("date").over(_store().orderBy("date"))
-    spans = daily.withColumn("until", F.coalesce(F.date_sub(next_day, 1), F.lit(until), "date"))
-    return spans.select("*", F.posexplode(F.sequence("date", "until")).alias("offset", "day")).select(
-        "location",
-        F.col("day").alias("date"),
-        *(F.when(F.col("offset") == 0, F.col(name)).otherwise(0).alias(name) for name in counts),
-    )
-
-
 def _with_day_factor(series: DataFrame, observed: Column) -> DataFrame:
     """Add how busy each kind of day is against the store's mean, learned from the ``observed`` days.
 
@@ -64,7 +52,7 @@ def _with_day_factor(series: DataFrame, observed: Column) -> DataFrame:
             {
                 "kind": F.when(is_holiday, _HOLIDAY).otherwise(F.weekday("date")),
                 "seen": sales,
-                "mean": F.when(observed, F.avg(sales).over(_store())),
+                "mean": F.when(observed, F.avg(sales).over(_per_store())),
             }
         )
     )
@@ -77,18 +65,18 @@ def _with_day_factor(series: DataFrame, observed: Column) -> DataFrame:
     return with_chain.select(*series.columns, factor.alias("factor"))
 
 
-def forecast_sales(dated: DataFrame, cutoff: date = FORECAST_CUTOFF, days: int = 28) -> DataFrame:
+def forecast_sales(dated: DataFrame, cutoff: date = FORECAST_CUTOFF, days: int = 28) -> Predictions:
     """Forecast the ``days`` after ``cutoff`` for the stores that had a record in the four weeks up to it.
 
-    Later records serve only as ``actual``. ``baseline`` repeats the last week, and both errors are logged.
+    Later records serve only as ``actual``. ``baseline`` repeats the last week, and both are scored against them.
     """
     last_day, observed = cutoff + timedelta(days), F.col("date") <= cutoff
     daily = _daily_counts(dated, Period(cutoff - timedelta(_HISTORY_DAYS - 1), last_day))
-    series = _with_day_factor(_fill_days(daily, ["sales"], last_day), observed)
+    series = _with_day_factor(fill_days(daily, "location", ["sales"], last_day), observed)
 
     age, sales, factor = F.datediff(F.lit(cutoff), "date"), F.col("sales"), F.col("factor")
     weight = F.when(observed, F.pow(0.5, age / _HALF_LIFE_DAYS))
-    level = ratio(F.sum(weight * sales).over(_store()), F.sum(weight * factor).over(_store()))
+    level = ratio(F.sum(weight * sales).over(_per_store()), F.sum(weight * factor).over(_per_store()))
     same_weekday = Window.partitionBy("location", F.weekday("date"))
     forecasts = series.select(
         "location",
@@ -96,12 +84,12 @@ def forecast_sales(dated: DataFrame, cutoff: date = FORECAST_CUTOFF, days: int =
         sales.alias("actual"),
         F.sum(F.when(age.between(0, 6), sales).otherwise(0)).over(same_weekday).alias("baseline"),
         (level * factor).alias("forecast"),
-        F.bool_or(age.between(0, _ACTIVE_DAYS - 1) & (sales > 0)).over(_store()).alias("active"),
+        F.bool_or(age.between(0, _ACTIVE_DAYS - 1) & (sales > 0)).over(_per_store()).alias("active"),
     )
-    errors = {name: F.sum(F.pow(F.col(name) - F.col("actual"), 2)) for name in ("forecast", "baseline")}
-    stored, scores = materialize_and_measure(forecasts.where(F.col("active") & ~observed).drop("active"), **errors)
-    log.info("squared error of the forecast %(forecast)s, against %(baseline)s for repeating the last week", scores)
-    return stored
+    ahead = forecasts.where(F.col("active") & ~observed).drop("active")
+    model, baseline = (F.avg(F.pow(F.col(name) - F.col("actual"), 2)) for name in ("forecast", "baseline"))
+    stored, measured = materialize_and_measure(ahead, held_out=F.count("*"), model=model, baseline=baseline)
+    return Predictions(stored, Score("mean_squared_error", **measured))
 
 
 def _surprise(count: Column, expected: Column) -> Column:
@@ -120,24 +108,24 @@ def unusual_days(dated: DataFrame, period: Period, min_score: float = 3.0, min_d
     """
     needs_repair = F.col("quantity").isNull() | F.col("price_per_unit").isNull() | F.col("total_spent").isNull()
     daily = _daily_counts(dated, period, refunds=F.count_if(F.col("quantity") < 0), repairs=F.count_if(needs_repair))
-    established = daily.withColumn("days", F.count("*").over(_store())).where(F.col("days") >= min_days)
+    established = daily.withColumn("days", F.count("*").over(_per_store())).where(F.col("days") >= min_days)
     measures = ["sales", "refunds", "repairs"]
-    series = _with_day_factor(_fill_days(established, measures), F.lit(True))
+    series = _with_day_factor(fill_days(established, "location", measures), F.lit(True))
 
     # The day itself is left out of its own level and rate. The small additions keep every expectation above zero.
     sales, factor = F.col("sales"), F.col("factor")
-    season = _store().orderBy("date").rowsBetween(-_SEASON_DAYS, _SEASON_DAYS)
+    season = _per_store().orderBy("date").rowsBetween(-_SEASON_DAYS, _SEASON_DAYS)
     level = ratio(F.sum(sales).over(season) - sales + 0.5, F.sum(factor).over(season) - factor)
     expected = {"expected_sales": level * factor}
     for name in ("refunds", "repairs"):
-        rate = (F.sum(name).over(_store()) - F.col(name) + 0.5) / (F.sum(sales).over(_store()) - sales + 1)
+        rate = (F.sum(name).over(_per_store()) - F.col(name) + 0.5) / (F.sum(sales).over(_per_store()) - sales + 1)
         expected[f"expected_{name}"] = rate * F.greatest(sales, F.lit(1))
     surprises = {f"{name}_surprise": _surprise(F.col(name), F.col(f"expected_{name}")) for name in measures}
 
     def finding(reason: str, measure: str, sign: int) -> Column:
         surprise = F.col(f"{measure}_surprise")
         # For normal noise the median size is 0.6745 standard deviations, and unusual days hardly move it.
-        spread = F.greatest(F.percentile_approx(F.abs(surprise), 0.5).over(_store()) / 0.6745, F.lit(1.0))
+        spread = F.greatest(F.percentile_approx(F.abs(surprise), 0.5).over(_per_store()) / 0.6745, F.lit(1.0))
         return F.struct((sign * surprise / spread).alias("score"), F.lit(reason).alias("reason"))
 
     worst = F.greatest(
@@ -160,9 +148,12 @@ def unusual_days(dated: DataFrame, period: Period, min_score: float = 3.0, min_d
     return ranked.select((F.col("day_rank") + 1).alias("day_rank"), *unusual.columns)
 
 
-def run_forecast_daily_sales(spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF) -> DataFrame:
+def run_forecast_daily_sales(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, cutoff: date = FORECAST_CUTOFF
+) -> DataFrame:
     """Forecast each store's daily number of sales four weeks ahead, beside what really happened."""
-    return forecast_sales(dated_records(read_records(spark, data_dir)), cutoff)
+    predictions = forecast_sales(dated_records(read_records(spark, data_dir)), cutoff)
+    return report(warehouse or Warehouse.create(spark), "daily_sales", predictions)
 
 
 def run_unusual_store_days(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:

@@ -1,6 +1,5 @@
 """Predict missing prices and items, and score the predictions on records that are held out from training."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +9,10 @@ from tillhouse.functions.dates import month_of, week_of
 from tillhouse.operators.joins import LookupTable
 from tillhouse.operators.quantiles import WEIGHT, histogram, histogram_median
 from tillhouse.plans.layers.silver import is_priced, standardize
+from tillhouse.plans.models.scores import Predictions, Score, report
 from tillhouse.sources.datasets import read_records
 from tillhouse.sources.scratch import materialize, materialize_and_measure
-
-log = logging.getLogger(__name__)
+from tillhouse.sources.warehouse import Warehouse
 
 # A price is its item's median times one factor for each of these: the store's level, rises, and weekly offers.
 PRICE_FACTORS = (["location"], ["item", "quarter"], ["item", "week"])
@@ -39,12 +38,6 @@ def _training_counts(training: DataFrame, period: str) -> DataFrame:
     return materialize(histogram(_with_features(training), ["item", "location", "quarter", period], "price"))
 
 
-def _attach(table: LookupTable, rows: DataFrame) -> DataFrame:
-    joined = table.attach(rows)
-    # Beyond the broadcast size a lookup reads its input more than once, which would compound along a chain.
-    return joined if table.is_small else materialize(joined)
-
-
 def _median(counts: DataFrame, keys: Sequence[str], value: Column, name: str, *others: Column) -> DataFrame:
     values = counts.groupBy(*keys, value.alias("value")).agg(F.sum(WEIGHT).alias(WEIGHT))
     return histogram_median(values, keys, "value", name, *others)
@@ -79,16 +72,17 @@ class PriceModel:
         predicted = self._start(_with_features(sales))
         for table in self._factors:
             predicted = self._refine(predicted, table)
-        return predicted.select(*sales.columns, "baseline_price", F.round("predicted_price", 4).alias("predicted_price"))
+        rounded = F.round("predicted_price", 4).alias("predicted_price")
+        return predicted.select(*sales.columns, "baseline_price", rounded)
 
     def _start(self, rows: DataFrame) -> DataFrame:
         median = F.coalesce("item_median", self._overall)
-        return _attach(self._items, rows).withColumns({"baseline_price": median, "predicted_price": median})
+        return self._items.attach(rows, costly=True).withColumns({"baseline_price": median, "predicted_price": median})
 
     @staticmethod
     def _refine(rows: DataFrame, table: LookupTable) -> DataFrame:
         refined = F.col("predicted_price") * F.exp(F.coalesce("factor", F.lit(0.0)))
-        return _attach(table, rows).withColumn("predicted_price", refined).drop("factor")
+        return table.attach(rows, costly=True).withColumn("predicted_price", refined).drop("factor")
 
 
 class ItemModel:
@@ -114,12 +108,14 @@ class ItemModel:
         best = F.struct(F.lit(0.0).alias("confidence"), self._commonest.alias("guess"))
         rows = rows.withColumn("best", best)
         for table in self._votes:
-            rows = _attach(table, rows).withColumn("best", F.greatest("best", "vote")).drop("vote")
-        return rows.select(*sales.columns, self._commonest.alias("baseline_item"), F.col("best.guess").alias("predicted_item"))
+            rows = table.attach(rows, costly=True).withColumn("best", F.greatest("best", "vote")).drop("vote")
+        guesses = self._commonest.alias("baseline_item"), F.col("best.guess").alias("predicted_item")
+        return rows.select(*sales.columns, *guesses)
 
     def _with_band(self, rows: DataFrame) -> DataFrame:
         relative = F.log("price") - F.coalesce("factor", F.lit(0.0))
-        return _attach(self._levels, rows).withColumn("band", F.round(relative / _BAND_WIDTH).cast("int")).drop("factor")
+        band = F.round(relative / _BAND_WIDTH).cast("int")
+        return self._levels.attach(rows, costly=True).withColumn("band", band).drop("factor")
 
     @staticmethod
     def _vote(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -137,38 +133,41 @@ def _split(raw: DataFrame, is_incomplete: Column) -> tuple[DataFrame, DataFrame]
     return sales.where(is_priced() & ~is_held_out()), targets.select(columns)
 
 
-def predict_missing_prices(raw: DataFrame) -> DataFrame:
-    """Predict the price of named records that lack one, and of held-out records, whose errors are logged."""
+def predict_missing_prices(raw: DataFrame) -> Predictions:
+    """Predict the price of named records that lack one, and of held-out records, on which it is scored."""
     training, targets = _split(raw, ~F.col("item_assumed") & F.col("price_per_unit").isNull())
     known = F.col("known_price")
     predicted = PriceModel(training).predict(targets).withColumn("known_price", F.col("price_per_unit").cast("double"))
     stored = materialize(predicted.drop("item_assumed", "price_per_unit"))
     errors = (F.percentile_approx(F.abs(F.col(name) - known), 0.5) for name in ("predicted_price", "baseline_price"))
-    log.info("%d held-out prices: median error %s, against %s for item medians", *stored.agg(F.count(known), *errors).first())
-    return stored.select("transaction_id", "item", "location", "transaction_date", known, "predicted_price")
+    score = Score("median_absolute_error", *stored.agg(F.count(known), *errors).first())
+    rows = stored.select("transaction_id", "item", "location", "transaction_date", known, "predicted_price")
+    return Predictions(rows, score)
 
 
-def predict_missing_items(raw: DataFrame) -> DataFrame:
-    """Predict the item of priced records that lack one, and of held-out records, whose accuracy is logged."""
+def predict_missing_items(raw: DataFrame) -> Predictions:
+    """Predict the item of priced records that lack one, and of held-out records, on which it is scored."""
     training, targets = _split(raw, F.col("item_assumed") & F.col("price_per_unit").isNotNull())
     known = F.col("known_item")
-    hidden = targets.withColumn("known_item", F.when(~F.col("item_assumed"), F.col("item"))).drop("item", "item_assumed")
-    stored, scores = materialize_and_measure(
-        ItemModel(training).predict(hidden),
+    labelled = targets.withColumn("known_item", F.when(~F.col("item_assumed"), F.col("item")))
+    stored, measured = materialize_and_measure(
+        ItemModel(training).predict(labelled.drop("item", "item_assumed")),
         held_out=F.count(known),
         model=F.avg((F.col("predicted_item") == known).cast("int")),
         baseline=F.avg((F.col("baseline_item") == known).cast("int")),
     )
-    log.info("%(held_out)d held-out items: accuracy %(model)s, against %(baseline)s for the commonest item", scores)
     price = F.col("price_per_unit").cast("double")
-    return stored.select("transaction_id", "location", "transaction_date", price, known, "predicted_item")
+    rows = stored.select("transaction_id", "location", "transaction_date", price, known, "predicted_item")
+    return Predictions(rows, Score("accuracy", **measured))
 
 
-def run_predict_missing_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_predict_missing_price(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Learn prices from item, store and date, to fill missing ones better than one median per item does."""
-    return predict_missing_prices(read_records(spark, data_dir))
+    predictions = predict_missing_prices(read_records(spark, data_dir))
+    return report(warehouse or Warehouse.create(spark), "missing_price", predictions)
 
 
-def run_predict_missing_item(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_predict_missing_item(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Learn from named sales to predict the item of sales that would otherwise be filed under Other."""
-    return predict_missing_items(read_records(spark, data_dir))
+    predictions = predict_missing_items(read_records(spark, data_dir))
+    return report(warehouse or Warehouse.create(spark), "missing_item", predictions)

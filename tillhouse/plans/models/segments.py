@@ -42,7 +42,10 @@ def _distance(centre: Sequence[float]) -> Column:
 
 
 def _assign(profiles: DataFrame, centres: Centres) -> DataFrame:
-    options = (F.struct(_distance(centre).alias("distance"), F.lit(number).alias("segment")) for number, centre in centres.items())
+    options = [
+        F.struct(_distance(centre).alias("distance"), F.lit(number).alias("segment"))
+        for number, centre in centres.items()
+    ]
     return profiles.withColumn("nearest", F.array_min(F.array(*options))).select(*profiles.columns, "nearest.*")
 
 

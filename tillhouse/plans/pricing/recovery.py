@@ -30,9 +30,9 @@ def price_as_of(raw: DataFrame) -> DataFrame:
     known = days.withColumn("last", F.last(F.when(F.col("store_price").isNotNull(), evidence), True).over(so_far))
     last_prices = known.where(F.col("wanted") & F.col("last").isNotNull()).select(*day_keys, "last.*")
 
-    gaps = lookup(named.where(unpriced).select("transaction_id", *day_keys), last_prices, day_keys)
+    gaps = lookup(named.where(unpriced).select("transaction_id", *day_keys), last_prices, day_keys, costly=True)
     source = F.when(F.col("store_price").isNotNull(), "store").when(F.col("master_price").isNotNull(), "master")
-    return lookup(gaps, item_prices(raw), ["item"], needed=F.col("store_price").isNull()).select(
+    return lookup(gaps, item_prices(raw), ["item"], needed=F.col("store_price").isNull(), costly=True).select(
         "transaction_id",
         *day_keys,
         F.coalesce("store_price", "master_price").alias("filled_price"),
@@ -42,7 +42,7 @@ def price_as_of(raw: DataFrame) -> DataFrame:
 
 
 def item_from_price(raw: DataFrame) -> DataFrame:
-    """For priced records without an item: how many items their store sold at that price that month, and the only one."""
+    """For priced records without an item: the items that their store sold at that price in that month."""
     keys, nameless = ["location", "price_per_unit", "sale_month"], F.col("item_assumed")
     sales = standardize(raw).where(F.col("price_per_unit").isNotNull())
     sales = sales.withColumn("sale_month", month_of("transaction_date"))
@@ -52,7 +52,8 @@ def item_from_price(raw: DataFrame) -> DataFrame:
     )
     # The extra entry of a group is its null name, so only groups that some record asks about are joined.
     wanted = choices.where(F.col("entries") > F.col("candidates")).drop("entries")
-    return lookup(sales.where(nameless).select("transaction_id", "transaction_date", *keys), wanted, keys).select(
+    gaps = sales.where(nameless).select("transaction_id", "transaction_date", *keys)
+    return lookup(gaps, wanted, keys, costly=True).select(
         "transaction_id",
         "location",
         "transaction_date",

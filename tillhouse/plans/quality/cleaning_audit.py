@@ -2,20 +2,21 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.columns import RECORD_COLUMNS, with_double_amounts
 from tillhouse.functions.amounts import ratio, sum_or_zero
 from tillhouse.functions.categories import MARKERS, is_present
 from tillhouse.functions.dates import month_of
-from tillhouse.operators.expectations import Rule, enforce, expect_or_drop, rule_counts
+from tillhouse.operators.expectations import Rule, enforce, rule_counts
 from tillhouse.plans.layers.silver import (
     CLEAN_SALES,
     FINANCIAL_INTEGRITY,
     kept_sales,
     repaired_records,
     silver_columns,
+    store_clean_sales,
 )
 from tillhouse.settings import REPORT_PERIOD, RUN_TIME, Period
 from tillhouse.sources.datasets import read_records
@@ -123,11 +124,9 @@ def run_quarantine_rejects(spark: SparkSession, data_dir: str, warehouse: Wareho
     warehouse = warehouse or Warehouse.create(spark)
     raw = read_records(spark, data_dir)
     repaired = repaired_records(with_original(raw))
-    counts = Observation()
-    clean = expect_or_drop(silver_columns(repaired, RUN_TIME), FINANCIAL_INTEGRITY, counts)
-    warehouse.replace(CLEAN_SALES, clean)
+    kept = store_clean_sales(warehouse, repaired, RUN_TIME)["kept"]
     rejects = warehouse.replace(REJECTED_RECORDS, rejected_records(repaired))
-    kept, rejected, records = counts.get["kept"], rejects.count(), raw.count()
+    rejected, records = rejects.count(), raw.count()
     if kept + rejected != records:
         raise RuntimeError(f"{kept} kept and {rejected} rejected records do not add up to the {records} read")
     log.info("kept %d and rejected %d of %d records", kept, rejected, records)

@@ -33,7 +33,8 @@ def dedupe_transactions(raw: DataFrame) -> DataFrame:
     )
     kept = (f"kept.{name}" for name in (*VALUE_COLUMNS, "ingest_datetime"))
     once = F.lit(1).cast("long")
-    anonymous = raw.where(~has_id).select(*SALE_COLUMNS, "ingest_datetime", once.alias("copies"), once.alias("variants"))
+    anonymous = raw.where(~has_id).select(*SALE_COLUMNS, "ingest_datetime")
+    anonymous = anonymous.withColumns({"copies": once, "variants": once})
     return latest.select("transaction_id", *kept, "copies", "variants").unionByName(anonymous)
 
 

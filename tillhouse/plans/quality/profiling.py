@@ -73,7 +73,7 @@ def file_scorecard(raw: DataFrame, min_records: int = 5, factor: int = 2) -> Dat
     """The share of damaged records in each file, flagged where it is over ``factor`` times that of its folder."""
     counts = raw.groupBy("file_name").agg(F.count("*").alias("records"), F.count_if(is_damaged()).alias("damaged"))
     files = materialize(counts.withColumn("folder", folder_of(F.col("file_name"))))
-    per_folder = files.groupBy("folder").agg(F.sum("records").alias("all_records"), F.sum("damaged").alias("all_damaged"))
+    per_folder = files.groupBy("folder").agg(*(F.sum(name).alias(f"all_{name}") for name in ("records", "damaged")))
     # Compared crosswise as whole numbers, whose products can pass 64 bits.
     records, damaged = F.col("records").cast("decimal(19,0)"), F.col("damaged").cast("decimal(19,0)")
     worse = damaged * F.col("all_records") > records * F.col("all_damaged") * factor

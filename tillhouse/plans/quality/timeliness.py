@@ -37,13 +37,15 @@ def missing_store_days(dated: DataFrame, period: Period, min_days: int = 3) -> D
     """Runs of at least ``min_days`` days without a record, between two days on which the store had some."""
     active = dated.where(period.holds("transaction_date") & (F.col("location") != UNKNOWN))
     next_day = F.lead("transaction_date").over(Window.partitionBy("location").orderBy("transaction_date"))
+    working = F.filter(F.sequence("gap_start", "gap_end"), lambda day: is_working_day(day))
     return (
         active.select("location", "transaction_date")
         .distinct()
-        .select("location", F.date_add("transaction_date", 1).alias("gap_start"), F.date_sub(next_day, 1).alias("gap_end"))
+        .withColumns({"gap_start": F.date_add("transaction_date", 1), "gap_end": F.date_sub(next_day, 1)})
+        .drop("transaction_date")
         .withColumn("gap_days", F.datediff("gap_end", "gap_start") + 1)
         .where(F.col("gap_days") >= min_days)
-        .withColumn("working_days", F.size(F.filter(F.sequence("gap_start", "gap_end"), lambda day: is_working_day(day))))
+        .withColumn("working_days", F.size(working))
     )
 
 
@@ -55,7 +57,7 @@ def date_from_file(sales: DataFrame) -> DataFrame:
     usual = usual.select("file_name", "usual.support", F.col("usual.transaction_date").alias("file_date"))
     undated = sales.where(assumed).select("transaction_id", "file_name", F.col("transaction_date").alias("ingest_date"))
     recovered = F.coalesce("file_date", "ingest_date")
-    return lookup(undated, usual, ["file_name"]).select(
+    return lookup(undated, usual, ["file_name"], costly=True).select(
         "transaction_id",
         "file_name",
         recovered.alias("recovered_date"),
@@ -90,7 +92,7 @@ def calendar_coverage(kept: DataFrame, runs: DataFrame) -> DataFrame:
         _daily_sales_by_prefix(kept, sorted(lengths))
         .unionByName(bounds.select("path", "day", "is_start"), allowMissingColumns=True)
         .groupBy("path", "day")
-        .agg(sum_or_zero("sales").alias("sales"), sum_or_zero("revenue").alias("revenue"), F.count("is_start").alias("bounds"))
+        .agg(*(sum_or_zero(name).alias(name) for name in ("sales", "revenue")), F.count("is_start").alias("bounds"))
     )
     in_order = Window.partitionBy("path").orderBy("day")
     running = {}

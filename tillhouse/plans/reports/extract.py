@@ -8,26 +8,30 @@ from tillhouse.plans.layers import gold
 from tillhouse.plans.layers.calendar import dim_calendar
 from tillhouse.plans.layers.silver import read_period_sales
 from tillhouse.settings import REPORT_PERIOD, Period
-from tillhouse.sources.exports import read_csv, write_csv
-from tillhouse.sources.scratch import materialize, work_path
+from tillhouse.sources.exports import export_csv
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.warehouse import Table, Warehouse
+
+SALES_EXTRACT = Table(
+    "gold", "sales_extract", "One row per sale, with names and dates", partition_by=("year", "month"), file_format="csv"
+)
 
 _DAY_COLUMNS = ["date", "year", "month", "day_of_week", "is_holiday"]
 
 
 def flatten_star(facts: DataFrame, items: DataFrame, locations: DataFrame, calendar: DataFrame) -> DataFrame:
     """The facts inside the calendar, with names and dates in place of keys. No fact is multiplied."""
-    named = lookup(lookup(facts, gold.item_names(items), ["item_key"]), locations, ["location_key"])
-    dated = lookup(named, calendar.select("date_key", *_DAY_COLUMNS), ["date_key"]).dropna(subset="date")
-    return dated.select("transaction_id", "item", "location", *_DAY_COLUMNS, "quantity", "total_spent")
+    dated = lookup(facts, calendar.select("date_key", *_DAY_COLUMNS), ["date_key"]).dropna(subset="date")
+    named = lookup(dated, gold.item_names(items), ["item_key"]).drop("date_key", "item_key")
+    placed = lookup(named, locations, ["location_key"], costly=True)
+    return placed.select("transaction_id", "item", "location", *_DAY_COLUMNS, "quantity", "total_spent")
 
 
 def run_bi_extract(
-    spark: SparkSession, data_dir: str, folder: str | None = None, period: Period = REPORT_PERIOD
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, period: Period = REPORT_PERIOD
 ) -> DataFrame:
     """Export the flattened star schema as CSV, one folder per year and month, and return it as read back."""
-    folder = folder or work_path(spark, "extract")
     sales = read_period_sales(spark, data_dir, period)
     clean = materialize(sales.drop("payment_method", "bronze_ingest_datetime", "silver_processed_timestamp"))
-    flat = flatten_star(gold.fact_sales(clean), gold.dim_item(clean), gold.dim_location(clean), dim_calendar(spark, period))
-    write_csv(flat, folder, partition_by=["year", "month"])
-    return with_double_amounts(read_csv(spark, folder, flat.schema))
+    star = gold.fact_sales(clean), gold.dim_item(clean), gold.dim_location(clean), dim_calendar(spark, period)
+    return with_double_amounts(export_csv(warehouse or Warehouse.create(spark), SALES_EXTRACT, flatten_star(*star)))

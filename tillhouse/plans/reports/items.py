@@ -74,7 +74,8 @@ def price_volume_index(sales: DataFrame, base_year: int, year: int) -> DataFrame
         for name, source in (("quantity", "quantity"), ("revenue", "total_spent"))
         for label, number in (("before", base_year), ("now", year))
     }
-    items = sales.where(F.col("item") != OTHER_ITEM).groupBy("location", "item").agg(*(s.alias(n) for n, s in sums.items()))
+    named = sales.where(F.col("item") != OTHER_ITEM)
+    items = named.groupBy("location", "item").agg(*(total.alias(name) for name, total in sums.items()))
     for name in sums:
         items = items.where(F.col(name) > 0)
     before, now = F.sum("revenue_before"), F.sum("revenue_now")

@@ -66,7 +66,7 @@ def ticket_quantiles(sales: DataFrame, accuracy: int = 2_000) -> DataFrame:
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx(F.col("total_spent").cast("double"), list(shares.values()), accuracy)
     groups = sales.rollup("location").agg(F.count("*").alias("sale_count"), quantiles.alias("quantiles"))
-    return groups.select("location", "sale_count", *(F.col("quantiles")[i].alias(name) for i, name in enumerate(shares)))
+    return groups.withColumns({name: F.col("quantiles")[index] for index, name in enumerate(shares)}).drop("quantiles")
 
 
 def run_sales_rollup(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Revenue over time. Sales are totalled per day or week first, so no window holds more rows than the period has days."""
+"""Revenue over time. Sales are totalled per day or week first, so a window has at most a row for each day."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -7,10 +7,11 @@ from tillhouse.columns import with_double_amounts
 from tillhouse.functions.amounts import ratio
 from tillhouse.functions.categories import UNKNOWN
 from tillhouse.functions.dates import week_of
+from tillhouse.operators.expansion import fill_days
 from tillhouse.plans.layers.silver import read_period_sales
 from tillhouse.settings import REPORT_PERIOD, Period
 
-_WEEKS_IN_DAYS = 52 * 7
+_YEAR_OF_WEEKS = 52 * 7
 
 
 def daily_revenue(sales: DataFrame) -> DataFrame:
@@ -23,18 +24,7 @@ def daily_revenue(sales: DataFrame) -> DataFrame:
 def daily_revenue_trend(sales: DataFrame) -> DataFrame:
     """Every day from a location's first sale to its last, with seven-day and year-to-date revenue."""
     in_order = Window.partitionBy("location").orderBy("date")
-    day_before_next = F.coalesce(F.date_sub(F.lead("date").over(in_order), 1), "date")
-    has_sales = F.col("offset") == 0
-    series = (
-        daily_revenue(sales)
-        .withColumn("until", day_before_next)
-        .select("*", F.posexplode(F.sequence("date", "until")).alias("offset", "day"))
-        .select(
-            "location",
-            F.col("day").alias("date"),
-            *(F.when(has_sales, F.col(name)).otherwise(0).alias(name) for name in ("sale_count", "revenue")),
-        )
-    )
+    series = fill_days(daily_revenue(sales), "location", ["sale_count", "revenue"])
     this_year = Window.partitionBy("location", F.year("date")).orderBy("date")
     return series.select(
         "*",
@@ -52,11 +42,13 @@ def same_store_growth(sales: DataFrame, period: Period) -> DataFrame:
         .agg(F.sum("total_spent").alias("revenue"))
         .where(period.holds(week) & period.holds(F.date_add(week, 6)))
     )
-    year_before = Window.partitionBy("location").orderBy(F.unix_date(week)).rangeBetween(-_WEEKS_IN_DAYS, -_WEEKS_IN_DAYS)
-    comparable = weekly.withColumn("prior_revenue", F.max("revenue").over(year_before)).dropna(subset="prior_revenue")
+    in_order = Window.partitionBy("location").orderBy(F.unix_date(week))
+    year_before = F.max("revenue").over(in_order.rangeBetween(-_YEAR_OF_WEEKS, -_YEAR_OF_WEEKS))
+    comparable = weekly.withColumn("prior_revenue", year_before).dropna(subset="prior_revenue")
     revenue, prior = F.sum("revenue"), F.sum("prior_revenue")
     # An ISO week belongs to the year of its Thursday.
-    return comparable.groupBy(week, F.year(F.date_add(week, 3)).alias("iso_year"), F.weekofyear(week).alias("iso_week")).agg(
+    numbers = F.year(F.date_add(week, 3)).alias("iso_year"), F.weekofyear(week).alias("iso_week")
+    return comparable.groupBy(week, *numbers).agg(
         F.count("*").alias("stores"),
         revenue.alias("revenue"),
         prior.alias("prior_revenue"),

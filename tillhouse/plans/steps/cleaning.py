@@ -81,7 +81,8 @@ def run_left_lookup_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_derive_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every record's total beside the one that its own quantity and price imply."""
     sales = standardize(read_records(spark, data_dir)).select(_AMOUNTS)
-    return with_double_amounts(sales.withColumn("implied_total", total_from(F.col("quantity"), F.col("price_per_unit"))))
+    implied = total_from(F.col("quantity"), F.col("price_per_unit"))
+    return with_double_amounts(sales.withColumn("implied_total", implied))
 
 
 def run_repair_price_from_reference(spark: SparkSession, data_dir: str) -> DataFrame:

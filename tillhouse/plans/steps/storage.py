@@ -84,12 +84,13 @@ def run_table_metadata(spark: SparkSession, data_dir: str, warehouse: Warehouse
     """Store a table of each layer, and read the tags, whether it has a comment, and the row count of each back."""
     warehouse = warehouse or Warehouse.create(spark)
     raw = as_records(run_raw_column_names(spark, data_dir, warehouse))
-    warehouse.replace(gold.DIM_LOCATION, gold.dim_location(warehouse.replace(silver.CLEAN_SALES, silver.clean_sales(raw))))
+    clean = warehouse.replace(silver.CLEAN_SALES, silver.clean_sales(raw))
+    warehouse.replace(gold.DIM_LOCATION, gold.dim_location(clean))
     described = []
     for table in (RAW_SALES, silver.CLEAN_SALES, gold.DIM_LOCATION):
-        stored = warehouse.describe(table)
-        facts = {"table_name": stored.name, "has_comment": bool(stored.comment)}
-        facts |= {tag: stored.tags.get(tag, "") for tag in ("quality", "layer", "source_format")}
+        tags = warehouse.tags(table)
+        facts = {"table_name": table.name, "has_comment": bool(warehouse.comment(table))}
+        facts |= {tag: tags.get(tag, "") for tag in ("quality", "layer", "source_format")}
         literals = (F.lit(value).alias(name) for name, value in facts.items())
         described.append(warehouse.read(table).agg(*literals, F.count("*").alias("row_count")))
     return reduce(DataFrame.unionByName, described)

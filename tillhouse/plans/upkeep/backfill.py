@@ -14,7 +14,7 @@ from tillhouse.plans.layers.silver import clean_sales
 from tillhouse.sources.datasets import read_records
 from tillhouse.sources.warehouse import Table, Warehouse
 
-MONTHLY_FACTS = Table("gold", "monthly_facts", "The fact table, divided by sale month", partition_by="sale_month")
+MONTHLY_FACTS = Table("gold", "monthly_facts", "The fact table, divided by sale month", partition_by=("sale_month",))
 
 BACKFILL_MONTHS = (date(2025, 5, 1), date(2025, 6, 1), date(2025, 7, 1))
 

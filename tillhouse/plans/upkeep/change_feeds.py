@@ -24,14 +24,14 @@ from tillhouse.plans.layers.silver import FINANCIAL_INTEGRITY, repaired_records
 from tillhouse.settings import REPORT_PERIOD, Period
 from tillhouse.sources.datasets import read_snapshots
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.warehouse import BATCH_COLUMN, Table, Warehouse
+from tillhouse.sources.warehouse import BATCH_COLUMN, BY_BATCH, Table, Warehouse
 
 KEYED_CHANGES = Table("bronze", "keyed_changes", "Sales inserted, deleted and updated by each reload")
 UNMATCHED_ROWS = Table("bronze", "unmatched_rows", "Rows whose id is missing or repeated, and so cannot be compared")
 KEYLESS_CHANGES = Table("bronze", "keyless_changes", "Rows inserted and deleted by each reload")
 CLEAN_CHANGES = Table("silver", "clean_sales_changes", "Clean sales inserted and deleted by each reload")
 RUNNING_SUMMARY = Table("gold", "running_summary", "The sales report, kept current by merging in changes")
-SUMMARY_HISTORY = Table("gold", "summary_history", "The sales report after each reload", partition_by=BATCH_COLUMN)
+SUMMARY_HISTORY = Table("gold", "summary_history", "The sales report after each reload", partition_by=BY_BATCH)
 
 AUDIT_COLUMNS = ("ingest_datetime", "bronze_ingest_datetime", "silver_processed_timestamp")
 _FEED_COLUMNS = ["snapshot_time", "change_type", *SALE_COLUMNS]
@@ -56,7 +56,9 @@ def clean_snapshots(snapshots: DataFrame) -> DataFrame:
     return expect_or_drop(repaired_records(snapshots, scope=["ingest_datetime"]), FINANCIAL_INTEGRITY)
 
 
-def merge_into_summary(warehouse: Warehouse, batch_id: int, changes: DataFrame, calendar: DataFrame) -> bool:
+def merge_into_summary(
+    warehouse: Warehouse, batch_id: int, changes: DataFrame, calendar: DataFrame, table: Table = RUNNING_SUMMARY
+) -> bool:
     """Add inserted clean sales to the stored report and subtract deleted ones, unless the batch was merged before.
 
     The report also counts each group's sales, because its measures alone cannot tell an empty group from one whose
@@ -77,11 +79,11 @@ def merge_into_summary(warehouse: Warehouse, batch_id: int, changes: DataFrame,
             groups = groups.unionByName(stored).groupBy(SUMMARY_KEYS).agg(*totals)
         return groups.where(F.col("sales") > 0)
 
-    return warehouse.merge(RUNNING_SUMMARY, batch_id, combine)
+    return warehouse.merge(table, batch_id, combine)
 
 
 def run_change_feed_keyed(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the inserts, deletes and updates between reloads by transaction id, and apart the rows without a sound id."""
+    """Store the inserts, deletes and updates between reloads by transaction id, and the rows it cannot match."""
     warehouse = warehouse or Warehouse.create(spark)
     snapshots = read_snapshots(spark, data_dir)
     versions = _reloads(snapshots, snapshot_times(snapshots, "ingest_datetime"))
@@ -123,6 +125,6 @@ def run_summary_from_changes(
             changes = feed.where(F.col("snapshot_time") == time)
         merge_into_summary(warehouse, batch_id, changes, calendar)
         if warehouse.next_batch(RUNNING_SUMMARY) == batch_id + 1:
-            report = warehouse.read(RUNNING_SUMMARY).select(time.alias("snapshot_time"), *SUMMARY_KEYS, *SUMMARY_MEASURES)
-            warehouse.append(SUMMARY_HISTORY, batch_id, report)
+            report = warehouse.read(RUNNING_SUMMARY).select(*SUMMARY_KEYS, *SUMMARY_MEASURES)
+            warehouse.append(SUMMARY_HISTORY, batch_id, report.select(time.alias("snapshot_time"), "*"))
     return with_double_amounts(warehouse.read(SUMMARY_HISTORY).drop(BATCH_COLUMN))

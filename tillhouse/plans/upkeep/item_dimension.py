@@ -17,7 +17,8 @@ CURRENT_ITEMS = Table("gold", "current_items", "One row per item, with its lates
 
 def _combine(entries: DataFrame) -> DataFrame:
     """Reduce entries to one per item. The order and grouping in which they are combined make no difference."""
-    priced = F.when(F.col("current_price").isNotNull(), F.struct("priced_at", (-F.col("current_price")).alias("negated")))
+    price = F.col("current_price")
+    priced = F.when(price.isNotNull(), F.struct("priced_at", (-price).alias("negated")))
     items = entries.groupBy("item").agg(
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),

@@ -10,7 +10,7 @@ from tillhouse.sources.scratch import scratch_folder, work_path
 from tillhouse.sources.sizing import TARGET_FILE_BYTES, compact, write_sized
 from tillhouse.sources.warehouse import Table, Warehouse
 
-RECORDS_BY_MONTH = Table("bronze", "records_by_month", "Raw records in evenly sized files", partition_by="ingest_month")
+RECORDS_BY_MONTH = Table("bronze", "records_by_month", "Raw records, in even files", partition_by=("ingest_month",))
 
 # Records of one upload stay together, which compresses well and lets readers skip row groups by time.
 _RECORD_ORDER = ("ingest_datetime", "file_name")
@@ -32,7 +32,8 @@ def month_inventory(stored: DataFrame) -> DataFrame:
     characters = sum(F.coalesce(F.length(name).cast("long"), F.lit(0)) for name in SALE_COLUMNS)
     measures = {"records": F.count("*"), "null_values": F.sum(nulls), "characters": F.sum(characters)}
     files = stored.groupBy("ingest_month", "_metadata.file_path").agg(*(m.alias(name) for name, m in measures.items()))
-    return files.groupBy("ingest_month").agg(*(F.sum(name).alias(name) for name in measures), F.count("*").alias("data_files"))
+    totals = (F.sum(name).alias(name) for name in measures)
+    return files.groupBy("ingest_month").agg(*totals, F.count("*").alias("data_files"))
 
 
 def write_daily_files(raw: DataFrame, folder: str) -> None:

@@ -13,15 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tillhouse.functions.delimited import (
-    field_at,
-    first_line,
-    fold_name,
-    folded,
-    is_blank,
-    split_fields,
-    split_lines,
-)
+from tillhouse.functions.delimited import field_at, first_line, fold_name, folded, is_blank, plain_text, split_fields
+from tillhouse.functions.parsing import evaluated_once
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 
@@ -31,6 +24,8 @@ OTHER_FIELDS = "other_fields"
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 MAX_COLUMNS = 500
 
+# Spark would take "${...}" in a table definition for a variable.
+_COLUMN_NAME = r"\A[^${}]{1,128}\z"
 _RESERVED_NAMES = (CORRUPT_RECORD, OTHER_FIELDS, "file_name", "ingest_datetime", "batch_id")
 
 
@@ -54,8 +49,9 @@ class CsvFiles(ABC):
         A file that lost its header turns a sale into names, so their number is limited. ``records`` keeps the values
         of those that are left out, and of those that a table cannot have as a column, in ``other_fields``.
         """
-        names = self.headers().select(F.explode("header").alias("name")).where(F.col("name").rlike(r"\A[^${}]{1,128}\z"))
-        spellings = names.groupBy(fold_name(F.col("name"))).agg(F.max("name").alias("name"), F.count("*").alias("files"))
+        name = F.col("name")
+        names = self.headers().select(F.explode("header").alias("name")).where(name.rlike(_COLUMN_NAME))
+        spellings = names.groupBy(fold_name(name)).agg(F.max(name).alias("name"), F.count("*").alias("files"))
         chosen = {name.lower(): name for name in first}
         for row in spellings.orderBy(F.desc("files"), "name").take(limit):
             if row.name.lower() not in _RESERVED_NAMES:
@@ -74,6 +70,7 @@ class CsvFiles(ABC):
         lines = self.lines(
             {
                 "_positions": F.transform(wanted, lambda name: F.array_position(names, name)),
+                "_width": F.size("header"),
                 "_others": others,
                 "_other_positions": F.transform(others, lambda name: F.array_position(names, name)),
             }
@@ -83,7 +80,7 @@ class CsvFiles(ABC):
         return lines.select(
             *(field_at(fields, F.col("_positions")[index]).alias(name) for index, name in enumerate(columns)),
             F.when(F.size("_others") > 0, F.map_from_arrays("_others", other_values)).alias(OTHER_FIELDS),
-            F.when(F.size(fields) != F.size("header"), F.col("line")).alias(CORRUPT_RECORD),
+            F.when(F.size(fields) != F.col("_width"), F.col("line")).alias(CORRUPT_RECORD),
             "file_name",
         )
 
@@ -92,7 +89,8 @@ class WholeFiles(CsvFiles):
     """Files held one to a row, as ``file_name`` and ``content``. Parsing them takes no shuffle."""
 
     def __init__(self, files: DataFrame) -> None:
-        headed = files.withColumn("_header_line", first_line(F.col("content")))
+        texts = files.select("file_name", evaluated_once(plain_text(F.col("content"))).alias("_text"))
+        headed = texts.withColumn("_header_line", first_line(F.col("_text")))
         self._files = headed.withColumn("header", split_fields(F.col("_header_line")))
 
     def headers(self) -> DataFrame:
@@ -100,7 +98,7 @@ class WholeFiles(CsvFiles):
 
     def lines(self, per_file: Mapping[str, Column] | None = None) -> DataFrame:
         per_file = dict(per_file or {})
-        files = self._files.withColumns({"_lines": split_lines(F.col("content")), **per_file})
+        files = self._files.withColumns({"_lines": F.split("_text", "\n", -1), **per_file})
         numbered = files.withColumn("_header_number", F.array_position("_lines", F.col("_header_line"))).select(
             "file_name", "header", *per_file, "_header_number", F.posexplode_outer("_lines").alias("_index", "line")
         )
@@ -126,7 +124,7 @@ class SplitFiles(CsvFiles):
         shift = F.sum("_lines").over(in_order) - F.col("_lines") - F.col("_first_row") + 1
         first = F.struct((F.col("_first._row") + F.col("_shift")).alias("number"), F.col("_first.line"))
         header = F.min(F.when(F.col("_first").isNotNull(), first)).over(Window.partitionBy("file_name"))
-        self._blocks = (
+        self._blocks = materialize(
             blocks.withColumn("_shift", shift)
             .withColumn("_header", header)
             .select(
@@ -203,6 +201,7 @@ def read_uniform_csv(
     columns are read, so store the result before narrowing it. Inferring types costs a pass over the data.
     """
     reader = spark.read.options(header=True, mode="PERMISSIVE", enforceSchema=False, escape='"')
+    reader = reader.option("recursiveFileLookup", True)
     schema = schema or reader.csv(path, inferSchema=infer_schema).schema
     if corrupt_column:
         schema = StructType(list(schema)).add(corrupt_column, StringType())

@@ -8,12 +8,10 @@ _SALE_FIELDS = ", ".join(f"{name} string" for name in SALE_COLUMNS)
 _VALUE_FIELDS = ", ".join(f"{name} string" for name in VALUE_COLUMNS)
 
 RECORD_SCHEMA = f"{_SALE_FIELDS}, file_name string, ingest_datetime timestamp_ntz"
-SNAPSHOT_SCHEMA = f"{_SALE_FIELDS}, ingest_datetime timestamp_ntz"
 CORRECTION_SCHEMA = (
     f"correction_id bigint, transaction_id string, change_kind string, {_VALUE_FIELDS}, "
     "changed_at timestamp_ntz, received_at timestamp_ntz"
 )
-DELIVERY_SCHEMA = "file_name string, arrived_at timestamp_ntz, content string"
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,33 +1,35 @@
 """CSV exports that read back to exactly the rows that were written."""
 
-from collections.abc import Sequence
+from dataclasses import replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
+
+from tillhouse.sources.folders import NewFolder
+from tillhouse.sources.warehouse import Table, Warehouse
 
 # RFC 4180 quoting. A null is an empty field, and an empty string is a pair of quotes.
-_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
+_DIALECT = {"header": "true", "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
 
 ROWS_PER_FILE = 1_000_000
 
 
-def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the export in ``folder``. Values may span lines, so a reader cannot split a file, and they stay small."""
-    if len(rows.columns) - len(partition_by) < 2:
+def export_csv(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """Replace a table of CSV files by ``rows``, and return them as read back under their declared schema.
+
+    Tools that read files find them at ``warehouse.location(table)``. Values may span lines, so a reader cannot split
+    a file, and they are kept small.
+    """
+    if len(rows.columns) - len(table.partition_by) < 2:
         raise ValueError("an export needs two columns in its files, because a lone null would be a blank line")
-    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).mode("overwrite")
-    writer.options(
-        **_DIALECT,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=ROWS_PER_FILE,
-        partitionOverwriteMode="static",
-    ).csv(folder)
-
-
-def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read an export back with a declared schema. A line that does not fit fails the read."""
-    # Spark takes empty fields for null whatever this option says, and leaving it empty would null empty strings too.
-    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid4().hex)
-    return reader.schema(schema).csv(folder).select(schema.names)
+
+    def write(folder: NewFolder) -> None:
+        writer = rows.hint("rebalance", *table.partition_by).write.mode("append").partitionBy(*table.partition_by)
+        writer.options(
+            **_DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxRecordsPerFile=ROWS_PER_FILE
+        ).csv(folder.path)
+
+    # Spark takes empty fields for null whatever nullValue says, and leaving it empty would null empty strings too.
+    reading = {**_DIALECT, "multiLine": "true", "mode": "FAILFAST", "nullValue": uuid4().hex}
+    as_csv = replace(table, file_format="csv", read_options=reading)
+    return warehouse.replace_files(as_csv, rows.schema, write).select(rows.columns)

@@ -1,5 +1,7 @@
 """The few file-system calls the library needs. They go through Hadoop, so they work wherever Spark can write."""
 
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,10 +17,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def _matches(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    """The status of each path that matches, sorted by name."""
+    system, location = _locate(spark, pattern)
+    return system.globStatus(location) or []
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches a path, which may hold wildcards."""
-    system, location = _locate(spark, pattern)
-    return bool(system.globStatus(location))
+    return bool(_matches(spark, pattern))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -28,10 +35,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The paths directly inside a folder, sorted; none if the folder does not exist."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().toString() for status in system.listStatus(location))
+    return [status.getPath().toString() for status in _matches(spark, f"{folder}/*")]
+
+
+def last_child(spark: SparkSession, folder: str) -> str | None:
+    """The last of ``children``, without fetching the others from the JVM."""
+    statuses = _matches(spark, f"{folder}/*")
+    return statuses[-1].getPath().toString() if statuses else None
 
 
 def data_files(spark: SparkSession, folder: str) -> DataFrame:

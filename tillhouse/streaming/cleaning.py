@@ -2,7 +2,6 @@
 
 import logging
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,17 +16,19 @@ from tillhouse.plans.layers import silver
 from tillhouse.plans.layers.calendar import dim_calendar
 from tillhouse.plans.layers.gold import SUMMARY_KEYS, SUMMARY_MEASURES
 from tillhouse.plans.quality.cleaning_audit import rejected_records, with_original
-from tillhouse.plans.upkeep.change_feeds import RUNNING_SUMMARY, merge_into_summary
+from tillhouse.plans.upkeep.change_feeds import merge_into_summary
 from tillhouse.settings import REPORT_PERIOD, Period
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.warehouse import BATCH_COLUMN, Table, Warehouse
-from tillhouse.streaming.runtime import AVAILABLE_NOW, REPLAY_BATCHES, History, Trigger, replay, start_stream
+from tillhouse.sources.warehouse import BATCH_COLUMN, BY_BATCH, Table, Warehouse
+from tillhouse.streaming import runtime
+from tillhouse.streaming.runtime import AVAILABLE_NOW, REPLAY_BATCHES, History, Trigger
 
 log = logging.getLogger(__name__)
 
-STREAMED_SALES = Table("silver", "streamed_sales", "Sales cleaned on arrival", partition_by=BATCH_COLUMN)
-STREAMED_REJECTS = Table("silver", "streamed_rejects", "Arrivals that could not be saved", partition_by=BATCH_COLUMN)
-BATCH_COUNTS = Table("silver", "batch_counts", "Records kept and dropped in each batch", partition_by=BATCH_COLUMN)
+STREAMED_SALES = Table("silver", "streamed_sales", "Sales cleaned on arrival", partition_by=BY_BATCH)
+STREAMED_REJECTS = Table("silver", "streamed_rejects", "Arrivals that could not be saved", partition_by=BY_BATCH)
+BATCH_COUNTS = Table("silver", "batch_counts", "Records kept and dropped in each batch", partition_by=BY_BATCH)
+LIVE_SUMMARY = Table("gold", "live_summary", "The sales report over all records so far")
 PRICE_COUNTS = Table("silver", "price_counts", "How often each price of each item has been recorded")
 LIVE_PRICES = Table("silver", "live_prices", "Median price of each item over all records so far")
 
@@ -45,7 +46,7 @@ def start_cleaning(warehouse: Warehouse, records: DataFrame, trigger: Trigger =
         warehouse.append(BATCH_COUNTS, batch_id, warehouse.spark.range(1, numPartitions=1).select(*totals))
         log.info("batch %d: kept %d, dropped %d", batch_id, counts.get["kept"], counts.get["dropped"])
 
-    return [start_stream(warehouse, STREAMED_SALES.name, records, clean, trigger)]
+    return [runtime.start_stream(warehouse, STREAMED_SALES, records, clean, trigger)]
 
 
 def start_summary(
@@ -56,9 +57,10 @@ def start_summary(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         sales = silver.clean_sales(batch, warehouse.read(silver.ITEM_PRICES))
-        merge_into_summary(warehouse, batch_id, sales.withColumn("change_type", F.lit("insert")), calendar)
+        inserts = sales.withColumn("change_type", F.lit("insert"))
+        merge_into_summary(warehouse, batch_id, inserts, calendar, LIVE_SUMMARY)
 
-    return [start_stream(warehouse, RUNNING_SUMMARY.name, records, add, trigger)]
+    return [runtime.start_stream(warehouse, LIVE_SUMMARY, records, add, trigger)]
 
 
 def start_master_prices(
@@ -86,7 +88,7 @@ def start_master_prices(
         warehouse.merge(PRICE_COUNTS, batch_id, add_counts)
         warehouse.merge(LIVE_PRICES, batch_id, upsert_medians)
 
-    return [start_stream(warehouse, LIVE_PRICES.name, records, update, trigger)]
+    return [runtime.start_stream(warehouse, LIVE_PRICES, records, update, trigger)]
 
 
 def run_stream_clean_sales(
@@ -97,11 +99,11 @@ def run_stream_clean_sales(
     prices_until: datetime = datetime(2025, 1, 1),
 ) -> DataFrame:
     """Fix master prices from the records before ``prices_until``, then clean all records as a stream."""
-    warehouse = warehouse or Warehouse.create(spark)
+    warehouse = runtime.replay_target(spark, warehouse)
     history = History.of_records(spark, data_dir)
     early = history.rows.where(F.col("ingest_datetime") < local_time(prices_until))
     warehouse.replace(silver.ITEM_PRICES, silver.item_prices(early))
-    replay(partial(start_cleaning, warehouse), history, batches=batches)
+    runtime.replay(warehouse, start_cleaning, history, batches=batches)
     return with_double_amounts(warehouse.read(STREAMED_SALES).drop("silver_processed_timestamp", BATCH_COLUMN))
 
 
@@ -109,17 +111,17 @@ def run_stream_sales_summary(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Store master prices, then keep the sales report current from a stream of raw records."""
-    warehouse = warehouse or Warehouse.create(spark)
+    warehouse = runtime.replay_target(spark, warehouse)
     history = History.of_records(spark, data_dir)
     warehouse.replace(silver.ITEM_PRICES, silver.item_prices(history.rows))
-    replay(partial(start_summary, warehouse), history, batches=batches)
-    return with_double_amounts(warehouse.read(RUNNING_SUMMARY).select(*SUMMARY_KEYS, *SUMMARY_MEASURES))
+    runtime.replay(warehouse, start_summary, history, batches=batches)
+    return with_double_amounts(warehouse.read(LIVE_SUMMARY).select(*SUMMARY_KEYS, *SUMMARY_MEASURES))
 
 
 def run_stream_master_prices(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Keep each item's median price current from a stream of raw records."""
-    warehouse = warehouse or Warehouse.create(spark)
-    replay(partial(start_master_prices, warehouse), History.of_records(spark, data_dir), batches=batches)
+    warehouse = runtime.replay_target(spark, warehouse)
+    runtime.replay(warehouse, start_master_prices, History.of_records(spark, data_dir), batches=batches)
     return with_double_amounts(warehouse.read(LIVE_PRICES))

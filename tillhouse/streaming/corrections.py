@@ -13,11 +13,12 @@ from tillhouse.operators.joins import with_keys
 from tillhouse.operators.running import count_in_ranges
 from tillhouse.plans.upkeep.corrections import LATEST_CORRECTIONS, is_valid_correction, track_corrections
 from tillhouse.sources.scratch import materialize, materialize_and_measure
-from tillhouse.sources.warehouse import BATCH_COLUMN, Table, Warehouse
-from tillhouse.streaming.runtime import AVAILABLE_NOW, REPLAY_BATCHES, History, Trigger, replay, start_stream
+from tillhouse.sources.warehouse import BATCH_COLUMN, BY_BATCH, Table, Warehouse
+from tillhouse.streaming import runtime
+from tillhouse.streaming.runtime import AVAILABLE_NOW, REPLAY_BATCHES, History, Trigger
 
 SETTLED_MATCHES = Table(
-    "silver", "settled_matches", "Corrections whose matching records are final", partition_by=BATCH_COLUMN
+    "silver", "settled_matches", "Corrections whose matching records are final", partition_by=BY_BATCH
 )
 MATCH_BACKLOG = Table("silver", "match_backlog", "Corrections that can still find a record, and records that can match")
 
@@ -36,7 +37,7 @@ def start_corrections(
     def merge(batch: DataFrame, batch_id: int) -> None:
         track_corrections(warehouse, batch_id, batch)
 
-    return [start_stream(warehouse, LATEST_CORRECTIONS.name, corrections, merge, trigger)]
+    return [runtime.start_stream(warehouse, LATEST_CORRECTIONS, corrections, merge, trigger)]
 
 
 def _as_results(matches: DataFrame) -> DataFrame:
@@ -57,7 +58,8 @@ def _match_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int, backlog:
         corrections=F.max(F.when(~is_record, time)).cast("string"),
     )
     records, corrections = entries.where(is_record), entries.where(~is_record)
-    ranges = corrections.select(*_MESSAGE).withColumns({"low": time - F.lit(LOOK_BACK), "high": time + F.lit(LOOK_AHEAD)})
+    bounds = (time - F.lit(LOOK_BACK)).alias("low"), (time + F.lit(LOOK_AHEAD)).alias("high")
+    ranges = corrections.select(*_MESSAGE, *bounds)
     corrected = with_keys(records, corrections.select("transaction_id").distinct())
     matches = count_in_ranges(ranges.withColumnRenamed("time", "received_at"), corrected, "transaction_id")
     matches = materialize(matches.withColumnRenamed("received_at", "time"))
@@ -90,7 +92,7 @@ def start_matching(
         warehouse.merge(MATCH_BACKLOG, batch_id, partial(_match_batch, warehouse, batch, batch_id))
 
     both = messages.unionByName(sightings, allowMissingColumns=True)
-    return [start_stream(warehouse, MATCH_BACKLOG.name, both, match, trigger)]
+    return [runtime.start_stream(warehouse, MATCH_BACKLOG, both, match, trigger)]
 
 
 def current_matches(warehouse: Warehouse) -> DataFrame:
@@ -105,8 +107,8 @@ def run_stream_apply_corrections(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Keep the latest corrected state of every sale from a stream of unordered, redelivered upserts and voids."""
-    warehouse = warehouse or Warehouse.create(spark)
-    replay(partial(start_corrections, warehouse), History.of_corrections(spark, data_dir), batches=batches)
+    warehouse = runtime.replay_target(spark, warehouse)
+    runtime.replay(warehouse, start_corrections, History.of_corrections(spark, data_dir), batches=batches)
     return warehouse.read(LATEST_CORRECTIONS)
 
 
@@ -114,7 +116,7 @@ def run_stream_match_corrections(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Match each correction with the recent records of its sale while both stream in; 0 matches means it found none."""
-    warehouse = warehouse or Warehouse.create(spark)
+    warehouse = runtime.replay_target(spark, warehouse)
     histories = History.of_records(spark, data_dir), History.of_corrections(spark, data_dir)
-    replay(partial(start_matching, warehouse), *histories, batches=batches)
+    runtime.replay(warehouse, start_matching, *histories, batches=batches)
     return current_matches(warehouse)

@@ -1,7 +1,6 @@
 """Drop records that are sent again soon after, so that they are not counted twice."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.columns import SALE_COLUMNS
 from tillhouse.functions.categories import is_present
 from tillhouse.functions.dates import as_instant
-from tillhouse.sources.warehouse import BATCH_COLUMN, Table, Warehouse
-from tillhouse.streaming.runtime import AVAILABLE_NOW, REPLAY_BATCHES, History, Trigger, append_stream, replay
+from tillhouse.sources.warehouse import BATCH_COLUMN, BY_BATCH, Table, Warehouse
+from tillhouse.streaming import runtime
+from tillhouse.streaming.runtime import AVAILABLE_NOW, REPLAY_BATCHES, History, Trigger
 
-FIRST_SENDINGS = Table("bronze", "first_sendings", "Raw records without recent repeats", partition_by=BATCH_COLUMN)
+FIRST_SENDINGS = Table("bronze", "first_sendings", "Raw records without recent repeats", partition_by=BY_BATCH)
 
 REPEAT_HORIZON = timedelta(days=14)
 
@@ -32,7 +32,7 @@ def first_sendings(records: DataFrame, horizon: timedelta = REPEAT_HORIZON) -> D
     spans = (
         records.where(has_id)
         .withColumns({"instant": as_instant(time), "batch": F.current_timestamp()})
-        .withWatermark("instant", "0 seconds")
+        .withWatermark("instant", runtime.CLOCK_SLACK)
         .withColumn("window", F.window("instant", f"{2 * seconds} seconds", f"{seconds} seconds"))
         .groupBy("window", *SALE_COLUMNS)
         .agg(
@@ -50,13 +50,13 @@ def first_sendings(records: DataFrame, horizon: timedelta = REPEAT_HORIZON) -> D
 
 def start_dedupe(warehouse: Warehouse, records: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Append the records that are no recent repeat, each in the batch that brought it."""
-    return [append_stream(warehouse, FIRST_SENDINGS, first_sendings(records), trigger, "update")]
+    return [runtime.append_stream(warehouse, FIRST_SENDINGS, first_sendings(records), trigger, "update")]
 
 
 def run_stream_dedupe(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Drop the records that are sent again within two weeks from a stream of raw records."""
-    warehouse = warehouse or Warehouse.create(spark)
-    replay(partial(start_dedupe, warehouse), History.of_records(spark, data_dir), batches=batches)
+    warehouse = runtime.replay_target(spark, warehouse)
+    runtime.replay(warehouse, start_dedupe, History.of_records(spark, data_dir), batches=batches)
     return warehouse.read(FIRST_SENDINGS).drop(BATCH_COLUMN)

@@ -11,19 +11,11 @@ from tillhouse.functions.amounts import ratio
 from tillhouse.functions.categories import UNKNOWN, normalize_category
 from tillhouse.functions.dates import as_instant, epoch_seconds, local_time, utc_date
 from tillhouse.plans.quality.profiling import folder_of, is_damaged
-from tillhouse.sources.warehouse import BATCH_COLUMN, Table, Warehouse
-from tillhouse.streaming.runtime import (
-    AVAILABLE_NOW,
-    REPLAY_BATCHES,
-    History,
-    Trigger,
-    append_stream,
-    open_windows,
-    replay,
-    start_stream,
-)
-
-DAMAGE_ALERTS = Table("gold", "damage_alerts", "Folders that sent too many damaged records", partition_by=BATCH_COLUMN)
+from tillhouse.sources.warehouse import BATCH_COLUMN, BY_BATCH, Table, Warehouse
+from tillhouse.streaming import runtime
+from tillhouse.streaming.runtime import AVAILABLE_NOW, REPLAY_BATCHES, History, Trigger
+
+DAMAGE_ALERTS = Table("gold", "damage_alerts", "Folders that sent too many damaged records", partition_by=BY_BATCH)
 PENDING_ALERTS = Table("gold", "pending_alerts", "Windows that are over the damage limit but have not ended")
 ACTIVE_SPANS = Table("silver", "active_spans", "Spans of time in which a location's records kept arriving")
 SILENCES = Table("gold", "silences", "Times when nothing arrived from a store; open while resumed_at is null")
@@ -55,16 +47,17 @@ def start_damage_alerts(
             as_instant(F.col("ingest_datetime")).alias("instant"),
             is_damaged().cast("int").alias("damaged"),
         )
-        .withWatermark("instant", "0 seconds")
+        .withWatermark("instant", runtime.CLOCK_SLACK)
         .groupBy(F.window("instant", f"{ALERT_DAYS} days", "1 day"), "folder")
         .agg(F.count("*").alias("records"), F.sum("damaged").alias("damaged"))
     )
-    return [append_stream(warehouse, DAMAGE_ALERTS, _alerts(windows), trigger)]
+    return [runtime.append_stream(warehouse, DAMAGE_ALERTS, _alerts(windows), trigger)]
 
 
 def publish_alerts(warehouse: Warehouse) -> DataFrame:
     """Store the alerts of the windows that the stopped stream still has open, and return them with the final ones."""
-    still_open = open_windows(warehouse, DAMAGE_ALERTS).withColumnsRenamed({"count": "records", "sum": "damaged"})
+    state = runtime.open_windows(warehouse, DAMAGE_ALERTS)
+    still_open = state.withColumnsRenamed({"count": "records", "sum": "damaged"})
     pending = warehouse.replace(PENDING_ALERTS, _alerts(still_open))
     return warehouse.read(DAMAGE_ALERTS).drop(BATCH_COLUMN).unionByName(pending)
 
@@ -111,15 +104,15 @@ def start_silence_watch(
         warehouse.merge(ACTIVE_SPANS, batch_id, partial(_active_spans, batch))
         warehouse.merge(SILENCES, batch_id, lambda _: _silences(warehouse.read(ACTIVE_SPANS)))
 
-    return [start_stream(warehouse, SILENCES.name, records.select("location", "ingest_datetime"), update, trigger)]
+    return [runtime.start_stream(warehouse, SILENCES, records.select("location", "ingest_datetime"), update, trigger)]
 
 
 def run_stream_quality_alerts(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Raise an alert when over 30% of the records that a folder sent in three days are damaged."""
-    warehouse = warehouse or Warehouse.create(spark)
-    replay(partial(start_damage_alerts, warehouse), History.of_records(spark, data_dir), batches=batches)
+    warehouse = runtime.replay_target(spark, warehouse)
+    runtime.replay(warehouse, start_damage_alerts, History.of_records(spark, data_dir), batches=batches)
     return publish_alerts(warehouse)
 
 
@@ -127,6 +120,6 @@ def run_stream_silent_stores(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Detect stores from which nothing has arrived for more than three days, and when they come back."""
-    warehouse = warehouse or Warehouse.create(spark)
-    replay(partial(start_silence_watch, warehouse), History.of_records(spark, data_dir), batches=batches)
+    warehouse = runtime.replay_target(spark, warehouse)
+    runtime.replay(warehouse, start_silence_watch, History.of_records(spark, data_dir), batches=batches)
     return warehouse.read(SILENCES)

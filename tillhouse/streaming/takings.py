@@ -1,7 +1,5 @@
 """Close each store's daily takings a week after the sale day, and set later records aside."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,20 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.columns import RECORD_COLUMNS, with_double_amounts
 from tillhouse.functions.dates import utc_date
 from tillhouse.plans.layers.silver import dated_records
-from tillhouse.sources.warehouse import BATCH_COLUMN, Table, Warehouse
-from tillhouse.streaming.runtime import (
-    AVAILABLE_NOW,
-    REPLAY_BATCHES,
-    History,
-    Trigger,
-    append_stream,
-    open_windows,
-    replay,
-)
+from tillhouse.sources.warehouse import BATCH_COLUMN, BY_BATCH, Table, Warehouse
+from tillhouse.streaming import runtime
+from tillhouse.streaming.runtime import AVAILABLE_NOW, REPLAY_BATCHES, History, Trigger
 
-CLOSED_DAYS = Table("gold", "closed_days", "Takings per location and day, final once written", partition_by=BATCH_COLUMN)
+CLOSED_DAYS = Table("gold", "closed_days", "Takings per location and day, final once written", partition_by=BY_BATCH)
 OPEN_DAYS = Table("gold", "open_days", "Takings so far of the days that can still receive records")
-UNTIMELY_RECORDS = Table("silver", "untimely_records", "Late and future-dated records", partition_by=BATCH_COLUMN)
+UNTIMELY_RECORDS = Table("silver", "untimely_records", "Late and future-dated records", partition_by=BY_BATCH)
 
 GRACE_DAYS = 7
 
@@ -47,15 +38,17 @@ def start_takings(warehouse: Warehouse, records: DataFrame, trigger: Trigger = A
         .groupBy(F.window("day", "1 day"), "location")
         .agg(F.count("*").alias("records"), F.sum("total_spent").alias("revenue"))
     )
+    closed = _takings(windows, F.col("records"), F.col("revenue"))
+    untimely = delayed.where(~on_time).select(*RECORD_COLUMNS, "delay")
     return [
-        append_stream(warehouse, CLOSED_DAYS, _takings(windows, F.col("records"), F.col("revenue")), trigger),
-        append_stream(warehouse, UNTIMELY_RECORDS, delayed.where(~on_time).select(*RECORD_COLUMNS, "delay"), trigger),
+        runtime.append_stream(warehouse, CLOSED_DAYS, closed, trigger),
+        runtime.append_stream(warehouse, UNTIMELY_RECORDS, untimely, trigger),
     ]
 
 
 def publish_takings(warehouse: Warehouse) -> DataFrame:
     """Store the days that the stopped stream still has open, and return them together with the closed ones."""
-    still_open = _takings(open_windows(warehouse, CLOSED_DAYS), F.col("count"), F.col("sum"))
+    still_open = _takings(runtime.open_windows(warehouse, CLOSED_DAYS), F.col("count"), F.col("sum"))
     return warehouse.read(CLOSED_DAYS).drop(BATCH_COLUMN).unionByName(warehouse.replace(OPEN_DAYS, still_open))
 
 
@@ -63,6 +56,6 @@ def run_stream_daily_revenue(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Total daily takings per location from a stream of raw records, closing each day after a week."""
-    warehouse = warehouse or Warehouse.create(spark)
-    replay(partial(start_takings, warehouse), History.of_records(spark, data_dir), batches=batches)
+    warehouse = runtime.replay_target(spark, warehouse)
+    runtime.replay(warehouse, start_takings, History.of_records(spark, data_dir), batches=batches)
     return with_double_amounts(publish_takings(warehouse))
