@@ -45,9 +45,12 @@ def test_money(spark):
         "5e-5": "0.0001",
         "1e-999999999": "0",
         "0e100": "0",
+        "0.e99": "0",
+        "1.e5": "100000",
         "99999999999999.9999": "99999999999999.9999",
     }
     junk = ["NaN", "Infinity", "2,50", "€2.50", "2.5f", "1e14", "1e999999999", ".", "e5", "\u0663.5", "", None]
+    junk += ["1\u0662.5", "\x012.5", "2.5\x01", "x2.50", "1e9.5", "1.2.5"]
     assert_reads(spark, parse_money, {text: Decimal(value) for text, value in readable.items()} | dict.fromkeys(junk))
 
 

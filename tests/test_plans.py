@@ -4,13 +4,14 @@ import re
 
 import pytest
 
+from tests.inputs import HEADER
 from tillhouse.plans.layers import gold, silver
-from tillhouse.plans.layers.bronze import HEADERS
+from tillhouse.plans.layers.bronze import HEADERS, raw_sales
 from tillhouse.plans.layers.calendar import dim_calendar
 from tillhouse.plans.quality.cleaning_audit import audit_sample, repair_audit
 from tillhouse.plans.reports.items import top_items
 from tillhouse.settings import REPORT_PERIOD
-from tillhouse.sources.csv_files import WholeFiles
+from tillhouse.sources.csv_files import TINY_FILE_BYTES, WholeFiles
 from tillhouse.sources.datasets import read_deliveries, read_records
 
 # The JVM does not compile a method with more bytes than this, and runs it many times slower.
@@ -44,6 +45,13 @@ def test_files_become_records_without_a_shuffle(spark, awkward_dir):
     assert shuffles(WholeFiles(read_deliveries(spark, awkward_dir)).records(HEADERS)) == 0
 
 
+def test_only_tiny_files_are_shuffled_on_their_way_into_the_bronze_table(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\nT1,Tea\n")
+    assert shuffles(raw_sales(spark, str(tmp_path))) == 1
+    (tmp_path / "b.csv").write_text(HEADER + "\nT1,Tea" * TINY_FILE_BYTES)
+    assert shuffles(raw_sales(spark, str(tmp_path))) == 0
+
+
 def test_only_the_columns_in_use_are_read(raw):
     assert columns_read(silver.item_prices(raw)) == {"item", "price_per_unit"}
     amounts = {"item", "quantity", "price_per_unit", "total_spent"}

@@ -12,8 +12,3 @@ def surrogate_key(name: Column | str) -> Column:
 def date_key(day: Column | str) -> Column:
     """The date as the integer yyyyMMdd."""
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
-
-
-def date_of_key(key: Column) -> Column:
-    """The date that a ``date_key`` stands for."""
-    return F.make_date((key / 10000).cast("int"), (key / 100).cast("int") % 100, key % 100)

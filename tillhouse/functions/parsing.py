@@ -1,7 +1,8 @@
 """Read quantities, money and dates from till text. What is unreadable becomes null.
 
 Each cast sits behind a pattern. Spark's casts alone accept more than a till can mean, such as non-ASCII digits and
-six-digit years, and they reject junk by raising and catching an exception per value.
+six-digit years, and they reject junk by raising and catching an exception per value. Matching a pattern is itself a
+large part of what cleaning costs, so values of the usual shape, on which the cast cannot go wrong, skip it.
 """
 
 from pyspark.sql import Column
@@ -19,18 +20,25 @@ def _is_written_as(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A\s*{pattern}\s*\z")
 
 
+def _ends_in_digit(text: Column) -> Column:
+    return text.substr(-1, 1).between("0", "9")
+
+
 def parse_quantity(text: Column) -> Column:
     """An optional sign and digits, within 32 bits. ``2.0`` is not a quantity."""
-    return F.when(_is_written_as(text, WHOLE_NUMBER), text.try_cast("int"))
+    usual = (F.octet_length(text) == 1) & text.between("0", "9")
+    return F.when(usual | _is_written_as(text, WHOLE_NUMBER), text.try_cast("int"))
 
 
 def parse_money(text: Column) -> Column:
     """A decimal number below 10^14, rounded half away from zero to four places. ``NaN`` and ``2,50`` are not money."""
+    size = F.octet_length(text)
+    usual = (size - F.instr(text, ".")).between(1, 2) & (F.length(text) == size) & (text >= "0") & _ends_in_digit(text)
     exact = text.try_cast(MONEY)
-    # Rescaling 1e-999999999 as a decimal would never finish, so the size is first judged as a double.
-    size = F.abs(text.try_cast("double"))
-    scientific = F.when(size < 1e-5, F.lit(0).cast(MONEY)).when(size < 1e15, exact)
-    return F.when(_is_written_as(text, PLAIN_NUMBER), exact).when(
+    # Rescaling 1e-999999999 as a decimal would never finish, so the magnitude is first judged as a double.
+    magnitude = F.abs(text.try_cast("double"))
+    scientific = F.when(magnitude < 1e-5, F.lit(0).cast(MONEY)).when(magnitude < 1e15, exact)
+    return F.when(usual | _is_written_as(text, PLAIN_NUMBER), exact).when(
         _is_written_as(text, PLAIN_NUMBER + EXPONENT), scientific
     )
 
@@ -42,10 +50,8 @@ def parse_float_money(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """A real year-month-day, with any time of day ignored. A bare year or month means its first day."""
-    # Nearly all dates are written as yyyy-MM-dd, and recognizing that shape is much cheaper than the pattern.
-    plain = (F.octet_length(text) == 10) & (F.instr(text, "-") == 5) & (text >= "0001")
-    plain &= text.substr(10, 1).between("0", "9")
-    return F.when(plain | _is_written_as(text, DAY), text.try_cast("date"))
+    usual = (F.octet_length(text) == 10) & (F.instr(text, "-") == 5) & (text >= "0001") & _ends_in_digit(text)
+    return F.when(usual | _is_written_as(text, DAY), text.try_cast("date"))
 
 
 def evaluated_once(value: Column) -> Column:

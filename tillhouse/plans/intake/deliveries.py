@@ -126,4 +126,5 @@ def run_csv_merge_schema(spark: SparkSession, data_dir: str, warehouse: Warehous
     """Store files with differing headers as one table, matching columns by name, and describe its columns."""
     warehouse = warehouse or Warehouse.create(spark)
     files = CsvFolder(spark, unpack(read_deliveries(spark, data_dir)))
-    return describe_merged(warehouse.replace(MERGED_FILES, files.records(files.column_names()), rebalance=True), files)
+    merged = warehouse.replace(MERGED_FILES, files.balanced(files.records(files.column_names())))
+    return describe_merged(merged, files)

@@ -40,14 +40,14 @@ def dim_location(clean: DataFrame) -> DataFrame:
     return clean.select("location").distinct().select("*", surrogate_key("location").alias("location_key"))
 
 
-def fact_sales(clean: DataFrame) -> DataFrame:
-    """The sales with keys in place of item, location and date. It takes no join and no shuffle."""
+def fact_sales(clean: DataFrame, *others: Column) -> DataFrame:
+    """The sales with keys in place of item, location and date, and any ``others``. It takes no join or shuffle."""
     keys = {
         "item_key": surrogate_key("item"),
         "location_key": surrogate_key("location"),
         "date_key": date_key("transaction_date"),
     }
-    return clean.withColumns(keys).select("transaction_id", *keys, "quantity", "total_spent")
+    return clean.withColumns(keys).select("transaction_id", *keys, "quantity", "total_spent", *others)
 
 
 def sales_measures() -> list[Column]:

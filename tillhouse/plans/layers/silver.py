@@ -15,7 +15,7 @@ from tillhouse.functions.dates import audit_time
 from tillhouse.functions.parsing import MONEY, PARSERS, evaluated_once, parse_float_money
 from tillhouse.operators.expectations import Rule, expect_or_drop
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.quantiles import histogram, histogram_median
+from tillhouse.operators.quantiles import WEIGHT, histogram, histogram_median
 from tillhouse.settings import REPORT_PERIOD, RUN_TIME, Period
 from tillhouse.sources.datasets import read_records
 from tillhouse.sources.warehouse import Table, Warehouse
@@ -100,15 +100,15 @@ def dated_records(raw: DataFrame) -> DataFrame:
 
 
 def price_counts(raw: DataFrame, scope: Sequence[str] = (), conventions: Conventions = STANDARD) -> DataFrame:
-    """A histogram of the priced records' prices per item. A price written in several ways has several rows.
+    """A histogram of the priced records' prices per item.
 
     The texts are counted before they are parsed, so each is parsed once instead of once per record.
     """
     require_columns(raw, ["item", "price_per_unit"])
+    keys, price = [*scope, "item"], "price_per_unit"
     named = raw.withColumn("item", F.trim(_text("item"))).where(is_present(F.col("item"), conventions.markers))
-    texts = histogram(named, [*scope, "item"], "price_per_unit")
-    prices = texts.withColumn("price_per_unit", _typed(raw, "price_per_unit", conventions))
-    return prices.where(F.col("price_per_unit").isNotNull())
+    parsed = histogram(named, keys, price).withColumn(price, _typed(raw, price, conventions))
+    return parsed.where(F.col(price).isNotNull()).groupBy(*keys, price).agg(F.sum(WEIGHT).alias(WEIGHT))
 
 
 def item_prices(raw: DataFrame, scope: Sequence[str] = (), conventions: Conventions = STANDARD) -> DataFrame:

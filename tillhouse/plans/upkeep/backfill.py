@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.columns import with_double_amounts
-from tillhouse.functions.dates import local_time
-from tillhouse.functions.keys import date_of_key
+from tillhouse.functions.dates import local_time, month_of
 from tillhouse.plans.layers.gold import fact_sales
 from tillhouse.plans.layers.silver import clean_sales
 from tillhouse.sources.datasets import read_records
@@ -21,7 +20,7 @@ BACKFILL_MONTHS = (date(2025, 5, 1), date(2025, 6, 1), date(2025, 7, 1))
 
 def monthly_facts(raw: DataFrame) -> DataFrame:
     """The facts of the raw records, with the first day of their month."""
-    return fact_sales(clean_sales(raw)).withColumn("sale_month", F.trunc(date_of_key(F.col("date_key")), "month"))
+    return fact_sales(clean_sales(raw), month_of("transaction_date").alias("sale_month"))
 
 
 def backfill(warehouse: Warehouse, raw: DataFrame, months: Sequence[date]) -> None:
@@ -43,7 +42,7 @@ def run_backfill_months(
     warehouse = warehouse or Warehouse.create(spark)
     raw = read_records(spark, data_dir)
     known = raw.where(F.col("ingest_datetime") < local_time(first_until))
-    warehouse.replace(MONTHLY_FACTS, monthly_facts(known), rebalance=True)
+    warehouse.replace(MONTHLY_FACTS, monthly_facts(known).hint("rebalance", "sale_month"))
     backfill(warehouse, raw, months)
     totals = (
         warehouse.read(MONTHLY_FACTS)

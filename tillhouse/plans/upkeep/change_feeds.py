@@ -116,11 +116,11 @@ def run_summary_from_changes(
     snapshots, calendar = read_snapshots(spark, data_dir), dim_calendar(spark, period)
     # Without any snapshot, one empty batch still creates the tables.
     times = snapshot_times(snapshots, "ingest_datetime") or [datetime.min]
-    clean = clean_snapshots(snapshots)
-    feed = materialize(keyless_changes(_reloads(clean, times)))
+    feed = materialize(keyless_changes(_reloads(clean_snapshots(snapshots), times)))
     for batch_id, time in enumerate(map(local_time, times)):
         if batch_id == 0:
-            changes = clean.where(F.col("ingest_datetime") == time).withColumn("change_type", F.lit("insert"))
+            first = snapshots.where(F.col("ingest_datetime") == time)
+            changes = clean_snapshots(first).withColumn("change_type", F.lit("insert"))
         else:
             changes = feed.where(F.col("snapshot_time") == time)
         merge_into_summary(warehouse, batch_id, changes, calendar)

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": str(512 * 1024),
     # A refresh compiles more than the 100 generated classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method. Beyond this, Spark does better to evaluate expressions one by one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Enough for the master prices of some 700,000 items, which keeps cleaning free of shuffles.
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     # Dropping repeats from a stream holds weeks of records as state, which must not have to fit the heap.

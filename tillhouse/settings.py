@@ -43,9 +43,6 @@ class Period:
     def __iter__(self) -> Iterator[date]:
         return (self.start + timedelta(days=offset) for offset in range(len(self)))
 
-    def __contains__(self, day: date) -> bool:
-        return self.start <= day <= self.end
-
     def holds(self, day: Column | str) -> Column:
         """Whether a date column lies in the period."""
         return (F.col(day) if isinstance(day, str) else day).between(self.start, self.end)

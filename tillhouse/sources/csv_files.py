@@ -16,11 +16,13 @@ from pyspark.sql.types import StringType, StructType
 from tillhouse.functions.delimited import field_at, first_line, fold_name, folded, is_blank, plain_text, split_fields
 from tillhouse.functions.parsing import evaluated_once
 from tillhouse.operators.joins import lookup
+from tillhouse.sources.folders import data_files
 from tillhouse.sources.scratch import materialize
 
 CORRUPT_RECORD = "corrupt_record"
 OTHER_FIELDS = "other_fields"
 
+TINY_FILE_BYTES = 2 * 1024 * 1024
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 MAX_COLUMNS = 500
 
@@ -52,7 +54,7 @@ class CsvFiles(ABC):
         name = F.col("name")
         names = self.headers().select(F.explode("header").alias("name")).where(name.rlike(_COLUMN_NAME))
         spellings = names.groupBy(fold_name(name)).agg(F.max(name).alias("name"), F.count("*").alias("files"))
-        chosen = {name.lower(): name for name in first}
+        chosen = {spelling.lower(): spelling for spelling in first}
         for row in spellings.orderBy(F.desc("files"), "name").take(limit):
             if row.name.lower() not in _RESERVED_NAMES:
                 chosen.setdefault(row.name.lower(), row.name)
@@ -171,14 +173,25 @@ class CsvFolder(CsvFiles):
         def scan(whole: bool) -> DataFrame:
             return spark.read.text(path, wholetext=whole, recursiveFileLookup=True)
 
+        listing = data_files(spark, path, recursive=True)
+        mean, largest = listing.agg(F.avg("length"), F.max("length")).first()
+        self.mean_file_bytes = mean or 0
+
         size = F.col("_metadata.file_size")
         small = scan(whole=True).where(size <= whole_file_bytes)
         self._parts: list[CsvFiles] = [
             WholeFiles(small.select(source_file().alias("file_name"), F.col("value").alias("content")))
         ]
-        large = scan(whole=False).where(size > whole_file_bytes)
-        if not large.isEmpty():
-            self._parts.append(SplitFiles(scan_lines(large)))
+        if (largest or 0) > whole_file_bytes:
+            self._parts.append(SplitFiles(scan_lines(scan(whole=False).where(size > whole_file_bytes))))
+
+    def balanced(self, records: DataFrame) -> DataFrame:
+        """Prepare records of this folder to be written in files of a useful size.
+
+        A task is given only so many files, so tiny ones would be written as tiny ones and need a shuffle. Larger ones
+        fill their tasks and are written as they are.
+        """
+        return records.hint("rebalance") if self.mean_file_bytes < TINY_FILE_BYTES else records
 
     def headers(self) -> DataFrame:
         return reduce(DataFrame.unionByName, (part.headers() for part in self._parts))

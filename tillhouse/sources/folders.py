@@ -44,9 +44,13 @@ def last_child(spark: SparkSession, folder: str) -> str | None:
     return statuses[-1].getPath().toString() if statuses else None
 
 
-def data_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``path`` and ``length`` of the files below a folder, and its partition columns. No file is opened."""
-    return spark.read.format("binaryFile").load(folder).drop("content", "modificationTime")
+def data_files(spark: SparkSession, folder: str, *, recursive: bool = False) -> DataFrame:
+    """``path`` and ``length`` of the files below a folder, which are not opened.
+
+    Subfolders are taken for partitions and give columns, unless ``recursive`` is set.
+    """
+    files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=recursive)
+    return files.drop("content", "modificationTime")
 
 
 class NewFolder:
