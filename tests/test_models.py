@@ -160,6 +160,18 @@ def test_the_forecast_beats_repeating_the_last_week(raw):
     assert sum((row.forecast - row.actual) ** 2 for row in rows) < sum((row.baseline - row.actual) ** 2 for row in rows)
 
 
+@pytest.mark.parametrize(
+    ("odd_days", "their_sales"), [(range(9, 10), 5_000), (range(8, 40), 0)], ids=["one spike", "a pause that has ended"]
+)
+def test_the_forecast_is_not_misled_by_days_that_will_not_recur(spark, odd_days, their_sales):
+    rows = []
+    for age in range(120):
+        day = daily_trade.FORECAST_CUTOFF - timedelta(age)
+        rows += [record(transaction_date=str(day))] * (their_sales if age in odd_days else 60)
+    forecasts = daily_trade.forecast_sales(dated_records(frame(spark, rows))).rows
+    assert forecasts.agg(F.avg("forecast")).first()[0] == pytest.approx(60, rel=0.15)
+
+
 def test_a_job_stores_its_score(spark, warehouse, small_dir):
     forecasts = daily_trade.run_forecast_daily_sales(spark, small_dir, warehouse)
     errors = (F.avg((F.col(name) - F.col("actual")) ** 2) for name in ("forecast", "baseline"))

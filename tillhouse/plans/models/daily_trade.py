@@ -25,10 +25,13 @@ FORECAST_CUTOFF = date(2025, 11, 30)
 
 _HOLIDAY = 7
 _PRIOR_SALES = 30
+_PRIOR_RECENT_SALES = 300
 _HISTORY_DAYS = 364
 _ACTIVE_DAYS = 28
 _HALF_LIFE_DAYS = 14
 _SEASON_DAYS = 28
+_SPIKE_TIMES_USUAL = 3
+_SHIFT_DEVIATIONS = 2.5
 
 
 def _per_store() -> WindowSpec:
@@ -44,25 +47,51 @@ def _daily_counts(dated: DataFrame, period: Period, **counts: Column) -> DataFra
 def _with_day_factor(series: DataFrame, observed: Column) -> DataFrame:
     """Add how busy each kind of day is against the store's mean, learned from the ``observed`` days.
 
-    A store's own factor is shrunk towards the chain's, so that a quiet store does not learn its noise.
+    Their sales are added as ``seen``, with spikes cut down, since a bulk order or a repeated file says nothing about
+    other days. A store's own factor is shrunk towards the chain's, so that a quiet store does not learn its noise.
     """
-    is_holiday, sales = holiday_flags(F.col("date"))["is_holiday"], F.when(observed, F.col("sales"))
-    kinds = materialize(
-        series.withColumns(
-            {
-                "kind": F.when(is_holiday, _HOLIDAY).otherwise(F.weekday("date")),
-                "seen": sales,
-                "mean": F.when(observed, F.avg(sales).over(_per_store())),
-            }
-        )
-    )
+    is_holiday, sales = holiday_flags(F.col("date"))["is_holiday"], F.col("sales")
+    usual = F.median(F.when(observed & (sales > 0), sales)).over(_per_store())
+    capped = series.withColumn("seen", F.when(observed, F.least(sales, _SPIKE_TIMES_USUAL * (usual + 1))))
+    kind = F.when(is_holiday, _HOLIDAY).otherwise(F.weekday("date"))
+    kinds = materialize(capped.withColumns({"kind": kind, "mean": F.when(observed, F.avg("seen").over(_per_store()))}))
     # One row for each weekday and one for holidays.
     chain = kinds.groupBy("kind").agg(ratio(F.sum("seen") + 1, F.sum("mean") + 1).alias("chain_factor"))
     same_kind = Window.partitionBy("location", "kind")
     seen, mean = (F.coalesce(F.sum(name).over(same_kind), F.lit(0)) for name in ("seen", "mean"))
     factor = (seen + _PRIOR_SALES * F.coalesce("chain_factor", F.lit(1.0))) / (mean + _PRIOR_SALES)
     with_chain = kinds.join(F.broadcast(chain), "kind").repartition("location")
-    return with_chain.select(*series.columns, factor.alias("factor"))
+    return with_chain.select(*series.columns, "seen", "kind", factor.alias("factor"))
+
+
+def _total(weight: Column, name: str, days: WindowSpec) -> Column:
+    return F.sum(weight * F.col(name)).over(days)
+
+
+def _fading(age: Column) -> Column:
+    return F.when(age >= 0, F.pow(0.5, age / _HALF_LIFE_DAYS))
+
+
+def _steady_level(age: Column) -> Column:
+    """A store's sales on an average day, from weights that fade with ``age``."""
+    return ratio(_total(_fading(age), "seen", _per_store()), _total(_fading(age), "factor", _per_store()))
+
+
+def _recent_factor(age: Column) -> Column:
+    """The day's factor, moved towards that of recent weeks as far as the store has the sales to show a change."""
+    same_kind = Window.partitionBy("location", "kind")
+    seen = _total(_fading(age), "seen", same_kind)
+    expected = _total(_fading(age), "factor", same_kind) * _steady_level(age)
+    return F.col("factor") * F.coalesce((seen + _PRIOR_RECENT_SALES) / (expected + _PRIOR_RECENT_SALES), F.lit(1.0))
+
+
+def _level(age: Column) -> Column:
+    """The steady level, moved towards the last week's where that differs by more than chance, as after a pause."""
+    steady, last_week = _steady_level(age), F.when(age.between(0, 6), 1)
+    days = _total(last_week, "factor", _per_store())
+    excess = _total(last_week, "seen", _per_store()) - steady * days
+    belief = F.greatest(1 - ratio(_SHIFT_DEVIATIONS**2 * steady * days, excess * excess), F.lit(0.0))
+    return steady + belief * ratio(excess, days)
 
 
 def forecast_sales(dated: DataFrame, cutoff: date = FORECAST_CUTOFF, days: int = 28) -> Predictions:
@@ -75,15 +104,13 @@ def forecast_sales(dated: DataFrame, cutoff: date = FORECAST_CUTOFF, days: int =
     series = _with_day_factor(fill_days(daily, "location", ["sales"], last_day), observed)
 
     age, sales, factor = F.datediff(F.lit(cutoff), "date"), F.col("sales"), F.col("factor")
-    weight = F.when(observed, F.pow(0.5, age / _HALF_LIFE_DAYS))
-    level = ratio(F.sum(weight * sales).over(_per_store()), F.sum(weight * factor).over(_per_store()))
     same_weekday = Window.partitionBy("location", F.weekday("date"))
-    forecasts = series.select(
+    forecasts = series.withColumn("factor", _recent_factor(age)).select(
         "location",
         "date",
         sales.alias("actual"),
         F.sum(F.when(age.between(0, 6), sales).otherwise(0)).over(same_weekday).alias("baseline"),
-        (level * factor).alias("forecast"),
+        (_level(age) * factor).alias("forecast"),
         F.bool_or(age.between(0, _ACTIVE_DAYS - 1) & (sales > 0)).over(_per_store()).alias("active"),
     )
     ahead = forecasts.where(F.col("active") & ~observed).drop("active")
@@ -115,7 +142,7 @@ def unusual_days(dated: DataFrame, period: Period, min_score: float = 3.0, min_d
     # The day itself is left out of its own level and rate. The small additions keep every expectation above zero.
     sales, factor = F.col("sales"), F.col("factor")
     season = _per_store().orderBy("date").rowsBetween(-_SEASON_DAYS, _SEASON_DAYS)
-    level = ratio(F.sum(sales).over(season) - sales + 0.5, F.sum(factor).over(season) - factor)
+    level = ratio(F.sum("seen").over(season) - F.col("seen") + 0.5, F.sum(factor).over(season) - factor)
     expected = {"expected_sales": level * factor}
     for name in ("refunds", "repairs"):
         rate = (F.sum(name).over(_per_store()) - F.col(name) + 0.5) / (F.sum(sales).over(_per_store()) - sales + 1)

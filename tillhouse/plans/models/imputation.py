@@ -57,7 +57,7 @@ class PriceModel:
 
     def __init__(self, training: DataFrame) -> None:
         counts = _training_counts(training, "week")
-        overall = counts.agg(F.percentile_approx("price", 0.5)).first()[0]
+        overall = counts.agg(F.percentile("price", 0.5, F.col(WEIGHT))).first()[0]
         self._overall = F.lit(overall).cast("double")
         self._items = LookupTable(_median(counts, ["item"], F.col("price"), "item_median"), ["item"])
         self._factors: list[LookupTable] = []
