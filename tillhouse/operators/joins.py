@@ -10,64 +10,89 @@ from pyspark.sql import functions as F
 from tillhouse.columns import column
 from tillhouse.sources.scratch import materialize, materialize_and_measure
 
-HOT_KEYS = 2_000
 HOT_KEY_SAMPLE = 0.01
 
+_WEIGHT, _WAYS, _SALT = "_lookup_weight", "_lookup_ways", "_lookup_salt"
+
 
 class LookupTable:
     """A table with at most one row per key, computed once and measured, that other rows can be joined to.
 
     Within the session's broadcast threshold it is broadcast, and the other rows are not shuffled at all. Beyond it,
-    only the entries of their commonest keys are broadcast, and only the rows of the remaining keys are shuffled, none
-    of which is common enough to fill a task.
+    both sides are shuffled once, and a key with more rows than a task's share is salted over several tasks. The result
+    is the same either way.
     """
 
-    def __init__(self, table: DataFrame, on: Sequence[str], **aggregates: Column) -> None:
-        """Any ``aggregates`` over the table are gathered on the way, into ``measured``."""
+    def __init__(self, table: DataFrame, on: Sequence[str], weight: Column | None = None, **aggregates: Column) -> None:
+        """``weight`` tells about how many rows will ask for each entry. Without it, a sample of them is counted.
+
+        Any ``aggregates`` over the table are gathered on the way, into ``measured``.
+        """
         self.on = list(on)
-        self.rows, self.measured = materialize_and_measure(table, _bytes=F.sum(_row_size(table)), **aggregates)
+        aggregates["_bytes"] = F.sum(_row_size(table))
+        if weight is not None:
+            table, aggregates = table.withColumn(_WEIGHT, weight), aggregates | _weight_totals()
+        stored, self.measured = materialize_and_measure(table, **aggregates)
+        self.rows = stored.drop(_WEIGHT)
         self.is_small = (self.measured.pop("_bytes") or 0) <= _broadcast_limit(table.sparkSession)
+        self._hot = None
+        if weight is not None:
+            self._hot = _hot_keys(stored, self.on, self.measured.pop("_total"), self.measured.pop("_heaviest"))
 
     def attach(
         self,
         rows: DataFrame,
         values: Mapping[str, Column] | None = None,
         *,
-        needed: Column | None = None,
         costly: bool = False,
+        spread: Column | None = None,
     ) -> DataFrame:
         """Left-join the table's columns to ``rows``, or only the ``values`` computed from them.
 
-        ``needed`` names the rows that use the result. Others may be given nulls, which spares them the shuffle.
-        ``costly`` rows take more to compute than to store, and are stored if they have to be read more than once.
+        ``costly`` rows take more to compute than to store, and are stored if they have to be sampled. ``spread`` is a
+        number that varies among the rows of a key; by default it is the task that read the row.
         """
         on = self.on
         table = self.rows if values is None else self.rows.withColumns(dict(values)).select(*on, *values)
         if self.is_small:
             return rows.join(F.broadcast(table), on, "left")
 
-        if costly:
-            rows = materialize(rows)
-        wanted = reduce(operator.and_, (F.col(key).isNotNull() for key in on))
-        if needed is not None:
-            wanted &= needed.eqNullSafe(True)
-        # The sample decides only which way a key is joined. It is stored so that both ways see the same choice.
-        sample = rows.sample(HOT_KEY_SAMPLE, seed=0).where(wanted)
-        commonest = sample.groupBy(on).agg(F.count("*").alias("_hot")).orderBy(F.desc("_hot")).limit(HOT_KEYS)
-        keys = materialize(commonest)
-        hot = keys.join(table.join(F.broadcast(keys), on, "left_semi"), on, "left")
+        hot = self._hot
+        if hot is None:
+            rows = materialize(rows) if costly else rows
+            counts = rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(on).agg(F.count("*").alias(_WEIGHT))
+            counts, totals = materialize_and_measure(counts, **_weight_totals())
+            hot = _hot_keys(counts, on, totals["_total"], totals["_heaviest"])
+
+        spread = F.spark_partition_id() if spread is None else spread
+        ways = F.coalesce(_WAYS, F.lit(1))
+        keyless = reduce(operator.or_, (F.col(key).isNull() for key in on))
+        salt = F.when(keyless, spread).otherwise(F.pmod(spread, ways)).cast("long")
+        salted = rows.join(F.broadcast(hot), on, "left").withColumn(_SALT, salt).drop(_WAYS)
+        every_salt = F.explode(F.sequence(F.lit(0).cast("long"), ways - 1))
+        copies = table.join(F.broadcast(hot), on, "left").withColumn(_SALT, every_salt).drop(_WAYS)
+        return salted.join(copies, [*on, _SALT], "left").drop(_SALT)
+
 
-        marked = rows.join(F.broadcast(materialize(hot)), on, "left")
-        cold = wanted & F.col("_hot").isNull()
-        shuffled = marked.where(cold).select(*map(column, rows.columns)).join(table, on, "left")
-        return marked.where(~cold).drop("_hot").unionByName(shuffled)
+def _weight_totals() -> dict[str, Column]:
+    return {"_total": F.sum(_WEIGHT), "_heaviest": F.max(_WEIGHT)}
+
+
+def _hot_keys(weights: DataFrame, on: Sequence[str], total: float | None, heaviest: float | None) -> DataFrame:
+    """The keys that outweigh half a task's share, with the number of ways to split each.
+
+    There are fewer of them than twice the shuffle partitions, whatever the size of the data.
+    """
+    share = max((total or 0) / (2 * int(weights.sparkSession.conf.get("spark.sql.shuffle.partitions"))), 1)
+    hot = weights.where(F.col(_WEIGHT) > share).select(*on, F.ceil(F.col(_WEIGHT) / share).alias(_WAYS))
+    return hot if (heaviest or 0) > share else hot.limit(0)
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], *, needed: Column | None = None, costly: bool = False
+    rows: DataFrame, table: DataFrame, on: Sequence[str], *, weight: Column | None = None, costly: bool = False
 ) -> DataFrame:
     """Left-join ``rows`` to a table that has at most one row per key. The table is computed at once."""
-    return LookupTable(table, on).attach(rows, needed=needed, costly=costly)
+    return LookupTable(table, on, weight).attach(rows, costly=costly)
 
 
 def _by_membership(rows: DataFrame, keys: DataFrame, found: bool) -> DataFrame:
@@ -94,7 +119,7 @@ def _row_size(table: DataFrame) -> Column:
     """About the bytes that a row takes in a hash table. Nested columns are measured as text."""
     size = F.lit(32 + 16 * len(table.columns)).cast("long")
     for field in table.schema:
-        if field.dataType.typeName() in ("string", "array", "map", "struct"):
+        if field.dataType.typeName() in ("string", "binary", "array", "map", "struct"):
             size += F.coalesce(F.octet_length(column(field.name).cast("string")), F.lit(0))
     return size
 

@@ -117,14 +117,9 @@ def item_prices(raw: DataFrame, scope: Sequence[str] = (), conventions: Conventi
 
 
 def fill_prices(sales: DataFrame, prices: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Give standardized sales without a price their item's master price.
-
-    ``master_price`` is kept, and can be relied on wherever the record lacked one of its three amounts.
-    """
-    quantity, price, total = F.col("quantity"), F.col("price_per_unit"), F.col("total_spent")
-    incomplete = quantity.isNull() | price.isNull() | total.isNull()
-    keys = [*scope, "item"]
-    return lookup(sales, prices.select(*keys, "master_price"), keys, needed=incomplete).withColumns(
+    """Give standardized sales without a price their item's master price, which is kept as ``master_price``."""
+    price, keys = F.col("price_per_unit"), [*scope, "item"]
+    return lookup(sales, prices.select(*keys, "master_price"), keys).withColumns(
         {
             "price_from_master": price.isNull() & F.col("master_price").isNotNull(),
             "price_per_unit": F.coalesce(price, "master_price"),

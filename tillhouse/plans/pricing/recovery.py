@@ -32,7 +32,7 @@ def price_as_of(raw: DataFrame) -> DataFrame:
 
     gaps = lookup(named.where(unpriced).select("transaction_id", *day_keys), last_prices, day_keys, costly=True)
     source = F.when(F.col("store_price").isNotNull(), "store").when(F.col("master_price").isNotNull(), "master")
-    return lookup(gaps, item_prices(raw), ["item"], needed=F.col("store_price").isNull(), costly=True).select(
+    return lookup(gaps, item_prices(raw), ["item"], costly=True).select(
         "transaction_id",
         *day_keys,
         F.coalesce("store_price", "master_price").alias("filled_price"),
