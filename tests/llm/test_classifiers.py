@@ -1,5 +1,6 @@
 """The quality, toxicity and URL models. The insults and junk in this file are made up for the tests."""
 
+import os
 import random
 import zlib
 
@@ -20,9 +21,10 @@ def is_held_out(id_: int) -> bool:
 
 
 @pytest.mark.parametrize(("job", "label"), [(quality.run_quality_scores, "quality"), (toxicity.run_toxicity_scores, "toxic")])
-def test_held_out_accuracy_on_sample_data(spark, medium_dir, job, label):
-    scores = job(spark, medium_dir)
-    rows = scores.join(read_labels(spark, medium_dir), "doc_id", "left").collect()
+def test_held_out_accuracy_on_sample_data(spark, job, label):
+    # The smaller samples hold out only a handful of toxic documents.
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    rows = job(spark, folder).join(read_labels(spark, folder), "doc_id", "left").collect()
     assert all(row.held_out == is_held_out(row.doc_id) and 0 <= row.score <= 1 for row in rows)
     for value in (0, 1):
         assert np.mean([row.predicted == value for row in rows if row.held_out and row[label] == value]) >= 0.85

@@ -7,6 +7,7 @@ of gradients per node, feature and value. Its size does not depend on the number
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 from math import log
 
 from pyspark.sql import Column, DataFrame
@@ -58,13 +59,14 @@ def _best_split(histograms: dict[str, Histogram], rate: float) -> tuple[str, int
     for feature, histogram in sorted(histograms.items()):
         slope, curvature = sum(entry[1] for entry in histogram), sum(entry[2] for entry in histogram)
         left_slope = left_curvature = 0.0
-        for limit, more_slope, more_curvature in sorted(histogram)[:-1]:
+        for (value, more_slope, more_curvature), (next_value, *_) in pairwise(sorted(histogram)):
             left_slope, left_curvature = left_slope + more_slope, left_curvature + more_curvature
             sides = (left_slope, left_curvature), (slope - left_slope, curvature - left_curvature)
             gain = _worth(*sides[0]) + _worth(*sides[1]) - _worth(slope, curvature)
             # The margin keeps the order in which Spark adds from deciding between equal splits.
             if gain > most * (1 + 1e-9):
-                best, most = (feature, limit, *(-rate * side[0] / (side[1] + _RIDGE) for side in sides)), gain
+                steps = (-rate * side[0] / (side[1] + _RIDGE) for side in sides)
+                best, most = (feature, (value + next_value) // 2, *steps), gain
     return best
 
 

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from tillhouse.llm.arrays import as_bytes, eight_byte_words, mixed, slices
 
 _SPACE, _LOWER, _UPPER, _DIGIT = range(4)
+_STEM_BYTES = (3, 4, 5)
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -62,18 +63,33 @@ def _together(*grams: Grams) -> Grams:
     return np.concatenate(rows), np.concatenate(hashes)
 
 
-def word_grams(texts: pa.Array) -> Grams:
-    """Single words and pairs of words, in lower case. A word is a run of letters and digits."""
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes in lower case, and the text, start and end of each word: a run of letters and digits."""
     data, offsets = _spaced(pc.utf8_lower(texts))
     kinds = _KINDS[data]
     inside = (kinds >= _LOWER) & (kinds <= _DIGIT)
     # The UTF-8 sequences of Latin-1 signs, of general punctuation and symbols, and of emoji, by first byte and size.
     for first_byte, size in ((0xC2, 2), (0xE2, 3), (0xF0, 4)):
         inside[np.flatnonzero(data == first_byte)[:, None] + np.arange(size)] = False
-    rows, starts, ends = _runs(inside, offsets)
+    return data, *_runs(inside, offsets)
+
+
+def word_grams(texts: pa.Array) -> Grams:
+    """Single words and pairs of words, in lower case."""
+    data, rows, starts, ends = _words(texts)
     return _together(*_ngrams(rows, _hashes(data, starts, ends), 2))
 
 
+def stem_grams(texts: pa.Array) -> Grams:
+    """The word n-grams and the first few bytes of each word, so that what is learned of one form extends to others."""
+    data, rows, starts, ends = _words(texts)
+    openings, stems = eight_byte_words(data)[starts], []
+    for size in _STEM_BYTES:
+        longer = ends - starts > size
+        stems.append((rows[longer], mixed(openings[longer] & _FIRST_BYTES[size])))
+    return _together(*_ngrams(rows, _hashes(data, starts, ends), 2), *stems)
+
+
 def style_grams(texts: pa.Array) -> Grams:
     """The word n-grams, and up to three in a row of the shapes of what stands between spaces.
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm.classifying import SampleBound, predictions, score, training_sample
-from tillhouse.llm.ngrams import Features, Indicators, LinearModel, logistic, word_grams
+from tillhouse.llm.ngrams import Features, Indicators, LinearModel, logistic, stem_grams
 from tillhouse.llm.tables import read_documents, read_labels
 
 THRESHOLD = 0.5
@@ -35,6 +35,7 @@ IDENTITY_TERMS = (
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _MIN_TEXTS = 2
 _SWAPS = 2
+_SMOOTHING = 20
 _RIDGE = 0.002
 _NEW_PER_ROUND = 20
 _ROUNDS = 200
@@ -84,10 +85,18 @@ def _differences(before: Indicators, after: Indicators) -> _Columns:
     return _Columns.of(entries >> 32, entries & 0xFFFFFFFF, values, before.width)
 
 
+def _prices(texts: Indicators, labels: np.ndarray) -> np.ndarray:
+    """What a unit of each weight costs. As in the adaptive lasso, it costs more the less its n-gram tells on its own."""
+    toxic, share = texts.totals(labels), labels.mean()
+    clean = texts.totals(1 - labels)
+    log_ratios = np.log((toxic / share + _SMOOTHING) / (clean / (1 - share) + _SMOOTHING))
+    return 1 / np.maximum(np.abs(log_ratios), 1e-3) ** 2
+
+
 def _fit_paired(
-    texts: Indicators, labels: np.ndarray, before: Indicators, after: Indicators, sparsity: float, pairing: float
+    texts: Indicators, labels: np.ndarray, before: Indicators, after: Indicators, prices: np.ndarray, pairing: float
 ) -> tuple[np.ndarray, float]:
-    """Minimise log loss + ``sparsity`` * |weights| + ``pairing`` / 2 * squared logit gaps, by coordinate descent.
+    """Minimise log loss + ``prices`` * |weights| + ``pairing`` / 2 * squared logit gaps, by coordinate descent.
 
     Each round sweeps over the weights in use, and over the few others that the loss pulls on hardest.
     """
@@ -95,15 +104,14 @@ def _fit_paired(
     changes = _differences(before, after)
     weights, bias = np.zeros(texts.width), np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5))
     logits, gaps = np.full(texts.height, bias), np.zeros(before.height)
-    scales = np.sqrt(np.diff(columns.offsets) + 10)
     for _ in range(_ROUNDS):
         slopes = texts.totals(logistic(logits) - labels) + pairing * (before.totals(gaps) - after.totals(gaps))
         slopes += _RIDGE * weights
-        pull = np.where(weights == 0, np.abs(slopes) - sparsity, np.abs(slopes + sparsity * np.sign(weights)))
+        pull = np.where(weights == 0, np.abs(slopes) - prices, np.abs(slopes + prices * np.sign(weights)))
         if pull.max(initial=0) < _TOLERANCE:
             break
         waiting = np.flatnonzero((weights == 0) & (pull > 0))
-        strongest = waiting[np.argsort(-(pull / scales)[waiting], kind="stable")[:_NEW_PER_ROUND]]
+        strongest = waiting[np.argsort(-(pull / prices)[waiting], kind="stable")[:_NEW_PER_ROUND]]
         active = [*np.flatnonzero(weights), *strongest]
         for _ in range(_SWEEPS):
             for feature in active:
@@ -112,7 +120,7 @@ def _fit_paired(
                 slope = (chances - labels[rows]).sum() + pairing * gaps[pairs] @ signs + _RIDGE * weights[feature]
                 curvature = chances @ (1 - chances) + pairing * len(pairs) + _RIDGE
                 target = weights[feature] - slope / curvature
-                target = np.sign(target) * max(abs(target) - sparsity / curvature, 0)
+                target = np.sign(target) * max(abs(target) - prices[feature] / curvature, 0)
                 step = min(max(target - weights[feature], -1), 1)
                 weights[feature] += step
                 logits[rows] += step
@@ -134,11 +142,12 @@ def fit_on_texts(
 
     Without a toxic example every score is 0, and with nothing else every score is 1.
     """
-    features = Features.common_in(texts, word_grams, _MIN_TEXTS)
+    features = Features.common_in(texts, stem_grams, _MIN_TEXTS)
     if len(set(labels)) < 2:
         return LinearModel.of_nonzero(features, np.zeros(len(features.hashes)), np.inf if labels.any() else -np.inf)
     before, after = (features.indicators(pa.array(side, pa.string())) for side in counterfactuals(texts, terms))
-    weights, bias = _fit_paired(features.indicators(texts), labels, before, after, sparsity, pairing)
+    indicators = features.indicators(texts)
+    weights, bias = _fit_paired(indicators, labels, before, after, sparsity * _prices(indicators, labels), pairing)
     return LinearModel.of_nonzero(features, weights, bias)
 
 
