@@ -20,13 +20,19 @@ def number_copies(rows: DataFrame, copies: Column, name: str, chunk: int = 10_00
     return chunks.repartition(tasks).withColumn(name, F.explode(F.sequence("_first", last))).drop("_first", "_copies")
 
 
-def fill_days(daily: DataFrame, key: str, counts: Sequence[str], until: date | None = None) -> DataFrame:
+def fill_days(
+    daily: DataFrame, key: str, counts: Sequence[str], until: date | None = None, break_days: int | None = None
+) -> DataFrame:
     """Add the missing days to a series with one row per key and ``date``. Their ``counts`` are 0.
 
-    A key's series runs from its first day to ``until``, or else to its last day.
+    A key's series runs from its first day to ``until`` or to its last day, whichever is later. After ``break_days``
+    missing days in a row it breaks off, and resumes at its next row. Every given row stays.
     """
     next_day = F.lead("date").over(Window.partitionBy(key).orderBy("date"))
-    spans = daily.withColumn("_until", F.coalesce(F.date_sub(next_day, 1), F.lit(until), "date"))
+    last = F.coalesce(F.date_sub(next_day, 1), F.lit(until), "date")
+    if break_days is not None:
+        last = F.least(last, F.date_add("date", break_days))
+    spans = daily.withColumn("_until", F.greatest(last, "date"))
     return spans.select("*", F.posexplode(F.sequence("date", "_until")).alias("_offset", "_day")).select(
         key,
         F.col("_day").alias("date"),

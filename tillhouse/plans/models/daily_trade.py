@@ -16,7 +16,6 @@ from tillhouse.operators.expansion import fill_days
 from tillhouse.operators.running import with_preceding
 from tillhouse.plans.layers.silver import dated_records
 from tillhouse.plans.models.scores import Predictions, Score, report
-from tillhouse.settings import REPORT_PERIOD, Period
 from tillhouse.sources.datasets import read_records
 from tillhouse.sources.scratch import materialize, materialize_and_measure
 from tillhouse.sources.warehouse import Warehouse
@@ -26,9 +25,13 @@ FORECAST_CUTOFF = date(2025, 11, 30)
 _HOLIDAY = 7
 _PRIOR_SALES = 30
 _PRIOR_RECENT_SALES = 300
-_HISTORY_DAYS = 364
 _ACTIVE_DAYS = 28
 _HALF_LIFE_DAYS = 14
+_HABIT_HALF_LIFE_DAYS = 182
+# A store without a record for this long has closed. Further days say nothing of its trade until it opens again.
+_CLOSED_DAYS = 60
+_PRIOR_RECORDS = 20
+_TRADING_SHARE = 0.2
 _SEASON_DAYS = 28
 _SPIKE_TIMES_USUAL = 3
 _SHIFT_DEVIATIONS = 2.5
@@ -38,27 +41,28 @@ def _per_store() -> WindowSpec:
     return Window.partitionBy("location")
 
 
-def _daily_counts(dated: DataFrame, period: Period, **counts: Column) -> DataFrame:
-    stores = dated.where(period.holds("transaction_date") & (F.col("location") != UNKNOWN))
+def _daily_counts(dated: DataFrame, **counts: Column) -> DataFrame:
+    stores = dated.where(F.col("location") != UNKNOWN)
     days = stores.groupBy("location", F.col("transaction_date").alias("date"))
     return days.agg(F.count("*").alias("sales"), *(count.alias(name) for name, count in counts.items()))
 
 
-def _with_day_factor(series: DataFrame, observed: Column) -> DataFrame:
-    """Add how busy each kind of day is against the store's mean, learned from the ``observed`` days.
+def _with_day_factor(series: DataFrame, weight: Column) -> DataFrame:
+    """Add how busy each kind of day is against the store's mean, learned from all days that have a ``weight``.
 
     Their sales are added as ``seen``, with spikes cut down, since a bulk order or a repeated file says nothing about
     other days. A store's own factor is shrunk towards the chain's, so that a quiet store does not learn its noise.
     """
-    is_holiday, sales = holiday_flags(F.col("date"))["is_holiday"], F.col("sales")
+    is_holiday, sales, observed = holiday_flags(F.col("date"))["is_holiday"], F.col("sales"), weight.isNotNull()
     usual = F.median(F.when(observed & (sales > 0), sales)).over(_per_store())
     capped = series.withColumn("seen", F.when(observed, F.least(sales, _SPIKE_TIMES_USUAL * (usual + 1))))
-    kind = F.when(is_holiday, _HOLIDAY).otherwise(F.weekday("date"))
-    kinds = materialize(capped.withColumns({"kind": kind, "mean": F.when(observed, F.avg("seen").over(_per_store()))}))
+    mean = ratio(_total(weight, "seen", _per_store()), F.sum(weight).over(_per_store()))
+    kinds = materialize(capped.withColumns({"kind": F.when(is_holiday, _HOLIDAY).otherwise(F.weekday("date")), "mean": mean}))
     # One row for each weekday and one for holidays.
-    chain = kinds.groupBy("kind").agg(ratio(F.sum("seen") + 1, F.sum("mean") + 1).alias("chain_factor"))
+    chain_seen, chain_mean = (F.sum(weight * F.col(name)) + 1 for name in ("seen", "mean"))
+    chain = kinds.groupBy("kind").agg(ratio(chain_seen, chain_mean).alias("chain_factor"))
     same_kind = Window.partitionBy("location", "kind")
-    seen, mean = (F.coalesce(F.sum(name).over(same_kind), F.lit(0)) for name in ("seen", "mean"))
+    seen, mean = (F.coalesce(_total(weight, name, same_kind), F.lit(0)) for name in ("seen", "mean"))
     factor = (seen + _PRIOR_SALES * F.coalesce("chain_factor", F.lit(1.0))) / (mean + _PRIOR_SALES)
     with_chain = kinds.join(F.broadcast(chain), "kind").repartition("location")
     return with_chain.select(*series.columns, "seen", "kind", factor.alias("factor"))
@@ -68,8 +72,8 @@ def _total(weight: Column, name: str, days: WindowSpec) -> Column:
     return F.sum(weight * F.col(name)).over(days)
 
 
-def _fading(age: Column) -> Column:
-    return F.when(age >= 0, F.pow(0.5, age / _HALF_LIFE_DAYS))
+def _fading(age: Column, half_life: int = _HALF_LIFE_DAYS) -> Column:
+    return F.when(age >= 0, F.pow(0.5, age / half_life))
 
 
 def _steady_level(age: Column) -> Column:
@@ -97,13 +101,15 @@ def _level(age: Column) -> Column:
 def forecast_sales(dated: DataFrame, cutoff: date = FORECAST_CUTOFF, days: int = 28) -> Predictions:
     """Forecast the ``days`` after ``cutoff`` for the stores that had a record in the four weeks up to it.
 
-    Later records serve only as ``actual``. ``baseline`` repeats the last week, and both are scored against them.
+    All records up to it are learned from, the older with less weight. Later ones serve only as ``actual``.
+    ``baseline`` repeats the last week, and both are scored against them.
     """
     last_day, observed = cutoff + timedelta(days), F.col("date") <= cutoff
-    daily = _daily_counts(dated, Period(cutoff - timedelta(_HISTORY_DAYS - 1), last_day))
-    series = _with_day_factor(fill_days(daily, "location", ["sales"], last_day), observed)
-
     age, sales, factor = F.datediff(F.lit(cutoff), "date"), F.col("sales"), F.col("factor")
+    daily = _daily_counts(dated.where(F.col("transaction_date") <= last_day))
+    filled = fill_days(daily, "location", ["sales"], last_day, max(_CLOSED_DAYS, _ACTIVE_DAYS + days))
+    series = _with_day_factor(filled, _fading(age, _HABIT_HALF_LIFE_DAYS))
+
     same_weekday = Window.partitionBy("location", F.weekday("date"))
     forecasts = series.withColumn("factor", _recent_factor(age)).select(
         "location",
@@ -125,27 +131,40 @@ def _surprise(count: Column, expected: Column) -> Column:
     return F.signum(count - expected) * F.sqrt(F.greatest(deviance, F.lit(0.0)))
 
 
-def unusual_days(dated: DataFrame, period: Period, min_score: float = 3.0, min_days: int = 28) -> DataFrame:
+def _last_trading_day(daily: DataFrame) -> date | None:
+    """Where the data ends: the last day with a fair share of the chain's usual sales, and so no stray date."""
+    days = materialize(daily.groupBy("date").agg(F.sum("sales").alias("sales")))
+    usual = days.agg(F.percentile_approx("sales", 0.5)).first()[0] or 0
+    return days.where(F.col("sales") >= _TRADING_SHARE * usual).agg(F.max("date")).first()[0]
+
+
+def unusual_days(dated: DataFrame, min_score: float = 3.0) -> DataFrame:
     """The days on which a store's sales, refunds or repairs were far from normal, the most unusual first.
 
-    The level for a day comes from the four weeks on either side, which follows the season. Refunds and repairs are
-    expected at the store's usual rate, and only an excess counts. A record needs repair if an amount is unreadable.
-    ``score`` is in standard deviations, widened for stores that are erratic anyway. Stores that have records on fewer
-    than ``min_days`` days have no normal to speak of.
+    Every day with a record is scored, and so are the empty days that follow, up to the end of the data. So a store
+    that stops for good is found. The level for a day comes from the four weeks on either side, which follows the
+    season. Refunds and repairs are expected at the store's usual rate, and only an excess counts. A record needs
+    repair if an amount is unreadable. A store with little history leans on the chain's level and rates. ``score`` is
+    in standard deviations, widened for stores that are erratic anyway.
     """
     needs_repair = F.col("quantity").isNull() | F.col("price_per_unit").isNull() | F.col("total_spent").isNull()
-    daily = _daily_counts(dated, period, refunds=F.count_if(F.col("quantity") < 0), repairs=F.count_if(needs_repair))
-    established = daily.withColumn("days", F.count("*").over(_per_store())).where(F.col("days") >= min_days)
     measures = ["sales", "refunds", "repairs"]
-    series = _with_day_factor(fill_days(established, "location", measures), F.lit(True))
+    daily, chain = materialize_and_measure(
+        _daily_counts(dated, refunds=F.count_if(F.col("quantity") < 0), repairs=F.count_if(needs_repair)),
+        sales=F.coalesce(F.avg("sales"), F.lit(1.0)),
+        **{name: (F.coalesce(F.sum(name), F.lit(0)) + 0.5) / (F.coalesce(F.sum("sales"), F.lit(0)) + 1) for name in measures[1:]},
+    )
+    filled = fill_days(daily, "location", measures, _last_trading_day(daily), _CLOSED_DAYS)
+    series = _with_day_factor(filled, F.lit(1.0))
 
-    # The day itself is left out of its own level and rate. The small additions keep every expectation above zero.
+    # The day itself is left out of its own level and rate. The chain counts as one more day, or a few more records.
     sales, factor = F.col("sales"), F.col("factor")
-    season = _per_store().orderBy("date").rowsBetween(-_SEASON_DAYS, _SEASON_DAYS)
-    level = ratio(F.sum("seen").over(season) - F.col("seen") + 0.5, F.sum(factor).over(season) - factor)
+    season = _per_store().orderBy(F.unix_date("date")).rangeBetween(-_SEASON_DAYS, _SEASON_DAYS)
+    level = (F.sum("seen").over(season) - F.col("seen") + chain["sales"]) / (F.sum(factor).over(season) - factor + 1)
     expected = {"expected_sales": level * factor}
-    for name in ("refunds", "repairs"):
-        rate = (F.sum(name).over(_per_store()) - F.col(name) + 0.5) / (F.sum(sales).over(_per_store()) - sales + 1)
+    for name in measures[1:]:
+        cases = F.sum(name).over(_per_store()) - F.col(name) + _PRIOR_RECORDS * chain[name]
+        rate = cases / (F.sum(sales).over(_per_store()) - sales + _PRIOR_RECORDS)
         expected[f"expected_{name}"] = rate * F.greatest(sales, F.lit(1))
     surprises = {f"{name}_surprise": _surprise(F.col(name), F.col(f"expected_{name}")) for name in measures}
 
@@ -183,6 +202,6 @@ def run_forecast_daily_sales(
     return report(warehouse or Warehouse.create(spark), "daily_sales", predictions)
 
 
-def run_unusual_store_days(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
+def run_unusual_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the days on which a store's sales, refunds or repairs departed from its normal trade."""
-    return unusual_days(dated_records(read_records(spark, data_dir)), period)
+    return unusual_days(dated_records(read_records(spark, data_dir)))
