@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.columns import SALE_HEADERS, column
 from tillhouse.functions.delimited import common_type, field_at, fold_name, folded, narrowest_type, split_fields
 from tillhouse.sources.archive import unpack
-from tillhouse.sources.csv_files import CORRUPT_RECORD, OTHER_FIELDS, CsvFiles, CsvFolder, WholeFiles
+from tillhouse.sources.csv_files import CORRUPT_RECORD, OTHER_FIELDS, CsvFiles, CsvFolder, WholeFiles, header_name
 from tillhouse.sources.datasets import read_deliveries
 from tillhouse.sources.warehouse import Table, Warehouse
 
@@ -16,6 +16,8 @@ MALFORMED_LINES = Table("bronze", "malformed_lines", "Lines with more or fewer f
 WELL_FORMED_LINES = Table("bronze", "well_formed_lines", "Lines with as many fields as their file's header")
 MERGED_FILES = Table("bronze", "merged_files", "All delivered files, with every column that any of them has")
 
+_CELL = "struct<column_name: string, value: string>"
+
 
 def check_headers(files: CsvFiles, expected: Sequence[str] = tuple(SALE_HEADERS.values())) -> DataFrame:
     """Compare each header with the expected names, ignoring case. A repeated name counts as an extra column."""
@@ -79,12 +81,21 @@ def quarantine_lines(warehouse: Warehouse, files: CsvFiles) -> DataFrame:
     return warehouse.replace(MALFORMED_LINES, lines.where(~fits).withColumnRenamed("line", CORRUPT_RECORD))
 
 
+def file_columns(merged: DataFrame) -> dict[str, str]:
+    """The columns of a merged table that came from headers, each with its header name in lower case."""
+    own = (OTHER_FIELDS, CORRUPT_RECORD, "file_name")
+    return {name: folded(header_name(name)) for name in merged.columns if name not in own}
+
+
+def as_cells(merged: DataFrame) -> Column:
+    """A generator of ``column_name`` and ``value`` for each column of a merged table that came from headers."""
+    cells = (F.struct(F.lit(header), column(name)) for name, header in file_columns(merged).items())
+    return F.inline(F.array(*(cell.cast(_CELL) for cell in cells)).cast(f"array<{_CELL}>"))
+
+
 def describe_merged(merged: DataFrame, files: CsvFiles) -> DataFrame:
     """For each column of a merged table: the files that have it, and its filled, null and distinct values."""
-    names = [name for name in merged.columns if name not in (OTHER_FIELDS, CORRUPT_RECORD, "file_name")]
-    own = F.create_map(*(part for name in names for part in (F.lit(folded(name)), column(name))))
-    cells = merged.select(F.explode(own.cast("map<string,string>")).alias("column_name", "value"))
-    cells = cells.unionByName(merged.select(F.explode(OTHER_FIELDS).alias("column_name", "value")))
+    cells = merged.select(as_cells(merged))
     values = (
         cells.where(F.col("value").isNotNull())
         .groupBy("column_name")

@@ -5,9 +5,11 @@ values swapped. Here lines are read as text and matched to their own file's head
 different headers. For files that share a header, ``read_uniform_csv`` is simpler.
 """
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,16 +26,41 @@ OTHER_FIELDS = "other_fields"
 
 TINY_FILE_BYTES = 2 * 1024 * 1024
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
-MAX_COLUMNS = 500
 
-# Spark would take "${...}" in a table definition for a variable.
-_COLUMN_NAME = r"\A[^${}]{1,128}\z"
 _RESERVED_NAMES = (CORRUPT_RECORD, OTHER_FIELDS, "file_name", "ingest_datetime", "batch_id")
+# What reads as an escape, and what Spark would take for a variable in a table definition.
+_NEEDS_ESCAPE = re.compile(r"%(?=[0-9A-Fa-f]{2})|\$(?=\{)")
+
+
+def stored_names(headers: Sequence[str]) -> list[str]:
+    """The columns under which header names are stored. ``header_name`` gives a name back.
+
+    Nearly every name is its own column. Percent-encoding sets apart one that the table uses for itself, and one that
+    differs from an earlier name only in the case of letters beyond ASCII.
+    """
+
+    def escaped(found: re.Match) -> str:
+        return "".join(f"%{byte:02X}" for byte in found[0].encode())
+
+    names, taken = [], set(_RESERVED_NAMES)
+    for header in headers:
+        name = _NEEDS_ESCAPE.sub(escaped, header)
+        if name.lower() in taken:
+            name = re.sub(r"\A[^%]|[^\x00-\x7f]", escaped, name)
+        taken.add(name.lower())
+        names.append(name)
+    return names
+
+
+def header_name(stored: str) -> str:
+    return unquote(stored)
 
 
 class CsvFiles(ABC):
     """A set of CSV files. The first line of a file that is not blank is its header."""
 
+    carried: Sequence[str] = ()
+
     @abstractmethod
     def headers(self) -> DataFrame:
         """One row per file: ``file_name``, and ``header`` as an array of names, null for a file without one."""
@@ -45,19 +72,14 @@ class CsvFiles(ABC):
         Those are expressions over ``header`` that are computed once for a file instead of once for each line.
         """
 
-    def column_names(self, first: Sequence[str] = (), limit: int = MAX_COLUMNS) -> list[str]:
-        """``first``, then the other names in the headers, commonest first.
-
-        A file that lost its header turns a sale into names, so their number is limited. ``records`` keeps the values
-        of those that are left out, and of those that a table cannot have as a column, in ``other_fields``.
-        """
+    def column_names(self, first: Sequence[str] = ()) -> list[str]:
+        """``first``, then every other name that a header has, commonest first. Empty names are ignored."""
         name = F.col("name")
-        names = self.headers().select(F.explode("header").alias("name")).where(name.rlike(_COLUMN_NAME))
+        names = self.headers().select(F.explode("header").alias("name")).where(name != "")
         spellings = names.groupBy(fold_name(name)).agg(F.max(name).alias("name"), F.count("*").alias("files"))
-        chosen = {spelling.lower(): spelling for spelling in first}
-        for row in spellings.orderBy(F.desc("files"), "name").take(limit):
-            if row.name.lower() not in _RESERVED_NAMES:
-                chosen.setdefault(row.name.lower(), row.name)
+        chosen = {folded(spelling): spelling for spelling in first}
+        for row in sorted(spellings.collect(), key=lambda row: (-row.files, row.name)):
+            chosen.setdefault(folded(row.name), row.name)
         return list(chosen.values())
 
     def records(self, columns: Sequence[str]) -> DataFrame:
@@ -80,18 +102,23 @@ class CsvFiles(ABC):
         fields = F.col("_fields")
         other_values = F.transform("_other_positions", lambda position: field_at(fields, position))
         return lines.select(
-            *(field_at(fields, F.col("_positions")[index]).alias(name) for index, name in enumerate(columns)),
+            *(field_at(fields, F.col("_positions")[index]).alias(name) for index, name in enumerate(stored_names(columns))),
             F.when(F.size("_others") > 0, F.map_from_arrays("_others", other_values)).alias(OTHER_FIELDS),
             F.when(F.size(fields) != F.col("_width"), F.col("line")).alias(CORRUPT_RECORD),
             "file_name",
+            *self.carried,
         )
 
 
 class WholeFiles(CsvFiles):
-    """Files held one to a row, as ``file_name`` and ``content``. Parsing them takes no shuffle."""
+    """Files held one to a row, as ``file_name`` and ``content``. Parsing them takes no shuffle.
 
-    def __init__(self, files: DataFrame) -> None:
-        texts = files.select("file_name", evaluated_once(plain_text(F.col("content"))).alias("_text"))
+    The ``carried`` columns of a file are repeated on each of its lines and records.
+    """
+
+    def __init__(self, files: DataFrame, carried: Sequence[str] = ()) -> None:
+        self.carried = carried
+        texts = files.select("file_name", *carried, evaluated_once(plain_text(F.col("content"))).alias("_text"))
         headed = texts.withColumn("_header_line", first_line(F.col("_text")))
         self._files = headed.withColumn("header", split_fields(F.col("_header_line")))
 
@@ -99,7 +126,7 @@ class WholeFiles(CsvFiles):
         return self._files.select("file_name", "header")
 
     def lines(self, per_file: Mapping[str, Column] | None = None) -> DataFrame:
-        per_file = dict(per_file or {})
+        per_file = {**{name: F.col(name) for name in self.carried}, **(per_file or {})}
         files = self._files.withColumns({"_lines": F.split("_text", "\n", -1), **per_file})
         numbered = files.withColumn("_header_number", F.array_position("_lines", F.col("_header_line"))).select(
             "file_name", "header", *per_file, "_header_number", F.posexplode_outer("_lines").alias("_index", "line")
