@@ -8,11 +8,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of
-from tests.inputs import NOON, frame
-from tillhouse.plans.intake.deliveries import WELL_FORMED_LINES, describe_merged, quarantine_lines
-from tillhouse.plans.layers.bronze import HEADERS
+from tests.inputs import NOON, frame, write_tables
+from tillhouse.functions.delimited import folded
+from tillhouse.plans.intake.deliveries import MERGED_FILES, WELL_FORMED_LINES, describe_merged, quarantine_lines
+from tillhouse.plans.layers.bronze import HEADERS, run_raw_sales
 from tillhouse.sources.archive import archived_name, pack, unpack
-from tillhouse.sources.csv_files import CsvFolder, WholeFiles, read_uniform_csv
+from tillhouse.sources.csv_files import CsvFolder, WholeFiles, header_name, read_uniform_csv
 from tillhouse.sources.datasets import read_deliveries
 from tillhouse.sources.exports import export_csv
 from tillhouse.sources.warehouse import Table
@@ -65,13 +66,22 @@ def test_compressed_files_and_bytes_that_are_not_utf8(spark, tmp_path, whole_fil
     assert_rows(records.select("u", "v", "corrupt_record"), [("1", "2", None), ("\ufffd", "4", None)])
 
 
-def test_columns_beyond_the_limit_are_still_kept_and_described(spark):
-    merged = files(spark, a="u,v\n1,2\n", b="u,w,file_name\n3,4,5\n")
-    assert merged.column_names(limit=1) == ["u"]
-    assert_rows(
-        describe_merged(merged.records(["u"]), merged),
-        [("u", 2, 2, 0, 2), ("v", 1, 1, 1, 1), ("w", 1, 1, 1, 1), ("file_name", 1, 1, 1, 1)],
-    )
+def test_every_header_name_gets_a_column(spark, warehouse):
+    odd = ["Price $", "batch_id", "File_Name", "${x}", "%41", "100%", "É", "é", "a.b`c", "n" * 300]
+    wide = [f"c{number}" for number in range(520)]
+    merged = files(spark, **{name: f"{','.join(header)}\n{','.join(header)}\n" for name, header in (("a", odd), ("b", wide))})
+    stored = warehouse.replace(MERGED_FILES, merged.records(merged.column_names()))
+    assert {"Price $", "100%", *wide} <= set(stored.columns)
+    values = {header_name(name): value for row in stored.collect() for name, value in row.asDict().items() if value in odd + wide}
+    assert values == {name: name for name in odd + wide}
+    assert_rows(describe_merged(stored, merged), [(folded(name), 1, 1, 1, 1) for name in odd + wide])
+
+
+def test_archived_names_with_a_suffix_that_spark_interprets_are_plain_files(spark, tmp_path):
+    names = ["a.csv.gz", "b.csv._COPYING_", "c.bz2/d.ZST"]
+    rows = [{"file_name": name, "arrived_at": NOON, "content": "Item\nTea"} for name in names]
+    loaded = run_raw_sales(spark, write_tables(tmp_path, pos_files=rows))
+    assert_rows(loaded.select("file_name", "item"), [(name, "Tea") for name in names])
 
 
 def test_every_data_line_is_either_well_formed_or_quarantined(spark, warehouse):

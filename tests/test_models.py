@@ -15,7 +15,6 @@ from tillhouse.functions.dates import NATIONAL_HOLIDAYS
 from tillhouse.plans.layers.silver import dated_records, priced_records
 from tillhouse.plans.models import daily_trade, imputation, price_effects, segments
 from tillhouse.plans.models.scores import score_table
-from tillhouse.settings import REPORT_PERIOD
 from tillhouse.sources.datasets import read_records
 
 
@@ -201,8 +200,49 @@ def test_planted_days_are_found_but_weekends_holidays_and_the_season_are_not(spa
             rows.append(record(quantity=quantity, total_spent=total, transaction_date=str(day)))
     rows += [record(location="Qauy", transaction_date="2024-03-01")] * 40
 
-    found = daily_trade.unusual_days(dated_records(frame(spark, rows)), REPORT_PERIOD).orderBy("day_rank").collect()
+    found = daily_trade.unusual_days(dated_records(frame(spark, rows))).orderBy("day_rank").collect()
     assert {row.date: row.reason for row in found[:4]} == planted
     assert [row.day_rank for row in found] == list(range(1, len(found) + 1))
     assert [row.score for row in found] == sorted((row.score for row in found), reverse=True)
     assert len(found) <= 7 and all(row.score < 4 for row in found[4:])
+
+
+def steady_trade(location: str, first: date, last: date, sales: int, changed: dict[date, int]) -> list[dict]:
+    days = (first + timedelta(offset) for offset in range((last - first).days + 1))
+    return [record(location=location, transaction_date=str(day)) for day in days for _ in range(changed.get(day, sales))]
+
+
+def test_unusual_days_at_both_ends_of_the_data_in_new_stores_and_after_a_final_closure(spark):
+    first, last, closed = date(2023, 12, 1), date(2026, 1, 15), date(2025, 3, 10)
+    rushes = {date(2023, 12, 12): 70, date(2026, 1, 9): 70}
+    rows = steady_trade("Quay", first, last, 20, rushes) + steady_trade("Park", date(2025, 1, 10), closed, 40, {})
+    rows += steady_trade("New", date(2026, 1, 7), last, 20, {date(2026, 1, 13): 90})
+    rows += [record(location="Quay", transaction_date="2031-01-01")]
+    found = {(row.location, row.date): row.reason for row in daily_trade.unusual_days(dated_records(frame(spark, rows))).collect()}
+    assert {day: reason for (location, day), reason in found.items() if location == "Quay" and day <= last} == dict.fromkeys(rushes, "high_sales")
+    assert found["New", date(2026, 1, 13)] == "high_sales"
+    assert found["Park", closed + timedelta(1)] == "low_sales"
+    assert not any(last < day < date(2031, 1, 1) for _, day in found)
+
+
+def test_records_of_any_age_move_the_forecast(spark):
+    recent = steady_trade("Quay", date(2025, 10, 1), daily_trade.FORECAST_CUTOFF, 10, {})
+    mondays = {date(2024, 3, 4) + timedelta(weeks=week): 25 for week in range(8)}
+    old = steady_trade("Quay", date(2024, 3, 1), date(2024, 4, 28), 10, mondays)
+
+    def first_monday(rows: list[dict]) -> float:
+        return daily_trade.forecast_sales(dated_records(frame(spark, rows))).rows.orderBy("date").first().forecast
+
+    assert first_monday(old + recent) > first_monday(recent) * 1.05
+
+
+def test_an_unseen_item_takes_the_lower_median_of_all_prices(spark):
+    model = imputation.PriceModel(priced_records(frame(spark, [record(price_per_unit=price) for price in "19"])))
+    assert model.predict(priced_records(frame(spark, [record(item="Unseen")]))).first().baseline_price == 1
+
+
+def test_a_solver_that_cannot_reach_its_tolerance_says_so(spark):
+    prices = {("Tea", "Quay"): "1.1", ("Tea", "Park"): "1.7", ("Bun", "Quay"): "2.3", ("Bun", "Park"): "2.9"}
+    rows = [record(item=item, location=location, price_per_unit=price) for (item, location), price in prices.items()]
+    with pytest.raises(ArithmeticError, match="stall"):
+        price_effects.location_price_levels(priced_records(frame(spark, rows)), tolerance=-1.0)

@@ -37,9 +37,9 @@ def largest_task(rows) -> int:
 
 
 @pytest.mark.parametrize("threshold", ["10m", "100k"])
-def test_lookup_is_a_left_join_that_spreads_hot_and_null_keys(configure, monkeypatch, skewed, names, threshold):
-    monkeypatch.setattr(joins, "HOT_KEYS", 5)
+def test_lookup_is_a_left_join_that_spreads_hot_and_null_keys(configure, skewed, names, threshold):
     configure({"spark.sql.autoBroadcastJoinThreshold": threshold, "spark.sql.adaptive.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "32"})
     table = joins.LookupTable(names, ["key"])
     joined = table.attach(skewed)
     assert table.is_small == (threshold == "10m")
@@ -47,11 +47,11 @@ def test_lookup_is_a_left_join_that_spreads_hot_and_null_keys(configure, monkeyp
     assert largest_task(joined) < ROWS / 8
 
 
-def test_lookup_serves_every_row_that_needs_it(as_if_large, skewed, names):
-    needed = F.when(F.col("id") < 100, True)
-    joined = joins.lookup(skewed, names, ["key"], needed=needed)
-    assert joined.count() == ROWS
-    assert_rows(joined.where(needed), skewed.where(needed).join(names, "key", "left").collect())
+def test_lookup_salts_the_keys_that_their_weight_calls_hot(configure, as_if_large, skewed, names):
+    configure({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"})
+    joined = joins.lookup(skewed, names, ["key"], weight=F.when(F.col("key") == 0, ROWS / 3).otherwise(1))
+    assert_rows(joined, skewed.join(names, "key", "left").collect())
+    assert largest_task(joined) < ROWS / 8
 
 
 def test_semi_and_anti_lookups_divide_the_rows(as_if_large, skewed, names):

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.compare import rows_of
 from tests.inputs import HEADER
 from tillhouse.plans.layers import gold, silver
 from tillhouse.plans.layers.bronze import HEADERS, raw_sales
@@ -11,8 +12,10 @@ from tillhouse.plans.layers.calendar import dim_calendar
 from tillhouse.plans.quality.cleaning_audit import audit_sample, repair_audit
 from tillhouse.plans.reports.items import top_items
 from tillhouse.settings import REPORT_PERIOD
+from tillhouse.sources import scratch
 from tillhouse.sources.csv_files import TINY_FILE_BYTES, WholeFiles
 from tillhouse.sources.datasets import read_deliveries, read_records
+from tillhouse.sources.scratch import materialize
 
 # The JVM does not compile a method with more bytes than this, and runs it many times slower.
 LARGEST_COMPILED_METHOD = 8_000
@@ -63,6 +66,26 @@ def test_a_filter_on_a_parsed_column_does_not_parse_it_again(raw):
     assert explained(dated).count("RLIKE") == 1
 
 
+def test_a_filter_on_the_ingest_time_reaches_the_scan_through_cleaning(raw):
+    for rows in (silver.standardize(raw), silver.repaired_records(raw)):
+        recent = rows.where("ingest_datetime >= TIMESTAMP_NTZ '2025-06-01' AND quantity > 0")
+        assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ingest_datetime", explained(recent))
+
+
+def test_cleaning_without_broadcasts_scans_twice_and_gives_the_same_values(configure, monkeypatch, raw):
+    broadcast, stored_plans = rows_of(silver.repaired_records(raw)), []
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def spying(rows, *arguments):
+        stored_plans.append(explained(rows))
+        return materialize(rows, *arguments)
+
+    monkeypatch.setattr(scratch, "materialize", spying)
+    repaired = silver.repaired_records(raw)
+    assert sum(len(re.findall(r"Location: .*pos_records", plan)) for plan in (*stored_plans, explained(repaired))) == 2
+    assert rows_of(repaired) == broadcast
+
+
 def test_rankings_are_cut_before_the_shuffle(raw):
     for ranking in (audit_sample(silver.kept_sales(raw)), top_items(silver.clean_sales(raw))):
         assert re.search(r"row_number\(\), \d+, Partial", explained(ranking))

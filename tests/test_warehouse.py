@@ -1,6 +1,6 @@
 """Stored tables and intermediate results."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows
 from tillhouse.sources import folders
+from tillhouse.sources.change_log import ChangeLog
 from tillhouse.sources.scratch import materialize, scratch_scope, work_path
 from tillhouse.sources.warehouse import BY_BATCH, Table, Warehouse
 
@@ -52,6 +53,8 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
 
 
 def test_a_batch_is_merged_once_and_old_merges_are_cleared_away(spark, warehouse):
+    warehouse.retention = timedelta(0)
+
     def add_one(stored):
         return spark.range(1) if stored is None else stored.union(spark.range(1))
 
@@ -61,6 +64,31 @@ def test_a_batch_is_merged_once_and_old_merges_are_cleared_away(spark, warehouse
     assert len(warehouse.versions(NUMBERS)) == 2
 
 
+def test_a_reader_survives_merges_within_the_retention(spark, warehouse):
+    warehouse.merge(NUMBERS, 0, lambda _: spark.range(3))
+    reader = warehouse.read(NUMBERS)
+    for batch in (1, 2, 3):
+        warehouse.merge(NUMBERS, batch, lambda stored: stored.limit(1))
+    assert reader.count() == 3
+
+
+def test_replaced_partitions_are_removed_after_the_retention_and_no_others(spark, warehouse):
+    warehouse.retention = timedelta(0)
+    for batch, rows in ((0, 1), (1, 2), (2, 3), (1, 4), (3, 5)):
+        warehouse.append(BATCHES, batch, spark.range(rows, numPartitions=1))
+    assert_rows(warehouse.read(BATCHES).groupBy("batch_id").count(), [(0, 1), (1, 4), (2, 3), (3, 5)])
+    assert len(local_files(warehouse.root)) == 4
+
+
+def test_a_change_log_appends_and_is_folded_once_it_has_doubled(spark, warehouse):
+    log = ChangeLog(BATCHES, lambda rows: rows.groupBy("id").agg(F.max("version").alias("version")), 2)
+    batches = [(0, 9), (1, 2), (1, 2), (2, 1), (3, 1)]
+    for batch, keys in batches:
+        log.add(warehouse, batch, spark.range(keys).withColumn("version", F.lit(batch)))
+    assert_rows(log.current(warehouse), [(0, 3), (1, 1), *((key, 0) for key in range(2, 9))])
+    assert sorted(warehouse.partition_values(BATCHES)) == ["-1", "1", "2", "3"]
+
+
 def test_appending_a_batch_again_replaces_it(spark, warehouse):
     for batch, rows in ((0, 0), (1, 3), (2, 1), (1, 2), (2, 0)):
         warehouse.append(BATCHES, batch, spark.range(rows))
@@ -99,7 +127,7 @@ def test_tables_are_found_again_when_the_catalog_has_lost_them(spark, warehouse)
 
 def test_versions_of_an_earlier_run_are_never_removed(spark, warehouse):
     warehouse.replace(NUMBERS, spark.range(1))
-    [earlier], next_run = warehouse.versions(NUMBERS), Warehouse(spark, warehouse.root, warehouse.name)
+    [earlier], next_run = warehouse.versions(NUMBERS), Warehouse(spark, warehouse.root, warehouse.name, timedelta(0))
     for rows in range(4):
         next_run.replace(NUMBERS, spark.range(rows))
     assert len(warehouse.versions(NUMBERS)) == 3 and warehouse.versions(NUMBERS)[0] == earlier

@@ -23,7 +23,10 @@ NATIONAL_HOLIDAYS: Holidays = {
 
 
 def date_parts(day: Column) -> dict[str, Column]:
-    """The numbers of a day. The week is the ISO week, so 2024-12-30 is week 1 although its year is 2024."""
+    """The numbers of a day. The week is the ISO week, so 2024-12-30 is week 1 although its year is 2024.
+
+    Weekdays are numbered from 1 for Sunday to 7 for Saturday.
+    """
     return {
         "year": F.year(day),
         "month": F.month(day),
@@ -31,6 +34,7 @@ def date_parts(day: Column) -> dict[str, Column]:
         "quarter": F.quarter(day),
         "week_of_year": F.weekofyear(day),
         "day_of_year": F.dayofyear(day),
+        "day_of_week_num": F.dayofweek(day),
     }
 
 

@@ -5,7 +5,9 @@ six-digit years, and they reject junk by raising and catching an exception per v
 large part of what cleaning costs, so values of the usual shape, on which the cast cannot go wrong, skip it.
 """
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,4)"
@@ -58,11 +60,21 @@ def evaluated_once(value: Column) -> Column:
     """The same value, in a form that Spark computes once per row.
 
     Spark pushes a filter below a projection by copying the projected expression into it, so a column would be parsed
-    again for each condition on it. It does not move an expression that depends on the task.
+    again for each condition on it. It does not move an expression that depends on the task. That stops every other
+    filter too, so on rows that come straight from a scan use ``with_evaluated_once``.
     """
     return F.when(F.spark_partition_id() >= 0, value)
 
 
+def with_evaluated_once(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Add columns that are computed once per row, while filters on the other columns still reach the scan.
+
+    The new columns are made to depend on a generated one, and Spark cannot push a condition on that below its source.
+    """
+    gated = rows.withColumns(dict(values)).withColumn("_gate", F.explode(F.lit([True])))
+    return gated.withColumns({name: F.when(F.col("_gate"), F.col(name)) for name in values}).drop("_gate")
+
+
 # The sale columns that hold something other than text, and how each is read.
 PARSERS = {
     "quantity": parse_quantity,

@@ -23,16 +23,28 @@ class LookupTable:
     is the same either way.
     """
 
-    def __init__(self, table: DataFrame, on: Sequence[str], weight: Column | None = None, **aggregates: Column) -> None:
+    def __init__(
+        self,
+        table: DataFrame,
+        on: Sequence[str],
+        weight: Column | None = None,
+        *,
+        is_stored: bool = False,
+        **aggregates: Column,
+    ) -> None:
         """``weight`` tells about how many rows will ask for each entry. Without it, a sample of them is counted.
 
-        Any ``aggregates`` over the table are gathered on the way, into ``measured``.
+        A table that ``is_stored`` is measured where it lies. Any ``aggregates`` over it are gathered into ``measured``.
         """
         self.on = list(on)
         aggregates["_bytes"] = F.sum(_row_size(table))
         if weight is not None:
             table, aggregates = table.withColumn(_WEIGHT, weight), aggregates | _weight_totals()
-        stored, self.measured = materialize_and_measure(table, **aggregates)
+        if is_stored:
+            stored = table
+            self.measured = table.agg(*(value.alias(name) for name, value in aggregates.items())).first().asDict()
+        else:
+            stored, self.measured = materialize_and_measure(table, **aggregates)
         self.rows = stored.drop(_WEIGHT)
         self.is_small = (self.measured.pop("_bytes") or 0) <= _broadcast_limit(table.sparkSession)
         self._hot = None
@@ -73,6 +85,18 @@ class LookupTable:
         copies = table.join(F.broadcast(hot), on, "left").withColumn(_SALT, every_salt).drop(_WAYS)
         return salted.join(copies, [*on, _SALT], "left").drop(_SALT)
 
+    def holding(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the table."""
+        return self._by_membership(rows, found=True)
+
+    def lacking(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not in the table."""
+        return self._by_membership(rows, found=False)
+
+    def _by_membership(self, rows: DataFrame, found: bool) -> DataFrame:
+        marked = self.attach(rows, {"_found": F.lit(True)})
+        return marked.where(F.col("_found").isNotNull() == found).select(*map(column, rows.columns))
+
 
 def _weight_totals() -> dict[str, Column]:
     return {"_total": F.sum(_WEIGHT), "_heaviest": F.max(_WEIGHT)}
@@ -95,24 +119,14 @@ def lookup(
     return LookupTable(table, on, weight).attach(rows, costly=costly)
 
 
-def _by_membership(rows: DataFrame, keys: DataFrame, found: bool) -> DataFrame:
-    marked = LookupTable(keys, keys.columns).attach(rows, {"_found": F.lit(True)})
-    return marked.where(F.col("_found").isNotNull() == found).select(*map(column, rows.columns))
-
-
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is among the distinct ``keys``: a semi join by way of a ``LookupTable``."""
-    return _by_membership(rows, keys, found=True)
+    return LookupTable(keys, keys.columns).holding(rows)
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is not among the distinct ``keys``: an anti join by way of a ``LookupTable``."""
-    return _by_membership(rows, keys, found=False)
-
-
-def upsert(stored: DataFrame | None, changed: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The stored rows with those of the same key replaced by ``changed``. Both have unique keys without nulls."""
-    return changed if stored is None else stored.join(changed, list(on), "left_anti").unionByName(changed)
+    return LookupTable(keys, keys.columns).lacking(rows)
 
 
 def _row_size(table: DataFrame) -> Column:

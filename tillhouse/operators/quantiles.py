@@ -10,6 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.running import with_preceding
+from tillhouse.sources.scratch import materialize_and_measure
+
 WEIGHT = "occurrences"
 
 
@@ -36,6 +39,14 @@ def histogram_median(counts: DataFrame, keys: Sequence[str], value: str, name: s
     return with_positions(counts, keys, value).groupBy(*keys).agg(lower_quantile(value, 50).alias(name), *others)
 
 
+def overall_median(counts: DataFrame, value: str) -> object:
+    """The lower median of a whole histogram, or None if it is empty. No task holds all of its distinct values."""
+    summed = counts.dropna(subset=value).groupBy(value).agg(F.sum(WEIGHT).alias(WEIGHT))
+    values, measured = materialize_and_measure(summed, size=F.sum(WEIGHT))
+    placed = with_preceding(values, [], [F.asc(value)], sums={"_before": F.col(WEIGHT)})
+    return placed.where(2 * (F.col("_before") + F.col(WEIGHT)) >= (measured["size"] or 0)).agg(F.min(value)).first()[0]
+
+
 def with_histogram_median(counts: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the group's lower median to every row of a histogram."""
     median = lower_quantile(value, 50).over(Window.partitionBy(*keys))

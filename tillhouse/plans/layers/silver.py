@@ -1,7 +1,7 @@
 """The silver layer: standardize raw records, learn master prices, repair amounts and drop what cannot be saved."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,9 +12,9 @@ from tillhouse.columns import SALE_COLUMNS, require_columns, with_double_amounts
 from tillhouse.functions.amounts import price_from, quantity_from, total_from
 from tillhouse.functions.categories import MARKERS, OTHER_ITEM, UNKNOWN, is_present, normalize_category
 from tillhouse.functions.dates import audit_time
-from tillhouse.functions.parsing import MONEY, PARSERS, evaluated_once, parse_float_money
+from tillhouse.functions.parsing import MONEY, PARSERS, evaluated_once, parse_float_money, with_evaluated_once
 from tillhouse.operators.expectations import Rule, expect_or_drop
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import LookupTable
 from tillhouse.operators.quantiles import WEIGHT, histogram, histogram_median
 from tillhouse.settings import REPORT_PERIOD, RUN_TIME, Period
 from tillhouse.sources.datasets import read_records
@@ -45,6 +45,8 @@ class Conventions:
 
 STANDARD = Conventions()
 
+Prices = DataFrame | LookupTable
+
 
 def _text(name: str) -> Column:
     return F.col(name).cast("string")
@@ -53,23 +55,22 @@ def _text(name: str) -> Column:
 def _typed(raw: DataFrame, name: str, conventions: Conventions) -> Column:
     """Parse a text column; one that a reader has typed already is only cast."""
     if conventions.float_money and _TYPES[name] == MONEY:
-        return evaluated_once(parse_float_money(F.col(name)))
+        return parse_float_money(F.col(name))
     is_text = dict(raw.dtypes)[name] == "string"
-    return evaluated_once(PARSERS[name](F.col(name))) if is_text else F.col(name).try_cast(_TYPES[name])
+    return PARSERS[name](F.col(name)) if is_text else F.col(name).try_cast(_TYPES[name])
 
 
 def standardize(raw: DataFrame, conventions: Conventions = STANDARD) -> DataFrame:
     """Type the sale columns and fill missing categories and dates. No row is dropped and no amount repaired.
 
     Only the item is trimmed. A record without a readable date takes the date of its ingest. ``item_assumed`` and
-    ``date_assumed`` tell where that happened, and columns other than the sale's pass through. A filter that should
-    reach the files, such as one on the ingest time, belongs on ``raw``.
+    ``date_assumed`` tell where that happened, and columns other than the sale's pass through. Filters on those,
+    such as on the ingest time, reach the files.
     """
     require_columns(raw, [*SALE_COLUMNS, "ingest_datetime"])
     markers = conventions.markers
-    typed = raw.withColumns(
+    typed = with_evaluated_once(raw, {name: _typed(raw, name, conventions) for name in PARSERS}).withColumns(
         {
-            **{name: _typed(raw, name, conventions) for name in PARSERS},
             "item": normalize_category(_text("item"), conventions.other_item, trim=True, markers=markers),
             "item_assumed": ~is_present(F.trim(_text("item")), markers),
             "payment_method": normalize_category(_text("payment_method"), conventions.unknown, markers=markers),
@@ -99,27 +100,45 @@ def dated_records(raw: DataFrame) -> DataFrame:
     return standardize(raw).where(~F.col("date_assumed"))
 
 
-def price_counts(raw: DataFrame, scope: Sequence[str] = (), conventions: Conventions = STANDARD) -> DataFrame:
-    """A histogram of the priced records' prices per item.
+def record_counts(raw: DataFrame, scope: Sequence[str] = (), conventions: Conventions = STANDARD) -> DataFrame:
+    """A histogram of prices per standardized item. Records that are not priced count under a null price.
 
     The texts are counted before they are parsed, so each is parsed once instead of once per record.
     """
     require_columns(raw, ["item", "price_per_unit"])
-    keys, price = [*scope, "item"], "price_per_unit"
-    named = raw.withColumn("item", F.trim(_text("item"))).where(is_present(F.col("item"), conventions.markers))
-    parsed = histogram(named, keys, price).withColumn(price, _typed(raw, price, conventions))
-    return parsed.where(F.col(price).isNotNull()).groupBy(*keys, price).agg(F.sum(WEIGHT).alias(WEIGHT))
+    keys, price, markers = [*scope, "item"], "price_per_unit", conventions.markers
+    item = normalize_category(_text("item"), conventions.other_item, trim=True, markers=markers)
+    named = raw.withColumns({"item": item, price: F.when(is_present(F.trim(_text("item")), markers), F.col(price))})
+    parsed = histogram(named, keys, price).withColumn(price, evaluated_once(_typed(raw, price, conventions)))
+    return parsed.groupBy(*keys, price).agg(F.sum(WEIGHT).alias(WEIGHT))
+
+
+def price_counts(raw: DataFrame) -> DataFrame:
+    """A histogram of the priced records' prices per item."""
+    return record_counts(raw).dropna(subset="price_per_unit")
+
+
+def master_prices(counts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """From ``record_counts``, every item's lower median as ``master_price``, or null, and its number of ``records``."""
+    return histogram_median(counts, [*scope, "item"], "price_per_unit", "master_price", F.sum(WEIGHT).alias("records"))
 
 
 def item_prices(raw: DataFrame, scope: Sequence[str] = (), conventions: Conventions = STANDARD) -> DataFrame:
     """Each item's master price: the lower median of its recorded prices, separately for each value of ``scope``."""
-    return histogram_median(price_counts(raw, scope, conventions), [*scope, "item"], "price_per_unit", "master_price")
+    return master_prices(record_counts(raw, scope, conventions), scope).dropna(subset="master_price").drop("records")
 
 
-def fill_prices(sales: DataFrame, prices: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def stored_prices(warehouse: Warehouse) -> LookupTable:
+    """The stored master prices, measured and ready for any number of joins."""
+    return LookupTable(warehouse.read(ITEM_PRICES), ["item"], is_stored=True)
+
+
+def fill_prices(sales: DataFrame, prices: Prices, scope: Sequence[str] = ()) -> DataFrame:
     """Give standardized sales without a price their item's master price, which is kept as ``master_price``."""
-    price, keys = F.col("price_per_unit"), [*scope, "item"]
-    return lookup(sales, prices.select(*keys, "master_price"), keys).withColumns(
+    if isinstance(prices, DataFrame):
+        prices = LookupTable(prices, [*scope, "item"])
+    price, spread = F.col("price_per_unit"), F.xxhash64("transaction_id", "ingest_datetime", "total_spent")
+    return prices.attach(sales, {"master_price": F.col("master_price")}, spread=spread).withColumns(
         {
             "price_from_master": price.isNull() & F.col("master_price").isNotNull(),
             "price_per_unit": F.coalesce(price, "master_price"),
@@ -154,31 +173,34 @@ def complete_amounts(sales: DataFrame) -> DataFrame:
 
 
 def repaired_records(
-    raw: DataFrame, prices: DataFrame | None = None, scope: Sequence[str] = (), conventions: Conventions = STANDARD
+    raw: DataFrame, prices: Prices | None = None, scope: Sequence[str] = (), conventions: Conventions = STANDARD
 ) -> DataFrame:
     """Every record after all repairs and before any is dropped. Without ``prices``, they are learned from ``raw``."""
     sales = standardize(raw, conventions)
     if prices is None:
-        prices = item_prices(raw, scope, conventions)
+        # The same histogram tells which items are hot, so the records are scanned twice whatever the number of items.
+        learned = master_prices(record_counts(raw, scope, conventions), scope)
+        prices = LookupTable(learned, [*scope, "item"], F.col("records"))
     return complete_amounts(fill_prices(sales, prices, scope))
 
 
-def kept_sales(raw: DataFrame, prices: DataFrame | None = None, conventions: Conventions = STANDARD) -> DataFrame:
+def kept_sales(raw: DataFrame, prices: Prices | None = None, conventions: Conventions = STANDARD) -> DataFrame:
     """The repaired records that pass the financial rule, still with their repair flags and lineage."""
     return expect_or_drop(repaired_records(raw, prices, conventions=conventions), FINANCIAL_INTEGRITY)
 
 
-def silver_columns(sales: DataFrame, at: datetime | None = None) -> DataFrame:
-    """Reduce repaired records to the columns of the silver table."""
+def silver_columns(sales: DataFrame, at: datetime | None = None, *others: Column) -> DataFrame:
+    """Reduce repaired records to the columns of the silver table, and any ``others``."""
     return sales.select(
         *SALE_COLUMNS,
         F.col("ingest_datetime").alias("bronze_ingest_datetime"),
         audit_time(at).alias("silver_processed_timestamp"),
+        *others,
     )
 
 
 def clean_sales(
-    raw: DataFrame, prices: DataFrame | None = None, at: datetime | None = None, conventions: Conventions = STANDARD
+    raw: DataFrame, prices: Prices | None = None, at: datetime | None = None, conventions: Conventions = STANDARD
 ) -> DataFrame:
     """The silver table. Repeats, null ids, refunds and totals that disagree all stay."""
     return silver_columns(kept_sales(raw, prices, conventions), at)
@@ -191,11 +213,16 @@ def store_clean_sales(warehouse: Warehouse, repaired: DataFrame, at: datetime |
     """
     counts = Observation()
     warehouse.replace(CLEAN_SALES, expect_or_drop(silver_columns(repaired, at), FINANCIAL_INTEGRITY, counts))
-    warehouse.set_tags(CLEAN_SALES, {f"{FINANCIAL_INTEGRITY.name}.{name}": count for name, count in counts.get.items()})
-    log.info("%s: kept %d, dropped %d", FINANCIAL_INTEGRITY.name, counts.get["kept"], counts.get["dropped"])
+    report_counts(warehouse, counts.get)
     return counts.get
 
 
+def report_counts(warehouse: Warehouse, counts: Mapping[str, int]) -> None:
+    """Log how many records the financial rule ``kept`` and ``dropped``, and put both on the silver table as tags."""
+    warehouse.set_tags(CLEAN_SALES, {f"{FINANCIAL_INTEGRITY.name}.{name}": count for name, count in counts.items()})
+    log.info("%s: kept %d, dropped %d", FINANCIAL_INTEGRITY.name, counts["kept"], counts["dropped"])
+
+
 def read_period_sales(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """The clean sales of a data folder that fall in the period. Master prices come from all its records."""
     return clean_sales(read_records(spark, data_dir)).where(period.holds("transaction_date"))

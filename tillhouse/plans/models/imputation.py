@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_of, week_of
 from tillhouse.operators.joins import LookupTable
-from tillhouse.operators.quantiles import WEIGHT, histogram, histogram_median
+from tillhouse.operators.quantiles import WEIGHT, histogram, histogram_median, overall_median
 from tillhouse.plans.layers.silver import is_priced, standardize
 from tillhouse.plans.models.scores import Predictions, Score, report
 from tillhouse.sources.datasets import read_records
@@ -52,13 +52,13 @@ def _factor_table(counts: DataFrame, keys: Sequence[str], fitted: Column) -> Loo
 class PriceModel:
     """A median per item, refined by factors that are each the median of what the earlier ones leave unexplained.
 
-    Medians ignore slipped decimal points. An unseen item gets the median of all prices, and an unseen key no factor.
+    Medians ignore slipped decimal points. An unseen item gets the lower median of all prices, and an unseen key
+    no factor.
     """
 
     def __init__(self, training: DataFrame) -> None:
         counts = _training_counts(training, "week")
-        overall = counts.agg(F.percentile("price", 0.5, F.col(WEIGHT))).first()[0]
-        self._overall = F.lit(overall).cast("double")
+        self._overall = F.lit(overall_median(counts, "price")).cast("double")
         self._items = LookupTable(_median(counts, ["item"], F.col("price"), "item_median"), ["item"])
         self._factors: list[LookupTable] = []
         fitted = self._start(counts)

@@ -2,6 +2,8 @@
 
 from datetime import date
 
+from math import inf, isfinite
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tillhouse.operators.quantiles import lower_median
 from tillhouse.plans.layers.silver import priced_records
 from tillhouse.settings import Period
 from tillhouse.sources.datasets import read_records
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_made
 
 # Whole weeks from Monday to Sunday.
 ELASTICITY_PERIOD = Period(date(2024, 1, 1), date(2025, 12, 28))
@@ -46,16 +48,27 @@ def location_price_levels(priced: DataFrame, tolerance: float = 1e-10) -> DataFr
         "size": F.sum(residual * residual / records),
         "curvature": F.sum(image * residual / records),
         "worst": F.max(F.abs(residual / records)),
+        "locations": F.count("*"),
     }
 
     update: dict[str, Column] = {"residual": residual}
     size = step = None
+    spent, least, stalled = [], inf, 0
     while True:
-        scaled = state.attach(cells.drop("value"), {"value": update["residual"] / records})
-        images = _excess_over_items(scaled, "image").drop("records")
-        state = LookupTable(state.rows.withColumns(update).drop("image").join(images, "location"), ["location"], **sums)
-        if (state.measured["worst"] or 0.0) <= tolerance:
+        with scratch_made() as made:
+            scaled = state.attach(cells.drop("value"), {"value": update["residual"] / records})
+            images = _excess_over_items(scaled, "image").drop("records")
+            stepped = state.rows.withColumns(update).drop("image").join(images, "location")
+            state = LookupTable(stepped, ["location"], **sums)
+        for folder in spent:
+            folder.remove()
+        spent, worst = made, state.measured["worst"] or 0.0
+        if worst <= tolerance:
             return state.rows.select("location", "records", F.exp("effect").alias("price_level"))
+        # Without rounding, the method ends within one step per location.
+        least, stalled = (worst, 0) if worst < least else (least, stalled + 1)
+        if not isfinite(worst) or not state.measured["curvature"] > 0 or stalled > state.measured["locations"]:
+            raise ArithmeticError(f"the price levels stall at a residual of {least:g}, above the tolerance {tolerance:g}")
 
         earlier_size, size, curvature = size, state.measured["size"], state.measured["curvature"]
         momentum = size / earlier_size if step else 0.0

@@ -7,32 +7,41 @@ from tillhouse.columns import with_double_amounts
 from tillhouse.functions.categories import UNKNOWN
 from tillhouse.functions.dates import month_of
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.quantiles import histogram, histogram_median
-from tillhouse.plans.layers.silver import item_prices, standardize
+from tillhouse.operators.quantiles import WEIGHT, histogram, histogram_median
+from tillhouse.plans.layers.silver import master_prices, standardize
 from tillhouse.sources.datasets import read_records
+from tillhouse.sources.scratch import materialize
 
 
 def price_as_of(raw: DataFrame) -> DataFrame:
     """For named records without a price: what their store last charged for the item, or else the master price.
 
-    Records are first reduced to one row per item, store and day. The last known price is carried forward over those
-    rows, and only the days that lack a price are joined back.
+    One histogram gives both. It keeps store and day only for the items and stores that have a gap, and the last known
+    price is carried forward over those days.
     """
-    keys, unpriced = ["item", "location"], F.col("price_per_unit").isNull()
+    keys, price = ["item", "location"], F.col("price_per_unit")
     day_keys = [*keys, "transaction_date"]
     named = standardize(raw).where(~F.col("item_assumed"))
-    relevant = named.where((F.col("location") != UNKNOWN) & (unpriced | ~F.col("date_assumed")))
-    counts = histogram(relevant, day_keys, "price_per_unit").repartition(*keys)
-    days = histogram_median(counts, day_keys, "price_per_unit", "store_price", F.bool_or(unpriced).alias("wanted"))
+    gaps = materialize(named.where(price.isNull()).select("transaction_id", *day_keys))
+    asked = gaps.where(F.col("location") != UNKNOWN)
+    needs = asked.groupBy(keys).agg(F.max("transaction_date").alias("last_gap"))
+    is_evidence = ~F.col("date_assumed") & (F.col("transaction_date") <= F.col("last_gap"))
+    priced = lookup(named.where(price.isNotNull()), needs, keys)
+    where_and_when = {name: F.when(is_evidence, F.col(name)) for name in day_keys[1:]}
+    counts = materialize(histogram(priced.withColumns(where_and_when), day_keys, "price_per_unit"))
+    masters = master_prices(counts.groupBy("item", price).agg(F.sum(WEIGHT).alias(WEIGHT))).drop("records")
 
+    both = counts.dropna(subset="location").unionByName(asked.select(day_keys).distinct(), allowMissingColumns=True)
+    wanted = F.bool_or(price.isNull()).alias("wanted")
+    days = histogram_median(both.repartition(*keys), day_keys, "price_per_unit", "store_price", wanted)
     evidence = F.struct("store_price", F.col("transaction_date").alias("price_date"))
     so_far = Window.partitionBy(keys).orderBy("transaction_date")
     known = days.withColumn("last", F.last(F.when(F.col("store_price").isNotNull(), evidence), True).over(so_far))
     last_prices = known.where(F.col("wanted") & F.col("last").isNotNull()).select(*day_keys, "last.*")
 
-    gaps = lookup(named.where(unpriced).select("transaction_id", *day_keys), last_prices, day_keys, costly=True)
+    gaps = lookup(gaps, last_prices, day_keys)
     source = F.when(F.col("store_price").isNotNull(), "store").when(F.col("master_price").isNotNull(), "master")
-    return lookup(gaps, item_prices(raw), ["item"], costly=True).select(
+    return lookup(gaps, masters, ["item"], costly=True).select(
         "transaction_id",
         *day_keys,
         F.coalesce("store_price", "master_price").alias("filled_price"),

@@ -20,6 +20,7 @@ from tillhouse.plans.layers.silver import (
 )
 from tillhouse.settings import REPORT_PERIOD, RUN_TIME, Period
 from tillhouse.sources.datasets import read_records
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
@@ -113,7 +114,7 @@ def run_expectation_metrics(
 ) -> DataFrame:
     """Store the records that pass the financial rule, and the passes and failures of every rule by ingest month."""
     warehouse = warehouse or Warehouse.create(spark)
-    repaired, rules = repaired_records(read_records(spark, data_dir)), quality_rules(period)
+    repaired, rules = materialize(repaired_records(read_records(spark, data_dir))), quality_rules(period)
     warehouse.replace(CLEAN_SALES, silver_columns(enforce(repaired, rules), RUN_TIME))
     by_month = repaired.withColumn("ingest_month", month_of("ingest_datetime"))
     return warehouse.replace(RULE_METRICS, rule_counts(by_month, rules, ["ingest_month"]))

@@ -8,7 +8,7 @@ from tillhouse.functions.amounts import sum_or_zero
 from tillhouse.functions.categories import is_present
 from tillhouse.functions.dates import epoch_seconds
 from tillhouse.functions.parsing import parse_money
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import LookupTable, lookup
 from tillhouse.sources.datasets import read_records
 from tillhouse.sources.scratch import materialize
 
@@ -17,10 +17,13 @@ def dedupe_transactions(raw: DataFrame) -> DataFrame:
     """Keep the record of each id that was ingested last, with how many ``copies`` and ``variants`` there were.
 
     Ties go to the least values, nulls last. Records without a usable id cannot be told apart from different sales,
-    so they all stay. Both steps are aggregates, so an id with very many records is reduced where they are read.
+    so they all stay. Only the ids are shuffled to find those that repeat, and only their records go further. The steps
+    after that are aggregates, so an id with very many records is reduced where they are read.
     """
-    has_id = is_present(F.col("transaction_id"))
-    variants = raw.where(has_id).groupBy(SALE_COLUMNS).agg(
+    ids = raw.where(is_present(F.col("transaction_id"))).groupBy("transaction_id").agg(F.count("*").alias("_records"))
+    repeats = LookupTable(ids.where(F.col("_records") > 1), ["transaction_id"], F.col("_records"))
+    marked, is_repeated = repeats.attach(raw.select(*SALE_COLUMNS, "ingest_datetime")), F.col("_records").isNotNull()
+    variants = marked.where(is_repeated).groupBy(SALE_COLUMNS).agg(
         F.max("ingest_datetime").alias("ingest_datetime"), F.count("*").alias("copies")
     )
     preference = [(-epoch_seconds(F.col("ingest_datetime"))).alias("age")]
@@ -33,9 +36,8 @@ def dedupe_transactions(raw: DataFrame) -> DataFrame:
     )
     kept = (f"kept.{name}" for name in (*VALUE_COLUMNS, "ingest_datetime"))
     once = F.lit(1).cast("long")
-    anonymous = raw.where(~has_id).select(*SALE_COLUMNS, "ingest_datetime")
-    anonymous = anonymous.withColumns({"copies": once, "variants": once})
-    return latest.select("transaction_id", *kept, "copies", "variants").unionByName(anonymous)
+    single = marked.where(~is_repeated).drop("_records").withColumns({"copies": once, "variants": once})
+    return latest.select("transaction_id", *kept, "copies", "variants").unionByName(single)
 
 
 def _content_fingerprint() -> Column:

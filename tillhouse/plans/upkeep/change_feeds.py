@@ -38,10 +38,11 @@ _FEED_COLUMNS = ["snapshot_time", "change_type", *SALE_COLUMNS]
 
 
 def changes_of_last_refresh(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The rows that the table's latest replacement inserted and deleted, ignoring audit times."""
-    versions, new = warehouse.versions(table), warehouse.read(table)
-    earlier = versions[: versions.index(warehouse.location(table))]
-    old = warehouse.spark.read.schema(new.schema).parquet(earlier[-1]) if earlier else new.limit(0)
+    """The rows that the latest write to a table, or to some of its partitions, inserted and deleted.
+
+    Audit times are ignored.
+    """
+    old, new = warehouse.last_change(table)
     # Maps cannot be grouped on, so they are compared as their sorted entries.
     maps = {name: F.array_sort(F.map_entries(name)) for name, kind in new.dtypes if kind.startswith("map")}
     return keyless_changes(two_versions(old, new, AUDIT_COLUMNS).withColumns(maps))

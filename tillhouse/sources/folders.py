@@ -33,9 +33,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def make_empty_file(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.create(location, False).close()
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern, sorted."""
+    return [status.getPath().toString() for status in _matches(spark, pattern)]
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The paths directly inside a folder, sorted; none if the folder does not exist."""
-    return [status.getPath().toString() for status in _matches(spark, f"{folder}/*")]
+    return matching(spark, f"{folder}/*")
 
 
 def last_child(spark: SparkSession, folder: str) -> str | None:
@@ -44,8 +54,8 @@ def last_child(spark: SparkSession, folder: str) -> str | None:
     return statuses[-1].getPath().toString() if statuses else None
 
 
-def data_files(spark: SparkSession, folder: str, *, recursive: bool = False) -> DataFrame:
-    """``path`` and ``length`` of the files below a folder, which are not opened.
+def data_files(spark: SparkSession, folder: str | list[str], *, recursive: bool = False) -> DataFrame:
+    """``path`` and ``length`` of the files below one or more folders, which are not opened.
 
     Subfolders are taken for partitions and give columns, unless ``recursive`` is set.
     """
@@ -63,6 +73,12 @@ class NewFolder:
             raise FileExistsError(f"{path} exists already")
         self._system.mkdirs(self._location)
 
+    def move(self, child: str, target: str) -> None:
+        """Move something that lies in this folder to a path within it."""
+        source, destination = (self._location.suffix(f"/{name}") for name in (child, target))
+        if not self._system.rename(source, destination):
+            raise OSError(f"could not move {source.toString()} to {destination.toString()}")
+
     def remove(self) -> None:
         self._system.cancelDeleteOnExit(self._location)
         self._system.delete(self._location, True)

@@ -31,13 +31,18 @@ def work_path(spark: SparkSession, purpose: str) -> str:
     return qualified(spark, f"{folder}/{purpose}-{uuid4().hex}")
 
 
-def scratch_folder(spark: SparkSession) -> str:
+def new_scratch(spark: SparkSession) -> NewFolder:
     """A new folder that lasts until the enclosing ``scratch_scope`` ends, or else until the application does."""
     folder = NewFolder(spark, work_path(spark, "scratch"))
     folder.remove_on_exit()
     if (made := _scope.get()) is not None:
         made.append(folder)
-    return folder.path
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """The path of a ``new_scratch`` folder."""
+    return new_scratch(spark).path
 
 
 @contextmanager
@@ -53,6 +58,19 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def scratch_made() -> Iterator[list[NewFolder]]:
+    """List the intermediate results made inside the block, so that a loop can remove those of its earlier steps."""
+    outer, made = _scope.get(), []
+    token = _scope.set(made)
+    try:
+        yield made
+    finally:
+        _scope.reset(token)
+        if outer is not None:
+            outer.extend(made)
+
+
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as read back from the work folder."""
     folder = scratch_folder(rows.sparkSession)

@@ -1,7 +1,9 @@
 """Keep the silver table, the master prices and the report current as records arrive, in any order."""
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.columns import with_double_amounts
 from tillhouse.functions.dates import local_time
 from tillhouse.operators.expectations import expect_or_drop
-from tillhouse.operators.joins import upsert, with_keys
-from tillhouse.operators.quantiles import WEIGHT, histogram_median
+from tillhouse.operators.joins import LookupTable
 from tillhouse.plans.layers import silver
 from tillhouse.plans.layers.calendar import dim_calendar
 from tillhouse.plans.layers.gold import SUMMARY_KEYS, SUMMARY_MEASURES
 from tillhouse.plans.quality.cleaning_audit import rejected_records, with_original
 from tillhouse.plans.upkeep.change_feeds import merge_into_summary
 from tillhouse.settings import REPORT_PERIOD, Period
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.change_log import ChangeLog
 from tillhouse.sources.warehouse import BATCH_COLUMN, BY_BATCH, Table, Warehouse
 from tillhouse.streaming import runtime
 from tillhouse.streaming.runtime import AVAILABLE_NOW, REPLAY_BATCHES, History, Trigger
@@ -29,15 +30,32 @@ STREAMED_SALES = Table("silver", "streamed_sales", "Sales cleaned on arrival", p
 STREAMED_REJECTS = Table("silver", "streamed_rejects", "Arrivals that could not be saved", partition_by=BY_BATCH)
 BATCH_COUNTS = Table("silver", "batch_counts", "Records kept and dropped in each batch", partition_by=BY_BATCH)
 LIVE_SUMMARY = Table("gold", "live_summary", "The sales report over all records so far")
-PRICE_COUNTS = Table("silver", "price_counts", "How often each price of each item has been recorded")
-LIVE_PRICES = Table("silver", "live_prices", "Median price of each item over all records so far")
+
+
+def _latest_prices(versions: DataFrame) -> DataFrame:
+    """An item's records only grow in number, so its latest version is the one with most."""
+    latest = F.max(F.struct("priced_records", "master_price", "last_ingest")).alias("latest")
+    return versions.groupBy("item").agg(latest).select("item", "latest.*").select(versions.columns)
+
+
+LIVE_PRICES = ChangeLog(
+    Table("silver", "live_prices", "Median price of each item after each batch that sold it", partition_by=BY_BATCH),
+    _latest_prices,
+)
+
+
+def _price_source(warehouse: Warehouse) -> Callable[[], LookupTable]:
+    """Gives the stored master prices. They are measured again only when the table has been replaced."""
+    measured = lru_cache(maxsize=1)(lambda location: silver.stored_prices(warehouse))
+    return lambda: measured(warehouse.exists(silver.ITEM_PRICES) and warehouse.location(silver.ITEM_PRICES))
 
 
 def start_cleaning(warehouse: Warehouse, records: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> list[StreamingQuery]:
     """Clean each record against the stored master prices, and append it to either the sales or the rejects."""
+    prices = _price_source(warehouse)
 
     def clean(batch: DataFrame, batch_id: int) -> None:
-        repaired = silver.repaired_records(with_original(batch), warehouse.read(silver.ITEM_PRICES))
+        repaired = silver.repaired_records(with_original(batch), prices())
         counts = Observation()
         kept = expect_or_drop(silver.silver_columns(repaired), silver.FINANCIAL_INTEGRITY, counts)
         warehouse.append(STREAMED_SALES, batch_id, kept)
@@ -53,10 +71,10 @@ def start_summary(
     warehouse: Warehouse, records: DataFrame, period: Period = REPORT_PERIOD, trigger: Trigger = AVAILABLE_NOW
 ) -> list[StreamingQuery]:
     """Add each batch's clean sales to the stored report. There is no watermark, so a sale counts however late it is."""
-    calendar = dim_calendar(warehouse.spark, period)
+    calendar, prices = dim_calendar(warehouse.spark, period), _price_source(warehouse)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        sales = silver.clean_sales(batch, warehouse.read(silver.ITEM_PRICES))
+        sales = silver.clean_sales(batch, prices())
         inserts = sales.withColumn("change_type", F.lit("insert"))
         merge_into_summary(warehouse, batch_id, inserts, calendar, LIVE_SUMMARY)
 
@@ -66,29 +84,20 @@ def start_summary(
 def start_master_prices(
     warehouse: Warehouse, records: DataFrame, trigger: Trigger = AVAILABLE_NOW
 ) -> list[StreamingQuery]:
-    """Keep exact median prices without reading old records again, from a stored count of each item's prices."""
-    keys = ["item", "price_per_unit"]
-    latest = F.max("last_ingest").alias("last_ingest")
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        priced = silver.priced_records(batch).withColumnRenamed("ingest_datetime", "last_ingest")
-        arrived = materialize(priced.groupBy(keys).agg(F.count("*").alias(WEIGHT), latest))
-
-        def add_counts(stored: DataFrame | None) -> DataFrame:
-            if stored is None:
-                return arrived
-            return stored.unionByName(arrived).groupBy(keys).agg(F.sum(WEIGHT).alias(WEIGHT), latest)
+    """Keep exact median prices without reading old records again.
 
-        def upsert_medians(stored: DataFrame | None) -> DataFrame:
-            counts = with_keys(warehouse.read(PRICE_COUNTS), arrived.select("item").distinct())
-            records_so_far = F.sum(WEIGHT).alias("priced_records")
-            changed = histogram_median(counts, ["item"], "price_per_unit", "master_price", records_so_far, latest)
-            return upsert(stored, changed, ["item"])
+    Spark's state store holds each item's count of prices. A batch touches and stores only the items that it sold.
+    """
+    medians = silver.priced_records(records).groupBy("item").agg(
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY price_per_unit)").alias("master_price"),
+        F.count("*").alias("priced_records"),
+        F.max("ingest_datetime").alias("last_ingest"),
+    )
 
-        warehouse.merge(PRICE_COUNTS, batch_id, add_counts)
-        warehouse.merge(LIVE_PRICES, batch_id, upsert_medians)
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        LIVE_PRICES.add(warehouse, batch_id, changed)
 
-    return [runtime.start_stream(warehouse, LIVE_PRICES, records, update, trigger)]
+    return [runtime.start_stream(warehouse, LIVE_PRICES.table, medians, upsert, trigger, "update")]
 
 
 def run_stream_clean_sales(
@@ -124,4 +133,4 @@ def run_stream_master_prices(
     """Keep each item's median price current from a stream of raw records."""
     warehouse = runtime.replay_target(spark, warehouse)
     runtime.replay(warehouse, start_master_prices, History.of_records(spark, data_dir), batches=batches)
-    return with_double_amounts(warehouse.read(LIVE_PRICES))
+    return with_double_amounts(LIVE_PRICES.current(warehouse))

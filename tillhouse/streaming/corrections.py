@@ -3,7 +3,7 @@
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,7 @@ from tillhouse.functions.dates import local_time
 from tillhouse.operators.joins import with_keys
 from tillhouse.operators.running import count_in_ranges
 from tillhouse.plans.upkeep.corrections import LATEST_CORRECTIONS, is_valid_correction, track_corrections
-from tillhouse.sources.scratch import materialize, materialize_and_measure
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import BATCH_COLUMN, BY_BATCH, Table, Warehouse
 from tillhouse.streaming import runtime
 from tillhouse.streaming.runtime import AVAILABLE_NOW, REPLAY_BATCHES, History, Trigger
@@ -20,7 +20,8 @@ from tillhouse.streaming.runtime import AVAILABLE_NOW, REPLAY_BATCHES, History,
 SETTLED_MATCHES = Table(
     "silver", "settled_matches", "Corrections whose matching records are final", partition_by=BY_BATCH
 )
-MATCH_BACKLOG = Table("silver", "match_backlog", "Corrections that can still find a record, and records that can match")
+MATCH_BACKLOG = Table("silver", "match_backlog", "Recent corrections and record ids", partition_by=BY_BATCH)
+MATCH_CLOCKS = Table("silver", "match_clocks", "The latest record and correction of each batch in the backlog")
 
 # A correction matches the records of its sale that were ingested from this long before it to this long after it.
 LOOK_BACK = timedelta(days=30)
@@ -37,42 +38,46 @@ def start_corrections(
     def merge(batch: DataFrame, batch_id: int) -> None:
         track_corrections(warehouse, batch_id, batch)
 
-    return [runtime.start_stream(warehouse, LATEST_CORRECTIONS, corrections, merge, trigger)]
+    return [runtime.start_stream(warehouse, LATEST_CORRECTIONS.table, corrections, merge, trigger)]
 
 
-def _as_results(matches: DataFrame) -> DataFrame:
-    names = {"time": "received_at", "matches": "matched_records", "first_match": "first_ingest"}
-    return matches.select(*_MESSAGE, "matches", "first_match").withColumnsRenamed(names)
+def _matches(backlog: DataFrame, wanted: Column) -> DataFrame:
+    """The wanted corrections of the backlog with the records that match them so far."""
+    time, is_record = F.col("time"), F.col("correction_id").isNull()
+    corrections = materialize(backlog.where(~is_record & wanted).select(_MESSAGE).distinct())
+    corrected = with_keys(backlog.where(is_record), corrections.select("transaction_id").distinct())
+    records = corrected.groupBy("transaction_id", "time").agg(F.sum("copies").alias("copies"))
+    bounds = (time - F.lit(LOOK_BACK)).alias("low"), (time + F.lit(LOOK_AHEAD)).alias("high")
+    ranges = corrections.select(*_MESSAGE[:-1], time.alias("received_at"), *bounds)
+    names = {"matches": "matched_records", "first_match": "first_ingest"}
+    return count_in_ranges(ranges, records, "transaction_id").withColumnsRenamed(names)
 
 
-def _match_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int, backlog: DataFrame | None) -> DataFrame:
-    """Append the matches that have become final, and return the new backlog.
+def _final_before(clocks: DataFrame | None) -> Column:
+    """A correction is final once no record in its range and no copy of it can still come."""
+    record, correction = (None, None) if clocks is None else clocks.agg(F.max("records"), F.max("corrections")).first()
+    return local_time(min(record - LOOK_AHEAD, correction) if record and correction else datetime.min + LOOK_BACK)
 
-    Each stream's clock is its latest time so far. Both always stay in the backlog, so they need no other record.
-    """
-    time, is_record = F.col("time"), F.col("correction_id").isNull()
-    seen = batch if backlog is None else batch.unionByName(backlog.select(batch.columns))
-    entries, clocks = materialize_and_measure(
-        seen.groupBy(_MESSAGE).agg(F.sum("copies").alias("copies")),
-        records=F.max(F.when(is_record, time)).cast("string"),
-        corrections=F.max(F.when(~is_record, time)).cast("string"),
-    )
-    records, corrections = entries.where(is_record), entries.where(~is_record)
-    bounds = (time - F.lit(LOOK_BACK)).alias("low"), (time + F.lit(LOOK_AHEAD)).alias("high")
-    ranges = corrections.select(*_MESSAGE, *bounds)
-    corrected = with_keys(records, corrections.select("transaction_id").distinct())
-    matches = count_in_ranges(ranges.withColumnRenamed("time", "received_at"), corrected, "transaction_id")
-    matches = materialize(matches.withColumnRenamed("received_at", "time"))
-
-    # A correction is final once no record in its range and no copy of it can still come.
-    if None in clocks.values():
-        is_final, is_expired = F.lit(False), F.lit(False)
-    else:
-        record_clock, correction_clock = map(datetime.fromisoformat, (clocks["records"], clocks["corrections"]))
-        final_before = min(record_clock - LOOK_AHEAD, correction_clock)
-        is_final, is_expired = time < local_time(final_before), time < local_time(final_before - LOOK_BACK)
-    warehouse.append(SETTLED_MATCHES, batch_id, _as_results(matches.where(is_final)))
-    return records.where(~is_expired).unionByName(matches.where(~is_final), allowMissingColumns=True)
+
+def _match_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int, clocks: DataFrame | None) -> DataFrame:
+    """Append the batch to the backlog, settle the matches that it makes final, and return the new clocks."""
+    time, is_record, is_new = F.col("time"), F.col("correction_id").isNull(), F.col(BATCH_COLUMN) == batch_id
+    warehouse.append(MATCH_BACKLOG, batch_id, batch)
+    backlog = warehouse.read(MATCH_BACKLOG)
+    latest = F.max(F.when(is_record, time)).alias("records"), F.max(F.when(~is_record, time)).alias("corrections")
+    own = backlog.where(is_new).groupBy(BATCH_COLUMN).agg(*latest)
+    advanced = own if clocks is None else clocks.unionByName(own)
+
+    settled_before, final_before = _final_before(clocks), _final_before(advanced)
+    due = (time < final_before) & ((time >= settled_before) | is_new)
+    warehouse.append(SETTLED_MATCHES, batch_id, _matches(backlog, due))
+    return advanced.where(F.greatest("records", "corrections") >= final_before - F.lit(LOOK_BACK))
+
+
+def _forget_expired(warehouse: Warehouse) -> None:
+    live = {row[BATCH_COLUMN] for row in warehouse.read(MATCH_CLOCKS).collect()}
+    if expired := set(map(int, warehouse.partition_values(MATCH_BACKLOG))) - live:
+        warehouse.replace_partitions(MATCH_BACKLOG, warehouse.read(MATCH_BACKLOG).limit(0), expired)
 
 
 def start_matching(
@@ -81,7 +86,8 @@ def start_matching(
     """Count the recent records of each correction's sale. Each stream is in arrival order; either may run ahead.
 
     A stream-stream join would emit every pair of a much-corrected, much-repeated id, so the matches are counted from
-    a stored backlog instead, which forgets whatever both clocks have passed.
+    a stored backlog instead. A batch is appended to it and never rewritten, and is dropped once both clocks have
+    passed it.
     """
     sightings = records.where(is_present(F.col("transaction_id"))).select(
         "transaction_id", F.col("ingest_datetime").alias("time"), F.lit(1).cast("long").alias("copies")
@@ -89,7 +95,8 @@ def start_matching(
     messages = corrections.where(is_valid_correction()).withColumnRenamed("received_at", "time").select(_MESSAGE)
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        warehouse.merge(MATCH_BACKLOG, batch_id, partial(_match_batch, warehouse, batch, batch_id))
+        warehouse.merge(MATCH_CLOCKS, batch_id, partial(_match_batch, warehouse, batch, batch_id))
+        _forget_expired(warehouse)
 
     both = messages.unionByName(sightings, allowMissingColumns=True)
     return [runtime.start_stream(warehouse, MATCH_BACKLOG, both, match, trigger)]
@@ -97,10 +104,11 @@ def start_matching(
 
 def current_matches(warehouse: Warehouse) -> DataFrame:
     """The final matches, and the matches so far of the corrections that are still waiting."""
-    waiting = _as_results(warehouse.read(MATCH_BACKLOG).where(F.col("correction_id").isNotNull()))
-    # A batch that stopped before it stored the backlog may have appended already; its corrections are still waiting.
-    settled = warehouse.read(SETTLED_MATCHES).where(F.col(BATCH_COLUMN) < warehouse.next_batch(MATCH_BACKLOG))
-    return settled.drop(BATCH_COLUMN).unionByName(waiting)
+    # A batch that stopped before it stored the clocks may have appended already, and does not count yet.
+    is_stored = F.col(BATCH_COLUMN) < warehouse.next_batch(MATCH_CLOCKS)
+    is_waiting = F.col("time") >= _final_before(warehouse.read(MATCH_CLOCKS))
+    waiting = _matches(warehouse.read(MATCH_BACKLOG).where(is_stored), is_waiting)
+    return warehouse.read(SETTLED_MATCHES).where(is_stored).drop(BATCH_COLUMN).unionByName(waiting)
 
 
 def run_stream_apply_corrections(
@@ -109,7 +117,7 @@ def run_stream_apply_corrections(
     """Keep the latest corrected state of every sale from a stream of unordered, redelivered upserts and voids."""
     warehouse = runtime.replay_target(spark, warehouse)
     runtime.replay(warehouse, start_corrections, History.of_corrections(spark, data_dir), batches=batches)
-    return warehouse.read(LATEST_CORRECTIONS)
+    return LATEST_CORRECTIONS.current(warehouse).drop("received_at")
 
 
 def run_stream_match_corrections(
