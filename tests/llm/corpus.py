@@ -60,5 +60,7 @@ def least_reachable(ids: list[int | None], linked) -> list[int | None]:
             if groups[one] != groups[other] and linked(one, other):
                 old, new = groups[one], groups[other]
                 groups = [new if group == old else group for group in groups]
-    members = {group: [id_ for id_, own in zip(ids, groups) if own == group and id_ is not None] for group in set(groups)}
+    members = {
+        group: [id_ for id_, own in zip(ids, groups) if own == group and id_ is not None] for group in set(groups)
+    }
     return [min(members[group], default=None) for group in groups]

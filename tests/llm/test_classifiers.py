@@ -20,7 +20,9 @@ def is_held_out(id_: int) -> bool:
     return zlib.crc32(str(id_).encode()) % 5 == 0
 
 
-@pytest.mark.parametrize(("job", "label"), [(quality.run_quality_scores, "quality"), (toxicity.run_toxicity_scores, "toxic")])
+@pytest.mark.parametrize(
+    ("job", "label"), [(quality.run_quality_scores, "quality"), (toxicity.run_toxicity_scores, "toxic")]
+)
 def test_held_out_accuracy_on_sample_data(spark, job, label):
     # The smaller samples hold out only a handful of toxic documents.
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
@@ -125,19 +127,25 @@ def test_trees_carry_the_rules_over_to_unseen_hosts(spark):
     chance = random.Random(7)
 
     def url(spam: bool, host: str) -> str:
-        tail = f"{chance.getrandbits(70)}?a=1&b={chance.getrandbits(20)}" if spam else prose(chance.random(), 3).replace(" ", "/")
+        tail = f"{chance.getrandbits(70)}?a=1&b={chance.getrandbits(20)}" if spam else prose(
+            chance.random(), 3
+        ).replace(" ", "/")
         return f"https://www.{host}/{tail}"
 
     urls = [url(number % 2, ("plain.test", "spam.test")[number % 2]) for number in range(200)]
     urls += [url(number % 2, f"site{number}.test"[: chance.randint(4, 8)] + ".test") for number in range(100)]
     rules = [url_filter.Rule("allow", "plain.test", ""), url_filter.Rule("block", "spam.test", "")]
     result = url_filter.judge_urls(pages(spark, urls), rules, trees=3)
-    assert np.mean([(row.verdict == "block") == row.page_id % 2 for row in result.where("rule IS NULL").collect()]) >= 0.95
+    assert np.mean(
+        [(row.verdict == "block") == row.page_id % 2 for row in result.where("rule IS NULL").collect()]
+    ) >= 0.95
     assert not any(word in result._jdf.queryExecution().executedPlan().toString() for word in ("Python", "Arrow"))
 
 
 def test_boosting_learns_an_interaction(spark):
-    rows = spark.range(2000).selectExpr("int(id % 10) AS a", "int(id % 7) AS b").selectExpr("*", "a > 5 AND b < 3 OR a = 0 AS y")
+    rows = spark.range(2000).selectExpr("int(id % 10) AS a", "int(id % 7) AS b").selectExpr(
+        "*", "a > 5 AND b < 3 OR a = 0 AS y"
+    )
     model = boosting.fit_boosted_trees(rows, ["a", "b"], F.col("y"), trees=3)
     assert rows.where((model.probability() > 0.5) != F.col("y")).count() == 0
 

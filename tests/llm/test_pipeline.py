@@ -19,7 +19,9 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     copies = {400: clean[50], 401: clean[51].replace(" ", "  ")}
     quoting = {id_: f"{prose(id_, 200)}{id_ % 2}{passage}{id_ % 2}" for id_ in (500, 501)}
     labels = [(id_, int(id_ not in junk), int(id_ in rude)) for id_ in clean | junk | rude]
-    folder = write_corpus(spark, tmp_path, [*(clean | junk | rude | copies | quoting).items(), *odd_documents()], labels)
+    folder = write_corpus(
+        spark, tmp_path, [*(clean | junk | rude | copies | quoting).items(), *odd_documents()], labels
+    )
 
     docs, results = spark.read.parquet(f"{folder}/documents.parquet"), []
     columns = docs.dtypes
@@ -31,7 +33,9 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     assert results[1] == clean | copies | quoting
     assert results[2] == clean | quoting
     assert results[3] == clean | {id_: text.replace(passage, "") for id_, text in quoting.items()}
-    assert [row.doc_id for row in docs.where("doc_id >= 900").orderBy("doc_id").collect()] == [900, 904, 904, 906, 907, 908]
+    assert [
+        row.doc_id for row in docs.where("doc_id >= 900").orderBy("doc_id").collect()
+    ] == [900, 904, 904, 906, 907, 908]
 
     pieces = corpus_pipeline.run(spark, folder)
     assert {row.doc_id for row in pieces.collect()} == {row.doc_id for row in docs.collect()}

@@ -8,7 +8,15 @@ import numpy as np
 import pytest
 import xxhash
 
-from tests.llm.corpus import as_tuples, documents, in_order, least_reachable, odd_documents, with_clashing_columns, words
+from tests.llm.corpus import (
+    as_tuples,
+    documents,
+    in_order,
+    least_reachable,
+    odd_documents,
+    with_clashing_columns,
+    words,
+)
 from tillhouse.llm import embedding_dedup, simhash, top_k
 from tillhouse.llm.tables import read_documents
 
@@ -24,7 +32,9 @@ def plain_fingerprint(text: str | None) -> int:
 
 def plain_groups(rows: list[tuple]) -> list[tuple]:
     ids, prints = [id_ for id_, _ in rows], [plain_fingerprint(text) for _, text in rows]
-    return list(zip(ids, prints, least_reachable(ids, lambda one, other: (prints[one] ^ prints[other]).bit_count() <= 4)))
+    return list(
+        zip(ids, prints, least_reachable(ids, lambda one, other: (prints[one] ^ prints[other]).bit_count() <= 4))
+    )
 
 
 def edited_copies() -> list[tuple]:
@@ -82,11 +92,22 @@ def test_embedding_groups_match_brute_force(spark, as_if_large):
     chance = np.random.default_rng(4)
     centres = chance.standard_normal((6, 16))
     rows = [
-        (id_, ((centres[id_ % 6 if id_ > 150 else 0] + chance.normal(0, 0.16, 16)) * (id_ + 1)).tolist(), int(id_ % 7 == 0))
+        (
+            id_,
+            ((centres[id_ % 6 if id_ > 150 else 0] + chance.normal(0, 0.16, 16)) * (id_ + 1)).tolist(),
+            int(id_ % 7 == 0),
+        )
         for id_ in range(300)
     ]
     rows += [rows[200], (301, rows[200][1], 0), (None, rows[201][1], 0), (302, [1e300], 5), (303, [1e-300, 0.0], 5)]
-    unusable = [(400, None, 0), (401, [0.0], 0), (402, [0.0], 0), (403, [NAN], 0), (404, [INFINITY], 0), (405, [None], 0)]
+    unusable = [
+        (400, None, 0),
+        (401, [0.0], 0),
+        (402, [0.0], 0),
+        (403, [NAN], 0),
+        (404, [INFINITY], 0),
+        (405, [None], 0),
+    ]
     unusable += [(406, [], 0), (407, rows[0][1], None), (408, rows[0][1], None)]
 
     matrix = np.array([np.pad(vector, (0, 16 - len(vector))) / np.abs(vector).max() for _, vector, _ in rows])
@@ -105,7 +126,10 @@ def test_recall_just_above_the_threshold(spark):
     for pair in range(1000):
         one, aside = np.linalg.qr(chance.standard_normal((64, 2)))[0].T
         cosine = 0.98001 if pair % 2 else 0.97999
-        rows += [(2 * pair, one.tolist(), 0), (2 * pair + 1, (cosine * one + (1 - cosine**2) ** 0.5 * aside).tolist(), 0)]
+        rows += [
+            (2 * pair, one.tolist(), 0),
+            (2 * pair + 1, (cosine * one + (1 - cosine**2) ** 0.5 * aside).tolist(), 0),
+        ]
     links = dict(embedding_dedup.embedding_groups(embeddings(spark, rows)).select("vec_id", "n_links").collect())
     assert sum(links[4 * pair] for pair in range(500)) == 0
     assert sum(links[4 * pair + 2] for pair in range(500)) >= 498

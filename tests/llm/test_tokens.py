@@ -27,7 +27,10 @@ def packed(ids: list[int]) -> bytes:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.tuples(st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 2, 3, 170, 1001])), max_size=12), st.integers(20, 900))
+@given(
+    st.lists(st.tuples(st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 2, 3, 170, 1001])), max_size=12),
+    st.integers(20, 900),
+)
 def test_joined_halves_equal_the_whole(vocabulary, tokenizer, runs, leaf_chars):
     text = "".join(fragment * times for fragment, times in runs)
     ids = vocabulary.encode(text, leaf_chars)
@@ -92,14 +95,19 @@ def test_the_plan_on_a_histogram_is_the_piecewise_packing(lengths):
     assert sorted(loads.values()) == one_at_a_time(lengths, 30)
 
 
-@pytest.mark.parametrize("rows", [[*odd_documents(), *((id_, prose(id_, id_)) for id_ in range(120))], []], ids=["odd", "empty"])
+@pytest.mark.parametrize(
+    "rows", [[*odd_documents(), *((id_, prose(id_, id_)) for id_ in range(120))], []], ids=["odd", "empty"]
+)
 def test_packed_sequences_hold_every_token_once(spark, vocabulary, tokenizer, rows):
     pieces = packing.pack(with_clashing_columns(packing.cut_documents(documents(spark, rows), vocabulary, 128)), 128)
     expected = []
     for id_, text in rows:
         ids = [*ids_of(tokenizer, text), 0]
         cuts = [0, *range(len(ids) % 128 or 128, len(ids) + 1, 128)]
-        expected += [(id_, piece, low, high - low, packed(ids[low:high])) for piece, (low, high) in enumerate(zip(cuts, cuts[1:]))]
+        expected += [
+            (id_, piece, low, high - low, packed(ids[low:high]))
+            for piece, (low, high) in enumerate(zip(cuts, cuts[1:]))
+        ]
     assert as_tuples(pieces.select("doc_id", "piece", "start", "length", "ids")) == in_order(expected)
 
     sequences = defaultdict(bytes)
@@ -112,11 +120,19 @@ def test_packed_sequences_hold_every_token_once(spark, vocabulary, tokenizer, ro
 
 def test_lengths_that_fit_no_sequence_get_no_place(spark):
     pieces = spark.createDataFrame([(None,), (0,), (11,), (5,), (5,)], "length int")
-    assert as_tuples(packing.pack(pieces, 10)) == [(0, None, None), (11, None, None), (5, 0, 0), (5, 0, 5), (None, None, None)]
+    assert as_tuples(packing.pack(pieces, 10)) == [
+        (0, None, None),
+        (11, None, None),
+        (5, 0, 0),
+        (5, 0, 5),
+        (None, None, None),
+    ]
 
 
 def test_sample_data_packs_close_to_the_bound(spark, medium_dir):
-    tokens, sequences = packing.run_packed_sequences(spark, medium_dir).selectExpr("sum(length)", "max(sequence_id) + 1").first()
+    tokens, sequences = packing.run_packed_sequences(spark, medium_dir).selectExpr(
+        "sum(length)", "max(sequence_id) + 1"
+    ).first()
     assert tokens / 2048 <= sequences <= tokens / 2048 * 1.01 + 1
 
 
@@ -136,11 +152,15 @@ def test_keys_give_unrelated_orders():
 def test_shards_hold_the_corpus_in_permuted_order(spark, vocabulary, tokenizer, tmp_path):
     rows, folder = odd_documents(), str(tmp_path / "with space")
     random.Random(0).shuffle(rows)
-    index = shards.write_training_order(documents(spark, rows), vocabulary, folder, "key", 64, 100).orderBy("slot").collect()
+    index = shards.write_training_order(
+        documents(spark, rows), vocabulary, folder, "key", 64, 100
+    ).orderBy("slot").collect()
     stored = list(shards.read_training_order(folder))
 
     assert [row.slot for row in index] == list(range(len(stored)))
-    assert [row.sequence for row in index] == shards.Permutation(len(stored), "key").backward(np.arange(len(stored))).tolist()
+    assert [
+        row.sequence for row in index
+    ] == shards.Permutation(len(stored), "key").backward(np.arange(len(stored))).tolist()
     assert [row.ids_crc32 for row in index] == [zlib.crc32(ids) for ids in stored]
     restored = [id_ for row in sorted(index, key=lambda row: row.sequence) for id_ in stored[row.slot][: row.n_tokens]]
     assert restored == [id_ for _, text in rows for id_ in (*ids_of(tokenizer, text), 0)]

@@ -79,7 +79,11 @@ class Vocabulary:
         _require_byte_level(spec)
         byte_of = _byte_of_character()
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        tokens = {id_: bytes(map(byte_of.get, text)) for text, id_ in spec["model"]["vocab"].items() if text not in self.special}
+        tokens = {
+            id_: bytes(map(byte_of.get, text))
+            for text, id_ in spec["model"]["vocab"].items()
+            if text not in self.special
+        }
         tokens |= {id_: text.encode() for text, id_ in self.special.items()}
         self.size = max(tokens) + 1
         # One more entry, which is empty, stands for every id beyond the vocabulary.

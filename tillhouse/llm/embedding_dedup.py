@@ -58,7 +58,9 @@ def _compare(tiles: DataFrame, width: int, tables: int, threshold: float) -> Dat
     def compare(batches: Batches) -> Batches:
         for batch, offsets in whole_groups(batches, [*_BUCKET, *TILE]):
             directions, buckets = _directions(batch["vector"], width), as_matrix(batch["buckets"], tables)
-            table, copies, block, low_block, high_block = (batch[name].to_numpy() for name in ("table", "copies", "block", *TILE))
+            table, copies, block, low_block, high_block = (
+                batch[name].to_numpy() for name in ("table", "copies", "block", *TILE)
+            )
             forest, links = Forest(len(batch)), np.zeros(len(batch), np.int64)
             for low, high in zip(offsets, offsets[1:]):
                 rows = np.arange(low, high)
@@ -74,13 +76,19 @@ def _compare(tiles: DataFrame, width: int, tables: int, threshold: float) -> Dat
                 np.add.at(links, others, copies[ones])
                 forest.link(ones, others)
             linked, keys = np.flatnonzero(links), batch["key"]
-            yield pa.record_batch({"key": keys.take(linked), "parent": keys.take(forest.roots[linked]), "links": links[linked]})
+            yield pa.record_batch(
+                {"key": keys.take(linked), "parent": keys.take(forest.roots[linked]), "links": links[linked]}
+            )
 
     return tiles.mapInArrow(compare, "key binary, parent binary, links long")
 
 
 def embedding_groups(
-    embeddings: DataFrame, threshold: float = THRESHOLD, miss_rate: float = MISS_RATE, block_rows: int = 1024, seed: int = 0
+    embeddings: DataFrame,
+    threshold: float = THRESHOLD,
+    miss_rate: float = MISS_RATE,
+    block_rows: int = 1024,
+    seed: int = 0,
 ) -> DataFrame:
     """Link rows of equal ``label`` whose ``embedding`` has a cosine of at least ``threshold``, in double precision.
 

@@ -118,27 +118,30 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     spark = pieces.sparkSession
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))
     # Ranks count within the task that stored a piece, so no length has to be sorted in one place however common it is.
-    stored = materialize(pieces.select(length.alias("length"), F.spark_partition_id().alias("part"), boxed(pieces)))
+    part, place = F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place")
+    stored = materialize(pieces.select(length.alias("length"), part, place, boxed(pieces)))
     counts = materialize(stored.groupBy("length", "part").count())
     plan = Plan(dict(counts.dropna().groupBy("length").agg(F.sum("count")).collect()), capacity)
-    table = pa.table({name: pa.array([row[place] for row in plan.placements], pa.int64()) for place, name in enumerate(Placement._fields)})
+    schema = pa.schema(dict.fromkeys(Placement._fields, pa.int64()))
+    table = pa.Table.from_pylist([placement._asdict() for placement in plan.placements], schema)
     placements = spark.createDataFrame(table).withColumnRenamed("length", "placed_length")
 
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
-    in_part = F.row_number().over(Window.partitionBy("length", "part").orderBy("row")) - 1
+    in_part = F.row_number().over(Window.partitionBy("length", "part").orderBy("place")) - 1
     ranked = stored.withColumn("in_part", in_part).join(
         counts.select("length", "part", earlier.alias("earlier")), ["length", "part"], "left"
     )
     step = F.col("earlier") + F.col("in_part") - F.col("first_rank")
     # The plan's size depends on the capacity alone.
     own = (F.col("length") == F.col("placed_length")) & step.between(0, F.col("count") - 1)
-    row = F.col("row").withField("sequence_id", F.col("first_sequence") + F.call_function("div", step, F.col("per_sequence")))
+    sequence = F.col("first_sequence") + F.call_function("div", step, F.col("per_sequence"))
+    row = F.col("row").withField("sequence_id", sequence)
     row = row.withField("offset", F.col("first_offset") + step % F.col("per_sequence") * F.col("length"))
     return ranked.join(F.broadcast(placements), own, "left").select(row.alias("row")).select("row.*")
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """From packed pieces with their ids, one row per sequence: its ``ids``, and its ``doc_ids`` and their ``lengths``."""
+    """From packed pieces with their ids, one row per sequence: its ``ids``, ``doc_ids`` and their ``lengths``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("parts")
     return packed.groupBy("sequence_id").agg(parts).select(
         "sequence_id",

@@ -69,7 +69,7 @@ def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def fit_on_texts(texts: pa.Array, labels: np.ndarray, cost: float = 1.0) -> LinearModel:
-    """Fit on texts that are labelled 1 if good. Without both classes, every score is the smoothed share of good ones."""
+    """Fit on texts that are labelled 1 if good. Without both classes, every score is their smoothed share."""
     features = Features.common_in(texts, style_grams, _MIN_TEXTS)
     if len(set(labels)) < 2:
         odds = (labels.sum() + 1) / ((1 - labels).sum() + 1)

@@ -158,7 +158,8 @@ def _matches(texts: DataFrame, cutter: Cutter, shard_bytes: int) -> DataFrame:
     )
     size, single = F.length("data").cast("long"), F.col("copies") == 1
     anchors = distinct.groupBy("anchor").agg(F.sum(size + 1).alias("bytes"), F.bool_or(single).alias("undecided"))
-    crowded = LookupTable(anchors.where(F.col("bytes") > shard_bytes), ["anchor"], F.col("bytes"), any=F.max("undecided"))
+    too_large = anchors.where(F.col("bytes") > shard_bytes)
+    crowded = LookupTable(too_large, ["anchor"], F.col("bytes"), any=F.max("undecided"))
     dealt = crowded.attach(distinct)
 
     shards = dealt.where(F.col("bytes").isNull()).select(distinct.columns).repartition("anchor")
@@ -180,14 +181,18 @@ def _matches(texts: DataFrame, cutter: Cutter, shard_bytes: int) -> DataFrame:
 
 
 def _maximal_spans(matches: DataFrame) -> DataFrame:
-    """Per ``key``, the union of its ranges. With starts and ends sorted apart, a span ends where they do not overlap."""
-    found = matches.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("found"), F.count("*").alias("all"))
+    """Per ``key``, the union of its ranges. Starts and ends are sorted apart, and a span ends where they part."""
+    found = matches.groupBy("key").agg(
+        F.collect_set(F.struct("start", "end")).alias("found"), F.count("*").alias("all")
+    )
     starts, ends = F.col("starts"), F.col("ends")
     opening = F.filter(starts, lambda start, place: start > F.coalesce(F.get(ends, place - 1), F.lit(-1)))
     closing = F.filter(ends, lambda end, place: F.coalesce(F.get(starts, place + 1) > end, F.lit(True)))
     return found.withColumns({"starts": F.sort_array("found.start"), "ends": F.sort_array("found.end")}).select(
         "key",
-        F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end"))).alias("spans"),
+        F.zip_with(
+            opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end"))
+        ).alias("spans"),
         (F.col("all") / F.size("found")).alias("rows"),
     )
 
@@ -244,11 +249,13 @@ def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, shard_byt
         return "".join(stretch.decode(errors="ignore") for stretch in stretches).encode()
 
     touched, kept = F.size("spans") > 0, F.col("kept")
-    cut = _with_spans(documents, min_length, shard_bytes).withColumn("kept", _remainder(whole_characters).cast("string"))
+    marked = _with_spans(documents, min_length, shard_bytes)
+    cut = marked.withColumn("kept", _remainder(whole_characters).cast("string"))
     row = F.col("row").withField("text", kept)
     if "n_chars" in documents.columns:
         row = row.withField("n_chars", F.length(kept).cast(documents.schema["n_chars"].dataType))
-    return cut.where(~touched | (kept != "")).select(F.when(touched, row).otherwise(F.col("row")).alias("row")).select("row.*")
+    left = cut.where(~touched | (kept != ""))
+    return left.select(F.when(touched, row).otherwise(F.col("row")).alias("row")).select("row.*")
 
 
 def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

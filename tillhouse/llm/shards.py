@@ -6,13 +6,12 @@ shards front to back, and resumes at any slot by a seek.
 """
 
 import json
-import re
+import os
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import reduce
 from hashlib import blake2b
 from itertools import accumulate, groupby
-from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
@@ -86,7 +85,7 @@ class Layout:
 
 
 def _locate(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", folder), safe=":/@") if ":/" in folder else folder)
+    return FileSystem.from_uri(folders.arrow_uri(folder) if ":/" in folder else os.path.abspath(folder))
 
 
 def _shard_name(shard: int) -> str:
@@ -123,9 +122,10 @@ def _sequences(documents: DataFrame, vocabulary: Vocabulary, length: int, id_typ
 
 def _write_shards(slotted: DataFrame, shards: range, folder: str) -> DataFrame:
     """Write one range of shards, a task for each, and return their sequences without the ids."""
+    uri = folders.arrow_uri(folder)
 
     def write(batches: Batches) -> Batches:
-        system, root = _locate(folder)
+        system, root = FileSystem.from_uri(uri)
         for shard, group in groupby(filter(len, batches), lambda batch: batch["shard"][0].as_py()):
             # A shard appears whole or not at all, and a task that is run again gives it the same bytes.
             attempt = f"{root}/_attempt-{uuid4().hex}"
@@ -211,7 +211,11 @@ def read_training_order(folder: str, first_slot: int = 0) -> Iterator[np.ndarray
 
 
 def run_training_shards(
-    spark: SparkSession, data_dir: str, folder: str | None = None, vocabulary_path: str | None = None, key: str = "epoch 0"
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    vocabulary_path: str | None = None,
+    key: str = "epoch 0",
 ) -> DataFrame:
     """Write all documents as shards in training order, by default to the work folder, and list every sequence."""
     documents = read_documents(spark, data_dir)

@@ -81,7 +81,8 @@ def grids(points: int, max_distance: int) -> list[int]:
 
     bands = min(range(max_distance + 1, _SEGMENTS + 1), key=work)
     masks = [sum(3 << 2 * segment for segment in range(band, _SEGMENTS, bands)) for band in range(bands)]
-    return np.array([sum(kept) for kept in combinations(masks, bands - max_distance)], np.uint64).view(np.int64).tolist()
+    unsigned = [sum(kept) for kept in combinations(masks, bands - max_distance)]
+    return np.array(unsigned, np.uint64).view(np.int64).tolist()
 
 
 def _links(fingerprints: DataFrame, points: int, max_distance: int, block_rows: int) -> DataFrame:

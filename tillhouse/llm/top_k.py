@@ -90,13 +90,15 @@ class Search:
             for start in range(0, len(rows), pairs_at_once):
                 query, other = alive[rows[start : start + pairs_at_once]], low + others[start : start + pairs_at_once]
                 scores = np.einsum("ij,ij->i", query_exact[query], exact[other])
-                found.append(np.stack([query, ids[other], scores])[:, (scores >= floors[query]) & (ids[other] != query_ids[query])])
+                eligible = (scores >= floors[query]) & (ids[other] != query_ids[query])
+                found.append(np.stack([query, ids[other], scores])[:, eligible])
             best = np.concatenate(found, axis=1)
             best = best[:, np.lexsort((best[1], -best[2], best[0]))]
             ranks = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
             last = best[:, ranks == self.k - 1]
             floors[last[0]], best, low = last[2], best[:, ranks < self.k], high
-        return queries.select(["key", "query_id"]).take(best[0]).append_column("vec_id", [best[1]]).append_column("score", [best[2]])
+        owners = queries.select(["key", "query_id"]).take(best[0])
+        return owners.append_column("vec_id", [best[1]]).append_column("score", [best[2]])
 
 
 def _fit_search(candidates: DataFrame, width: int, k: int) -> Search:
@@ -146,7 +148,9 @@ def top_inner_products(
 
     def searched(asking: DataFrame, which_blocks: Column) -> DataFrame:
         tiles = asking.groupBy("batch", "block").cogroup(blocks_per_batch.where(which_blocks).groupBy("batch", "block"))
-        return tiles.applyInArrow(lambda left, right: search.best(left, right), "key binary, query_id long, vec_id long, score long")
+        return tiles.applyInArrow(
+            lambda left, right: search.best(left, right), "key binary, query_id long, vec_id long, score long"
+        )
 
     no_floor = F.lit(_NO_FLOOR).cast("long")
     found = materialize(searched(queries.withColumns({"block": F.lit(0), "floor": no_floor}), F.col("block") == 0))

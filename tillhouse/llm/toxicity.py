@@ -8,6 +8,7 @@ loss. That is counterfactual logit pairing (Garg et al., 2019), applied to a spa
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -49,13 +50,13 @@ def counterfactuals(texts: pa.Array, terms: Sequence[Sequence[str]]) -> tuple[li
     if not others:
         return [], []
     any_term = rf"\b(?:{'|'.join(map(re.escape, sorted(others, key=len, reverse=True)))})\b"
-    pattern, random = re.compile(any_term), np.random.default_rng(0)
+    pattern, random = re.compile(any_term), Random(0)
     originals, swapped = [], []
     for text in texts.filter(pc.match_substring_regex(texts, any_term, ignore_case=True)).to_pylist():
         for sentence in filter(pattern.search, _SENTENCE.findall(text.lower())):
             for _ in range(_SWAPS):
                 originals.append(sentence)
-                swapped.append(pattern.sub(lambda term: others[term[0]][random.integers(len(others[term[0]]))], sentence))
+                swapped.append(pattern.sub(lambda term: random.choice(others[term[0]]), sentence))
     return originals, swapped
 
 
@@ -86,7 +87,7 @@ def _differences(before: Indicators, after: Indicators) -> _Columns:
 
 
 def _prices(texts: Indicators, labels: np.ndarray) -> np.ndarray:
-    """What a unit of each weight costs. As in the adaptive lasso, it costs more the less its n-gram tells on its own."""
+    """What a unit of each weight costs. As in the adaptive lasso, it is more the less its n-gram tells alone."""
     toxic, share = texts.totals(labels), labels.mean()
     clean = texts.totals(1 - labels)
     log_ratios = np.log((toxic / share + _SMOOTHING) / (clean / (1 - share) + _SMOOTHING))
