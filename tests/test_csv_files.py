@@ -69,10 +69,17 @@ def test_compressed_files_and_bytes_that_are_not_utf8(spark, tmp_path, whole_fil
 def test_every_header_name_gets_a_column(spark, warehouse):
     odd = ["Price $", "batch_id", "File_Name", "${x}", "%41", "100%", "É", "é", "a.b`c", "n" * 300]
     wide = [f"c{number}" for number in range(520)]
-    merged = files(spark, **{name: f"{','.join(header)}\n{','.join(header)}\n" for name, header in (("a", odd), ("b", wide))})
+    merged = files(
+        spark, **{name: f"{','.join(header)}\n{','.join(header)}\n" for name, header in (("a", odd), ("b", wide))}
+    )
     stored = warehouse.replace(MERGED_FILES, merged.records(merged.column_names()))
     assert {"Price $", "100%", *wide} <= set(stored.columns)
-    values = {header_name(name): value for row in stored.collect() for name, value in row.asDict().items() if value in odd + wide}
+    values = {
+        header_name(name): value
+        for row in stored.collect()
+        for name, value in row.asDict().items()
+        if value in odd + wide
+    }
     assert values == {name: name for name in odd + wide}
     assert_rows(describe_merged(stored, merged), [(folded(name), 1, 1, 1, 1) for name in odd + wide])
 
@@ -84,6 +91,17 @@ def test_archived_names_with_a_suffix_that_spark_interprets_are_plain_files(spar
     assert_rows(loaded.select("file_name", "item"), [(name, "Tea") for name in names])
 
 
+def test_headers_are_found_without_reading_long_files_whole(spark, tmp_path):
+    body = "1,2\n" * 100_000
+    (tmp_path / "a b.csv").write_text("\ufeff" + " \r\n" * 3000 + f'u,"v,é"\r\n{body}')
+    (tmp_path / "blank.csv").write_text("\n" * 300_000)
+    (tmp_path / "short.csv").write_text("w\n1\n")
+    by_heads, whole = (CsvFolder(spark, str(tmp_path), head_bytes=size) for size in (1000, 10**9))
+    assert rows_of(by_heads.headers()) == rows_of(whole.headers())
+    assert by_heads.column_names() == ["u", "v,é", "w"]
+    assert "MapInArrow" in by_heads.headers()._jdf.queryExecution().toString()
+
+
 def test_every_data_line_is_either_well_formed_or_quarantined(spark, warehouse):
     malformed = quarantine_lines(warehouse, files(spark, a="\nu,v\n1,2\n3\n\n3\n"))
     assert_rows(malformed, [("a", 4, 2, 1, "3"), ("a", 6, 2, 1, "3")])

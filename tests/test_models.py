@@ -209,7 +209,9 @@ def test_planted_days_are_found_but_weekends_holidays_and_the_season_are_not(spa
 
 def steady_trade(location: str, first: date, last: date, sales: int, changed: dict[date, int]) -> list[dict]:
     days = (first + timedelta(offset) for offset in range((last - first).days + 1))
-    return [record(location=location, transaction_date=str(day)) for day in days for _ in range(changed.get(day, sales))]
+    return [
+        record(location=location, transaction_date=str(day)) for day in days for _ in range(changed.get(day, sales))
+    ]
 
 
 def test_unusual_days_at_both_ends_of_the_data_in_new_stores_and_after_a_final_closure(spark):
@@ -218,8 +220,13 @@ def test_unusual_days_at_both_ends_of_the_data_in_new_stores_and_after_a_final_c
     rows = steady_trade("Quay", first, last, 20, rushes) + steady_trade("Park", date(2025, 1, 10), closed, 40, {})
     rows += steady_trade("New", date(2026, 1, 7), last, 20, {date(2026, 1, 13): 90})
     rows += [record(location="Quay", transaction_date="2031-01-01")]
-    found = {(row.location, row.date): row.reason for row in daily_trade.unusual_days(dated_records(frame(spark, rows))).collect()}
-    assert {day: reason for (location, day), reason in found.items() if location == "Quay" and day <= last} == dict.fromkeys(rushes, "high_sales")
+    found = {
+        (row.location, row.date): row.reason
+        for row in daily_trade.unusual_days(dated_records(frame(spark, rows))).collect()
+    }
+    assert {
+        day: reason for (location, day), reason in found.items() if location == "Quay" and day <= last
+    } == dict.fromkeys(rushes, "high_sales")
     assert found["New", date(2026, 1, 13)] == "high_sales"
     assert found["Park", closed + timedelta(1)] == "low_sales"
     assert not any(last < day < date(2031, 1, 1) for _, day in found)

@@ -11,11 +11,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.jobs import all_jobs
-from tillhouse.plans.intake.incremental import load_new_files, load_report
+from tillhouse.plans.intake.incremental import FILE_LEDGER, LOADED_SALES, load_folder, load_report
 from tillhouse.plans.layers.refresh import RefreshFailed, refresh, table_totals
 from tillhouse.plans.layers.silver import Conventions
+from tillhouse.plans.upkeep.compaction import compact_table
 from tillhouse.session import build_session
-from tillhouse.sources.archive import pack
 from tillhouse.sources.sizing import TARGET_FILE_BYTES, compact
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.ingest import start_file_ingest
@@ -32,7 +32,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse, args.name)
-    load_new_files(warehouse, pack(spark, args.source), args.load_number)
+    load_folder(warehouse, args.source, args.load_number)
     load_report(warehouse).where(F.col("load_number") == args.load_number).show(truncate=False)
 
 
@@ -46,6 +46,12 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{report.rows} rows, from {report.files_before} files to {report.files_after}")
 
 
+def _compact_loads(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, args.warehouse, args.name)
+    report = compact_table(warehouse, LOADED_SALES, warehouse.last_batch(FILE_LEDGER), args.target_bytes)
+    print(f"rewrote {report.rows} rows, from {report.files_before} files to {report.files_after}")
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     job, options = all_jobs()[args.job], {}
     if args.warehouse and "warehouse" in inspect.signature(job).parameters:
@@ -91,6 +97,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("target")
     sub.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
 
+    description = "fold the small files that loads have appended into large ones"
+    sub = command("compact-loads", _compact_loads, description, warehouse_required=True)
+    sub.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
+
     sub = command("run", _run, "run a job over a folder of input tables", warehouse_required=False)
     sub.add_argument("job", choices=sorted(all_jobs()), metavar="job", help="see the command: jobs")
     sub.add_argument("--data", required=True, help="folder of input tables")

@@ -25,11 +25,11 @@ def fill_days(
 ) -> DataFrame:
     """Add the missing days to a series with one row per key and ``date``. Their ``counts`` are 0.
 
-    A key's series runs from its first day to ``until`` or to its last day, whichever is later. After ``break_days``
-    missing days in a row it breaks off, and resumes at its next row. Every given row stays.
+    Days are added from a key's first day to ``until``, or else to its last day. After ``break_days`` missing days in
+    a row the series breaks off, and resumes at its next row. Every given row stays.
     """
     next_day = F.lead("date").over(Window.partitionBy(key).orderBy("date"))
-    last = F.coalesce(F.date_sub(next_day, 1), F.lit(until), "date")
+    last = F.coalesce(F.least(F.date_sub(next_day, 1), F.lit(until).cast("date")), "date")
     if break_days is not None:
         last = F.least(last, F.date_add("date", break_days))
     spans = daily.withColumn("_until", F.greatest(last, "date"))

@@ -32,7 +32,7 @@ class Load:
 
 
 def append_unseen(warehouse: Warehouse, table: Table, deliveries: DataFrame) -> Load | None:
-    """Append the rows of the files that the ledger lacks. None if there are none and the table has been loaded before."""
+    """Append the rows of the files that the ledger lacks. None if there are none, unless this is the first load."""
     ledger, files = ledger_of(table), deliveries.select("file_name", "arrived_at")
     if is_later_load := warehouse.exists(ledger):
         files = files.join(warehouse.read(ledger), "file_name", "left_anti")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import audit_time, local_time
 from tillhouse.operators.joins import lookup, with_keys
 from tillhouse.plans.layers.bronze import CSV_TAGS, HEADERS
-from tillhouse.sources.csv_files import CORRUPT_RECORD, WholeFiles
+from tillhouse.sources.archive import pack
+from tillhouse.sources.csv_files import CORRUPT_RECORD, WHOLE_FILE_BYTES, WholeFiles
 from tillhouse.sources.datasets import read_deliveries
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.warehouse import BATCH_COLUMN, BY_BATCH, Table, Warehouse
@@ -36,6 +37,10 @@ class PendingLoad:
 def _new_files(deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
     """Ledger entries for the unhandled files. ``copy_of`` names the first file that had the same content."""
     hashed = deliveries.select("file_name", "arrived_at", F.sha2("content", 256).alias("content_hash"))
+    if "part" in deliveries.columns:
+        parts = F.sort_array(F.collect_list(F.struct("part", F.sha2("content", 256).alias("hash"))))["hash"]
+        whole = F.when(F.size(parts) == 1, parts[0]).otherwise(F.sha2(F.array_join(parts, ""), 256))
+        hashed = deliveries.groupBy("file_name", "arrived_at").agg(whole.alias("content_hash"))
     new = materialize(hashed.join(ledger, "file_name", "left_anti"))
     handled = ledger.select(*new.columns, F.lit(False).alias("is_new"))
     candidates = handled.unionByName(new.withColumn("is_new", F.lit(True)))
@@ -74,6 +79,13 @@ def load_new_files(warehouse: Warehouse, deliveries: DataFrame, load_number: int
         return load is not None
 
 
+def load_folder(warehouse: Warehouse, folder: str, load_number: int, whole_file_bytes: int = WHOLE_FILE_BYTES) -> bool:
+    """As ``load_new_files``, for the files below a folder. Large ones are read in blocks, by several tasks."""
+    known = warehouse.read(FILE_LEDGER) if warehouse.exists(FILE_LEDGER) else None
+    with scratch_scope():
+        return load_new_files(warehouse, pack(warehouse.spark, folder, known, whole_file_bytes), load_number)
+
+
 def load_report(warehouse: Warehouse) -> DataFrame:
     """One row per handled file, with the rows and malformed rows that it has in the bronze table."""
     if not warehouse.exists(FILE_LEDGER):

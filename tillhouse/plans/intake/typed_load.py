@@ -69,7 +69,9 @@ def load_typed(warehouse: Warehouse, source_path: str, min_share: Fraction | Non
             misfit |= of_type & ~fits(value, type_name)
         warehouse.replace(REJECTED_VALUES, cells.where(misfit))
         casts = {name: F.when(fits(column(name), to), column(name).try_cast(to)) for name, to in typed.items()}
-        warehouse.replace(TYPED_FILES, text.select(*(casts.get(name, column(name)).alias(name) for name in text.columns)))
+        warehouse.replace(
+            TYPED_FILES, text.select(*(casts.get(name, column(name)).alias(name) for name in text.columns))
+        )
     return strict
 
 
@@ -82,10 +84,13 @@ def describe_typed(warehouse: Warehouse, strict_types: Mapping[str, str]) -> Dat
         total, first, last = nothing, nothing, nothing
         if type_name == "date":
             first, last = F.min(value), F.max(value)
+        elif type_name == "double":
+            total = F.sum(F.when(F.abs(value) < float("inf"), value))
         elif type_name != "string":
-            total = F.sum(F.when(F.abs(value) < float("inf"), value) if type_name == "double" else value.cast("decimal(38,0)"))
+            total = F.sum(value.cast("decimal(38,0)"))
         names = map(F.lit, (header, strict_types[header], type_name))
-        described.append(F.struct(*names, F.count(value), F.count_if(value.isNull()), total, first, last).cast(_DESCRIPTION))
+        counts = F.count(value), F.count_if(value.isNull())
+        described.append(F.struct(*names, *counts, total, first, last).cast(_DESCRIPTION))
     columns = typed.agg(F.array(*described).cast(f"array<{_DESCRIPTION}>").alias("columns")).select(F.inline("columns"))
     rejected = warehouse.read(REJECTED_VALUES).groupBy("column_name").agg(F.count("*").alias("rejected_values"))
     joined = columns.join(rejected, "column_name", "left").fillna(0, ["rejected_values"])

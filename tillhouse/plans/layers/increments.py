@@ -35,7 +35,9 @@ RAW_SALES, CLEAN_SALES, FACT_SALES = (
 )
 PRICE_COUNTS = Table("silver", "price_counts", "How often each load recorded each price", partition_by=BY_BATCH)
 MOVED_ITEMS = Table("silver", "moved_items", "Items whose master price each load changed", partition_by=BY_BATCH)
-LOAD_TOTALS = Table("gold", "load_totals", "Each load's sales by item and price, location, and day", partition_by=BY_BATCH)
+LOAD_TOTALS = Table(
+    "gold", "load_totals", "Each load's sales by item and price, location, and day", partition_by=BY_BATCH
+)
 
 REFRESH_CUTOFFS = (datetime(2025, 7, 1), datetime(2026, 1, 1))
 
@@ -131,7 +133,10 @@ def refresh_new_files(
 
 
 def run_incremental_refresh(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, cutoffs: Sequence[datetime] = REFRESH_CUTOFFS
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    cutoffs: Sequence[datetime] = REFRESH_CUTOFFS,
 ) -> DataFrame:
     """Refresh from the files up to each cutoff and then from all, and return the report as it stood after each."""
     warehouse = warehouse or Warehouse.create(spark)
@@ -139,5 +144,7 @@ def run_incremental_refresh(
     arrived = [deliveries.where(F.col("arrived_at") < local_time(cutoff)) for cutoff in cutoffs]
     for number, visible in enumerate([*arrived, deliveries], start=1):
         refresh_new_files(warehouse, visible)
-        reports.append(materialize(warehouse.read(gold.SALES_SUMMARY).select(F.lit(number).alias("refresh_number"), "*")))
+        reports.append(
+            materialize(warehouse.read(gold.SALES_SUMMARY).select(F.lit(number).alias("refresh_number"), "*"))
+        )
     return with_double_amounts(reduce(DataFrame.unionByName, reports))

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions.amounts import ratio
+from tillhouse.functions.amounts import ratio, sum_or_zero
 from tillhouse.functions.categories import UNKNOWN
 from tillhouse.functions.dates import holiday_flags
 from tillhouse.operators.expansion import fill_days
@@ -57,7 +57,8 @@ def _with_day_factor(series: DataFrame, weight: Column) -> DataFrame:
     usual = F.median(F.when(observed & (sales > 0), sales)).over(_per_store())
     capped = series.withColumn("seen", F.when(observed, F.least(sales, _SPIKE_TIMES_USUAL * (usual + 1))))
     mean = ratio(_total(weight, "seen", _per_store()), F.sum(weight).over(_per_store()))
-    kinds = materialize(capped.withColumns({"kind": F.when(is_holiday, _HOLIDAY).otherwise(F.weekday("date")), "mean": mean}))
+    kind = F.when(is_holiday, _HOLIDAY).otherwise(F.weekday("date"))
+    kinds = materialize(capped.withColumns({"kind": kind, "mean": mean}))
     # One row for each weekday and one for holidays.
     chain_seen, chain_mean = (F.sum(weight * F.col(name)) + 1 for name in ("seen", "mean"))
     chain = kinds.groupBy("kind").agg(ratio(chain_seen, chain_mean).alias("chain_factor"))
@@ -145,14 +146,14 @@ def unusual_days(dated: DataFrame, min_score: float = 3.0) -> DataFrame:
     that stops for good is found. The level for a day comes from the four weeks on either side, which follows the
     season. Refunds and repairs are expected at the store's usual rate, and only an excess counts. A record needs
     repair if an amount is unreadable. A store with little history leans on the chain's level and rates. ``score`` is
-    in standard deviations, widened for stores that are erratic anyway.
+    in standard deviations, widened for stores that are erratic anyway or have traded on few days nearby.
     """
     needs_repair = F.col("quantity").isNull() | F.col("price_per_unit").isNull() | F.col("total_spent").isNull()
     measures = ["sales", "refunds", "repairs"]
     daily, chain = materialize_and_measure(
         _daily_counts(dated, refunds=F.count_if(F.col("quantity") < 0), repairs=F.count_if(needs_repair)),
         sales=F.coalesce(F.avg("sales"), F.lit(1.0)),
-        **{name: (F.coalesce(F.sum(name), F.lit(0)) + 0.5) / (F.coalesce(F.sum("sales"), F.lit(0)) + 1) for name in measures[1:]},
+        **{name: (sum_or_zero(name) + 0.5) / (sum_or_zero("sales") + 1) for name in measures[1:]},
     )
     filled = fill_days(daily, "location", measures, _last_trading_day(daily), _CLOSED_DAYS)
     series = _with_day_factor(filled, F.lit(1.0))
@@ -167,6 +168,8 @@ def unusual_days(dated: DataFrame, min_score: float = 3.0) -> DataFrame:
         rate = cases / (F.sum(sales).over(_per_store()) - sales + _PRIOR_RECORDS)
         expected[f"expected_{name}"] = rate * F.greatest(sales, F.lit(1))
     surprises = {f"{name}_surprise": _surprise(F.col(name), F.col(f"expected_{name}")) for name in measures}
+    trading_days = F.count_if(sales > 0).over(season) - (sales > 0).cast("int")
+    surprises = {name: value * trading_days / (trading_days + 1) for name, value in surprises.items()}
 
     def finding(reason: str, measure: str, sign: int) -> Column:
         surprise = F.col(f"{measure}_surprise")

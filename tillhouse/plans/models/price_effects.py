@@ -65,14 +65,15 @@ def location_price_levels(priced: DataFrame, tolerance: float = 1e-10) -> DataFr
         spent, worst = made, state.measured["worst"] or 0.0
         if worst <= tolerance:
             return state.rows.select("location", "records", F.exp("effect").alias("price_level"))
-        # Without rounding, the method ends within one step per location.
-        least, stalled = (worst, 0) if worst < least else (least, stalled + 1)
-        if not isfinite(worst) or not state.measured["curvature"] > 0 or stalled > state.measured["locations"]:
-            raise ArithmeticError(f"the price levels stall at a residual of {least:g}, above the tolerance {tolerance:g}")
 
         earlier_size, size, curvature = size, state.measured["size"], state.measured["curvature"]
         momentum = size / earlier_size if step else 0.0
-        step = size / (curvature - (momentum * size / step if step else 0.0))
+        curvature -= momentum * size / step if step else 0.0
+        # Without rounding, the method ends within one step per location.
+        least, stalled = (worst, 0) if worst < least else (least, stalled + 1)
+        if not (isfinite(worst) and curvature > 0) or stalled > state.measured["locations"]:
+            raise ArithmeticError(f"the price levels stall at a residual of {least:g}, above {tolerance:g}")
+        step = size / curvature
         direction = residual / records + momentum * F.col("direction")
         direction_image = image + momentum * F.col("direction_image")
         update = {

@@ -38,15 +38,17 @@ def compact_table(
     places = warehouse.partition_folders(table)
     if not places:
         return Compaction(0, 0, 0)
-    batch = F.regexp_extract("path", r"=([^/]*)/[^/]*\z", 1)
-    sizes = data_files(spark, list(places.values()), recursive=True).groupBy(batch).agg(F.count("*"), F.max("length"))
-    batches = sorted(sizes.collect(), key=lambda row: int(row[0]))
-    badly_sized = [row for row in batches if int(row[0]) <= last_batch and not target_bytes / 2 <= row[2] <= 2 * target_bytes]
-    before, folded = (sum(row[1] for row in rows) for rows in (batches, badly_sized))
-    if folded < 2 and all(row[2] <= 2 * target_bytes for row in badly_sized):
+    batch = F.regexp_extract("path", r"=([^/]*)/[^/]*\z", 1).alias("batch")
+    files = data_files(spark, list(places.values()), recursive=True)
+    sizes = files.groupBy(batch).agg(F.count("*").alias("files"), F.max("length").alias("largest"))
+    batches = sorted(sizes.collect(), key=lambda row: int(row.batch))
+    settled = (row for row in batches if int(row.batch) <= last_batch)
+    badly_sized = [row for row in settled if not target_bytes / 2 <= row.largest <= 2 * target_bytes]
+    before, folded = (sum(row.files for row in rows) for rows in (batches, badly_sized))
+    if folded < 2 and all(row.largest <= 2 * target_bytes for row in badly_sized):
         return Compaction(0, before, before)
 
-    values, reader = [row[0] for row in badly_sized], spark.read.schema(stored.drop(BATCH_COLUMN).schema)
+    values, reader = [row.batch for row in badly_sized], spark.read.schema(stored.drop(BATCH_COLUMN).schema)
     outcome = []
 
     def write(folder: NewFolder) -> None:
@@ -60,7 +62,9 @@ def compact_table(
 
     warehouse.fold_partitions(table, values, write)
     [report] = outcome
-    log.info("rewrote %d rows of %s, from %d files to %d", report.rows, table.name, report.files_before, report.files_after)
+    log.info(
+        "rewrote %d rows of %s, from %d files to %d", report.rows, table.name, report.files_before, report.files_after
+    )
     return report
 
 

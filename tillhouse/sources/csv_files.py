@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -18,12 +20,13 @@ from pyspark.sql.types import StringType, StructType
 from tillhouse.functions.delimited import field_at, first_line, fold_name, folded, is_blank, plain_text, split_fields
 from tillhouse.functions.parsing import evaluated_once
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.folders import data_files
+from tillhouse.sources.folders import arrow_uri, data_files, qualified
 from tillhouse.sources.scratch import materialize
 
 CORRUPT_RECORD = "corrupt_record"
 OTHER_FIELDS = "other_fields"
 
+HEAD_BYTES = 256 * 1024
 TINY_FILE_BYTES = 2 * 1024 * 1024
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
@@ -99,10 +102,10 @@ class CsvFiles(ABC):
                 "_other_positions": F.transform(others, lambda name: F.array_position(names, name)),
             }
         ).withColumn("_fields", split_fields(F.col("line")))
-        fields = F.col("_fields")
+        fields, stored = F.col("_fields"), stored_names(columns)
         other_values = F.transform("_other_positions", lambda position: field_at(fields, position))
         return lines.select(
-            *(field_at(fields, F.col("_positions")[index]).alias(name) for index, name in enumerate(stored_names(columns))),
+            *(field_at(fields, F.col("_positions")[index]).alias(name) for index, name in enumerate(stored)),
             F.when(F.size("_others") > 0, F.map_from_arrays("_others", other_values)).alias(OTHER_FIELDS),
             F.when(F.size(fields) != F.col("_width"), F.col("line")).alias(CORRUPT_RECORD),
             "file_name",
@@ -193,10 +196,43 @@ def scan_lines(text: DataFrame) -> DataFrame:
     )
 
 
+def _opens_in_tasks(path: str) -> bool:
+    """Whether Python can open a store by itself. From one that only Spark can read, files are read whole."""
+    try:
+        system, location = FileSystem.from_uri(arrow_uri(path))
+        return system.get_file_info(location).type != FileType.NotFound
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _heads(listing: DataFrame) -> DataFrame:
+    """For each listed file, its ``file_name``, and its ``content`` as far as the end of its header at least."""
+    through_header = re.compile(rb"(?:\xef\xbb\xbf)?+[ \r\n]*+[^\r\n]++[\r\n]")
+
+    def read_heads(batches):
+        for batch in batches:
+            heads = []
+            for uri in batch["file_name"].to_pylist():
+                system, path = FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+                with system.open_input_file(path) as file:
+                    head = b""
+                    while not through_header.match(head) and (more := file.read(max(len(head), 4096))):
+                        head += more
+                heads.append(head.decode(errors="replace"))
+            yield batch.append_column("content", pa.array(heads, pa.string()))
+
+    return listing.select(source_file().alias("file_name")).mapInArrow(read_heads, "file_name string, content string")
+
+
 class CsvFolder(CsvFiles):
-    """All files below a path, named by their full URI. Small ones are read whole and large ones in blocks."""
+    """All files below a path, named by their full URI. Small ones are read whole and large ones in blocks.
+
+    To find the header of a plain ``.csv`` file above ``head_bytes``, only its first lines are read.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES, head_bytes: int = HEAD_BYTES
+    ) -> None:
         def scan(whole: bool) -> DataFrame:
             return spark.read.text(path, wholetext=whole, recursiveFileLookup=True)
 
@@ -204,13 +240,20 @@ class CsvFolder(CsvFiles):
         mean, largest = listing.agg(F.avg("length"), F.max("length")).first()
         self.mean_file_bytes = mean or 0
 
+        def whole(which: Column) -> WholeFiles:
+            files = scan(whole=True).where(which)
+            return WholeFiles(files.select(source_file().alias("file_name"), F.col("value").alias("content")))
+
         size = F.col("_metadata.file_size")
-        small = scan(whole=True).where(size <= whole_file_bytes)
-        self._parts: list[CsvFiles] = [
-            WholeFiles(small.select(source_file().alias("file_name"), F.col("value").alias("content")))
-        ]
+        self._parts: list[CsvFiles] = [whole(size <= whole_file_bytes)]
+        self._headers = self._parts[:]
+        if (largest or 0) > head_bytes and _opens_in_tasks(qualified(spark, path)):
+            is_long = size.between(head_bytes + 1, whole_file_bytes) & F.lower("_metadata.file_name").endswith(".csv")
+            long_files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).where(is_long)
+            self._headers = [whole((size <= whole_file_bytes) & ~is_long), WholeFiles(_heads(long_files))]
         if (largest or 0) > whole_file_bytes:
             self._parts.append(SplitFiles(scan_lines(scan(whole=False).where(size > whole_file_bytes))))
+            self._headers.append(self._parts[-1])
 
     def balanced(self, records: DataFrame) -> DataFrame:
         """Prepare records of this folder to be written in files of a useful size.
@@ -221,7 +264,7 @@ class CsvFolder(CsvFiles):
         return records.hint("rebalance") if self.mean_file_bytes < TINY_FILE_BYTES else records
 
     def headers(self) -> DataFrame:
-        return reduce(DataFrame.unionByName, (part.headers() for part in self._parts))
+        return reduce(DataFrame.unionByName, (part.headers() for part in self._headers))
 
     def lines(self, per_file: Mapping[str, Column] | None = None) -> DataFrame:
         return reduce(DataFrame.unionByName, (part.lines(per_file) for part in self._parts))

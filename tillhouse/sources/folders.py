@@ -1,6 +1,8 @@
 """The few file-system calls the library needs. They go through Hadoop, so they work wherever Spark can write."""
 
+import re
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def arrow_uri(path: str) -> str:
+    """A qualified path as ``pyarrow.fs`` takes it, for tasks that open files themselves."""
+    return quote(re.sub(r"\As3[an]:", "s3:", path), safe=":/@")
+
+
 def _matches(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
     """The status of each path that matches, sorted by name."""
     system, location = _locate(spark, pattern)
