@@ -173,6 +173,21 @@ def test_shards_hold_the_corpus_in_permuted_order(spark, vocabulary, tokenizer,
         shards.write_training_order(documents(spark, rows), vocabulary, folder, "key")
 
 
+def test_writing_a_range_again_changes_no_file(spark, vocabulary, monkeypatch, tmp_path):
+    write, written = shards._write_shards, []
+
+    def write_twice(*arguments):
+        first = as_tuples(write(*arguments))
+        written.append({path: path.stat().st_mtime_ns for path in tmp_path.iterdir()})
+        again = write(*arguments)
+        assert as_tuples(again) == first
+        return again
+
+    monkeypatch.setattr(shards, "_write_shards", write_twice)
+    shards.write_training_order(documents(spark, odd_documents()), vocabulary, str(tmp_path), "key", 2048, 8, waves=1)
+    assert len(written[0]) > 1 and written[0] == {path: path.stat().st_mtime_ns for path in tmp_path.glob("shard-*")}
+
+
 def test_no_documents_give_no_shards(spark, vocabulary, tmp_path):
     assert shards.write_training_order(documents(spark, []), vocabulary, str(tmp_path), "key").count() == 0
     assert not list(shards.read_training_order(str(tmp_path)))

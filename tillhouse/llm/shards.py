@@ -16,7 +16,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,13 +127,15 @@ def _write_shards(slotted: DataFrame, shards: range, folder: str) -> DataFrame:
     def write(batches: Batches) -> Batches:
         system, root = FileSystem.from_uri(uri)
         for shard, group in groupby(filter(len, batches), lambda batch: batch["shard"][0].as_py()):
-            # A shard appears whole or not at all, and a task that is run again gives it the same bytes.
-            attempt = f"{root}/_attempt-{uuid4().hex}"
-            with system.open_output_stream(attempt, compression=None) as file:
+            # A shard appears whole or not at all, so a task that is run again leaves a finished one as it is.
+            attempt, target = f"{root}/_attempt-{uuid4().hex}", f"{root}/{_shard_name(shard)}"
+            is_new = system.get_file_info(target).type == FileType.NotFound
+            with system.open_output_stream(attempt, compression=None) if is_new else pa.MockOutputStream() as file:
                 for batch in group:
                     file.write(as_bytes(batch["ids"])[0])
                     yield batch.drop_columns("ids")
-            system.move(attempt, f"{root}/{_shard_name(shard)}")
+            if is_new:
+                system.move(attempt, target)
 
     wanted = slotted.where(F.col("shard").between(shards[0], shards[-1]))
     dealt = wanted.repartitionById(len(shards), (F.col("shard") - shards[0]).cast("int")).sortWithinPartitions("slot")
