@@ -102,32 +102,26 @@ def refresh_new_files(
     """Bring the tables to what a full refresh of all files seen would give. None, and no change, without new files.
 
     A record's ingest time is the arrival of its file, so the dates of undated sales never move. ``on_stored`` is called
-    after each layer, and stops the refresh if it raises.
+    for each stored table, and stops the refresh if it raises.
     """
-    report = RefreshReport()
-
-    def stored(*tables: Table) -> None:
-        report.stored += tables
-        if on_stored:
-            on_stored(tables[-1])
-
+    report = RefreshReport(on_stored=on_stored)
     with scratch_scope():
         if not (load := append_unseen(warehouse, RAW_SALES, deliveries)):
             return None
-        stored(RAW_SALES)
+        report.add(RAW_SALES)
         raw = bronze.as_records(warehouse.read(RAW_SALES))
         moved = _update_prices(warehouse, load.batch_id, raw)
         warehouse.replace(DIM_CALENDAR, dim_calendar(warehouse.spark, period, at))
-        stored(DIM_CALENDAR, silver.ITEM_PRICES)
+        report.add(DIM_CALENDAR, silver.ITEM_PRICES)
 
         batches = _update_sales(warehouse, load.batch_id, raw, moved, at)
         report.kept = warehouse.read(CLEAN_SALES).count()
         report.dropped = raw.count() - report.kept
         silver.report_counts(warehouse, {"kept": report.kept, "dropped": report.dropped})
-        stored(CLEAN_SALES)
+        report.add(CLEAN_SALES)
 
         _update_gold(warehouse, batches)
-        stored(FACT_SALES, gold.DIM_ITEM, gold.DIM_LOCATION, gold.SALES_SUMMARY)
+        report.add(FACT_SALES, gold.DIM_ITEM, gold.DIM_LOCATION, gold.SALES_SUMMARY)
         load.record(warehouse)
     return report
 

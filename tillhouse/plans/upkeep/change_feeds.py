@@ -1,6 +1,5 @@
 """What changed between reloads of the raw table, and a sales report that is kept current from those changes."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,8 +47,8 @@ def changes_of_last_refresh(warehouse: Warehouse, table: Table) -> DataFrame:
     return keyless_changes(two_versions(old, new, AUDIT_COLUMNS).withColumns(maps))
 
 
-def _reloads(snapshots: DataFrame, times: Sequence[datetime]) -> DataFrame:
-    return consecutive_versions(snapshots.select(*SALE_COLUMNS, "ingest_datetime"), "ingest_datetime", times)
+def _reloads(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
+    return consecutive_versions(rows.select(*SALE_COLUMNS, "ingest_datetime"), "ingest_datetime", snapshots)
 
 
 def clean_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -87,7 +86,7 @@ def run_change_feed_keyed(spark: SparkSession, data_dir: str, warehouse: Warehou
     """Store the inserts, deletes and updates between reloads by transaction id, and the rows it cannot match."""
     warehouse = warehouse or Warehouse.create(spark)
     snapshots = read_snapshots(spark, data_dir)
-    versions = _reloads(snapshots, snapshot_times(snapshots, "ingest_datetime"))
+    versions = _reloads(snapshots, snapshots)
     feed = keyed_changes(versions, ["snapshot_time", "transaction_id"], is_present(F.col("transaction_id")))
     warehouse.replace(UNMATCHED_ROWS, feed.rejected)
     return warehouse.replace(KEYED_CHANGES, feed.changes.select(_FEED_COLUMNS))
@@ -97,7 +96,7 @@ def run_change_feed_keyless(spark: SparkSession, data_dir: str, warehouse: Wareh
     """Store the rows inserted and deleted between reloads, for when no key can be trusted."""
     warehouse = warehouse or Warehouse.create(spark)
     snapshots = read_snapshots(spark, data_dir)
-    changes = keyless_changes(_reloads(snapshots, snapshot_times(snapshots, "ingest_datetime")))
+    changes = keyless_changes(_reloads(snapshots, snapshots))
     return warehouse.replace(KEYLESS_CHANGES, changes.select(_FEED_COLUMNS))
 
 
@@ -105,7 +104,7 @@ def run_clean_sales_changes(spark: SparkSession, data_dir: str, warehouse: Wareh
     """Store the changes to the clean sales between reloads, also those caused only by a new master price or date."""
     warehouse = warehouse or Warehouse.create(spark)
     snapshots = read_snapshots(spark, data_dir)
-    changes = keyless_changes(_reloads(clean_snapshots(snapshots), snapshot_times(snapshots, "ingest_datetime")))
+    changes = keyless_changes(_reloads(clean_snapshots(snapshots), snapshots))
     return with_double_amounts(warehouse.replace(CLEAN_CHANGES, changes.select(_FEED_COLUMNS)))
 
 
@@ -117,7 +116,7 @@ def run_summary_from_changes(
     snapshots, calendar = read_snapshots(spark, data_dir), dim_calendar(spark, period)
     # Without any snapshot, one empty batch still creates the tables.
     times = snapshot_times(snapshots, "ingest_datetime") or [datetime.min]
-    feed = materialize(keyless_changes(_reloads(clean_snapshots(snapshots), times)))
+    feed = materialize(keyless_changes(_reloads(clean_snapshots(snapshots), snapshots)))
     for batch_id, time in enumerate(map(local_time, times)):
         if batch_id == 0:
             first = snapshots.where(F.col("ingest_datetime") == time)
