@@ -6,7 +6,7 @@ Consecutive windows with one anchor travel together as a *piece*. Each shard bui
 streams their matching statistics and marks the long matches.
 
 Three things keep the shards small. An anchor that occurs once is not shipped. Equal pieces are counted before the
-shuffle and indexed once. And the pieces of an anchor that would overflow a shard are dealt anew by longer anchors.
+shuffle, and two stand for all. And the pieces of an anchor that would overflow a shard are dealt anew by longer ones.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.parsing import with_evaluated_once
 from tillhouse.llm.arrays import as_bytes, slices, small_batches, whole_groups
 from tillhouse.llm.run_index import MAX_SYMBOLS, RunIndex
 from tillhouse.llm.tables import boxed, content_key, read_documents, releasing_shuffles, whole_text
@@ -114,12 +115,13 @@ class Cutter:
 
 
 def _mark_matches(length: int, shard_bytes: int) -> Callable[[Batches], Batches]:
-    """The task that indexes distinct pieces, sorted by anchor, and marks long matches in those that occur once."""
+    """The task that indexes distinct pieces, sorted by anchor, and marks their long matches."""
 
     def mark_shard(shard: pa.RecordBatch) -> pa.RecordBatch:
-        data, offsets = as_bytes(shard["data"])
-        single = np.flatnonzero(shard["copies"].to_numpy() == 1)
-        matched = RunIndex(data, offsets).matching_statistics(single) >= length
+        # One further copy matches all that any number would, and adds no run to the index.
+        twins = shard["data"].filter(pc.greater(shard["copies"], 1))
+        data, offsets = as_bytes(pa.concat_arrays([shard["data"], twins]))
+        matched = RunIndex(data, offsets).matching_statistics(np.arange(len(shard))) >= length
         firsts, stops = np.flatnonzero(np.diff(matched, prepend=False, append=False)).reshape(-1, 2).T
         rows = np.searchsorted(offsets, firsts, "right") - 1
         starts, ends = firsts - offsets[rows], stops + length - 1 - offsets[rows]
@@ -127,12 +129,7 @@ def _mark_matches(length: int, shard_bytes: int) -> Callable[[Batches], Batches]
 
     def mark(batches: Batches) -> Batches:
         for batch, offsets in whole_groups(batches, ["anchor"]):
-            # An anchor whose pieces all have copies leaves nothing to find.
-            undecided = np.minimum.reduceat(batch["copies"].to_numpy(), offsets[:-1]) == 1
-            sizes = np.add.reduceat(pc.binary_length(batch["data"]).to_numpy() + 1, offsets[:-1])[undecided]
-            batch = batch.filter(np.repeat(undecided, np.diff(offsets)))
-            offsets = np.concatenate([[0], np.cumsum(np.diff(offsets)[undecided])])
-            for anchors in slices(sizes, shard_bytes):
+            for anchors in slices(np.add.reduceat(batch["symbols"].to_numpy(), offsets[:-1]), shard_bytes):
                 yield mark_shard(batch[offsets[anchors.start] : offsets[anchors.stop]])
 
     return mark
@@ -153,28 +150,27 @@ def _shared_pieces(texts: DataFrame, cutter: Cutter) -> DataFrame:
 def _matches(texts: DataFrame, cutter: Cutter, shard_bytes: int) -> DataFrame:
     """From ``key`` and ``data``, the ranges ``start`` to ``end`` that repeated windows cover. They may overlap."""
     pieces = materialize(_shared_pieces(texts, cutter))
-    distinct = materialize(
-        pieces.groupBy("anchor", "piece").agg(F.count("*").alias("copies"), F.first("data").alias("data"))
-    )
-    size, single = F.length("data").cast("long"), F.col("copies") == 1
-    anchors = distinct.groupBy("anchor").agg(F.sum(size + 1).alias("bytes"), F.bool_or(single).alias("undecided"))
-    too_large = anchors.where(F.col("bytes") > shard_bytes)
-    crowded = LookupTable(too_large, ["anchor"], F.col("bytes"), any=F.max("undecided"))
+    counted = pieces.groupBy("anchor", "piece").agg(F.count("*").alias("copies"), F.first("data").alias("data"))
+    indexed_copies = F.least("copies", F.lit(2))
+    distinct = materialize(counted.withColumn("symbols", (F.length("data") + 1) * indexed_copies))
+    load = F.col("load")
+    too_large = distinct.groupBy("anchor").agg(F.sum("symbols").alias("load")).where(load > shard_bytes)
+    crowded = LookupTable(too_large, ["anchor"], load, anchors=F.count("*"))
     dealt = crowded.attach(distinct)
 
-    shards = dealt.where(F.col("bytes").isNull()).select(distinct.columns).repartition("anchor")
-    marks = shards.sortWithinPartitions("anchor").mapInArrow(
-        _mark_matches(cutter.length, shard_bytes), "piece binary, start long, end long"
-    )
+    shards = dealt.where(load.isNull()).select(distinct.columns).repartition("anchor").sortWithinPartitions("anchor")
+    marks = shards.mapInArrow(_mark_matches(cutter.length, shard_bytes), "piece binary, start long, end long")
     # With one choice the anchor is the window itself, so its pieces are all equal and cannot crowd a shard.
-    if crowded.measured["any"]:
-        overflow = materialize(dealt.where(F.col("undecided")).select(F.col("piece").alias("key"), "data"))
+    if crowded.measured["anchors"]:
+        copies = F.explode(F.array_repeat("data", indexed_copies.cast("int"))).alias("data")
+        overflow = materialize(dealt.where(load.isNotNull()).select(F.col("piece").alias("key"), copies))
         finer = _matches(overflow, replace(cutter, choices=max(cutter.choices // 8, 1)), shard_bytes)
         marks = marks.unionByName(finer.withColumnRenamed("key", "piece"))
 
-    copied = distinct.where(~single).select("piece", F.lit(0).cast("long").alias("start"), size.alias("end"), "copies")
-    spans = marks.withColumn("copies", F.lit(1)).unionByName(copied).groupBy("piece")
-    spans = spans.agg(F.collect_list(F.struct("start", "end")).alias("spans"), F.max("copies").alias("copies"))
+    # The number of copies tells which pieces are hot when their spans go back to where they occur.
+    weights = distinct.where(F.col("copies") > 1).select("piece", "copies")
+    both = marks.select("piece", F.struct("start", "end").alias("span")).unionByName(weights, allowMissingColumns=True)
+    spans = both.groupBy("piece").agg(F.collect_set("span").alias("spans"), F.max("copies").alias("copies"))
     placed = lookup(pieces.select("key", "offset", "piece"), spans, ["piece"], weight=F.col("copies"))
     shifted = ((F.col("offset") + F.col(name)).alias(name) for name in ("start", "end"))
     return placed.select("key", "offset", F.inline("spans")).select("key", *shifted)
@@ -250,7 +246,7 @@ def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, shard_byt
 
     touched, kept = F.size("spans") > 0, F.col("kept")
     marked = _with_spans(documents, min_length, shard_bytes)
-    cut = marked.withColumn("kept", _remainder(whole_characters).cast("string"))
+    cut = with_evaluated_once(marked, {"kept": _remainder(whole_characters).cast("string")})
     row = F.col("row").withField("text", kept)
     if "n_chars" in documents.columns:
         row = row.withField("n_chars", F.length(kept).cast(documents.schema["n_chars"].dataType))
