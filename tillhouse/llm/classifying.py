@@ -46,6 +46,7 @@ def training_sample(
     ids = documents.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(chosen, pa.int64())}))
     sample = texts.join(F.broadcast(ids), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
     sample = sample.toArrow().sort_by("doc_id")
+    pa.default_memory_pool().release_unused()
     return sample["text"].combine_chunks(), np.array([chosen[id_] for id_ in sample["doc_id"].to_pylist()], np.float64)
 
 

@@ -1,5 +1,6 @@
 """The n-grams of whole texts as 64-bit hashes, and sparse indicators of those that a model knows."""
 
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -12,6 +13,7 @@ import pyarrow.compute as pc
 from tillhouse.llm.arrays import as_bytes, eight_byte_words, mixed, slices
 
 _SPACE, _LOWER, _UPPER, _DIGIT = range(4)
+_ENTRIES_AT_ONCE = 1 << 19
 _STEM_BYTES = (3, 4, 5)
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -119,11 +121,19 @@ class Indicators:
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """For each text, the sum of its features' weights."""
-        return np.bincount(self.rows, weights[self.features], self.height).astype(np.float64)
+        return _summed(self.rows, weights, self.features, self.height)
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """For each feature, the sum of its texts' values."""
-        return np.bincount(self.features, values[self.rows], self.width).astype(np.float64)
+        return _summed(self.features, values, self.rows, self.width)
+
+
+def _summed(groups: np.ndarray, values: np.ndarray, picks: np.ndarray, size: int) -> np.ndarray:
+    sums = np.zeros(size)
+    for low in range(0, len(groups), _ENTRIES_AT_ONCE):
+        entries = slice(low, low + _ENTRIES_AT_ONCE)
+        sums += np.bincount(groups[entries], values[picks[entries]], size)
+    return sums
 
 
 class Features:
@@ -135,15 +145,15 @@ class Features:
     @classmethod
     def common_in(cls, texts: pa.Array, featurizer: Featurizer, min_texts: int) -> "Features":
         """The n-grams that at least ``min_texts`` of the texts have."""
-        found = [np.empty(0, np.uint64)]
+        # Counting by ranges of hashes never holds a second copy of all of them.
+        ranges = [[np.empty(0, np.uint64)] for _ in range(16)]
         for part in _parts(texts):
             rows, hashes = featurizer(texts[part])
-            found.append(hashes[np.unique(hashes + rows.astype(np.uint64), return_index=True)[1]])
-        hashes = np.concatenate(found)
-        del found
-        hashes.sort()
-        ahead = hashes[min_texts - 1 :]
-        return cls(featurizer, pd.unique(ahead[ahead == hashes[: len(ahead)]]))
+            once_per_text = np.sort(hashes[np.unique(hashes + rows.astype(np.uint64), return_index=True)[1]])
+            for found, more in zip(ranges, np.split(once_per_text, np.searchsorted(once_per_text >> 60, range(1, 16)))):
+                found.append(more)
+        counted = (np.unique(np.concatenate(found), return_counts=True) for found in ranges)
+        return cls(featurizer, np.concatenate([hashes[counts >= min_texts] for hashes, counts in counted]))
 
     @cached_property
     def _index(self) -> pd.Index:
@@ -153,15 +163,15 @@ class Features:
         return {"featurizer": self.featurizer, "hashes": self.hashes}
 
     def indicators(self, texts: pa.Array) -> Indicators:
-        rows, features = [np.empty(0, np.int32)], [np.empty(0, np.int32)]
+        rows, features = array("i"), array("i")
         for part in _parts(texts):
             owners, hashes = self.featurizer(texts[part])
             known = self._index.get_indexer(hashes)
             pairs = np.sort((owners << 32 | known)[known >= 0])
             pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-            rows.append((pairs >> 32).astype(np.int32) + part.start)
-            features.append((pairs & 0xFFFFFFFF).astype(np.int32))
-        return Indicators(np.concatenate(rows), np.concatenate(features), len(texts), len(self.hashes))
+            rows.frombytes(((pairs >> 32) + part.start).astype(np.intc).tobytes())
+            features.frombytes((pairs & 0xFFFFFFFF).astype(np.intc).tobytes())
+        return Indicators(np.asarray(rows), np.asarray(features), len(texts), len(self.hashes))
 
 
 def _parts(texts: pa.Array) -> Iterator[slice]:

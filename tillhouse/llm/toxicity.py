@@ -7,7 +7,7 @@ loss. That is counterfactual logit pairing (Garg et al., 2019), applied to a spa
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cache
 from random import Random
 
 import numpy as np
@@ -60,32 +60,6 @@ def counterfactuals(texts: pa.Array, terms: Sequence[Sequence[str]]) -> tuple[li
     return originals, swapped
 
 
-@dataclass(frozen=True)
-class _Columns:
-    """A sparse matrix, kept by feature."""
-
-    rows: np.ndarray
-    values: np.ndarray
-    offsets: np.ndarray
-
-    @classmethod
-    def of(cls, rows: np.ndarray, features: np.ndarray, values: np.ndarray, width: int) -> "_Columns":
-        order = np.argsort(features, kind="stable")
-        return cls(rows[order], values[order], np.concatenate([[0], np.cumsum(np.bincount(features, minlength=width))]))
-
-    def __getitem__(self, feature: int) -> tuple[np.ndarray, np.ndarray]:
-        entries = slice(self.offsets[feature], self.offsets[feature + 1])
-        return self.rows[entries], self.values[entries]
-
-
-def _differences(before: Indicators, after: Indicators) -> _Columns:
-    """For each pair of sentences, 1 for a feature that the swap takes away and -1 for one that it brings."""
-    old, new = (side.rows.astype(np.int64) << 32 | side.features for side in (before, after))
-    lost, gained = np.setdiff1d(old, new, assume_unique=True), np.setdiff1d(new, old, assume_unique=True)
-    entries, values = np.concatenate([lost, gained]), np.repeat([1.0, -1.0], [len(lost), len(gained)])
-    return _Columns.of(entries >> 32, entries & 0xFFFFFFFF, values, before.width)
-
-
 def _prices(texts: Indicators, labels: np.ndarray) -> np.ndarray:
     """What a unit of each weight costs. As in the adaptive lasso, it is more the less its n-gram tells alone."""
     toxic, share = texts.totals(labels), labels.mean()
@@ -101,8 +75,13 @@ def _fit_paired(
 
     Each round sweeps over the weights in use, and over the few others that the loss pulls on hardest.
     """
-    columns = _Columns.of(texts.rows, texts.features, np.ones(len(texts.rows), np.int8), texts.width)
-    changes = _differences(before, after)
+
+    @cache
+    def column(feature: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The texts that have a feature, the pairs whose swap takes it away, and those whose swap brings it."""
+        rows, old, new = (side.rows[side.features == feature] for side in (texts, before, after))
+        return rows, np.setdiff1d(old, new), np.setdiff1d(new, old)
+
     weights, bias = np.zeros(texts.width), np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5))
     logits, gaps = np.full(texts.height, bias), np.zeros(before.height)
     for _ in range(_ROUNDS):
@@ -116,16 +95,18 @@ def _fit_paired(
         active = [*np.flatnonzero(weights), *strongest]
         for _ in range(_SWEEPS):
             for feature in active:
-                (rows, _), (pairs, signs) = columns[feature], changes[feature]
+                rows, lost, gained = column(feature)
                 chances = logistic(logits[rows])
-                slope = (chances - labels[rows]).sum() + pairing * gaps[pairs] @ signs + _RIDGE * weights[feature]
-                curvature = chances @ (1 - chances) + pairing * len(pairs) + _RIDGE
+                slope = (chances - labels[rows]).sum() + pairing * (gaps[lost].sum() - gaps[gained].sum())
+                slope += _RIDGE * weights[feature]
+                curvature = chances @ (1 - chances) + pairing * (len(lost) + len(gained)) + _RIDGE
                 target = weights[feature] - slope / curvature
                 target = np.sign(target) * max(abs(target) - prices[feature] / curvature, 0)
                 step = min(max(target - weights[feature], -1), 1)
                 weights[feature] += step
                 logits[rows] += step
-                gaps[pairs] += step * signs
+                gaps[lost] += step
+                gaps[gained] -= step
             chances = logistic(logits)
             step = min(max((labels - chances).sum() / (chances @ (1 - chances) + _RIDGE), -1), 1)
             bias, logits = bias + step, logits + step
