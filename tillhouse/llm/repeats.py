@@ -129,7 +129,8 @@ def _mark_matches(length: int, shard_bytes: int) -> Callable[[Batches], Batches]
 
     def mark(batches: Batches) -> Batches:
         for batch, offsets in whole_groups(batches, ["anchor"]):
-            for anchors in slices(np.add.reduceat(batch["symbols"].to_numpy(), offsets[:-1]), shard_bytes):
+            # Shards are filled to a third of their limit, at which an index still fits the processor's cache.
+            for anchors in slices(np.add.reduceat(batch["symbols"].to_numpy(), offsets[:-1]), shard_bytes // 3):
                 yield mark_shard(batch[offsets[anchors.start] : offsets[anchors.stop]])
 
     return mark
@@ -186,9 +187,7 @@ def _maximal_spans(matches: DataFrame) -> DataFrame:
     closing = F.filter(ends, lambda end, place: F.coalesce(F.get(starts, place + 1) > end, F.lit(True)))
     return found.withColumns({"starts": F.sort_array("found.start"), "ends": F.sort_array("found.end")}).select(
         "key",
-        F.zip_with(
-            opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end"))
-        ).alias("spans"),
+        F.arrays_zip(opening.alias("start"), closing.alias("end")).alias("spans"),
         (F.col("all") / F.size("found")).alias("rows"),
     )
 

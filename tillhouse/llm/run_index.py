@@ -1,7 +1,7 @@
 """The index of one shard of text: a run-length Burrows-Wheeler transform with suffixes sampled at the run ends.
 
 It follows the r-index of Gagie, Navarro and Prezza (2018), and streams matching statistics in the manner of Boucher et
-al. (2021). Apart from its construction it takes space by runs, of which repetitive text has few.
+al. (2021). Once built, it takes a bit per byte and an entry per run, of which repetitive text has few.
 """
 
 import numpy as np
@@ -11,6 +11,7 @@ from tillhouse.llm.arrays import eight_byte_words
 _BITS = 21
 MAX_SYMBOLS = 1 << _BITS
 
+_LATER_BITS = ~np.uint64(1) << np.arange(64, dtype=np.uint64)
 _END, _SEPARATOR, _FIRST_LETTER = 0, 1, 2
 
 
@@ -59,25 +60,33 @@ class RunIndex:
         order = suffix_array(symbols)
         transform = symbols[order - 1]
         self.offsets = offsets
-        self.firsts = np.flatnonzero(np.concatenate([[True], transform[1:] != transform[:-1]]))
-        self.lasts = np.append(self.firsts[1:], len(order)) - 1
-        first_samples, last_samples = order[self.firsts], order[self.lasts]
+        heads = np.concatenate([[True], transform[1:] != transform[:-1]])
+        firsts = np.flatnonzero(heads)
+        lasts = np.append(firsts[1:], len(order)) - 1
+        first_samples, last_samples = order[firsts], order[lasts]
 
         # One step back in the text moves each run as a whole, to where the runs lie when sorted by their letter.
-        by_letter = np.argsort(transform[self.firsts], kind="stable")
-        sizes = (self.lasts - self.firsts + 1)[by_letter]
-        self.shifts = np.empty(len(sizes), np.int64)
-        self.shifts[by_letter] = np.cumsum(sizes) - sizes - self.firsts[by_letter]
+        by_letter = np.argsort(transform[firsts], kind="stable")
+        sizes = (lasts - firsts + 1)[by_letter]
+        shifts, above, below = np.zeros((3, len(sizes)), np.int32)
+        shifts[by_letter] = np.cumsum(sizes) - sizes - firsts[by_letter]
 
         # Only at the ends of a run does that step change a suffix's neighbour. The samples say how far they agree.
         upper, lower = (last_samples[by_letter[:-1]] - 1) % len(order), (first_samples[by_letter[1:]] - 1) % len(order)
-        seams = _common_prefixes(symbols, upper, lower)
-        self.above, self.below = np.zeros((2, len(sizes)), np.int32)
-        self.above[by_letter[1:]], self.below[by_letter[:-1]] = seams, seams
+        above[by_letter[1:]] = below[by_letter[:-1]] = _common_prefixes(symbols, upper, lower)
+        self.runs = np.stack([firsts, lasts, shifts, above, below], axis=1, dtype=np.int32)
+
+        # A bit per row tells where runs begin, so a row's run is found by counting bits.
+        self._heads = np.packbits(np.pad(heads, (0, -len(heads) % 64)), bitorder="little").view("<u8")
+        self._runs_through = np.cumsum(np.bitwise_count(self._heads), dtype=np.int64) - 1
 
         # The separators sort right after the end mark, and each is the way into the text before it.
         self.entries = 1 + np.argsort(order[1 : len(offsets)])
 
+    def _run_of(self, rows: np.ndarray) -> np.ndarray:
+        words = rows >> 6
+        return self._runs_through[words] - np.bitwise_count(self._heads[words] & _LATER_BITS[rows & 63])
+
     def matching_statistics(self, texts: np.ndarray) -> np.ndarray:
         """For each byte of the numbered ``texts``, the length of the longest string from there that also starts
         elsewhere in the index. Matches stay within a text, and the bytes of the other texts get 0.
@@ -92,9 +101,9 @@ class RunIndex:
         steps = np.arange(1, sizes[texts].max(initial=0) + 1)
         for step, alive in zip(steps, np.searchsorted(-sizes[texts], -steps, "right")):
             rows = rows[:alive]
-            runs = np.searchsorted(self.lasts, rows)
-            above = np.where(rows == self.firsts[runs], self.above[runs], above[:alive] + 1)
-            below = np.where(rows == self.lasts[runs], self.below[runs], below[:alive] + 1)
-            rows = rows + self.shifts[runs]
+            first, last, shift, seam_above, seam_below = self.runs.take(self._run_of(rows), axis=0).T
+            above = np.where(rows == first, seam_above, above[:alive] + 1)
+            below = np.where(rows == last, seam_below, below[:alive] + 1)
+            rows = rows + shift
             lengths[ends[:alive] - step] = np.minimum(np.maximum(above, below), step)
         return lengths
