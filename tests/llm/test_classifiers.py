@@ -91,6 +91,17 @@ def test_pairing_spares_neutral_mentions_of_a_group():
     assert abs(paired[0] - paired[1]) < 0.05 and paired[2] > 0.5
 
 
+def test_unseen_forms_of_an_insult_are_known_by_their_stem():
+    def text(seed: int, *stems: str) -> str:
+        return " ".join([prose(seed, 10), *(f"{stem}{seed}x{place}" for place, stem in enumerate(stems))])
+
+    # The harmless stem begins like the insult, and no form of either occurs twice.
+    texts = [text(seed, *["blockhead" if seed % 4 == 0 else "blockade"] * 3) for seed in range(120)]
+    model = toxicity.fit_on_texts(pa.array(texts), (np.arange(120) % 4 == 0).astype(float))
+    rude, polite = model.scores(pa.array([text(500, *["blockhead"] * 3), text(501, *["blockade"] * 3)]))
+    assert polite < 0.1 and rude > 0.9
+
+
 def test_counterfactuals_swap_whole_words_within_their_kind():
     texts = pa.array(["A Woman waved. Many mangoes! The men left"])
     originals, swapped = toxicity.counterfactuals(texts, [("man", "woman"), ("men", "women")])

@@ -14,7 +14,8 @@ from tillhouse.llm.arrays import as_bytes, eight_byte_words, mixed, slices
 
 _SPACE, _LOWER, _UPPER, _DIGIT = range(4)
 _ENTRIES_AT_ONCE = 1 << 19
-_STEM_BYTES = (3, 4, 5)
+_STEM_BYTES = range(3, 9)
+_STEM_FORMS = (1, 2, 3)
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -65,6 +66,11 @@ def _together(*grams: Grams) -> Grams:
     return np.concatenate(rows), np.concatenate(hashes)
 
 
+def _once_per_text(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct n-gram of each text, where it first stands and how often it occurs."""
+    return np.unique(hashes + rows.astype(np.uint64), return_index=True, return_counts=True)[1:]
+
+
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The bytes in lower case, and the text, start and end of each word: a run of letters and digits."""
     data, offsets = _spaced(pc.utf8_lower(texts))
@@ -83,13 +89,20 @@ def word_grams(texts: pa.Array) -> Grams:
 
 
 def stem_grams(texts: pa.Array) -> Grams:
-    """The word n-grams and the first few bytes of each word, so that what is learned of one form extends to others."""
+    """The word n-grams and the first few bytes of each word, so that what is learned of one form extends to others.
+
+    A stem that opens two or three different words of a text gives further n-grams, since that is seldom chance.
+    """
     data, rows, starts, ends = _words(texts)
-    openings, stems = eight_byte_words(data)[starts], []
-    for size in _STEM_BYTES:
-        longer = ends - starts > size
-        stems.append((rows[longer], mixed(openings[longer] & _FIRST_BYTES[size])))
-    return _together(*_ngrams(rows, _hashes(data, starts, ends), 2), *stems)
+    words = _hashes(data, starts, ends)
+    distinct, _ = _once_per_text(rows, words)
+    owners, sizes, openings = rows[distinct], (ends - starts)[distinct], eight_byte_words(data)[starts[distinct]]
+    owners, stems = _together(
+        *((owners[sizes > size], mixed(openings[sizes > size] & _FIRST_BYTES[size])) for size in _STEM_BYTES)
+    )
+    firsts, forms = _once_per_text(owners, stems)
+    reaching = ((firsts[forms >= least], np.uint64(least)) for least in _STEM_FORMS)
+    return _together(*_ngrams(rows, words, 2), *((owners[picks], mixed(stems[picks] + tag)) for picks, tag in reaching))
 
 
 def style_grams(texts: pa.Array) -> Grams:
@@ -149,7 +162,7 @@ class Features:
         ranges = [[np.empty(0, np.uint64)] for _ in range(16)]
         for part in _parts(texts):
             rows, hashes = featurizer(texts[part])
-            once_per_text = np.sort(hashes[np.unique(hashes + rows.astype(np.uint64), return_index=True)[1]])
+            once_per_text = np.sort(hashes[_once_per_text(rows, hashes)[0]])
             for found, more in zip(ranges, np.split(once_per_text, np.searchsorted(once_per_text >> 60, range(1, 16)))):
                 found.append(more)
         counted = (np.unique(np.concatenate(found), return_counts=True) for found in ranges)
