@@ -13,9 +13,11 @@ from tillhouse.columns import SALE_COLUMNS, SALE_HEADERS, VALUE_COLUMNS
 
 TEXT, TIME = pa.string(), pa.timestamp("us")
 _SALE = [(name, TEXT) for name in SALE_COLUMNS]
+_RECORD = pa.schema([*_SALE, ("file_name", TEXT), ("ingest_datetime", TIME)])
 
 SCHEMAS = {
-    "pos_records": pa.schema([*_SALE, ("file_name", TEXT), ("ingest_datetime", TIME)]),
+    "pos_records": _RECORD,
+    "hub_records": _RECORD,
     "pos_snapshots": pa.schema([*_SALE, ("ingest_datetime", TIME)]),
     "pos_files": pa.schema([("file_name", TEXT), ("arrived_at", TIME), ("content", TEXT)]),
     "pos_corrections": pa.schema(
@@ -214,6 +216,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     return write_tables(
         folder,
         pos_records=records,
+        hub_records=records,
         pos_snapshots=_snapshots(rng),
         pos_corrections=_corrections(rng, records),
         pos_files=_files(rng),

@@ -21,7 +21,15 @@ from tillhouse.sources.scratch import materialize, materialize_and_measure
 from tillhouse.sources.warehouse import Warehouse
 
 FORECAST_CUTOFF = date(2025, 11, 30)
-
+MEASURES = ["sales", "refunds", "repairs"]
+
+# For each reason to report a day, the measure and the direction in which it departs.
+_DEPARTURES = {
+    "high_sales": ("sales", 1),
+    "low_sales": ("sales", -1),
+    "many_refunds": ("refunds", 1),
+    "many_repairs": ("repairs", 1),
+}
 _HOLIDAY = 7
 _PRIOR_SALES = 30
 _PRIOR_RECENT_SALES = 300
@@ -30,6 +38,10 @@ _HALF_LIFE_DAYS = 14
 _HABIT_HALF_LIFE_DAYS = 182
 # A store without a record for this long has closed. Further days say nothing of its trade until it opens again.
 _CLOSED_DAYS = 60
+# An open store misses this many expected sales in a row about once in 150,000 times.
+_CLOSURE_SALES = 12
+_ESTABLISHED_DAYS = 7
+_SHUT_FACTOR = 0.05
 _PRIOR_RECORDS = 20
 _TRADING_SHARE = 0.2
 _SEASON_DAYS = 28
@@ -139,56 +151,105 @@ def _last_trading_day(daily: DataFrame) -> date | None:
     return days.where(F.col("sales") >= _TRADING_SHARE * usual).agg(F.max("date")).first()[0]
 
 
-def unusual_days(dated: DataFrame, min_score: float = 3.0) -> DataFrame:
-    """The days on which a store's sales, refunds or repairs were far from normal, the most unusual first.
+def _with_opening_factor(series: DataFrame, weight: Column) -> DataFrame:
+    """As ``_with_day_factor``, but a store that hardly trades on some weekday does not open then for a holiday."""
+    same_weekday = Window.partitionBy("location", F.weekday("date"))
+    ordinary = F.max(F.when(F.col("kind") != _HOLIDAY, F.col("factor"))).over(same_weekday)
+    factor = F.when(ordinary < _SHUT_FACTOR, ordinary).otherwise(F.col("factor"))
+    return _with_day_factor(series, weight).withColumn("factor", factor)
+
+
+def _with_closures(series: DataFrame) -> DataFrame:
+    """Add ``closed``: whether a day lies in a run of empty ones that is too long to be chance at the pace before it.
+
+    A name that occurs on only a few days is no store that could close.
+    """
+    by_date, empty = _per_store().orderBy(F.unix_date("date")), F.col("sales") == 0
+    before = by_date.rangeBetween(1 - _SEASON_DAYS, 0)
+    trading = ~empty & (F.count_if(~empty).over(before) >= _ESTABLISHED_DAYS)
+    runs = _with_opening_factor(series, F.lit(1.0)).withColumns(
+        {"run": F.count_if(~empty).over(by_date), "pace": F.when(trading, F.sum("seen").over(before) / _SEASON_DAYS)}
+    )
+    run = Window.partitionBy("location", "run")
+    missed = F.max("pace").over(run) * F.sum(F.when(empty, F.col("factor"))).over(run)
+    return runs.select(*series.columns, (empty & (missed >= _CLOSURE_SALES)).eqNullSafe(True).alias("closed"))
+
+
+def scored_days(dated: DataFrame) -> DataFrame:
+    """Each store's days with their ``sales``, ``refunds`` and ``repairs``, and for each an expected count and a score.
 
     Every day with a record is scored, and so are the empty days that follow, up to the end of the data. So a store
     that stops for good is found. The level for a day comes from the four weeks on either side, which follows the
-    season. Refunds and repairs are expected at the store's usual rate, and only an excess counts. A record needs
-    repair if an amount is unreadable. A store with little history leans on the chain's level and rates. ``score`` is
-    in standard deviations, widened for stores that are erratic anyway or have traded on few days nearby.
+    season. Nothing is learned from days on which the store was ``closed``, or those around a closure would look busy.
+    The last row of a closure stands for all days ``until`` it ends.
+
+    Refunds and repairs are expected at the store's usual rate. A record needs repair if an amount is unreadable. A
+    store with little history leans on the chain's level and rates. Scores are in standard deviations, negative for a
+    shortfall, and shrunk for stores that are erratic anyway or have traded on few days nearby.
     """
     needs_repair = F.col("quantity").isNull() | F.col("price_per_unit").isNull() | F.col("total_spent").isNull()
-    measures = ["sales", "refunds", "repairs"]
     daily, chain = materialize_and_measure(
         _daily_counts(dated, refunds=F.count_if(F.col("quantity") < 0), repairs=F.count_if(needs_repair)),
         sales=F.coalesce(F.avg("sales"), F.lit(1.0)),
-        **{name: (sum_or_zero(name) + 0.5) / (sum_or_zero("sales") + 1) for name in measures[1:]},
+        **{name: (sum_or_zero(name) + 0.5) / (sum_or_zero("sales") + 1) for name in MEASURES[1:]},
     )
-    filled = fill_days(daily, "location", measures, _last_trading_day(daily), _CLOSED_DAYS)
-    series = _with_day_factor(filled, F.lit(1.0))
+    last_day = _last_trading_day(daily)
+    filled = fill_days(daily, "location", MEASURES, last_day, _CLOSED_DAYS)
+    series = _with_opening_factor(_with_closures(filled), F.when(~F.col("closed"), 1.0)).fillna(0, "seen")
 
     # The day itself is left out of its own level and rate. The chain counts as one more day, or a few more records.
-    sales, factor = F.col("sales"), F.col("factor")
-    season = _per_store().orderBy(F.unix_date("date")).rangeBetween(-_SEASON_DAYS, _SEASON_DAYS)
-    level = (F.sum("seen").over(season) - F.col("seen") + chain["sales"]) / (F.sum(factor).over(season) - factor + 1)
+    sales, factor, by_date = F.col("sales"), F.col("factor"), _per_store().orderBy(F.unix_date("date"))
+    season, opening = by_date.rangeBetween(-_SEASON_DAYS, _SEASON_DAYS), F.when(F.col("closed"), 0.0).otherwise(factor)
+    level = (F.sum("seen").over(season) - F.col("seen") + chain["sales"]) / (F.sum(opening).over(season) - opening + 1)
     expected = {"expected_sales": level * factor}
-    for name in measures[1:]:
+    for name in MEASURES[1:]:
         cases = F.sum(name).over(_per_store()) - F.col(name) + _PRIOR_RECORDS * chain[name]
         rate = cases / (F.sum(sales).over(_per_store()) - sales + _PRIOR_RECORDS)
         expected[f"expected_{name}"] = rate * F.greatest(sales, F.lit(1))
-    surprises = {f"{name}_surprise": _surprise(F.col(name), F.col(f"expected_{name}")) for name in measures}
     trading_days = F.count_if(sales > 0).over(season) - (sales > 0).cast("int")
-    surprises = {name: value * trading_days / (trading_days + 1) for name, value in surprises.items()}
+    surprises = {
+        f"{name}_score": _surprise(F.col(name), F.col(f"expected_{name}")) * trading_days / (trading_days + 1)
+        for name in MEASURES
+    }
 
-    def finding(reason: str, measure: str, sign: int) -> Column:
-        surprise = F.col(f"{measure}_surprise")
+    def standardized(name: str) -> Column:
         # For normal noise the median size is 0.6745 standard deviations, and unusual days hardly move it.
-        spread = F.greatest(F.percentile_approx(F.abs(surprise), 0.5).over(_per_store()) / 0.6745, F.lit(1.0))
-        return F.struct((sign * surprise / spread).alias("score"), F.lit(reason).alias("reason"))
-
-    worst = F.greatest(
-        finding("high_sales", "sales", 1),
-        finding("low_sales", "sales", -1),
-        finding("many_refunds", "refunds", 1),
-        finding("many_repairs", "repairs", 1),
+        usual = F.percentile_approx(F.when(~F.col("closed"), F.abs(name)), 0.5).over(_per_store())
+        return F.col(name) / F.greatest(usual / 0.6745, F.lit(1.0))
+
+    closed_until = F.least(F.date_sub(F.lead("date").over(by_date), 1), F.lit(last_day).cast("date"))
+    return series.withColumns(expected).withColumns(surprises).select(
+        "location",
+        "date",
+        "closed",
+        F.when(F.col("closed"), closed_until).otherwise(F.col("date")).alias("until"),
+        *MEASURES,
+        *expected,
+        *(standardized(name).alias(name) for name in surprises),
     )
-    scored = series.withColumns(expected).withColumns(surprises).withColumn("worst", worst)
+
+
+def findings() -> list[Column]:
+    """Each way in which a scored day can depart: its ``score``, the ``reason``, and the counts that it rests on."""
+    return [
+        F.struct(
+            (sign * F.col(f"{measure}_score")).alias("score"),
+            F.lit(reason).alias("reason"),
+            F.col(measure).alias("count"),
+            F.col(f"expected_{measure}").alias("expected"),
+        )
+        for reason, (measure, sign) in _DEPARTURES.items()
+    ]
+
+
+def unusual_days(dated: DataFrame, min_score: float = 3.0) -> DataFrame:
+    """The ``scored_days`` that were far from normal, the most unusual first, each with its strongest reason."""
+    scored = scored_days(dated).withColumn("worst", F.greatest(*findings()))
     unusual = scored.where(F.col("worst.score") >= min_score).select(
         "location",
         "date",
         holiday_flags(F.col("date"))["holiday_name"].alias("holiday_name"),
-        *(name for measure in measures for name in (measure, f"expected_{measure}")),
+        *(name for measure in MEASURES for name in (measure, f"expected_{measure}")),
         "worst.reason",
         "worst.score",
     )

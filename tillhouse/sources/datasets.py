@@ -24,6 +24,11 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "pos_records")
 
 
+def read_hub_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the busy roadside stores, each of which uploads to a folder of its own."""
+    return _read(spark, data_dir, "hub_records")
+
+
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of CSV files as delivered: name, arrival time and whole content."""
     return _read(spark, data_dir, "pos_files")
