@@ -1,4 +1,4 @@
-"""A Spark session for the command line. The library itself works in any session and changes no setting."""
+"""A Spark session for the command line. The library itself works in any session, and needs none of these settings."""
 
 from collections.abc import Mapping
 
