@@ -11,7 +11,7 @@ def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit, match="0"):
         main(["--help"])
     shown = capsys.readouterr().out
-    assert len(JOBS) == 10 and all(name in shown for name in JOBS)
+    assert len(JOBS) == 13 and all(name in shown for name in JOBS)
 
 
 def test_shards_need_a_folder_that_lasts(capsys):

@@ -1,16 +1,19 @@
 """The command line of the corpus jobs: ``python -m tillhouse.llm --help``."""
 
 import argparse
+import importlib
 import inspect
+import pkgutil
 from collections.abc import Sequence
 
-from tillhouse.llm import bpe, embedding_dedup, packing, quality, repeats, shards, simhash, top_k, toxicity, url_filter
+from tillhouse import llm
 from tillhouse.session import build_session
 
 JOBS = {
     name.removeprefix("run_"): job
-    for module in (quality, toxicity, url_filter, simhash, repeats, embedding_dedup, top_k, bpe, packing, shards)
-    for name, job in vars(module).items()
+    for module in pkgutil.iter_modules(llm.__path__)
+    if module.name != "__main__"
+    for name, job in vars(importlib.import_module(f"{llm.__name__}.{module.name}")).items()
     if name.startswith("run_") and inspect.isfunction(job)
 }
 
