@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_made
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,9 +18,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    edges = materialize(edges.where(F.col("node") != F.col("root")).distinct())
+    with scratch_made() as stored:
+        edges = materialize(edges.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        with scratch_made() as made:
+            edges = materialize(_small_star(_large_star(edges)))
+        for folder in (*stored, *made[:-1]):
+            folder.remove()
+        stored = made[-1:]
     return edges
 
 

@@ -2,12 +2,13 @@
 
 import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.columns import column
+from tillhouse.operators.bloom import MAX_KEYS, BloomFilter
 from tillhouse.sources.scratch import materialize, materialize_and_measure
 
 HOT_KEY_SAMPLE = 0.01
@@ -19,8 +20,8 @@ class LookupTable:
     """A table with at most one row per key, computed once and measured, that other rows can be joined to.
 
     Within the session's broadcast threshold it is broadcast, and the other rows are not shuffled at all. Beyond it,
-    both sides are shuffled once, and a key with more rows than a task's share is salted over several tasks. The result
-    is the same either way.
+    both sides are shuffled once, and a key with more rows than a task's share is salted over several tasks. Where few
+    rows are expected to match, a Bloom filter keeps the others out of that shuffle. The result is always the same.
     """
 
     def __init__(
@@ -37,7 +38,7 @@ class LookupTable:
         A table that ``is_stored`` is measured where it lies. Any ``aggregates`` over it are gathered into ``measured``.
         """
         self.on = list(on)
-        aggregates["_bytes"] = F.sum(_row_size(table))
+        aggregates |= {"_bytes": F.sum(_row_size(table)), "_keys": F.count("*")}
         if weight is not None:
             table, aggregates = table.withColumn(_WEIGHT, weight), aggregates | _weight_totals()
         if is_stored:
@@ -47,7 +48,7 @@ class LookupTable:
             stored, self.measured = materialize_and_measure(table, **aggregates)
         self.rows = stored.drop(_WEIGHT)
         self.is_small = (self.measured.pop("_bytes") or 0) <= _broadcast_limit(table.sparkSession)
-        self._hot = None
+        self._keys, self._hot = self.measured.pop("_keys"), None
         if weight is not None:
             self._hot = _hot_keys(stored, self.on, self.measured.pop("_total"), self.measured.pop("_heaviest"))
 
@@ -57,21 +58,34 @@ class LookupTable:
         values: Mapping[str, Column] | None = None,
         *,
         costly: bool = False,
+        sparse: bool = False,
         spread: Column | None = None,
     ) -> DataFrame:
         """Left-join the table's columns to ``rows``, or only the ``values`` computed from them.
 
-        ``costly`` rows take more to compute than to store, and are stored if they have to be sampled. ``spread`` is a
-        number that varies among the rows of a key; by default it is the task that read the row.
+        ``costly`` rows take more to compute than to store, and are stored if they have to be sampled. Of ``sparse``
+        rows few have a match, and the others are better read a second time than shuffled. ``spread`` is a number that
+        varies among the rows of a key; by default it is the task that read the row.
         """
         on = self.on
         table = self.rows if values is None else self.rows.withColumns(dict(values)).select(*on, *values)
         if self.is_small:
             return rows.join(F.broadcast(table), on, "left")
-
-        hot = self._hot
+        if costly and self._hot is None:
+            rows = materialize(rows)
+        # Equal numbers of different types have different hashes.
+        if not sparse or self._keys > MAX_KEYS or rows.select(on).dtypes != table.select(on).dtypes:
+            return self._join_salted(rows, table, spread)
+        candidates, strangers = self._bloom_filter.split(rows)
+        return self._join_salted(candidates, table, spread).unionByName(strangers, allowMissingColumns=True)
+
+    @cached_property
+    def _bloom_filter(self) -> BloomFilter:
+        return BloomFilter(self.rows, self.on, self._keys)
+
+    def _join_salted(self, rows: DataFrame, table: DataFrame, spread: Column | None) -> DataFrame:
+        on, hot = self.on, self._hot
         if hot is None:
-            rows = materialize(rows) if costly else rows
             counts = rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(on).agg(F.count("*").alias(_WEIGHT))
             counts, totals = materialize_and_measure(counts, **_weight_totals())
             hot = _hot_keys(counts, on, totals["_total"], totals["_heaviest"])
@@ -94,7 +108,7 @@ class LookupTable:
         return self._by_membership(rows, found=False)
 
     def _by_membership(self, rows: DataFrame, found: bool) -> DataFrame:
-        marked = self.attach(rows, {"_found": F.lit(True)})
+        marked = self.attach(rows, {"_found": F.lit(True)}, sparse=True)
         return marked.where(F.col("_found").isNotNull() == found).select(*map(column, rows.columns))
 
 
