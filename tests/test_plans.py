@@ -56,7 +56,7 @@ def test_only_tiny_files_are_shuffled_on_their_way_into_the_bronze_table(spark,
 
 
 def test_only_the_columns_in_use_are_read(raw):
-    assert columns_read(silver.item_prices(raw)) == {"item", "price_per_unit"}
+    assert columns_read(silver.record_counts(raw)) == {"item", "price_per_unit"}
     amounts = {"item", "quantity", "price_per_unit", "total_spent"}
     assert columns_read(gold.dim_location(silver.clean_sales(raw))) == amounts | {"location"}
 

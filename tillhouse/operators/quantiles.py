@@ -1,19 +1,25 @@
 """Quantiles per group that are always an observed value.
 
 The exact ones work on a histogram. Counting equal values is combined before the shuffle, so what a task sorts is a
-group's distinct values, however many rows it has. That suits prices and delays; for values that hardly repeat, use
-``approximate_median``.
+group's distinct values, however many rows it has. Where even those are too many, ``narrowed`` closes in on the median
+by ranges first.
 """
 
+import itertools
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import LookupTable
 from tillhouse.operators.running import with_preceding
 from tillhouse.sources.scratch import materialize_and_measure
 
 WEIGHT = "occurrences"
+VALUES_PER_TASK = 100_000
+
+_MOST_CUTS = 255
 
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -39,6 +45,61 @@ def histogram_median(counts: DataFrame, keys: Sequence[str], value: str, name: s
     return with_positions(counts, keys, value).groupBy(*keys).agg(lower_quantile(value, 50).alias(name), *others)
 
 
+def _with_range(values: DataFrame, most_cuts: int) -> DataFrame:
+    """Add as ``range`` how many of the sorted ``cuts`` are at most the ``value``, by bisection. A null gets -1."""
+    found = values.withColumn("range", F.when(F.col("value").isNull(), -1).otherwise(0))
+    for bit in reversed(range(most_cuts.bit_length())):
+        further = F.col("range") + (1 << bit)
+        is_reached = F.get("cuts", further - 1) <= F.col("value")
+        found = found.withColumn("range", F.when(is_reached, further).otherwise(F.col("range")))
+    return found.drop("cuts")
+
+
+def _narrow_once(values: DataFrame, most_cuts: int, seed: int) -> DataFrame:
+    """Cut each group at some of its values, and merge every range but that of the median into its least value."""
+    draw, size = F.xxhash64(F.lit(seed), "value"), F.col("size")
+    drawn = values.groupBy("group", F.pmod(draw, F.lit(most_cuts))).agg(
+        F.min_by("value", draw).alias("cut"), F.count("*").alias("size")
+    )
+    cuts = drawn.groupBy("group").agg(F.sort_array(F.collect_list("cut")).alias("cuts"), F.sum(size).alias("size"))
+    placed = _with_range(LookupTable(cuts, ["group"], size).attach(values, spread=draw).drop("size"), most_cuts)
+
+    sums = F.min("value").alias("value"), F.sum(WEIGHT).alias(WEIGHT), F.count("*").alias("size")
+    ranges = with_positions(placed.groupBy("group", "range").agg(*sums), ["group"], "value")
+    reached, total = 2 * F.col("_position"), F.col("_size")
+    has_median = ((reached >= total) & (reached - 2 * F.col(WEIGHT) < total)).eqNullSafe(True)
+    ranges = LookupTable(ranges.withColumn("has_median", has_median), ["group", "range"], size)
+    middle = ranges.attach(placed, {"has_median": F.col("has_median")}, spread=draw).where("has_median")
+    return middle.select(values.columns).union(ranges.rows.where(~F.col("has_median")).select(values.columns))
+
+
+def narrowed(counts: DataFrame, keys: Sequence[str], value: str, limit: int = VALUES_PER_TASK) -> DataFrame:
+    """A histogram with the same lower medians and totals in which no group has more than ``limit`` values.
+
+    All larger groups are narrowed at once. A round takes only aggregations, of which no task sees more than some
+    hundred rows of a group, and leaves about one value in a hundred. So a billion distinct values take two rounds.
+    """
+    if limit < 16:
+        raise ValueError(f"a task must be allowed 16 values at least, not {limit}")
+    # A struct, because a join on the keys themselves would lose the groups in which one is null.
+    values = counts.select(F.struct(F.lit(0), *keys).alias("group"), F.col(value).alias("value"), WEIGHT)
+    settled = []
+    for seed in itertools.count():
+        values, measured = materialize_and_measure(values, size=F.count("*"))
+        if measured["size"] <= limit:
+            # In one partition, the medians take no further shuffle.
+            settled.append(values.coalesce(1))
+            break
+        sizes = values.groupBy("group").agg(F.count("*").alias("size"))
+        crowded = LookupTable(sizes.where(F.col("size") > limit), ["group"], F.col("size"), groups=F.count("*"))
+        settled.append(crowded.lacking(values) if crowded.measured["groups"] else values)
+        if not crowded.measured["groups"]:
+            break
+        values = _narrow_once(crowded.holding(values), min(limit // 4, _MOST_CUTS), seed)
+    own_keys = (F.col("group")[key].alias(key) for key in keys)
+    return reduce(DataFrame.union, settled).select(*own_keys, F.col("value").alias(value), WEIGHT)
+
+
 def overall_median(counts: DataFrame, value: str) -> object:
     """The lower median of a whole histogram, or None if it is empty. No task holds all of its distinct values."""
     summed = counts.dropna(subset=value).groupBy(value).agg(F.sum(WEIGHT).alias(WEIGHT))
@@ -56,7 +117,7 @@ def with_histogram_median(counts: DataFrame, keys: Sequence[str], value: str, na
 def lower_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, count: str | None = None) -> DataFrame:
     """The exact lower median of each group as ``name``, and its number of rows as ``count`` if that is given."""
     others = [F.sum(WEIGHT).alias(count)] if count else []
-    return histogram_median(histogram(rows, keys, value), keys, value, name, *others)
+    return histogram_median(narrowed(histogram(rows, keys, value), keys, value), keys, value, name, *others)
 
 
 def approximate_median(

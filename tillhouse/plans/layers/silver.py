@@ -15,7 +15,7 @@ from tillhouse.functions.dates import audit_time
 from tillhouse.functions.parsing import MONEY, PARSERS, evaluated_once, parse_float_money, with_evaluated_once
 from tillhouse.operators.expectations import Rule, expect_or_drop
 from tillhouse.operators.joins import LookupTable
-from tillhouse.operators.quantiles import WEIGHT, histogram, histogram_median
+from tillhouse.operators.quantiles import WEIGHT, histogram, histogram_median, narrowed
 from tillhouse.settings import REPORT_PERIOD, RUN_TIME, Period
 from tillhouse.sources.datasets import read_records
 from tillhouse.sources.warehouse import Table, Warehouse
@@ -120,12 +120,18 @@ def price_counts(raw: DataFrame) -> DataFrame:
 
 def master_prices(counts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """From ``record_counts``, every item's lower median as ``master_price``, or null, and its number of ``records``."""
-    return histogram_median(counts, [*scope, "item"], "price_per_unit", "master_price", F.sum(WEIGHT).alias("records"))
+    keys, price = [*scope, "item"], "price_per_unit"
+    return histogram_median(narrowed(counts, keys, price), keys, price, "master_price", F.sum(WEIGHT).alias("records"))
+
+
+def known_prices(counts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """From ``record_counts``, the items that have a master price, with that price."""
+    return master_prices(counts, scope).dropna(subset="master_price").drop("records")
 
 
 def item_prices(raw: DataFrame, scope: Sequence[str] = (), conventions: Conventions = STANDARD) -> DataFrame:
     """Each item's master price: the lower median of its recorded prices, separately for each value of ``scope``."""
-    return master_prices(record_counts(raw, scope, conventions), scope).dropna(subset="master_price").drop("records")
+    return known_prices(record_counts(raw, scope, conventions), scope)
 
 
 def stored_prices(warehouse: Warehouse) -> LookupTable:
