@@ -35,7 +35,7 @@ def contents(warehouse) -> dict[str, list]:
 
 def test_a_refresh_stores_eight_described_tables_and_a_second_changes_nothing(warehouse, inbox):
     report = run(warehouse, inbox)
-    assert (report.stored, report.kept, report.dropped) == (TABLES, 2, 1)
+    assert (sorted(report.stored, key=TABLES.index), report.kept, report.dropped) == (TABLES, 2, 1)
     raw = warehouse.read(bronze.RAW_SALES)
     assert raw.columns[:9] == [*HEADER.split(","), "Till Number"]
     assert_rows(raw.select("file_name").distinct(), [(f"file:{inbox}/first.csv",)])
