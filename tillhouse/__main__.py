@@ -14,8 +14,8 @@ from tillhouse.jobs import all_jobs
 from tillhouse.plans.intake.incremental import FILE_LEDGER, LOADED_SALES, load_folder, load_report
 from tillhouse.plans.layers.refresh import RefreshFailed, refresh, table_totals
 from tillhouse.plans.layers.silver import Conventions
-from tillhouse.plans.upkeep.compaction import compact_table
 from tillhouse.session import build_session
+from tillhouse.sources.bin_packing import compact_table
 from tillhouse.sources.sizing import TARGET_FILE_BYTES, compact
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.ingest import start_file_ingest

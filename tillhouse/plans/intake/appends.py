@@ -1,7 +1,7 @@
 """Append delivered files to a bronze table by name, each once, dated by their arrival.
 
-A load writes its rows to the batch after the ledger's last, and its files to the ledger when all its work is done. So
-a load that stops is overwritten by the next. Unlike in ``incremental``, files with equal content all load.
+A load writes its rows to the batch after the ledger's last, and then its files to the ledger. So a load that stops in
+between is overwritten by the next. Unlike in ``incremental``, files with equal content all load.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import LookupTable
 from tillhouse.plans.layers.bronze import HEADERS
 from tillhouse.sources.csv_files import WholeFiles
-from tillhouse.sources.warehouse import BY_BATCH, Table, Warehouse
+from tillhouse.sources.warehouse import BATCH_COLUMN, BY_BATCH, Table, Warehouse
 
 
 def ledger_of(table: Table) -> Table:
@@ -28,7 +28,8 @@ class Load:
     files: DataFrame
 
     def record(self, warehouse: Warehouse) -> None:
-        warehouse.append(ledger_of(self.table), self.batch_id, self.files)
+        entries = self.files.withColumn(BATCH_COLUMN, F.lit(self.batch_id))
+        warehouse.replace_pieces(ledger_of(self.table), entries, (), self.batch_id)
 
 
 def append_unseen(warehouse: Warehouse, table: Table, deliveries: DataFrame) -> Load | None:
@@ -42,6 +43,6 @@ def append_unseen(warehouse: Warehouse, table: Table, deliveries: DataFrame) ->
     # This bound reaches the scan, so the contents of older files are not read again.
     recent = deliveries.where(F.col("arrived_at") >= F.lit(unseen.measured["since"]).cast("timestamp_ntz"))
     records = WholeFiles(unseen.holding(recent), ["arrived_at"]).records(HEADERS)
-    load = Load(table, warehouse.last_batch(ledger) + 1, unseen.rows)
+    load = Load(table, warehouse.next_batch(ledger), unseen.rows)
     warehouse.append(table, load.batch_id, records.withColumnRenamed("arrived_at", "ingest_datetime"))
     return load

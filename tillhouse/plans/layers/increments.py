@@ -1,10 +1,8 @@
 """Keep all eight tables current from newly arrived files alone.
 
-Bronze, silver and the facts are stored by load. A refresh adds its own load to each. Of the earlier loads it rewrites
-only those with a record that takes a master price which has just moved. Master prices, the dimensions and the report
-come from small totals that are kept for each load.
-
-The ledger is written last, and every step before it can be repeated. So a stopped refresh is mended by the next.
+A refresh appends the new files to the bronze table as one load, records them in its ledger, and hands the load to
+``maintenance``. A load that the ledger lacks is overwritten by the next, and one that it lists is carried through
+before the next begins. So a stopped refresh is mended by any later one.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,113 +15,49 @@ from pyspark.sql import functions as F
 
 from tillhouse.columns import with_double_amounts
 from tillhouse.functions.dates import local_time
-from tillhouse.functions.keys import date_key
-from tillhouse.operators.expectations import expect_or_drop
-from tillhouse.operators.joins import LookupTable
-from tillhouse.operators.quantiles import WEIGHT
-from tillhouse.plans.intake.appends import append_unseen
-from tillhouse.plans.layers import bronze, gold, silver
-from tillhouse.plans.layers.calendar import DIM_CALENDAR, dim_calendar
+from tillhouse.plans.intake.appends import append_unseen, ledger_of
+from tillhouse.plans.layers import bronze, gold
+from tillhouse.plans.layers.maintenance import ITEM_BUCKETS, SEGMENT, Batch, next_batch
 from tillhouse.plans.layers.refresh import RefreshReport
 from tillhouse.settings import REPORT_PERIOD, RUN_TIME, Period
 from tillhouse.sources.datasets import read_deliveries
 from tillhouse.sources.scratch import materialize, scratch_scope
-from tillhouse.sources.warehouse import BATCH_COLUMN, BY_BATCH, Table, Warehouse
+from tillhouse.sources.warehouse import BY_BATCH, Table, Warehouse
 
-RAW_SALES, CLEAN_SALES, FACT_SALES = (
-    replace(table, partition_by=BY_BATCH) for table in (bronze.RAW_SALES, silver.CLEAN_SALES, gold.FACT_SALES)
-)
-PRICE_COUNTS = Table("silver", "price_counts", "How often each load recorded each price", partition_by=BY_BATCH)
-MOVED_ITEMS = Table("silver", "moved_items", "Items whose master price each load changed", partition_by=BY_BATCH)
-LOAD_TOTALS = Table(
-    "gold", "load_totals", "Each load's sales by item and price, location, and day", partition_by=BY_BATCH
-)
+RAW_SALES = replace(bronze.RAW_SALES, partition_by=BY_BATCH, hidden_columns=BY_BATCH)
 
 REFRESH_CUTOFFS = (datetime(2025, 7, 1), datetime(2026, 1, 1))
 
 
-def _update_prices(warehouse: Warehouse, batch_id: int, raw: DataFrame) -> LookupTable:
-    """Learn the master prices of the load's items anew from the stored counts, and return the items that moved."""
-    is_own = F.col(BATCH_COLUMN) == batch_id
-    warehouse.append(PRICE_COUNTS, batch_id, silver.price_counts(raw.where(is_own)))
-    counts = warehouse.read(PRICE_COUNTS)
-    # A stopped refresh may have moved prices already, and has then left their items under this load's id.
-    pending = warehouse.read(MOVED_ITEMS).where(is_own) if warehouse.exists(MOVED_ITEMS) else counts.limit(0)
-    sold = LookupTable(counts.where(is_own).select("item").union(pending.select("item")).distinct(), ["item"])
-    summed = sold.holding(counts).groupBy("item", "price_per_unit").agg(F.sum(WEIGHT).alias(WEIGHT))
-    learned = materialize(silver.master_prices(summed).drop("records"))
-
-    stored = warehouse.read(silver.ITEM_PRICES) if warehouse.exists(silver.ITEM_PRICES) else learned.limit(0)
-    moved = learned.join(stored, ["item", "master_price"], "left_anti").select("item").union(pending.select("item"))
-    moved = LookupTable(moved.distinct(), ["item"])
-    warehouse.append(MOVED_ITEMS, batch_id, moved.rows)
-    warehouse.replace(silver.ITEM_PRICES, sold.lacking(stored).unionByName(learned))
-    return moved
-
-
-def _update_sales(warehouse: Warehouse, batch_id: int, raw: DataFrame, moved: LookupTable, at: datetime) -> list[int]:
-    """Clean the load, repair the moved items of earlier loads again, and return the loads that were rewritten."""
-    batch = F.col(BATCH_COLUMN)
-    earlier = moved.holding(silver.standardize(raw.where(batch < batch_id)))
-    stale = [row[0] for row in earlier.where(F.col("price_per_unit").isNull()).select(batch).distinct().collect()]
-
-    sales = silver.standardize(raw.where(batch == batch_id)).unionByName(earlier.where(batch.isin(stale)))
-    repaired = silver.complete_amounts(silver.fill_prices(sales, silver.stored_prices(warehouse)))
-    clean = silver.silver_columns(expect_or_drop(repaired, silver.FINANCIAL_INTEGRITY), at, batch)
-    if stale:
-        clean = clean.unionByName(moved.lacking(warehouse.read(CLEAN_SALES).where(batch.isin(stale))))
-    warehouse.replace_partitions(CLEAN_SALES, clean, [*stale, batch_id])
-    return [*stale, batch_id]
-
-
-def _update_gold(warehouse: Warehouse, batches: Sequence[int]) -> None:
-    batch, day = F.col(BATCH_COLUMN), F.col("date_key")
-    clean = warehouse.read(CLEAN_SALES).where(batch.isin(list(batches)))
-    warehouse.replace_partitions(FACT_SALES, gold.fact_sales(clean, batch), batches)
-    groups = [[batch, "item", "price_per_unit"], [batch, "location"], [batch, day]]
-    dated = clean.withColumn("date_key", date_key("transaction_date"))
-    totals = dated.groupingSets(groups, batch, "item", "price_per_unit", "location", day).agg(*gold.sales_measures())
-    warehouse.replace_partitions(LOAD_TOTALS, totals, batches)
-
-    totals = warehouse.read(LOAD_TOTALS)
-    warehouse.replace(gold.DIM_ITEM, gold.dim_item(totals.dropna(subset="item")))
-    warehouse.replace(gold.DIM_LOCATION, gold.dim_location(totals.dropna(subset="location")))
-    daily = totals.dropna(subset="date_key").select(day, *gold.SUMMARY_MEASURES)
-    warehouse.replace(gold.SALES_SUMMARY, gold.by_report_group(daily, warehouse.read(DIM_CALENDAR)))
-
-
 def refresh_new_files(
     warehouse: Warehouse,
     deliveries: DataFrame,
     period: Period = REPORT_PERIOD,
     at: datetime = RUN_TIME,
     on_stored: Callable[[Table], None] | None = None,
+    item_buckets: int = ITEM_BUCKETS,
 ) -> RefreshReport | None:
     """Bring the tables to what a full refresh of all files seen would give. None, and no change, without new files.
 
     A record's ingest time is the arrival of its file, so the dates of undated sales never move. ``on_stored`` is called
-    for each stored table, and stops the refresh if it raises.
+    for each stored table, and stops the refresh if it raises. The first refresh divides the records without a price
+    into ``item_buckets``; with more of them, a moved price rewrites less, and a load writes more files.
     """
-    report = RefreshReport(on_stored=on_stored)
-    with scratch_scope():
-        if not (load := append_unseen(warehouse, RAW_SALES, deliveries)):
-            return None
-        report.add(RAW_SALES)
-        raw = bronze.as_records(warehouse.read(RAW_SALES))
-        moved = _update_prices(warehouse, load.batch_id, raw)
-        warehouse.replace(DIM_CALENDAR, dim_calendar(warehouse.spark, period, at))
-        report.add(DIM_CALENDAR, silver.ITEM_PRICES)
 
-        batches = _update_sales(warehouse, load.batch_id, raw, moved, at)
-        report.kept = warehouse.read(CLEAN_SALES).count()
-        report.dropped = raw.count() - report.kept
-        silver.report_counts(warehouse, {"kept": report.kept, "dropped": report.dropped})
-        report.add(CLEAN_SALES)
+    def follow_ledger() -> RefreshReport | None:
+        report = None
+        for load in range(next_batch(warehouse), warehouse.next_batch(ledger_of(RAW_SALES))):
+            report = RefreshReport(on_stored=on_stored)
+            report.add(RAW_SALES)
+            raw = bronze.as_records(warehouse.read_pieces(RAW_SALES, warehouse.pieces(RAW_SALES, [load])))
+            Batch(warehouse, load, load == 0, period, at, item_buckets, report).apply(raw.withColumn(SEGMENT, F.lit(0)))
+        return report
 
-        _update_gold(warehouse, batches)
-        report.add(FACT_SALES, gold.DIM_ITEM, gold.DIM_LOCATION, gold.SALES_SUMMARY)
-        load.record(warehouse)
-    return report
+    with scratch_scope():
+        mended = follow_ledger()
+        if load := append_unseen(warehouse, RAW_SALES, deliveries):
+            load.record(warehouse)
+        return follow_ledger() or mended
 
 
 def run_incremental_refresh(

@@ -1,6 +1,5 @@
 """Fold the small files of an appended table together between loads, under the table's own name."""
 
-import logging
 from collections.abc import Callable
 from contextlib import suppress
 
@@ -9,63 +8,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.plans.intake.appends import append_unseen, ledger_of
 from tillhouse.plans.layers.bronze import BRONZE_COLUMNS, CSV_TAGS, as_records
+from tillhouse.sources.bin_packing import compact_table
 from tillhouse.sources.datasets import read_deliveries
-from tillhouse.sources.folders import NewFolder, data_files
 from tillhouse.sources.scratch import scratch_scope
-from tillhouse.sources.sizing import TARGET_FILE_BYTES, Compaction, write_sized
-from tillhouse.sources.warehouse import BATCH_COLUMN, BY_BATCH, Table, Warehouse
+from tillhouse.sources.sizing import TARGET_FILE_BYTES, Compaction
+from tillhouse.sources.warehouse import BY_BATCH, Table, Warehouse
 
-log = logging.getLogger(__name__)
-
-APPENDED_SALES = Table("bronze", "appended_sales", "Data lines of the files loaded so far", CSV_TAGS, BY_BATCH)
-
-
-def compact_table(
-    warehouse: Warehouse,
-    table: Table,
-    last_batch: int,
-    target_bytes: int = TARGET_FILE_BYTES,
-    on_written: Callable[[], None] | None = None,
-) -> Compaction:
-    """Fold the badly sized batches up to ``last_batch`` into one, from their stored files. No row changes.
-
-    Name the last batch that can no longer be written again, such as the last in the table's ledger. A batch is left
-    as it is if its largest file is from half to twice the target. The others come to lie under the highest of their
-    ids. Their old files stay for the warehouse's retention, so open readers go on. ``on_written`` is called before the
-    new files take effect, and calls the compaction off if it raises.
-    """
-    spark, stored = warehouse.spark, warehouse.read(table)
-    places = warehouse.partition_folders(table)
-    if not places:
-        return Compaction(0, 0, 0)
-    batch = F.regexp_extract("path", r"=([^/]*)/[^/]*\z", 1).alias("batch")
-    files = data_files(spark, list(places.values()), recursive=True)
-    sizes = files.groupBy(batch).agg(F.count("*").alias("files"), F.max("length").alias("largest"))
-    batches = sorted(sizes.collect(), key=lambda row: int(row.batch))
-    settled = (row for row in batches if int(row.batch) <= last_batch)
-    badly_sized = [row for row in settled if not target_bytes / 2 <= row.largest <= 2 * target_bytes]
-    before, folded = (sum(row.files for row in rows) for rows in (batches, badly_sized))
-    if folded < 2 and all(row.largest <= 2 * target_bytes for row in badly_sized):
-        return Compaction(0, before, before)
-
-    values, reader = [row.batch for row in badly_sized], spark.read.schema(stored.drop(BATCH_COLUMN).schema)
-    outcome = []
-
-    def write(folder: NewFolder) -> None:
-        rows = write_sized(reader.parquet(*(places[value] for value in values)), folder, target_bytes)
-        written = reader.parquet(folder.path)
-        if written.count() != rows:
-            raise RuntimeError(f"the compacted batches of {table.name} do not have their {rows} rows")
-        outcome.append(Compaction(rows, before, before - folded + len(written.inputFiles())))
-        if on_written:
-            on_written()
-
-    warehouse.fold_partitions(table, values, write)
-    [report] = outcome
-    log.info(
-        "rewrote %d rows of %s, from %d files to %d", report.rows, table.name, report.files_before, report.files_after
-    )
-    return report
+APPENDED_SALES = Table(
+    "bronze", "appended_sales", "Data lines of the files loaded so far", CSV_TAGS, BY_BATCH, hidden_columns=BY_BATCH
+)
 
 
 def load_files(warehouse: Warehouse, deliveries: DataFrame) -> None:

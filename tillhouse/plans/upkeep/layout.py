@@ -31,7 +31,8 @@ def month_inventory(stored: DataFrame) -> DataFrame:
     nulls = sum(F.col(name).isNull().cast("long") for name in SALE_COLUMNS)
     characters = sum(F.coalesce(F.length(name).cast("long"), F.lit(0)) for name in SALE_COLUMNS)
     measures = {"records": F.count("*"), "null_values": F.sum(nulls), "characters": F.sum(characters)}
-    files = stored.groupBy("ingest_month", "_metadata.file_path").agg(*(m.alias(name) for name, m in measures.items()))
+    by_file = stored.withColumn("data_file", F.input_file_name()).groupBy("ingest_month", "data_file")
+    files = by_file.agg(*(measure.alias(name) for name, measure in measures.items()))
     totals = (F.sum(name).alias(name) for name in measures)
     return files.groupBy("ingest_month").agg(*totals, F.count("*").alias("data_files"))
 

@@ -40,11 +40,6 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def make_empty_file(spark: SparkSession, path: str) -> None:
-    system, location = _locate(spark, path)
-    system.create(location, False).close()
-
-
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""
     return [status.getPath().toString() for status in _matches(spark, pattern)]
@@ -86,9 +81,11 @@ class NewFolder:
         if not self._system.rename(source, destination):
             raise OSError(f"could not move {source.toString()} to {destination.toString()}")
 
-    def remove(self) -> None:
-        self._system.cancelDeleteOnExit(self._location)
-        self._system.delete(self._location, True)
+    def remove(self, child: str = "") -> None:
+        """Remove this folder, or only something that lies in it."""
+        location = self._location.suffix(f"/{child}")
+        self._system.cancelDeleteOnExit(location)
+        self._system.delete(location, True)
 
     def remove_on_exit(self) -> None:
         self._system.deleteOnExit(self._location)
