@@ -1,21 +1,27 @@
 """What changed between reloads of the raw table, and a sales report that is kept current from those changes."""
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.columns import SALE_COLUMNS, with_double_amounts
+from tillhouse.concurrency import side_by_side
 from tillhouse.functions.categories import is_present
 from tillhouse.functions.dates import local_time
 from tillhouse.functions.keys import date_key
 from tillhouse.operators.changes import (
-    consecutive_versions,
+    SIDE,
+    Reloads,
     keyed_changes,
     keyless_changes,
     snapshot_times,
     two_versions,
 )
+from tillhouse.operators.digests import Digests
 from tillhouse.operators.expectations import expect_or_drop
 from tillhouse.plans.layers.calendar import dim_calendar
 from tillhouse.plans.layers.gold import SUMMARY_KEYS, SUMMARY_MEASURES, by_report_group
@@ -33,22 +39,56 @@ RUNNING_SUMMARY = Table("gold", "running_summary", "The sales report, kept curre
 SUMMARY_HISTORY = Table("gold", "summary_history", "The sales report after each reload", partition_by=BY_BATCH)
 
 AUDIT_COLUMNS = ("ingest_datetime", "bronze_ingest_datetime", "silver_processed_timestamp")
+_TIME = "ingest_datetime"
 _FEED_COLUMNS = ["snapshot_time", "change_type", *SALE_COLUMNS]
 
 
+def digests_of(table: Table) -> Table:
+    """Where the digests behind a table's change feed are kept, so that each version is digested only once."""
+    return Table(table.layer, f"{table.name}_digests", f"Digests per bucket of the versions behind {table.name}")
+
+
 def changes_of_last_refresh(warehouse: Warehouse, table: Table) -> DataFrame:
     """The rows that the latest write to a table, or to some of its partitions, inserted and deleted.
 
-    Audit times are ignored.
+    Audit times are ignored. Only buckets whose digests differ are compared, and the digests of the new rows are stored
+    for the next call.
     """
-    old, new = warehouse.last_change(table)
-    # Maps cannot be grouped on, so they are compared as their sorted entries.
-    maps = {name: F.array_sort(F.map_entries(name)) for name, kind in new.dtypes if kind.startswith("map")}
-    return keyless_changes(two_versions(old, new, AUDIT_COLUMNS).withColumns(maps))
-
-
-def _reloads(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
-    return consecutive_versions(rows.select(*SALE_COLUMNS, "ingest_datetime"), "ingest_datetime", snapshots)
+    stored = warehouse.read(digests_of(table)) if warehouse.exists(digests_of(table)) else None
+    known = {row.version for row in stored.select("version").distinct().collect()} if stored else set()
+    sides, digests = [], []
+    for side, rows in zip((-1, 1), warehouse.last_change(table)):
+        version = sha256(repr((sorted(rows.inputFiles()), rows.dtypes)).encode()).hexdigest()
+        # Maps cannot be grouped on, so they are compared as their sorted entries.
+        maps = {name: F.array_sort(F.map_entries(name)) for name, kind in rows.dtypes if kind.startswith("map")}
+        rows = rows.where(f"NOT ({table.hidden_rows or False})").withColumns(maps)
+        sides.append(rows.drop(*table.hidden_columns, *AUDIT_COLUMNS))
+        method = Digests(sides[-1].columns)
+        own = stored.where(F.col("version") == version) if version in known else method.of(sides[-1])
+        digests.append(own.withColumns({"version": F.lit(version), SIDE: F.lit(side)}))
+    stored = warehouse.replace(digests_of(table), DataFrame.unionByName(*digests))
+    return keyless_changes(method.differing_rows(two_versions(*sides), stored))
+
+
+def _reload_digests(warehouse: Warehouse, table: Table, rows: DataFrame, method: Digests) -> DataFrame:
+    """The stored digests of every reload. Those of a reload that is new, or has grown, are computed first."""
+    if not warehouse.exists(table):
+        return warehouse.replace(table, method.of(rows, _TIME))
+    stored = warehouse.read(table)
+    missing = snapshot_times(rows.groupBy(_TIME).count().subtract(stored.groupBy(_TIME).sum("rows")), _TIME)
+    if not missing:
+        return stored
+    is_missing = F.col(_TIME).isin(*map(local_time, missing))
+    return warehouse.replace(table, stored.where(~is_missing).unionByName(method.of(rows.where(is_missing), _TIME)))
+
+
+def paired_reloads(
+    warehouse: Warehouse, feed: Table, rows: DataFrame, snapshots: DataFrame, keys: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The sales of every reload beside those of the one before: all of them, and those of the buckets that differ."""
+    rows, method, reloads = rows.select(*SALE_COLUMNS, _TIME), Digests(SALE_COLUMNS, keys), Reloads(snapshots, _TIME)
+    versions, digests = reloads.paired(rows), reloads.paired(_reload_digests(warehouse, digests_of(feed), rows, method))
+    return versions, method.differing_rows(versions, digests, "snapshot_time")
 
 
 def clean_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -56,6 +96,12 @@ def clean_snapshots(snapshots: DataFrame) -> DataFrame:
     return expect_or_drop(repaired_records(snapshots, scope=["ingest_datetime"]), FINANCIAL_INTEGRITY)
 
 
+def clean_changes(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
+    """The clean sales that each reload inserted and deleted."""
+    _, differing = paired_reloads(warehouse, CLEAN_CHANGES, clean_snapshots(snapshots), snapshots)
+    return keyless_changes(differing)
+
+
 def merge_into_summary(
     warehouse: Warehouse, batch_id: int, changes: DataFrame, calendar: DataFrame, table: Table = RUNNING_SUMMARY
 ) -> bool:
@@ -86,25 +132,25 @@ def run_change_feed_keyed(spark: SparkSession, data_dir: str, warehouse: Warehou
     """Store the inserts, deletes and updates between reloads by transaction id, and the rows it cannot match."""
     warehouse = warehouse or Warehouse.create(spark)
     snapshots = read_snapshots(spark, data_dir)
-    versions = _reloads(snapshots, snapshots)
-    feed = keyed_changes(versions, ["snapshot_time", "transaction_id"], is_present(F.col("transaction_id")))
-    warehouse.replace(UNMATCHED_ROWS, feed.rejected)
-    return warehouse.replace(KEYED_CHANGES, feed.changes.select(_FEED_COLUMNS))
+    versions, differing = paired_reloads(warehouse, KEYED_CHANGES, snapshots, snapshots, ["transaction_id"])
+    feed = keyed_changes(versions, ["snapshot_time", "transaction_id"], is_present(F.col("transaction_id")), differing)
+    tables = (KEYED_CHANGES, feed.changes.select(_FEED_COLUMNS)), (UNMATCHED_ROWS, feed.rejected)
+    return side_by_side(spark, *(partial(warehouse.replace, *table) for table in tables))[0]
 
 
 def run_change_feed_keyless(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the rows inserted and deleted between reloads, for when no key can be trusted."""
     warehouse = warehouse or Warehouse.create(spark)
     snapshots = read_snapshots(spark, data_dir)
-    changes = keyless_changes(_reloads(snapshots, snapshots))
-    return warehouse.replace(KEYLESS_CHANGES, changes.select(_FEED_COLUMNS))
+    _, differing = paired_reloads(warehouse, KEYLESS_CHANGES, snapshots, snapshots)
+    return warehouse.replace(KEYLESS_CHANGES, keyless_changes(differing).select(_FEED_COLUMNS))
 
 
 def run_clean_sales_changes(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the changes to the clean sales between reloads, also those caused only by a new master price or date."""
     warehouse = warehouse or Warehouse.create(spark)
     snapshots = read_snapshots(spark, data_dir)
-    changes = keyless_changes(_reloads(clean_snapshots(snapshots), snapshots))
+    changes = clean_changes(warehouse, snapshots)
     return with_double_amounts(warehouse.replace(CLEAN_CHANGES, changes.select(_FEED_COLUMNS)))
 
 
@@ -116,7 +162,7 @@ def run_summary_from_changes(
     snapshots, calendar = read_snapshots(spark, data_dir), dim_calendar(spark, period)
     # Without any snapshot, one empty batch still creates the tables.
     times = snapshot_times(snapshots, "ingest_datetime") or [datetime.min]
-    feed = materialize(keyless_changes(_reloads(clean_snapshots(snapshots), snapshots)))
+    feed = materialize(clean_changes(warehouse, snapshots))
     for batch_id, time in enumerate(map(local_time, times)):
         if batch_id == 0:
             first = snapshots.where(F.col("ingest_datetime") == time)
