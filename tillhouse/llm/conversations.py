@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from tillhouse.functions.parsing import evaluated_once
 from tillhouse.llm.cheapest_paths import Edge
 from tillhouse.llm.tables import read_conversations, whole_text
 from tillhouse.llm.turn_edits import BLANK, CLOSED, DUPLICATE, SOUND, START, TRUNCATED, Costs, Editor
@@ -157,7 +158,8 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs(), part_rows: in
     long = LookupTable(sizes.where(places > part_rows), ["conversation"], places, count=F.count("*"))
 
     short = long.lacking(rows) if long.measured["count"] else rows
-    parts = _gathered(short.withColumns({"part": F.lit(0).cast("long"), "seen": F.lit(False)}))
+    # Spark would fold a plain constant out of some keys and not others, and then shuffle the texts three times.
+    parts = _gathered(short.withColumns({"part": evaluated_once(F.lit(0).cast("long")), "seen": F.lit(False)}))
     parts = parts.withColumns({"source": F.lit(START), "target": F.lit(CLOSED)})
     if long.measured["count"]:
         parts = parts.unionByName(_routed(materialize(_gathered(_cut(long.holding(rows), part_rows))), editor))
