@@ -4,34 +4,41 @@ Candidates are taken by descending length, since by Cauchy-Schwarz a short one c
 are rotated onto the candidates' singular vectors, which moves most of each product into its first terms. Those are
 summed, the rest is bounded by the lengths of the two residuals, and only pairs that could still win are scored.
 
-Queries and candidates are cut into blocks, and a task takes one block of each. The block of the longest candidates
-goes first. The scores found there spare each query every block that is too short for it.
+The candidates are sorted into blocks once, and are never shuffled again. The queries come to them in broadcast waves of
+bounded size. A wave meets the longest block first and then ever more blocks at a time, and the scores found so far
+spare it the candidates that are too short, and nearly all rows that the later blocks would return.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import as_matrix
 from tillhouse.llm.tables import content_key, is_finite, read_embeddings
-from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize, materialize_and_measure
 
 K = 5
 SCALE = 256
 QUERY_EVERY = 50
+WAVE_BYTES = 64 * 1024 * 1024
 
 # Bounds are widened by this share of the product of the lengths, far more than rounding can take from them.
 _SLACK = 1e-9
 _HEAD_ENERGY = 0.9
+_QUERIES_AT_ONCE = 2048
 _CANDIDATES_AT_ONCE = 512
 _VALUES_AT_ONCE = 1 << 20
+_BLOCK_GROWTH = 16
 _NO_FLOOR = -(1 << 63)
+_FOUND = "key binary, query_id long, vec_id long, score long"
+_OVERFLOW = "a score among the best does not fit 64 bits"
 
 TOP_INNER_PRODUCTS_SQL = f"""
 WITH vectors AS (
@@ -51,9 +58,29 @@ def _length(vector: Column) -> Column:
 
 
 def quantized(vector: Column, scale: int = SCALE) -> Column:
-    """Each component x as floor(``scale`` * x). Null if the vector is not finite, or too long for 64-bit scores."""
-    scaled = F.transform(vector, lambda value: value.cast("double") * scale)
-    return F.when(is_finite(vector) & (_length(scaled) < 3e9), F.transform(scaled, lambda value: F.floor(value)))
+    """Each component x as floor(``scale`` * x), which fails if that exceeds 64 bits. Null unless all are finite."""
+
+    def whole(value: Column) -> Column:
+        scaled = value.cast("double") * scale
+        fits = (scaled >= -(2.0**63)) & (scaled < 2.0**63)
+        return F.when(fits, F.floor(scaled)).otherwise(F.raise_error("a scaled component does not fit 64 bits"))
+
+    return F.when(is_finite(vector), F.transform(vector, whole))
+
+
+def _products(ones: np.ndarray, others: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """The exact products of pairs of rows, which the ``limits`` bound. One too low for 64 bits becomes the least."""
+    scores = np.einsum("ij,ij->i", ones, others)
+    for pair in np.flatnonzero(limits >= 2.0**62):
+        score = ones[pair].astype(object) @ others[pair].astype(object)
+        if score >= 1 << 63:
+            raise OverflowError(_OVERFLOW)
+        scores[pair] = max(score, _NO_FLOOR)
+    return scores
+
+
+def _as_limits(floors: np.ndarray) -> np.ndarray:
+    return np.where(floors == _NO_FLOOR, -np.inf, floors)
 
 
 @dataclass(frozen=True)
@@ -80,26 +107,33 @@ class Search:
         floors, best = queries["floor"].to_numpy().copy(), np.empty((3, 0), np.int64)
         low, pairs_at_once = 0, max(_VALUES_AT_ONCE // len(self.basis), 1)
         while low < len(ids):
-            alive = np.flatnonzero(query_lengths * lengths[low] * (1 + _SLACK) >= floors)
+            limits = _as_limits(floors)
+            alive = np.flatnonzero(query_lengths * lengths[low] * (1 + _SLACK) >= limits)
             if not len(alive):
                 break
             # Short steps at first, while the floors are still too low to prune much.
             high = low + min(low + 4 * self.k, _CANDIDATES_AT_ONCE)
-            rows, others = np.nonzero(query_bounds[alive] @ bounds[low:high].T >= floors[alive, None])
+            rows, others = np.nonzero(query_bounds[alive] @ bounds[low:high].T >= limits[alive, None])
             found = [best]
             for start in range(0, len(rows), pairs_at_once):
                 query, other = alive[rows[start : start + pairs_at_once]], low + others[start : start + pairs_at_once]
-                scores = np.einsum("ij,ij->i", query_exact[query], exact[other])
-                eligible = (scores >= floors[query]) & (ids[other] != query_ids[query])
-                found.append(np.stack([query, ids[other], scores])[:, eligible])
+                query, other = np.stack([query, other])[:, ids[other] != query_ids[query]]
+                scores = _products(query_exact[query], exact[other], query_lengths[query] * lengths[other])
+                found.append(np.stack([query, ids[other], scores])[:, scores >= floors[query]])
             best = np.concatenate(found, axis=1)
-            best = best[:, np.lexsort((best[1], -best[2], best[0]))]
+            best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
             ranks = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
             last = best[:, ranks == self.k - 1]
             floors[last[0]], best, low = last[2], best[:, ranks < self.k], high
         owners = queries.select(["key", "query_id"]).take(best[0])
         return owners.append_column("vec_id", [best[1]]).append_column("score", [best[2]])
 
+    def scan(self, wave: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pass a wave of queries by each batch of candidates."""
+        for batch in batches:
+            for low in range(0, len(wave.value), _QUERIES_AT_ONCE):
+                yield from self.best(wave.value.slice(low, _QUERIES_AT_ONCE), pa.table(batch)).to_batches()
+
 
 def _fit_search(candidates: DataFrame, width: int, k: int) -> Search:
     """Take the singular vectors from the Gram matrix of all candidates, whose size depends on the width alone."""
@@ -124,46 +158,55 @@ def _usable(rows: DataFrame, id_name: str) -> DataFrame:
     return vectors.where(is_finite(F.col("vector"))).distinct().withColumn("length", _length(F.col("vector")))
 
 
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def _search_wave(queries: DataFrame, blocks: DataFrame, last_block: int, search: Search) -> DataFrame:
+    """The best of all candidates for a bounded number of queries. Each step starts from the scores so far."""
+    context, no_floor = queries.sparkSession.sparkContext, F.lit(_NO_FLOOR).cast("long")
+    asking, best, low, high = queries.withColumn("floor", no_floor), None, 0, 1
+    while low <= last_block:
+        table = asking.toArrow()
+        needed = _as_limits(table["floor"].to_numpy()) / np.maximum(table["length"].to_numpy() * (1 + _SLACK), 1)
+        reachable = F.col("block").between(low, high - 1) & (F.col("length") >= float(needed.min(initial=np.inf)))
+        wave = context.broadcast(table)
+        found = blocks.where(reachable).mapInArrow(partial(search.scan, wave), _FOUND)
+        best = materialize(_ranked(found if best is None else found.union(best.drop("rank")), search.k))
+        wave.destroy()
+        floors = best.where(F.col("rank") == search.k).select("key", "score")
+        asking = queries.join(floors, "key", "left").withColumn("floor", F.coalesce("score", no_floor)).drop("score")
+        low, high = high, high * _BLOCK_GROWTH
+    return best
+
+
 def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, k: int = K, query_rows: int = 2048, candidate_rows: int = 16_384
+    queries: DataFrame, candidates: DataFrame, k: int = K, query_rows: int | None = None, candidate_rows: int = 16_384
 ) -> DataFrame:
     """For each ``query_id`` and integer ``vector``, the ``k`` rows of ``vec_id`` and ``vector`` with the best product.
 
     The result has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id, and a candidate
     with the query's own id is skipped. Rows with a null id, vector or component take no part, repeated rows count
-    once, shorter vectors are padded with zeros, and other columns are ignored. Scores must fit 64 bits, which
-    ``quantized`` sees to. ``query_rows`` and ``candidate_rows`` are the sizes of the blocks.
+    once, shorter vectors are padded with zeros, and other columns are ignored. If either table is empty, so is the
+    result. Vectors may have any length, and the search fails only if a score that it would return exceeds 64 bits.
+
+    ``candidate_rows`` is the size of a block, and ``query_rows`` that of a wave: by default what fits ``WAVE_BYTES``.
     """
     extent = {"count": F.count("*"), "width": F.max(F.size("vector"))}
     keyed = _usable(queries, "query_id").withColumn("key", content_key(F.col("query_id"), F.col("vector")))
     queries, asked = materialize_and_measure(keyed, **extent)
     candidates, offered = materialize_and_measure(_usable(candidates, "vec_id"), **extent)
-    search = _fit_search(candidates, max(asked["width"] or 1, offered["width"] or 1), k)
+    width = max(asked["width"] or 1, offered["width"] or 1)
+    search = _fit_search(candidates, width, k)
 
     by_length = candidates.repartitionByRange(ceil(offered["count"] / candidate_rows) or 1, F.desc("length"), "vec_id")
     blocks, span = materialize_and_measure(by_length.withColumn("block", F.spark_partition_id()), last=F.max("block"))
-    batches = ceil(asked["count"] / query_rows) or 1
-    queries = queries.withColumn("batch", F.pmod(F.xxhash64("key"), F.lit(batches)).cast("int"))
-    blocks_per_batch = blocks.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
-
-    def searched(asking: DataFrame, which_blocks: Column) -> DataFrame:
-        tiles = asking.groupBy("batch", "block").cogroup(blocks_per_batch.where(which_blocks).groupBy("batch", "block"))
-        return tiles.applyInArrow(
-            lambda left, right: search.best(left, right), "key binary, query_id long, vec_id long, score long"
-        )
-
-    no_floor = F.lit(_NO_FLOOR).cast("long")
-    found = materialize(searched(queries.withColumns({"block": F.lit(0), "floor": no_floor}), F.col("block") == 0))
-    if span["last"]:
-        floors = found.groupBy("key").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
-        later = queries.join(floors, "key", "left").withColumn("floor", F.coalesce("floor", no_floor))
-        later = later.withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(span["last"]))))
-        later = lookup(later, blocks.groupBy("block").agg(F.max("length").alias("longest")), ["block"], weight=F.lit(1))
-        reachable = F.col("length") * F.col("longest") * (1 + _SLACK) >= F.col("floor")
-        found = found.unionByName(searched(later.where(reachable), F.col("block") > 0))
-
-    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    waves = ceil(asked["count"] / (query_rows or max(WAVE_BYTES // (8 * width + 64), 1))) or 1
+    number = F.pmod(F.xxhash64("key"), F.lit(waves))
+    found = (_search_wave(queries.where(number == wave), blocks, span["last"] or 0, search) for wave in range(waves))
+    score = F.when(F.col("score") > _NO_FLOOR, F.col("score")).otherwise(F.raise_error(_OVERFLOW))
+    return reduce(DataFrame.union, found).select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def run_top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
