@@ -7,6 +7,7 @@ import duckdb
 import numpy as np
 import pytest
 import xxhash
+from pyspark.errors import PySparkException
 
 from tests.llm.corpus import (
     as_tuples,
@@ -135,6 +136,22 @@ def test_recall_just_above_the_threshold(spark):
     assert sum(links[4 * pair + 2] for pair in range(500)) >= 498
 
 
+def test_a_crowd_of_near_copies_is_compared_once_and_not_in_every_table(spark, monkeypatch):
+    shipped, compare = [], embedding_dedup._compare
+
+    def spying(tiles, *arguments):
+        shipped.append(tiles.count())
+        return compare(tiles, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "_compare", spying)
+    chance = np.random.default_rng(8)
+    matrix = chance.standard_normal(64) + chance.normal(0, 0.12, (500, 64))
+    directions = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    groups = embedding_dedup.embedding_groups(embeddings(spark, [(*row, 0) for row in enumerate(matrix.tolist())]))
+    links = dict(groups.select("vec_id", "n_links").collect())
+    assert links == dict(enumerate((directions @ directions.T >= 0.98).sum(axis=1) - 1)) and shipped == [500]
+
+
 def test_no_embeddings(spark):
     assert embedding_dedup.embedding_groups(embeddings(spark, [])).count() == 0
 
@@ -167,9 +184,38 @@ def test_fewer_candidates_than_asked_for(spark):
 
 
 def test_quantizing_floors_and_rejects(spark):
-    rows = [(0, [0.999, -0.001], 0), (1, [NAN], 0), (2, [None], 0), (3, None, 0), (4, [1e30], 0), (5, [-INFINITY], 0)]
+    rows = [(0, [0.999, -0.001], 0), (1, [NAN], 0), (2, [None], 0), (3, None, 0), (4, [-INFINITY], 0), (5, [2e7], 0)]
     table = embeddings(spark, rows)
-    assert [row[0] for row in table.select(top_k.quantized(table.embedding)).collect()] == [[255, -1], *[None] * 5]
+    whole = [row[0] for row in table.select(top_k.quantized(table.embedding)).collect()]
+    assert whole == [[255, -1], *[None] * 4, [5_120_000_000]]
+    huge = embeddings(spark, [(0, [1e30], 0)])
+    with pytest.raises(PySparkException, match="64 bits"):
+        huge.select(top_k.quantized(huge.embedding)).collect()
+
+
+def test_very_long_vectors_are_scored_exactly_and_only_a_true_overflow_fails(spark):
+    candidates = [(1, [256, 0]), (2, [5_120_000_000, 0]), (3, [2**54 + 1, 0]), (4, [-(2**62), 0]), (5, [0, 2**62])]
+    assert search(spark, [(0, [256, 0])], candidates, k=3) == [
+        (0, 1, 3, 2**62 + 256),
+        (0, 2, 2, 256 * 5_120_000_000),
+        (0, 3, 1, 65_536),
+    ]
+    for component in (2**62, -(2**62)):
+        with pytest.raises(Exception, match="64 bits"):
+            search(spark, [(0, [256])], [(1, [component])])
+
+
+def test_no_wave_of_queries_shuffles_the_candidates(spark, monkeypatch):
+    plans, store = [], top_k.materialize
+
+    def spying(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows)
+
+    monkeypatch.setattr(top_k, "materialize", spying)
+    rows = [(id_, [id_, 1]) for id_ in range(60)]
+    assert len(search(spark, rows, rows, query_rows=12)) == 300 and len(plans) == 5
+    assert not any("Exchange" in plan.partition("MapInArrow")[2].partition("FileScan")[0] for plan in plans)
 
 
 def test_top_products_of_sample_data_match_the_statement(spark, medium_dir):

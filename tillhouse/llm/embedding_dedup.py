@@ -2,7 +2,10 @@
 
 Each table hashes a vector to the signs of its products with random hyperplanes, and vectors that share a bucket in any
 table are compared exactly. So no link is false, and one at the threshold is missed with a chance that the caller sets.
-Equal vectors are compared once, and a vector is shipped only to the buckets in which it is not alone.
+
+A group of near copies would meet again in every table. So each vector joins the *crowd* of the least vector that it
+shares a bucket with, and a crowd is compared within itself once. A vector is then shipped only to the buckets in which
+it meets another crowd. Equal vectors count as one throughout.
 """
 
 from collections.abc import Iterator
@@ -23,6 +26,7 @@ THRESHOLD = 0.98
 MISS_RATE = 1e-4
 
 _BUCKET = ["label", "table", "bucket"]
+_CROWDS = -1
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -52,24 +56,55 @@ def _with_buckets(vectors: DataFrame, width: int, bits: int, tables: int, seed:
     return vectors.withColumn("buckets", F.arrow_udf(buckets, "array<long>")("vector"))
 
 
+def _close_pairs(directions: np.ndarray, lefts: np.ndarray, rights: np.ndarray, threshold: float) -> np.ndarray:
+    ones, others = np.nonzero(directions[lefts] @ directions[rights].T >= threshold)
+    return np.stack([lefts[ones], rights[others]])
+
+
+def _sides(crowds: np.ndarray, lefts: np.ndarray, rights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Blocks of a tile that hold all its pairs, but for those within its largest crowd."""
+    names, sizes = np.unique(crowds[np.concatenate([lefts, rights])], return_counts=True)
+    within, beyond = crowds[lefts] == names[sizes.argmax()], crowds[rights] != names[sizes.argmax()]
+    return [(lefts[~within], rights), (lefts[within], rights[beyond])]
+
+
+def _cells(hashed: DataFrame) -> DataFrame:
+    """The members of every crowd, as a bucket of a table of its own, and of every bucket in which crowds meet."""
+    members, size = hashed.select("key", "label", F.posexplode("buckets").alias("table", "bucket")), F.col("cell_size")
+    accompanied = materialize(with_cell_sizes(members, _BUCKET, 1).dropna(subset="cell_size"))
+    weight = F.max(size).alias("weight")
+    leaders = accompanied.groupBy(_BUCKET).agg(F.min(F.xxhash64("key")).alias("leader"), weight)
+    led = lookup(accompanied, leaders, _BUCKET, weight=F.col("weight"))
+    crowds = materialize(led.groupBy("key", "label").agg(F.min("leader").alias("crowd")))
+
+    # A key has one member per table, so none is hot here.
+    placed = accompanied.join(crowds.drop("label"), "key")
+    mixed = placed.groupBy(_BUCKET).agg((F.min("crowd") < F.max("crowd")).alias("is_mixed"), weight).where("is_mixed")
+    meetings = lookup(placed, mixed, _BUCKET, weight=F.col("weight")).where("is_mixed").select(placed.columns)
+    at_home = crowds.withColumns({"table": F.lit(_CROWDS), "bucket": F.col("crowd")})
+    return meetings.unionByName(with_cell_sizes(at_home, _BUCKET, 1).dropna(subset="cell_size"))
+
+
 def _compare(tiles: DataFrame, width: int, tables: int, threshold: float) -> DataFrame:
     """For each linked member of a tile, the rows that it links with there, and a ``parent`` that keeps it connected."""
 
     def compare(batches: Batches) -> Batches:
         for batch, offsets in whole_groups(batches, [*_BUCKET, *TILE]):
             directions, buckets = _directions(batch["vector"], width), as_matrix(batch["buckets"], tables)
-            table, copies, block, low_block, high_block = (
-                batch[name].to_numpy() for name in ("table", "copies", "block", *TILE)
+            table, crowds, copies, block, low_block, high_block = (
+                batch[name].to_numpy() for name in ("table", "crowd", "copies", "block", *TILE)
             )
             forest, links = Forest(len(batch)), np.zeros(len(batch), np.int64)
             for low, high in zip(offsets, offsets[1:]):
-                rows = np.arange(low, high)
+                rows, is_crowd = np.arange(low, high), table[low] == _CROWDS
                 lefts, rights = rows[block[rows] == low_block[low]], rows[block[rows] == high_block[low]]
-                close = directions[lefts] @ directions[rights].T >= threshold
-                ones, others = np.nonzero(np.triu(close, 1) if low_block[low] == high_block[low] else close)
-                ones, others = lefts[ones], rights[others]
-                # A pair counts in the first table in which it shares a bucket.
-                for earlier in buckets.T[: table[low] if len(ones) else 0]:
+                sides = [(lefts, rights)] if is_crowd else _sides(crowds, lefts, rights)
+                ones, others = np.concatenate([_close_pairs(directions, *side, threshold) for side in sides], axis=1)
+                once = (ones < others) | (low_block[low] != high_block[low])
+                once &= is_crowd | (crowds[ones] != crowds[others])
+                ones, others = ones[once], others[once]
+                # A pair from two crowds counts in the first table in which it shares a bucket.
+                for earlier in buckets.T[: table[low] if len(ones) and not is_crowd else 0]:
                     new = earlier[ones] != earlier[others]
                     ones, others = ones[new], others[new]
                 np.add.at(links, ones, copies[others])
@@ -95,7 +130,7 @@ def embedding_groups(
     Every row gets ``vec_id``, its number of direct links ``n_links``, the least id that they lead to as
     ``component_id``, and whether that is its own as ``kept``. A row links with nothing if its label is null, or if its
     vector is null, zero or not finite. Shorter vectors are padded with zeros. Repeated rows link with each other. A
-    null id is never the least, unless its group has no other. Other columns are ignored.
+    null id is never the least, unless its group has no other. Other columns are ignored. No rows give none.
     """
     if not 0 < threshold < 1 or not 0 < miss_rate < 1:
         raise ValueError("threshold and miss_rate must lie between 0 and 1")
@@ -113,10 +148,7 @@ def embedding_groups(
     width, (bits, tables) = measured["width"] or 1, table_shape(measured["count"], threshold, miss_rate)
     hashed = materialize(_with_buckets(distinct, width, bits, tables, seed))
 
-    members = hashed.select("key", "label", F.posexplode("buckets").alias("table", "bucket"))
-    accompanied = with_cell_sizes(members, _BUCKET, 1).dropna(subset="cell_size")
-    # A key has one member per table, so none is hot here.
-    loaded = accompanied.join(hashed.select("key", "vector", "buckets", "copies"), "key")
+    loaded = _cells(hashed).join(hashed.select("key", "vector", "buckets", "copies"), "key")
     found = materialize(_compare(in_tiles(loaded, _BUCKET, "key", block_rows), width, tables, threshold))
 
     links = found.groupBy("key").agg(F.sum("links").alias("links"))
