@@ -67,6 +67,68 @@ def test_without_labels_nothing_is_dropped(spark, rows):
         assert [row.score for row in scores.collect()] == [score] * len(rows)
 
 
+def test_labels_that_are_all_bad_do_not_empty_the_corpus(spark):
+    rows, texts = documents(spark, [(1, "fine")]), pa.array(["one", "two"])
+    with pytest.raises(ValueError, match="both classes"):
+        quality.keep_good(rows, quality.fit_on_texts(texts, np.zeros(2)))
+    with pytest.raises(ValueError, match="both classes"):
+        toxicity.drop_toxic(rows, toxicity.fit_on_texts(texts, np.ones(2)))
+    assert quality.keep_good(rows, quality.fit_on_texts(texts, np.ones(2))).count() == 1
+
+
+def test_a_score_exactly_at_the_threshold_counts_as_reaching_it(spark):
+    features = ngrams.Features.common_in(pa.array(["word"]), ngrams.word_grams, 1)
+    model, rows = ngrams.LinearModel(features, -np.ones(len(features.hashes)), 0.0), documents(spark, [(1, "")])
+    assert classifying.predictions(rows, model, 0.5).first()[2:] == (0.5, 1)
+    assert (quality.keep_good(rows, model, 0.5).count(), toxicity.drop_toxic(rows, model, 0.5).count()) == (1, 0)
+
+
+def dense(indicators: ngrams.Indicators) -> np.ndarray:
+    matrix = np.zeros((indicators.height, indicators.width))
+    matrix[indicators.rows, indicators.features] = 1
+    return matrix
+
+
+def noisy_examples(height: int = 60, seed: int = 0) -> tuple[ngrams.Indicators, np.ndarray]:
+    chance = np.random.default_rng(seed)
+    matrix = chance.random((height, 6)) < 0.4
+    labels = matrix @ [3, 2, -2, -3, 0, 0] + chance.normal(0, 1.5, height) > 0
+    return ngrams.Indicators(*np.nonzero(matrix), *matrix.shape), labels.astype(float)
+
+
+def test_the_hinge_model_is_that_of_plain_projected_gradient_descent(monkeypatch):
+    monkeypatch.setattr(quality, "_BIAS_FEATURE", 1.0)
+    (indicators, labels), everything = noisy_examples(), np.ones(60, bool)
+    ratios = quality.log_count_ratios(indicators, labels, everything)
+    signed = (2 * labels - 1)[:, None] * np.column_stack([dense(indicators) * ratios, np.ones(60)])
+    duals, step = np.zeros(60), 1 / np.linalg.norm(signed, 2) ** 2
+    for _ in range(20_000):
+        duals = np.clip(duals - step * (signed @ (duals @ signed) - 1), 0, 1)
+    weights, bias = quality.fit_hinge(indicators, labels, everything, cost=1)
+    assert [*weights, bias] == pytest.approx(duals @ signed * [*ratios, 1], abs=0.08)
+
+
+def test_the_paired_model_is_that_of_plain_proximal_gradient_descent():
+    (indicators, labels), (before, _), (after, _) = noisy_examples(), noisy_examples(3, 1), noisy_examples(3, 2)
+    matrix, gaps, prices = dense(indicators), dense(before) - dense(after), np.full(6, 0.5)
+    plain, plain_bias, step = np.zeros(6), 0.0, 0.01
+    for _ in range(20_000):
+        errors = ngrams.logistic(matrix @ plain + plain_bias) - labels
+        moved = plain - step * (errors @ matrix + 2 * gaps.T @ gaps @ plain + toxicity._RIDGE * plain)
+        plain, plain_bias = np.sign(moved) * np.maximum(abs(moved) - step * prices, 0), plain_bias - step * errors.sum()
+    weights, bias = toxicity._fit_paired(indicators, labels, before, after, prices, pairing=2)
+    assert [*weights, bias] == pytest.approx([*plain, plain_bias], abs=0.03)
+
+
+def test_a_solver_that_runs_out_of_rounds_says_so(monkeypatch, caplog):
+    indicators, labels = noisy_examples()
+    monkeypatch.setattr(quality, "_EPOCHS", 1)
+    monkeypatch.setattr(toxicity, "_ROUNDS", 1)
+    quality.fit_hinge(indicators, labels, np.ones(60, bool), cost=1)
+    toxicity._fit_paired(indicators, labels, indicators, indicators, np.ones(6), pairing=1)
+    assert caplog.text.count("has not converged") == 2
+
+
 def test_dual_descent_reaches_the_margin():
     texts = pa.array([f"{prose(seed, 12)} {'good' if seed % 3 else 'bad'}" for seed in range(90)])
     labels = (np.arange(90) % 3 > 0).astype(float)
@@ -153,6 +215,40 @@ def test_trees_carry_the_rules_over_to_unseen_hosts(spark):
     assert not any(word in result._jdf.queryExecution().executedPlan().toString() for word in ("Python", "Arrow"))
 
 
+def test_trees_learn_from_labelled_urls_and_a_blocking_rule_wins_a_tie(spark):
+    def url(number: int) -> str:
+        return f"https://site{number}.test/{('garden', 'casino', 'travel', 'pirate')[number % 4]}/{number}"
+
+    labels = spark.createDataFrame([(url(at), at % 2 == 1) for at in range(100, 400)], "url string, blocked boolean")
+    rules = [url_filter.Rule("allow", "a.test", "/x"), url_filter.Rule("block", "test", "/xyz")]
+    urls = [*map(url, range(400, 441)), "http://a.test/xyz"]
+    result = url_filter.judge_urls(pages(spark, urls), rules, trees=3, labels=labels).orderBy("page_id").collect()
+    assert [row.verdict for row in result] == ["allow", "block"] * 21 and result[-1].rule == "test/xyz"
+
+
+def test_trees_beat_the_majority_on_held_out_sample_urls(spark):
+    verdicts = url_filter.run_url_verdicts(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    accuracy = url_filter.held_out_accuracy(verdicts).first()
+    assert accuracy.urls > 100 and accuracy.trees > max(0.9, accuracy.majority + 0.1), accuracy
+
+
+def test_boosted_stumps_are_those_of_an_exhaustive_search(spark):
+    chance = np.random.default_rng(1)
+    matrix = chance.integers(0, 8, (300, 2))
+    labels = matrix @ [1, -0.7] + chance.normal(0, 1, 300) > 1
+    margins = np.full(300, np.log((labels.sum() + 1) / ((~labels).sum() + 1)))
+    for _ in range(3):
+        chances = ngrams.logistic(margins)
+        slopes, curvatures = chances - labels, chances * (1 - chances)
+        cuts = [(column <= limit, column > limit) for column in matrix.T for limit in range(7)]
+        best = max(cuts, key=lambda sides: sum(slopes[own].sum() ** 2 / (curvatures[own].sum() + 1) for own in sides))
+        for own in best:
+            margins[own] -= 0.5 * slopes[own].sum() / (curvatures[own].sum() + 1)
+    rows = spark.createDataFrame(list(zip(*matrix.T.tolist(), labels.tolist())), "a int, b int, y boolean")
+    model = boosting.fit_boosted_trees(rows, ["a", "b"], F.col("y"), trees=3, depth=1)
+    assert [row[0] for row in rows.select(model.probability()).collect()] == pytest.approx(ngrams.logistic(margins))
+
+
 def test_boosting_learns_an_interaction(spark):
     rows = spark.range(2000).selectExpr("int(id % 10) AS a", "int(id % 7) AS b").selectExpr(
         "*", "a > 5 AND b < 3 OR a = 0 AS y"

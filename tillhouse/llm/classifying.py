@@ -1,5 +1,6 @@
 """What the text classifiers share: the held-out fold, a bounded training sample, and scoring at scale."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.ngrams import LinearModel
+from tillhouse.llm.ngrams import LinearModel, logistic
 from tillhouse.llm.tables import doc_id, whole_text
 
 FOLDS = 5
@@ -59,7 +60,18 @@ def score(model: LinearModel) -> Column:
     return F.arrow_udf(scores, "double")(whole_text())
 
 
+def filtered(documents: DataFrame, model: LinearModel, passes: Callable[[Column | float], Column | bool]) -> DataFrame:
+    """The rows whose score ``passes``. A model that rejects all alike, as after labels of one class, is refused."""
+    if not len(model.weights) and not passes(logistic(model.bias)):
+        raise ValueError("the model rejects every text alike; label examples of both classes")
+    return documents.where(passes(score(model)))
+
+
 def predictions(documents: DataFrame, model: LinearModel, threshold: float) -> DataFrame:
-    """For every row, ``doc_id``, ``held_out``, ``score``, and 1 as ``predicted`` if that reaches the threshold."""
+    """For every row, ``doc_id``, ``held_out``, ``score``, and 1 as ``predicted`` if that reaches the threshold.
+
+    Texts of any length are scored whole, and null text as empty. Repeated rows stay repeated and score alike, ids may
+    be null, other columns are ignored, and an empty table gives no rows.
+    """
     scored = documents.select("doc_id", is_held_out().alias("held_out"), score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

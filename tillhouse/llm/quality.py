@@ -5,14 +5,18 @@ model is fitted by dual coordinate descent (Hsieh et al., 2008). Its margins are
 logistic curve, fitted on margins of documents that the model had not seen.
 """
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.llm.classifying import SampleBound, predictions, score, training_sample
+from tillhouse.llm.classifying import SampleBound, filtered, predictions, training_sample
 from tillhouse.llm.ngrams import Features, Indicators, LinearModel, logistic, style_grams
 from tillhouse.llm.tables import read_documents, read_labels
 
+log = logging.getLogger(__name__)
+
 THRESHOLD = 0.3
 
 _MIN_TEXTS = 3
@@ -54,6 +58,8 @@ def fit_hinge(indicators: Indicators, labels: np.ndarray, used: np.ndarray, cost
                 duals[row] += step
                 weights[features] += step * signs[row] * squares[features]
                 bias += step * signs[row] * _BIAS_FEATURE**2
+    else:
+        log.warning("the quality model has not converged in %d epochs; %d examples still move", _EPOCHS, movable.sum())
     return weights, bias
 
 
@@ -93,7 +99,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, bound: SampleBound = Sa
 
 def keep_good(documents: DataFrame, model: LinearModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows whose text scores at least ``threshold``, unchanged. Null text is scored as empty, and repeats alike."""
-    return documents.where(score(model) >= threshold)
+    return filtered(documents, model, lambda score: score >= threshold)
 
 
 def run_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

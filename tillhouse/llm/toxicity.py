@@ -5,6 +5,7 @@ identity term is paired with copies that name another group, and the squared dif
 loss. That is counterfactual logit pairing (Garg et al., 2019), applied to a sparse logistic regression on n-grams.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 from functools import cache
@@ -15,10 +16,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.llm.classifying import SampleBound, predictions, score, training_sample
+from tillhouse.llm.classifying import SampleBound, filtered, predictions, training_sample
 from tillhouse.llm.ngrams import Features, Indicators, LinearModel, logistic, stem_grams
 from tillhouse.llm.tables import read_documents, read_labels
 
+log = logging.getLogger(__name__)
+
 THRESHOLD = 0.5
 
 # Names of groups. A term is swapped for others of its own line, which fit the same place in a sentence.
@@ -110,6 +113,8 @@ def _fit_paired(
             chances = logistic(logits)
             step = min(max((labels - chances).sum() / (chances @ (1 - chances) + _RIDGE), -1), 1)
             bias, logits = bias + step, logits + step
+    else:
+        log.warning("the toxicity model has not converged in %d rounds; a slope of %.3g is left", _ROUNDS, pull.max())
     return weights, bias
 
 
@@ -145,7 +150,7 @@ def fit_toxicity(
 
 def drop_toxic(documents: DataFrame, model: LinearModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows whose text scores below ``threshold``, unchanged. Null text is scored as empty, and repeats alike."""
-    return documents.where(score(model) < threshold)
+    return filtered(documents, model, lambda score: score < threshold)
 
 
 def run_toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Allow or block URLs: by a rule where one fits, and elsewhere by boosted trees on how the URL is written.
 
-The URLs that the rules decide are the labelled examples. Everything here is a DataFrame operation, training included.
+The trees learn from any labelled URLs that are given, and from those that the rules decide. A fifth of the URLs is held
+out. The block rates of a URL's suffixes and first path segment leave out its own fifth, so no feature gives away a
+label. Everything here is a DataFrame operation, training included.
 """
 
 from collections.abc import Sequence
@@ -17,7 +19,12 @@ from tillhouse.sources.scratch import materialize_and_measure
 ALLOW, BLOCK = "allow", "block"
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_SUFFIXES = {"host_suffix": ("host", r"\.([^.:]*+)(?::\d*+)?\z"), "path_suffix": ("path", r"\.([^./]*+)\z")}
+_AFFIXES = {
+    "host_suffix": ("host", r"\.([^.:]*+)(?::\d*+)?\z"),
+    "path_suffix": ("path", r"\.([^./]*+)\z"),
+    "first_segment": ("path", r"\A/([^/]*+)"),
+}
+_FOLDS = 5
 _PRIOR_ROWS = 10
 _STEPS = 32
 
@@ -97,41 +104,70 @@ def lexical_features() -> dict[str, Column]:
     }
 
 
-def _with_suffix_statistics(rows: DataFrame, suffix: str, urls: int, block_rate: float) -> DataFrame:
-    """Add how rare each row's suffix is among all URLs, and its smoothed share of blocked ones among the labelled."""
-    blocked = (F.count_if("blocked") + _PRIOR_ROWS * block_rate) / (F.count("blocked") + _PRIOR_ROWS)
-    statistics = rows.groupBy(suffix).agg(
+def _with_statistics(rows: DataFrame, examples: DataFrame, affix: str, urls: int, block_rate: float) -> DataFrame:
+    """Add how rare each row's affix is among all URLs, and its smoothed share of blocked ones in the other folds."""
+
+    def rate_without(fold: int) -> Column:
+        label = F.when(F.col("fold") != fold, F.col("learned"))
+        return _stepped((F.count_if(label) + _PRIOR_ROWS * block_rate) / (F.count(label) + _PRIOR_ROWS))
+
+    statistics = examples.groupBy(affix).agg(
         F.count("*").alias("urls"),
-        _graded(urls / F.count("*")).alias(f"{suffix}_rarity"),
-        _stepped(blocked).alias(f"{suffix}_blocked"),
+        _graded(urls / F.count("*")).alias(f"{affix}_rarity"),
+        F.array(*map(rate_without, range(_FOLDS))).alias("rates"),
     )
-    return lookup(rows, statistics, [suffix], weight=F.col("urls")).drop("urls")
+    known = lookup(rows, statistics, [affix], weight=F.col("urls"))
+    return known.withColumn(f"{affix}_blocked", F.col("rates")[F.col("fold")]).drop("urls", "rates")
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, trees: int = 10, depth: int = 3) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[Rule] = RULES, trees: int = 10, depth: int = 3, labels: DataFrame | None = None
+) -> DataFrame:
     """For every row: ``page_id``, ``host``, ``path``, the longest ``rule`` that fits, ``verdict`` and ``block_score``.
 
+    ``labels`` has a ``url`` and whether it is ``blocked``; they only teach the trees, and null ones are ignored. The
+    trees have not learned from the URLs that are ``held_out``.
+
     Of equally long rules a blocking one wins. Where none fits, a score above one half blocks, so with no labelled URL
-    at all everything is allowed. A null URL, or one without ``://``, has an empty host and path. Repeated rows stay
-    repeated and get the same verdict, ids may be null, and other columns are ignored.
+    at all everything is allowed. A null URL, or one without ``://``, has an empty host and path, and one of any length
+    is judged whole. Repeated rows stay repeated and get the same verdict, ids may be null, other columns are ignored,
+    and an empty table gives no rows.
     """
-    url, lexical = F.coalesce("url", F.lit("")), lexical_features()
-    suffixes = {name: F.lower(F.regexp_extract(part, pattern, 1)) for name, (part, pattern) in _SUFFIXES.items()}
-    parsed = pages.select("page_id", url.alias("url")).withColumns(url_parts(F.col("url")))
-    described = parsed.withColumns({"fit": _longest_rule(rules), **lexical, **suffixes})
-    rows, totals = materialize_and_measure(
-        described.select("page_id", "host", "path", "fit.*", *lexical, *suffixes),
+    urls = pages.select("page_id", "url", F.lit(None).cast("boolean").alias("given"))
+    if labels is not None:
+        given = labels.select("url", F.col("blocked").cast("boolean").alias("given")).dropna()
+        urls = urls.unionByName(given, allowMissingColumns=True)
+    lexical, fold = lexical_features(), F.pmod(F.xxhash64("url"), F.lit(_FOLDS)).cast("int")
+    affixes = {name: F.lower(F.regexp_extract(part, pattern, 1)) for name, (part, pattern) in _AFFIXES.items()}
+    parsed = urls.fillna("", "url").withColumns(url_parts(F.col("url")))
+    described = parsed.withColumns({"fit": _longest_rule(rules), "fold": fold, **lexical, **affixes})
+    learned = F.when(F.col("fold") > 0, F.coalesce("given", "fit.blocked")).alias("learned")
+    examples, totals = materialize_and_measure(
+        described.select("page_id", "host", "path", "fit.*", "given", "fold", learned, *lexical, *affixes),
         urls=F.count("*"),
-        block_rate=F.avg(F.col("blocked").cast("int")),
+        block_rate=F.avg(F.col("learned").cast("int")),
+    )
+    rows = examples
+    for affix in affixes:
+        rows = _with_statistics(rows, examples, affix, totals["urls"], totals["block_rate"] or 0.0)
+
+    features = [*lexical, *(f"{affix}_{statistic}" for affix in affixes for statistic in ("rarity", "blocked"))]
+    model = fit_boosted_trees(rows, features, F.col("learned"), trees, depth)
+    verdict = F.when(F.coalesce("blocked", F.col("block_score") > 0.5), BLOCK).otherwise(ALLOW).alias("verdict")
+    scored = rows.where(F.col("given").isNull()).withColumn("block_score", model.probability())
+    held_out = (F.col("fold") == 0).alias("held_out")
+    return scored.select("page_id", "host", "path", "rule", verdict, "block_score", held_out)
+
+
+def held_out_accuracy(verdicts: DataFrame) -> DataFrame:
+    """Over the held-out ``urls`` that a rule decides: how often the ``trees`` and the ``majority`` are right."""
+    is_blocked = F.col("verdict") == BLOCK
+    blocked_share = F.avg(is_blocked.cast("int"))
+    return verdicts.where(F.col("held_out") & F.col("rule").isNotNull()).agg(
+        F.count("*").alias("urls"),
+        F.avg(((F.col("block_score") > 0.5) == is_blocked).cast("int")).alias("trees"),
+        F.greatest(blocked_share, 1 - blocked_share).alias("majority"),
     )
-    for suffix in suffixes:
-        rows = _with_suffix_statistics(rows, suffix, totals["urls"], totals["block_rate"] or 0.0)
-
-    features = [*lexical, *(f"{suffix}_{statistic}" for suffix in suffixes for statistic in ("rarity", "blocked"))]
-    model = fit_boosted_trees(rows, features, F.col("blocked"), trees, depth)
-    verdict = F.when(F.coalesce("blocked", F.col("block_score") > 0.5), BLOCK).otherwise(ALLOW)
-    scored = rows.withColumn("block_score", model.probability())
-    return scored.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "block_score")
 
 
 def run_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
