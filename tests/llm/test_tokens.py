@@ -143,6 +143,22 @@ def test_the_permutation_is_one_to_one_and_invertible(size):
     assert sorted(slots) == numbers.tolist() == permutation.backward(slots).tolist()
 
 
+def test_slots_are_those_of_a_feistel_network_written_out_plainly():
+    def scrambled(value: int) -> int:
+        value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+        return value ^ value >> 31
+
+    def slot(number: int) -> int:
+        left, right = divmod(number, 32)
+        for step in range(8):
+            key = int.from_bytes(hashlib.blake2b(f"{step}:key".encode(), digest_size=8).digest(), "little")
+            left, right = right, left ^ scrambled(right ^ key) % 32
+        return number if (number := 32 * right + left) < 300 else slot(number)
+
+    assert shards.Permutation(300, "key").forward(np.arange(300)).tolist() == list(map(slot, range(300)))
+
+
 def test_keys_give_unrelated_orders():
     numbers = np.arange(10_000)
     orders = [numbers, *(shards.Permutation(len(numbers), key).forward(numbers) for key in "ab")]
@@ -162,8 +178,12 @@ def test_shards_hold_the_corpus_in_permuted_order(spark, vocabulary, tokenizer,
         row.sequence for row in index
     ] == shards.Permutation(len(stored), "key").backward(np.arange(len(stored))).tolist()
     assert [row.ids_crc32 for row in index] == [zlib.crc32(ids) for ids in stored]
-    restored = [id_ for row in sorted(index, key=lambda row: row.sequence) for id_ in stored[row.slot][: row.n_tokens]]
-    assert restored == [id_ for _, text in rows for id_ in (*ids_of(tokenizer, text), 0)]
+    restored = [(row.sequence, packed(stored[row.slot][: row.n_tokens].tolist())) for row in index]
+    pieces = packing.cut_documents(documents(spark, rows), vocabulary, 64)
+    assert in_order(restored) == as_tuples(packing.assemble(packing.pack(pieces, 64)).select("sequence_id", "ids"))
+    assert not any(stored[row.slot][row.n_tokens :].any() for row in index)
+    tokens = Counter(id_ for row in index for id_ in stored[row.slot][: row.n_tokens].tolist())
+    assert tokens == Counter(id_ for _, text in rows for id_ in (*ids_of(tokenizer, text), 0))
     assert {id_ for row in index for id_ in row.doc_ids} == {id_ for id_, _ in rows}
 
     assert (index[250].shard, index[250].byte_offset) == (2, 50 * 128)
@@ -178,7 +198,7 @@ def test_writing_a_range_again_changes_no_file(spark, vocabulary, monkeypatch, t
 
     def write_twice(*arguments):
         first = as_tuples(write(*arguments))
-        written.append({path: path.stat().st_mtime_ns for path in tmp_path.iterdir()})
+        written.append({path: path.stat().st_mtime_ns for path in tmp_path.glob("shard-*")})
         again = write(*arguments)
         assert as_tuples(again) == first
         return again
@@ -188,6 +208,29 @@ def test_writing_a_range_again_changes_no_file(spark, vocabulary, monkeypatch, t
     assert len(written[0]) > 1 and written[0] == {path: path.stat().st_mtime_ns for path in tmp_path.glob("shard-*")}
 
 
+def test_a_stopped_write_is_resumed_from_other_partitions_to_the_same_files(spark, vocabulary, monkeypatch, tmp_path):
+    docs = documents(spark, [*odd_documents(), *((id_, prose(id_, 9)) for id_ in range(300))])
+    write = shards._write_shards
+
+    def written(name: str, partitions: int, key: str = "key") -> dict[str, bytes]:
+        folder = tmp_path / name
+        shards.write_training_order(docs.repartition(partitions), vocabulary, str(folder), key, 512, 32, waves=2)
+        return {path.name: path.read_bytes() for path in folder.glob("shard-*")}
+
+    def stop_after_one_wave(*arguments):
+        write(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(shards, "_write_shards", stop_after_one_wave)
+        written("stopped", 3)
+    finished = {path: path.stat().st_mtime_ns for path in (tmp_path / "stopped").glob("shard-*")}
+    with pytest.raises(FileExistsError):
+        written("stopped", 3, "another key")
+    assert written("stopped", 16) == written("whole", 1)
+    assert finished and all(path.stat().st_mtime_ns == time for path, time in finished.items())
+
+
 def test_no_documents_give_no_shards(spark, vocabulary, tmp_path):
     assert shards.write_training_order(documents(spark, []), vocabulary, str(tmp_path), "key").count() == 0
     assert not list(shards.read_training_order(str(tmp_path)))

@@ -9,7 +9,9 @@ from its rank among those of its length. The packing is as tight as if one machi
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,11 +19,13 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import small_batches
 from tillhouse.llm.bpe import ID, Vocabulary
 from tillhouse.llm.tables import boxed, doc_id, read_documents, whole_text
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, materialize_and_measure
 
 CAPACITY = 2048
 END_ID = 0
 
+_RANKED_PER_TASK = 100_000
+
 
 class Placement(NamedTuple):
     """``count`` pieces of one length, from a rank on, go ``per_sequence`` at a time into consecutive sequences."""
@@ -83,29 +87,29 @@ class Plan:
 
 
 def cut_documents(
-    documents: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY, end_id: int = END_ID
+    documents: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY, end_id: int = END_ID, id_type: np.dtype = ID
 ) -> DataFrame:
     """Encode each document, add ``end_id``, and cut it into full pieces after a first one that may be shorter.
 
-    The columns are ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``. Null or empty text gives the end id
-    alone. Repeated rows stay repeated, ids may be null, and other columns are ignored.
+    The columns are ``doc_id``, ``piece``, ``start``, ``length``, ``ids``, and ``ids_crc32`` over the ids at 32 bits.
+    Null or empty text gives the end id alone. Repeated rows stay repeated, ids may be null, other columns are ignored,
+    and no rows give none.
     """
-    end = end_id.to_bytes(ID.itemsize, "little")
-    types = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
+    numbers = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64()}
+    types = numbers | {"ids": pa.binary(), "ids_crc32": pa.int64()}
 
     def pieces_of(id_: int | None, text: str) -> Iterator[tuple]:
-        ids = vocabulary.encode(text).tobytes() + end
-        size = len(ids) // ID.itemsize
-        for piece, stop in enumerate(range((size - 1) % capacity + 1, size + 1, capacity)):
-            start = max(stop - capacity, 0)
-            yield id_, piece, start, stop - start, ids[start * ID.itemsize : stop * ID.itemsize]
+        ids = np.concatenate([vocabulary.encode(text), np.array([end_id], ID)], dtype=ID)
+        for piece, stop in enumerate(range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)):
+            own = ids[max(stop - capacity, 0) : stop]
+            yield id_, piece, stop - len(own), len(own), own.astype(id_type, copy=False).tobytes(), crc32(own)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             rows = [row for document in zip(*batch.to_pydict().values()) for row in pieces_of(*document)]
             yield pa.record_batch(list(zip(*rows)), pa.schema(types))
 
-    schema = "doc_id long, piece int, start long, length long, ids binary"
+    schema = "doc_id long, piece int, start long, length long, ids binary, ids_crc32 long"
     return documents.select(doc_id(), whole_text()).mapInArrow(cut, schema)
 
 
@@ -114,12 +118,18 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Sequences are numbered from 0, and each is filled from offset 0 without gaps. Pieces of equal length, repeated rows
     among them, each get a place of their own. A length that is null or not from 1 to ``capacity`` gets null for both.
+    Such pieces are ranked by a hash of ``doc_id`` and ``piece``, and then by ``ids_crc32``, as far as they have those
+    columns. So their places do not depend on how the input is partitioned.
     """
     spark = pieces.sparkSession
     length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))
-    # Ranks count within the task that stored a piece, so no length has to be sorted in one place however common it is.
-    part, place = F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place")
-    stored = materialize(pieces.select(length.alias("length"), part, place, boxed(pieces)))
+    names = [name for name in ("doc_id", "piece") if name in pieces.columns] or [F.monotonically_increasing_id()]
+    place = F.struct(F.xxhash64(*names).alias("hash"), *{"ids_crc32"}.intersection(pieces.columns)).alias("place")
+    keyed = pieces.select(length.alias("length"), place, boxed(pieces))
+    stored, measured = materialize_and_measure(keyed, count=F.count("*"))
+    # Ranks count within ranges of the hash, so no length has to be sorted in one place however common it is.
+    range_bits = max((measured["count"] // _RANKED_PER_TASK).bit_length(), 5)
+    stored = stored.withColumn("part", F.shiftright("place.hash", 64 - range_bits))
     counts = materialize(stored.groupBy("length", "part").count())
     plan = Plan(dict(counts.dropna().groupBy("length").agg(F.sum("count")).collect()), capacity)
     schema = pa.schema(dict.fromkeys(Placement._fields, pa.int64()))
@@ -129,7 +139,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
     in_part = F.row_number().over(Window.partitionBy("length", "part").orderBy("place")) - 1
     ranked = stored.withColumn("in_part", in_part).join(
-        counts.select("length", "part", earlier.alias("earlier")), ["length", "part"], "left"
+        counts.select("length", "part", earlier.alias("earlier")).hint("merge"), ["length", "part"], "left"
     )
     step = F.col("earlier") + F.col("in_part") - F.col("first_rank")
     # The plan's size depends on the capacity alone.
@@ -153,8 +163,7 @@ def assemble(packed: DataFrame) -> DataFrame:
 
 def packing_layout(documents: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY) -> DataFrame:
     """Where every piece of the documents goes, with a checksum of its ids in place of the ids."""
-    pieces = cut_documents(documents, vocabulary, capacity)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    return pack(cut_documents(documents, vocabulary, capacity).drop("ids"), capacity)
 
 
 def run_packed_sequences(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:

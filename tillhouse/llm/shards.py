@@ -1,8 +1,8 @@
 """Write token ids to binary shards in the order in which training will read them.
 
-A keyed Feistel permutation gives each sequence its slot, so the order is a true shuffle that needs no table and no
-global sort, and can be inverted. Each range of slots is one shard of fixed-size records. A reader goes through the
-shards front to back, and resumes at any slot by a seek.
+The documents are packed into sequences, and a keyed Feistel permutation gives each sequence its slot. So the order is a
+true shuffle that needs no table and no global sort, and can be inverted. Each range of slots is one shard of fixed-size
+records. A reader goes through the shards front to back, and resumes at any slot by a seek.
 """
 
 import json
@@ -11,8 +11,9 @@ from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import reduce
 from hashlib import blake2b
-from itertools import accumulate, groupby
+from itertools import groupby
 from uuid import uuid4
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +21,18 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import as_bytes, mixed, small_batches
+from tillhouse.llm.arrays import as_bytes, mixed, small_batches, whole_groups
 from tillhouse.llm.bpe import Vocabulary
-from tillhouse.llm.tables import doc_id, read_documents, releasing_shuffles, whole_text
+from tillhouse.llm.packing import cut_documents, pack
+from tillhouse.llm.tables import read_documents, releasing_shuffles
+from tillhouse.operators.joins import LookupTable
 from tillhouse.sources import folders
-from tillhouse.sources.scratch import materialize, scratch_folder
+from tillhouse.sources.scratch import materialize, materialize_and_measure, scratch_folder
 
 MANIFEST = "manifest.json"
 
+_INDEX = "slot long, shard long, byte_offset long, sequence long, n_tokens long, doc_ids array<long>, ids_crc32 long"
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -92,54 +97,57 @@ def _shard_name(shard: int) -> str:
     return f"shard-{shard:08d}.bin"
 
 
-def _sequences(documents: DataFrame, vocabulary: Vocabulary, length: int, id_type: str, end_id: int) -> DataFrame:
-    """Each task's documents end to end, cut into sequences that it numbers from 0. Its last is padded with end ids."""
-    types = {"place": pa.int64(), "n_tokens": pa.int64(), "doc_ids": pa.list_(pa.int64()), "ids": pa.binary()}
-
-    def cut(batches: Batches) -> Batches:
-        place, filled, owners, sequence = 0, 0, [], np.full(length, end_id, id_type)
-        for batch in small_batches(batches, "text"):
-            rows = []
-            for id_, text in zip(*batch.to_pydict().values()):
-                ids = np.append(vocabulary.encode(text), end_id)
-                while len(ids):
-                    taken, ids = ids[: length - filled], ids[length - filled :]
-                    sequence[filled : filled + len(taken)] = taken
-                    filled += len(taken)
-                    owners.append(id_)
-                    if filled == length:
-                        rows.append((place, filled, owners, sequence.tobytes()))
-                        place, filled, owners = place + 1, 0, []
-            if rows:
-                yield pa.record_batch(list(zip(*rows)), pa.schema(types))
-        if filled:
-            sequence[filled:] = end_id
-            yield pa.record_batch([[place], [filled], [owners], [sequence.tobytes()]], pa.schema(types))
-
-    schema = "place long, n_tokens long, doc_ids array<long>, ids binary"
-    return documents.select(doc_id(), whole_text()).mapInArrow(cut, schema).withColumn("part", F.spark_partition_id())
-
-
-def _write_shards(slotted: DataFrame, shards: range, folder: str) -> DataFrame:
-    """Write one range of shards, a task for each, and return their sequences without the ids."""
+def _sequences(pieces: Batches, layout: Layout, end_id: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """From pieces in the order of slot and offset, what is listed of their sequences, and their padded ids."""
+    for batch, bounds in whole_groups(small_batches(pieces, "ids"), ["slot"]):
+        sizes, firsts = np.add.reduceat(batch["length"].to_numpy(), bounds[:-1]), batch.take(bounds[:-1])
+        records = np.full((len(sizes), layout.sequence_length), end_id, layout.id_type)
+        records[np.arange(layout.sequence_length) < sizes[:, None]] = as_bytes(batch["ids"])[0].view(layout.id_type)
+        shards, places = np.divmod(firsts["slot"].to_numpy(), layout.shard_sequences)
+        listed = {
+            "slot": firsts["slot"],
+            "shard": shards,
+            "byte_offset": places * layout.stride,
+            "sequence": firsts["sequence_id"],
+            "n_tokens": sizes,
+            "doc_ids": pa.ListArray.from_arrays(bounds.astype(np.int32), batch["doc_id"]),
+            "ids_crc32": pa.array(map(crc32, records), pa.int64()),
+        }
+        yield pa.record_batch(listed), records
+
+
+def _write_shards(
+    pieces: DataFrame, places: DataFrame, shards: range, layout: Layout, end_id: int, folder: str
+) -> DataFrame:
+    """Write one range of shards, a task for each, and list their sequences."""
     uri = folders.arrow_uri(folder)
 
     def write(batches: Batches) -> Batches:
         system, root = FileSystem.from_uri(uri)
-        for shard, group in groupby(filter(len, batches), lambda batch: batch["shard"][0].as_py()):
-            # A shard appears whole or not at all, so a task that is run again leaves a finished one as it is.
+        for shard, group in groupby(_sequences(batches, layout, end_id), lambda some: some[0]["shard"][0].as_py()):
+            # A shard appears whole or not at all, so a task or a job that is run again leaves a finished one as it is.
             attempt, target = f"{root}/_attempt-{uuid4().hex}", f"{root}/{_shard_name(shard)}"
             is_new = system.get_file_info(target).type == FileType.NotFound
             with system.open_output_stream(attempt, compression=None) if is_new else pa.MockOutputStream() as file:
-                for batch in group:
-                    file.write(as_bytes(batch["ids"])[0])
-                    yield batch.drop_columns("ids")
+                for listed, records in group:
+                    file.write(records.tobytes())
+                    yield listed
             if is_new:
                 system.move(attempt, target)
 
-    wanted = slotted.where(F.col("shard").between(shards[0], shards[-1]))
-    dealt = wanted.repartitionById(len(shards), (F.col("shard") - shards[0]).cast("int")).sortWithinPartitions("slot")
-    return materialize(dealt.mapInArrow(write, slotted.drop("ids").schema))
+    task = (F.call_function("div", F.col("slot"), F.lit(layout.shard_sequences)) - shards[0]).cast("int")
+    own = LookupTable(places.where(task.between(0, len(shards) - 1)), ["number"], F.lit(1))
+    wanted = own.attach(pieces, sparse=True).where(F.col("slot").isNotNull())
+    dealt = wanted.repartitionById(len(shards), task).sortWithinPartitions("slot", "offset")
+    return materialize(dealt.mapInArrow(write, _INDEX))
+
+
+def _claim(spark: SparkSession, folder: str, *contents: object) -> None:
+    """Mark a folder as being filled with these contents. One that a stopped write has marked so is taken up again."""
+    mark = f"{folder}/_contents-{blake2b(repr(contents).encode(), digest_size=16).hexdigest()}"
+    if (present := folders.children(spark, folder)) and mark not in present:
+        raise FileExistsError(f"{folder} holds something other than the first shards of this corpus and key")
+    folders.make_folder(spark, mark)
 
 
 def write_training_order(
@@ -152,51 +160,49 @@ def write_training_order(
     end_id: int = 0,
     waves: int = 4,
 ) -> DataFrame:
-    """Write the documents as shuffled sequences to a new or empty ``folder``, and return where each sequence went.
+    """Write the documents as shuffled sequences to a ``folder``, and return where each sequence went.
 
-    Every document is followed by ``end_id``, which is all that a null or empty one gives. Repeated rows are written
-    again, ids may be null, and other columns are ignored. Without documents only the manifest is written. Ids take
-    two bytes if the vocabulary allows, else four. The same input partitions and ``key`` give the same files.
+    The sequences are those of ``packing``, padded with ``end_id``. That also follows every document, and is all that a
+    null or empty one gives. Repeated rows are written again, ids may be null, and other columns are ignored. Without
+    documents only the manifest is written. Ids take two bytes if the vocabulary allows, else four.
 
-    The shards are written in ``waves``, so the shuffle holds only that fraction of the corpus at a time.
+    The same documents and ``key`` give the same files, however they are partitioned. So the folder may be new, empty,
+    or left by a stopped write of the same, whose finished shards stay. The shards are written in ``waves``, and the
+    shuffle holds only that fraction of the corpus at a time.
     """
     spark = documents.sparkSession
     folder = folders.qualified(spark, folder)
-    if folders.children(spark, folder):
-        raise FileExistsError(f"{folder} is not empty")
-    folders.make_folder(spark, folder)
+    if folders.exists(spark, f"{folder}/{MANIFEST}"):
+        raise FileExistsError(f"{folder} is complete already")
 
     id_type = "<u2" if max(vocabulary.size - 1, end_id) < 1 << 16 else "<u4"
-    sequences = materialize(_sequences(documents, vocabulary, sequence_length, id_type, end_id), "zstd")
-    # One count per task of the encoding, as the scheduler itself holds.
-    counts = dict(sequences.groupBy("part").count().collect())
-    firsts = np.array([0, *accumulate(counts.get(part, 0) for part in range(max(counts, default=-1) + 1))])
-    layout = Layout(int(firsts[-1]), sequence_length, id_type, shard_sequences, key)
+    cut = cut_documents(documents, vocabulary, sequence_length, end_id, np.dtype(id_type))
+    pieces = materialize(cut.withColumn("number", F.monotonically_increasing_id()), "zstd")
+    packed, measured = materialize_and_measure(
+        pack(pieces.drop("ids"), sequence_length),
+        sequences=F.max("sequence_id") + 1,
+        digest=F.bit_xor(F.xxhash64("sequence_id", "offset", "ids_crc32")),
+    )
+    layout = Layout(measured["sequences"] or 0, sequence_length, id_type, shard_sequences, key)
     permutation = Permutation(layout.sequences, key)
+    _claim(spark, folder, layout, end_id, measured["digest"])
 
-    def place(parts: pa.Array, places: pa.Array) -> pa.Array:
-        numbers = firsts[parts.to_numpy()] + places.to_numpy()
-        return pa.StructArray.from_arrays([numbers, permutation.forward(numbers)], ["sequence", "slot"])
-
-    slot = F.col("placed.slot")
-    slotted = sequences.withColumn("placed", F.arrow_udf(place, "sequence long, slot long")("part", "place")).select(
-        slot,
-        F.call_function("div", slot, F.lit(shard_sequences)).alias("shard"),
-        (slot % shard_sequences * layout.stride).alias("byte_offset"),
-        "placed.sequence",
-        "n_tokens",
-        "doc_ids",
-        F.crc32("ids").alias("ids_crc32"),
-        "ids",
-    )
+    def slots(sequences: pa.Array) -> pa.Array:
+        return pa.array(permutation.forward(sequences.to_numpy()))
+
+    slot = F.arrow_udf(slots, "long")("sequence_id").alias("slot")
+    places = materialize(packed.select("number", "sequence_id", "offset", slot))
+    pieces = pieces.select("number", "doc_id", "length", "ids")
     shards, step = range(layout.shards), max(-(-layout.shards // waves), 1)
     with releasing_shuffles(spark):
-        written = [_write_shards(slotted, shards[low : low + step], folder) for low in shards[::step]]
+        written = [
+            _write_shards(pieces, places, shards[low : low + step], layout, end_id, folder) for low in shards[::step]
+        ]
 
     system, root = _locate(folder)
     with system.open_output_stream(f"{root}/{MANIFEST}") as file:
         file.write(json.dumps(asdict(layout)).encode())
-    return reduce(DataFrame.unionByName, written) if written else slotted.drop("ids")
+    return reduce(DataFrame.unionByName, written, spark.read.schema(_INDEX).parquet())
 
 
 def read_training_order(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
