@@ -24,14 +24,18 @@ from tillhouse.llm.arrays import as_bytes, slices, small_batches, whole_groups
 from tillhouse.llm.run_index import MAX_SYMBOLS, RunIndex
 from tillhouse.llm.tables import boxed, content_key, read_documents, releasing_shuffles, whole_text
 from tillhouse.operators.joins import LookupTable, lookup
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_made
 
 MIN_LENGTH = 400
 SHARD_BYTES = 1_000_000
+# A shorter repeat is still a passage if it has more than 50 words. At four bytes to a word, it is this long at least.
+PASSAGE_WORDS = 51
+PASSAGE_BYTES = 200
 
 _POSITIONS = 1 << 20
 _BLOCK = 1 << 16
 _BASE = 0x9E3779B97F4A7C15
+_SPANS = "array<struct<start: long, end: long>>"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -43,28 +47,8 @@ class Cutter:
     length: int
     choices: int
 
-    def count_anchors(self, batches: Batches) -> Batches:
-        for batch, _, pieces in self._pieces(batches):
-            keys = batch["key"].take(pieces["row"])
-            yield pa.record_batch({"key": keys, "anchor": pieces["anchor"], "places": pieces["places"]})
-
-    def extract(self, batches: Batches) -> Batches:
-        """The pieces with their bytes, except those whose anchor the text lists as ``lone``."""
-        for batch, data, pieces in self._pieces(batches):
-            shared = ~np.isin(pieces["anchor"], pc.list_flatten(batch["lone"]).to_numpy())
-            pieces = {name: values[shared] for name, values in pieces.items()}
-            contents = [data[low:high].tobytes() for low, high in zip(pieces["low"].tolist(), pieces["high"].tolist())]
-            yield pa.record_batch(
-                {
-                    "key": batch["key"].take(pieces["row"]),
-                    "offset": pieces["offset"],
-                    "anchor": pieces["anchor"],
-                    "piece": pa.array([blake2b(content, digest_size=16).digest() for content in contents], pa.binary()),
-                    "data": pa.array(contents, pa.binary()),
-                }
-            )
-
-    def _pieces(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, dict[str, np.ndarray]]]:
+    def cut(self, batches: Batches) -> Batches:
+        """The ``key``, ``offset`` and ``size`` of every piece, its ``anchor``, and its ``places`` of that."""
         size = _BLOCK + self.length
         powers, inverses = (np.cumprod(np.full(size, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
         for batch in small_batches(batches, "data"):
@@ -75,7 +59,11 @@ class Cutter:
                 changes, anchors = self._anchors(block, powers, inverses)
                 blocks.append(self._within_texts(changes + low, anchors, offsets))
             if blocks:
-                yield batch, data, {name: np.concatenate([block[name] for block in blocks]) for name in blocks[0]}
+                pieces = {name: np.concatenate([block[name] for block in blocks]) for name in blocks[0]}
+                rows = pieces.pop("row")
+                lows = offsets[rows] + pieces["offset"]
+                is_open = ~_lie_within(lows, lows + pieces["size"], batch["known"], offsets)
+                yield pa.record_batch({"key": batch["key"].take(rows), **pieces, "is_open": is_open})
 
     def _anchors(self, block: np.ndarray, powers: np.ndarray, inverses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The windows at which the anchor's place changes, then the number of windows; and the anchor from each on."""
@@ -106,26 +94,70 @@ class Cutter:
         firsts = limits[:-1]
         return {
             "row": rows[firsts],
+            "offset": (lows - offsets[rows])[firsts],
+            "size": highs[limits[1:] - 1] - lows[firsts],
             "anchor": anchors[firsts],
             "places": np.diff(limits),
-            "low": lows[firsts],
-            "high": highs[limits[1:] - 1],
-            "offset": (lows - offsets[rows])[firsts],
         }
 
 
-def _mark_matches(length: int, shard_bytes: int) -> Callable[[Batches], Batches]:
+def _lie_within(lows: np.ndarray, highs: np.ndarray, spans: pa.Array, offsets: np.ndarray) -> np.ndarray:
+    """Which ranges of some texts, given end to end, lie within one of their text's sorted ``spans``."""
+    bases, flat = np.repeat(offsets[:-1], pc.list_value_length(spans).to_numpy()), spans.flatten()
+    starts, ends = (np.concatenate([[0], bases + flat.field(name).to_numpy()]) for name in ("start", "end"))
+    return highs <= ends[np.searchsorted(starts, lows, "right") - 1]
+
+
+def _extract(batches: Batches) -> Batches:
+    """The ``wanted`` pieces of each text, with their bytes and a digest of those."""
+    for batch in small_batches(batches, "data"):
+        (data, offsets), wanted = as_bytes(batch["data"]), batch["wanted"].flatten()
+        rows = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["wanted"]).to_numpy())
+        lows, sizes = offsets[rows] + wanted.field("offset").to_numpy(), wanted.field("size").to_pylist()
+        contents = [data[low : low + size].tobytes() for low, size in zip(lows.tolist(), sizes)]
+        yield pa.record_batch(
+            {
+                **{name: batch[name].take(rows) for name in ("key", "origin")},
+                **{name: wanted.field(name) for name in ("offset", "anchor")},
+                "piece": pa.array([blake2b(content, digest_size=16).digest() for content in contents], pa.binary()),
+                "data": pa.array(contents, pa.binary()),
+            }
+        )
+
+
+def _window_states(index: RunIndex, firsts: pa.Array, owners: np.ndarray, length: int) -> np.ndarray:
+    """For each byte, 0 if its window occurs once, 1 if this is the first of its places in the corpus, and otherwise 2.
+
+    ``firsts`` tells where each piece occurs first, and ``owners`` which piece each text of the index is.
+    """
+    texts = np.column_stack([firsts.field(name).to_numpy() for name in ("id", "text")])
+    bases = (np.unique(texts, axis=0, return_inverse=True)[1].ravel() << 40) + firsts.field("offset").to_numpy()
+    places = np.repeat(bases[owners] - index.offsets[:-1], np.diff(index.offsets)) + np.arange(index.offsets[-1])
+    classes = index.match_classes(length)
+    sizes = np.bincount(classes)
+    earliest = np.full(len(sizes), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, classes, places)
+    return (sizes[classes] > 1).astype(np.int8) + (places > earliest[classes])
+
+
+def _mark_matches(length: int, shard_bytes: int, tell_firsts: bool = False) -> Callable[[Batches], Batches]:
     """The task that indexes distinct pieces, sorted by anchor, and marks their long matches."""
 
     def mark_shard(shard: pa.RecordBatch) -> pa.RecordBatch:
         # One further copy matches all that any number would, and adds no run to the index.
-        twins = shard["data"].filter(pc.greater(shard["copies"], 1))
-        data, offsets = as_bytes(pa.concat_arrays([shard["data"], twins]))
-        matched = RunIndex(data, offsets).matching_statistics(np.arange(len(shard))) >= length
-        firsts, stops = np.flatnonzero(np.diff(matched, prepend=False, append=False)).reshape(-1, 2).T
+        owners = np.concatenate([np.arange(len(shard)), np.flatnonzero(shard["copies"].to_numpy() > 1)])
+        data, offsets = as_bytes(shard["data"].take(owners))
+        index = RunIndex(data, offsets)
+        if tell_firsts:
+            states = _window_states(index, shard["first"], owners, length)[: offsets[len(shard)]]
+        else:
+            states = (index.matching_statistics(np.arange(len(shard))) >= length).view(np.int8)
+        bounds = np.flatnonzero(np.diff(states, prepend=np.int8(0), append=np.int8(0)))
+        is_match = states[bounds[:-1]] > 0
+        firsts, stops = bounds[:-1][is_match], bounds[1:][is_match]
         rows = np.searchsorted(offsets, firsts, "right") - 1
-        starts, ends = firsts - offsets[rows], stops + length - 1 - offsets[rows]
-        return pa.record_batch({"piece": shard["piece"].take(rows), "start": starts, "end": ends})
+        spans = {"start": firsts - offsets[rows], "end": stops + length - 1 - offsets[rows]}
+        return pa.record_batch({"piece": shard["piece"].take(rows), **spans, "is_echo": states[firsts] > 1})
 
     def mark(batches: Batches) -> Batches:
         for batch, offsets in whole_groups(batches, ["anchor"]):
@@ -137,21 +169,37 @@ def _mark_matches(length: int, shard_bytes: int) -> Callable[[Batches], Batches]
 
 
 def _shared_pieces(texts: DataFrame, cutter: Cutter) -> DataFrame:
-    """Every piece whose anchor has more than one place in the corpus.
+    """Store every piece whose anchor has more than one place in the corpus, and one that is not ``known`` to repeat.
 
-    The lone anchors are sent back to their texts, not the shared ones. So a frequent anchor is only ever counted.
+    Only the texts that have such a piece are joined to their list of them.
     """
-    places = texts.mapInArrow(cutter.count_anchors, "key binary, anchor long, places long")
-    anchors = places.groupBy("anchor").agg(F.sum("places").alias("places"), F.first("key").alias("key"))
-    lone = anchors.where(F.col("places") == 1).groupBy("key").agg(F.collect_list("anchor").alias("lone"))
-    schema = "key binary, offset long, anchor long, piece binary, data binary"
-    return texts.join(lone.hint("merge"), "key", "left").mapInArrow(cutter.extract, schema)
-
-
-def _matches(texts: DataFrame, cutter: Cutter, shard_bytes: int) -> DataFrame:
-    """From ``key`` and ``data``, the ranges ``start`` to ``end`` that repeated windows cover. They may overlap."""
-    pieces = materialize(_shared_pieces(texts, cutter))
-    counted = pieces.groupBy("anchor", "piece").agg(F.count("*").alias("copies"), F.first("data").alias("data"))
+    schema, places = "key binary, offset long, size long, anchor long, places long, is_open boolean", F.col("places")
+    with scratch_made() as used_up:
+        cut = materialize(texts.select("key", "data", "known").mapInArrow(cutter.cut, schema))
+        anchors = cut.groupBy("anchor").agg(F.sum(places).alias("places"), F.max("is_open").alias("is_open"))
+        shared = LookupTable(anchors.where((places > 1) & F.col("is_open")), ["anchor"], places).holding(cut)
+        lists = shared.groupBy("key").agg(
+            F.collect_set(F.struct("offset", "size", "anchor")).alias("wanted"), F.count("*").alias("all")
+        )
+        lists = LookupTable(lists, ["key"], F.col("all") / F.size("wanted"))
+        listed = lists.attach(texts.select("key", "origin", "data"), sparse=True).where(F.col("all").isNotNull())
+    schema = f"key binary, origin {dict(texts.dtypes)['origin']}, offset long, anchor long, piece binary, data binary"
+    origin = F.col("origin").withField("offset", F.col("origin.offset") + F.col("offset"))
+    pieces = materialize(listed.mapInArrow(_extract, schema).withColumn("origin", origin))
+    for folder in used_up:
+        folder.remove()
+    return pieces
+
+
+def _matches(texts: DataFrame, cutter: Cutter, shard_bytes: int, tell_firsts: bool) -> DataFrame:
+    """For each ``key``, the ranges ``start`` to ``end`` that repeated windows cover. They may overlap.
+
+    With ``tell_firsts``, a range ``is_echo`` if all its windows have occurred before, by the texts' ``origin``.
+    """
+    pieces = _shared_pieces(texts, cutter)
+    counted = pieces.groupBy("anchor", "piece").agg(
+        F.count("*").alias("copies"), F.first("data").alias("data"), F.min("origin").alias("first")
+    )
     indexed_copies = F.least("copies", F.lit(2))
     distinct = materialize(counted.withColumn("symbols", (F.length("data") + 1) * indexed_copies))
     load = F.col("load")
@@ -160,21 +208,32 @@ def _matches(texts: DataFrame, cutter: Cutter, shard_bytes: int) -> DataFrame:
     dealt = crowded.attach(distinct)
 
     shards = dealt.where(load.isNull()).select(distinct.columns).repartition("anchor").sortWithinPartitions("anchor")
-    marks = shards.mapInArrow(_mark_matches(cutter.length, shard_bytes), "piece binary, start long, end long")
+    mark = _mark_matches(cutter.length, shard_bytes, tell_firsts)
+    marks = shards.mapInArrow(mark, "piece binary, start long, end long, is_echo boolean")
     # With one choice the anchor is the window itself, so its pieces are all equal and cannot crowd a shard.
     if crowded.measured["anchors"]:
         copies = F.explode(F.array_repeat("data", indexed_copies.cast("int"))).alias("data")
-        overflow = materialize(dealt.where(load.isNotNull()).select(F.col("piece").alias("key"), copies))
-        finer = _matches(overflow, replace(cutter, choices=max(cutter.choices // 8, 1)), shard_bytes)
+        as_texts = F.col("piece").alias("key"), F.col("first").alias("origin"), copies, _no_spans().alias("known")
+        overflow = materialize(dealt.where(load.isNotNull()).select(*as_texts))
+        finer = _matches(overflow, replace(cutter, choices=max(cutter.choices // 8, 1)), shard_bytes, tell_firsts)
         marks = marks.unionByName(finer.withColumnRenamed("key", "piece"))
 
     # The number of copies tells which pieces are hot when their spans go back to where they occur.
-    weights = distinct.where(F.col("copies") > 1).select("piece", "copies")
-    both = marks.select("piece", F.struct("start", "end").alias("span")).unionByName(weights, allowMissingColumns=True)
-    spans = both.groupBy("piece").agg(F.collect_set("span").alias("spans"), F.max("copies").alias("copies"))
-    placed = lookup(pieces.select("key", "offset", "piece"), spans, ["piece"], weight=F.col("copies"))
+    copied = distinct.where(F.col("copies") > 1).select("piece", "copies", "first")
+    both = marks.select("piece", F.struct("start", "end", "is_echo").alias("span")).unionByName(copied, True)
+    spans = both.groupBy("piece").agg(
+        F.collect_set("span").alias("spans"), *(F.max(name).alias(name) for name in ("copies", "first"))
+    )
+    placed = lookup(pieces.drop("anchor", "data"), spans, ["piece"], weight=F.col("copies"))
     shifted = ((F.col("offset") + F.col(name)).alias(name) for name in ("start", "end"))
-    return placed.select("key", "offset", F.inline("spans")).select("key", *shifted)
+    is_echo = F.col("is_echo") | (F.col("origin") > F.col("first")).eqNullSafe(True)
+    return placed.select("key", "offset", "origin", "first", F.inline("spans")).select(
+        "key", *shifted, is_echo.alias("is_echo")
+    )
+
+
+def _no_spans() -> Column:
+    return F.array().cast(_SPANS)
 
 
 def _maximal_spans(matches: DataFrame) -> DataFrame:
@@ -192,18 +251,43 @@ def _maximal_spans(matches: DataFrame) -> DataFrame:
     )
 
 
-def _with_spans(documents: DataFrame, min_length: int, shard_bytes: int) -> DataFrame:
-    """Each document as ``row``, with its ``data`` and ``spans``."""
-    if not 2 <= min_length <= min(shard_bytes // 4, _BLOCK) or shard_bytes >= MAX_SYMBOLS:
-        raise ValueError(f"min_length must be from 2 to a quarter of shard_bytes, and that below {MAX_SYMBOLS}")
-    key, data = content_key(F.col("doc_id"), F.col("text")).alias("key"), whole_text().cast("binary").alias("data")
-    texts = documents.where(F.octet_length(whole_text()) >= min_length).select(key, data)
-    with releasing_shuffles(documents.sparkSession):
-        matches = _matches(texts, Cutter(min_length, min_length - min_length // 4), shard_bytes)
-        spans = LookupTable(_maximal_spans(matches), ["key"], F.col("rows"))
-    marked = spans.attach(documents.select(key, boxed(documents)))
-    data = F.make_valid_utf8(F.coalesce("row.text", F.lit(""))).cast("binary")
-    return marked.select("row", data.alias("data"), F.coalesce("spans", F.array()).alias("spans"))
+class _Corpus:
+    """Searches the texts of some documents, and brings what was found back to their rows."""
+
+    def __init__(self, documents: DataFrame, shard_bytes: int) -> None:
+        self._shard_bytes = shard_bytes
+        self._rows = documents.select(content_key(F.col("doc_id"), F.col("text")).alias("key"), boxed(documents))
+
+    def search(self, length: int, *, keep_first: bool = False, known: LookupTable | None = None) -> LookupTable:
+        """The spans that repeated windows of a length cover. Those ``known`` from longer ones are not sought again."""
+        if not 2 <= length <= min(self._shard_bytes // 4, _BLOCK) or self._shard_bytes >= MAX_SYMBOLS:
+            raise ValueError(f"min_length must be from 2 to a quarter of shard_bytes, and that below {MAX_SYMBOLS}")
+        origin = F.struct(
+            F.coalesce(F.col("row.doc_id").try_cast("long"), F.lit((1 << 63) - 1)).alias("id"),
+            F.xxhash64("key").alias("text"),
+            F.lit(0).cast("long").alias("offset"),
+        )
+        rows = self.with_spans(known=known) if known else self.with_spans().withColumn("known", _no_spans())
+        texts = rows.select("key", origin.alias("origin"), "data", "known")
+        with releasing_shuffles(texts.sparkSession):
+            matches = _matches(texts, Cutter(length, length - length // 4), self._shard_bytes, keep_first)
+            matches = (matches.where("is_echo") if keep_first else matches).drop("is_echo")
+            if known:
+                matches = matches.unionByName(known.rows.select("key", F.inline("spans")))
+            return LookupTable(_maximal_spans(matches), ["key"], None if known else F.col("rows"))
+
+    def with_spans(self, **found: LookupTable) -> DataFrame:
+        """Each document as ``row``, with its ``data`` and the spans of each search under the name given."""
+        rows = self._rows
+        for name, spans in found.items():
+            rows = spans.attach(rows, {name: F.col("spans")}, sparse=True)
+            rows = rows.withColumn(name, F.coalesce(name, _no_spans()))
+        return rows.withColumn("data", F.make_valid_utf8(F.coalesce("row.text", F.lit(""))).cast("binary"))
+
+
+def _data_with(spans: str) -> Column:
+    """The bytes of the documents that have such spans. Python needs to see no others."""
+    return F.when(F.size(spans) > 0, F.col("data")).otherwise(F.lit(b""))
 
 
 def _remainder(finish: Callable[[list[bytes]], bytes]) -> Column:
@@ -216,49 +300,94 @@ def _remainder(finish: Callable[[list[bytes]], bytes]) -> Column:
             kept.append(finish([text[low:high] for low, high in zip(lows, highs)]) if cuts else None)
         return pa.array(kept, pa.binary())
 
-    touched = F.when(F.size("spans") > 0, F.col("data")).otherwise(F.lit(b""))
-    return F.coalesce(F.arrow_udf(remainder, "binary")(touched, "spans"), "data")
+    return F.coalesce(F.arrow_udf(remainder, "binary")(_data_with("spans"), "spans"), "data")
+
+
+def _only_passages(rows: DataFrame, spans: str, min_words: int) -> DataFrame:
+    """Leave out the spans that have neither ``min_words`` nor ``MIN_LENGTH`` bytes."""
 
+    def count_words(texts: pa.Array, cuts: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), cuts.to_pylist())
+        counts = [[len(text[cut["start"] : cut["end"]].split(None, min_words)) for cut in own] for text, own in pairs]
+        return pa.array(counts, pa.list_(pa.int32()))
 
-def find_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    def is_passage(span: Column, at: Column) -> Column:
+        return (F.col("words")[at] >= min_words) | (span.end - span.start >= MIN_LENGTH)
+
+    counted = rows.withColumn("words", F.arrow_udf(count_words, "array<int>")(_data_with(spans), spans))
+    return counted.withColumn(spans, F.filter(spans, is_passage)).drop("words")
+
+
+def _size() -> Column:
+    return F.length("data").cast("long").alias("n_bytes")
+
+
+def find_repeats(
+    documents: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: int = SHARD_BYTES, *, keep_first: bool = False
+) -> DataFrame:
     """Mark every byte that is covered by a string of ``min_length`` bytes which also starts anywhere else.
 
     All occurrences are marked, also overlapping ones and those within one document. Matches never cross documents.
-    The result has one row per input row: ``doc_id``, ``n_bytes``, the maximal ``spans`` as byte ranges with the end
-    excluded, and the ``kept`` bytes. Null text is empty. Repeated rows are copies of each other, and ids may be null
-    or shared. Other columns are ignored. The result does not depend on ``shard_bytes``, which bounds an index.
+    With ``keep_first``, a string counts only where it has also started earlier, by id, with nulls last, and place.
+
+    The result has one row per input row, and so none for an empty table: ``doc_id``, ``n_bytes``, the maximal ``spans``
+    as byte ranges with the end excluded, and the ``kept`` bytes. Null text is empty, and texts of any length are
+    searched whole. Repeated rows are copies of each other, none earlier than the other, and ids may be null or shared.
+    Other columns are ignored. The result does not depend on ``shard_bytes``, which bounds an index.
     """
-    return _with_spans(documents.select("doc_id", "text"), min_length, shard_bytes).select(
-        "row.doc_id", F.length("data").cast("long").alias("n_bytes"), "spans", _remainder(b"".join).alias("kept")
+    corpus = _Corpus(documents.select("doc_id", "text"), shard_bytes)
+    marked = corpus.with_spans(spans=corpus.search(min_length, keep_first=keep_first))
+    return marked.select("row.doc_id", _size(), "spans", _remainder(b"".join).alias("kept"))
+
+
+def find_repeats_and_passages(documents: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """As ``find_repeats``, and in ``passages`` also the shorter repeats of more than 50 words, with the long ones."""
+    corpus = _Corpus(documents.select("doc_id", "text"), shard_bytes)
+    long = corpus.search(MIN_LENGTH)
+    marked = corpus.with_spans(spans=long, passages=corpus.search(PASSAGE_BYTES, known=long))
+    return _only_passages(marked, "passages", PASSAGE_WORDS).select(
+        "row.doc_id", _size(), "spans", _remainder(b"".join).alias("kept"), "passages"
     )
 
 
-def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame,
+    min_length: int = MIN_LENGTH,
+    shard_bytes: int = SHARD_BYTES,
+    *,
+    keep_first: bool = False,
+    min_words: int = 0,
+) -> DataFrame:
     """The documents without what ``find_repeats`` marks, in their own columns.
 
-    A character of which only some bytes are marked goes whole, and a document of which nothing is left is dropped.
-    Documents without a repeat, null and empty ones among them, are unchanged. Elsewhere ``n_chars`` is updated.
+    A span below ``MIN_LENGTH`` bytes is removed only if it has ``min_words``, which spares stock phrases. A character
+    of which only some bytes are marked goes whole, and a document of which nothing is left is dropped. Documents
+    without a repeat, null and empty ones among them, are unchanged. Elsewhere ``n_chars`` is updated.
     """
 
     def whole_characters(stretches: list[bytes]) -> bytes:
         return "".join(stretch.decode(errors="ignore") for stretch in stretches).encode()
 
-    touched, kept = F.size("spans") > 0, F.col("kept")
-    marked = _with_spans(documents, min_length, shard_bytes)
-    cut = with_evaluated_once(marked, {"kept": _remainder(whole_characters).cast("string")})
+    corpus, touched, kept = _Corpus(documents, shard_bytes), F.col("touched"), F.col("kept")
+    marked = corpus.with_spans(spans=corpus.search(min_length, keep_first=keep_first))
+    marked = _only_passages(marked, "spans", min_words) if min_words else marked
+    outcome = {"touched": F.size("spans") > 0, "kept": _remainder(whole_characters).cast("string")}
     row = F.col("row").withField("text", kept)
     if "n_chars" in documents.columns:
         row = row.withField("n_chars", F.length(kept).cast(documents.schema["n_chars"].dataType))
-    left = cut.where(~touched | (kept != ""))
+    left = with_evaluated_once(marked, outcome).where(~touched | (kept != ""))
     return left.select(F.when(touched, row).otherwise(F.col("row")).alias("row")).select("row.*")
 
 
 def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report for each document how much of it repeats, with a digest of what remains."""
-    return find_repeats(read_documents(spark, data_dir)).select(
+    """Report for each document how much of it repeats, with a digest of what remains without the long repeats."""
+    passage_bytes = F.aggregate("passages", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return find_repeats_and_passages(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        passage_bytes.alias("n_repeated_bytes"),
+        F.size("passages").cast("long").alias("n_repeated_passages"),
     )

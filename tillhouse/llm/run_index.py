@@ -4,6 +4,8 @@ It follows the r-index of Gagie, Navarro and Prezza (2018), and streams matching
 al. (2021). Once built, it takes a bit per byte and an entry per run, of which repetitive text has few.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from tillhouse.llm.arrays import eight_byte_words
@@ -87,17 +89,15 @@ class RunIndex:
         words = rows >> 6
         return self._runs_through[words] - np.bitwise_count(self._heads[words] & _LATER_BITS[rows & 63])
 
-    def matching_statistics(self, texts: np.ndarray) -> np.ndarray:
-        """For each byte of the numbered ``texts``, the length of the longest string from there that also starts
-        elsewhere in the index. Matches stay within a text, and the bytes of the other texts get 0.
+    def _stream(self, texts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Go through the texts from their ends in step, each following its matches with the suffix above and below.
 
-        The texts are streamed from their ends in step, each following its matches with the suffix above and below.
+        A step gives its number, and for the texts that reach that far the byte's place, its row, and both matches.
         """
         sizes = np.diff(self.offsets)
         texts = texts[np.argsort(-sizes[texts])]
         rows, ends = self.entries[texts], self.offsets[texts + 1]
         above, below = np.zeros((2, len(texts)), np.int32)
-        lengths = np.zeros(self.offsets[-1], np.int32)
         steps = np.arange(1, sizes[texts].max(initial=0) + 1)
         for step, alive in zip(steps, np.searchsorted(-sizes[texts], -steps, "right")):
             rows = rows[:alive]
@@ -105,5 +105,20 @@ class RunIndex:
             above = np.where(rows == first, seam_above, above[:alive] + 1)
             below = np.where(rows == last, seam_below, below[:alive] + 1)
             rows = rows + shift
-            lengths[ends[:alive] - step] = np.minimum(np.maximum(above, below), step)
+            yield step, ends[:alive] - step, rows, above, below
+
+    def matching_statistics(self, texts: np.ndarray) -> np.ndarray:
+        """For each byte of the numbered ``texts``, the length of the longest string from there that also starts
+        elsewhere in the index. Matches stay within a text, and the bytes of the other texts get 0.
+        """
+        lengths = np.zeros(self.offsets[-1], np.int32)
+        for step, places, _, above, below in self._stream(texts):
+            lengths[places] = np.minimum(np.maximum(above, below), step)
         return lengths
+
+    def match_classes(self, length: int) -> np.ndarray:
+        """A number for each byte, which two bytes share exactly if the same string of ``length`` starts at both."""
+        row_of, begins_class = np.zeros(self.offsets[-1], np.int64), np.ones(self.runs[-1, 1] + 1, bool)
+        for step, places, rows, above, _ in self._stream(np.arange(len(self.entries))):
+            row_of[places], begins_class[rows] = rows, np.minimum(above, step) < length
+        return np.cumsum(begins_class)[row_of]
