@@ -2,42 +2,59 @@
 
 Each stage takes the documents that the one before has kept, and its result is stored before the next begins. The
 classifiers learn from the labelled documents among their own input.
+
+Every stage reads texts whole, however long, and gives no rows for none. All but the last keep the columns of their
+input, extra ones included, whatever their names.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm.bpe import Vocabulary
 from tillhouse.llm.packing import packing_layout
 from tillhouse.llm.quality import fit_quality, keep_good
-from tillhouse.llm.repeats import remove_repeats
+from tillhouse.llm.repeats import PASSAGE_BYTES, PASSAGE_WORDS, remove_repeats
+from tillhouse.llm.shards import write_training_order
 from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.llm.tables import read_documents, read_labels
 from tillhouse.llm.toxicity import drop_toxic, fit_toxicity
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_made
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. Null text is judged as empty."""
+    """Drop the documents that the quality classifier rejects. Null text is judged as empty, and repeats alike."""
     return keep_good(docs, fit_quality(docs, read_labels(spark, sf_dir)))
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the toxicity classifier rejects. Null text is judged as empty."""
+    """Drop the documents that the toxicity classifier rejects. Null text is judged as empty, and repeats alike."""
     return drop_toxic(docs, fit_toxicity(docs, read_labels(spark, sf_dir)))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, repeated rows included, keep one row with the least id."""
+    """Of each group of near duplicates, repeated rows included, keep one row with the least id.
+
+    Null, empty and blank texts are one such group.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 400 bytes or more that occurs twice, and drop the documents that this leaves empty."""
-    return remove_repeats(docs)
+    """Cut each passage of more than 50 words, or of 400 bytes, wherever it occurs again. Its first occurrence stays.
+
+    Documents that this leaves empty are dropped. Those that were null or empty before pass unchanged.
+    """
+    return remove_repeats(docs, PASSAGE_BYTES, keep_first=True, min_words=PASSAGE_WORDS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """List where each piece of each document goes in sequences of 2,048 tokens. Null text is one end token."""
+    """List where each piece of each document goes in sequences of 2,048 tokens.
+
+    Null or empty text is one end token, repeated rows are packed again, and extra columns are ignored.
+    """
     return packing_layout(docs, Vocabulary())
 
 
@@ -50,9 +67,23 @@ STAGES = [
 ]
 
 
+def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Stage]]) -> DataFrame:
+    """Once a stage's result is stored, its input and its working files are removed."""
+    docs, stored_input = read_documents(spark, sf_dir), []
+    for _, stage in stages:
+        with scratch_made() as made:
+            docs = materialize(stage(spark, docs, sf_dir))
+        for folder in (*stored_input, *made[:-1]):
+            folder.remove()
+        stored_input = made[-1:]
+    return docs
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder, and return the last one's result."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return _apply(spark, sf_dir, STAGES)
+
+
+def write_shards(spark: SparkSession, sf_dir: str, folder: str, key: str) -> DataFrame:
+    """Write the sequences that ``run`` lays out to ``folder``, in the training order of a key, and list their slots."""
+    return write_training_order(_apply(spark, sf_dir, STAGES[:-1]), Vocabulary(), folder, key)
