@@ -54,10 +54,10 @@ def test_an_audit_worked_out_by_hand(spark):
 @pytest.mark.parametrize("blocks", [{}, {"block_groups": 3, "block_terms": 40}], ids=["one_cell", "many_cells"])
 def test_odd_rows_ties_and_a_hot_source(spark, as_if_large, blocks):
     chance = random.Random(1)
-    sources = [None, "", "é", "😀", "￿", *"abcde", *["hot"] * 5]
-    rows = [(prose(at, chance.randint(0, 60)), chance.choice(["en", None]), chance.choice(sources)) for at in range(300)]
+    sources = [None, "", "é", "😀", "\uffff", *"abcde", *["hot"] * 5]
+    rows = [(prose(at, at % 60), chance.choice(["en", None]), chance.choice(sources)) for at in range(300)]
     rows += [(prose(1, 300_000), "en", "hot"), (None, "en", "silent"), ("", "en", "mute"), ("123 !", "none", "a")]
-    rows += [("once", "none", "b"), *[("İ Ä ä a_b@c[d`e{f\x7fg\xa0h 😀 ￿", "alone", "a")] * 3, ("a", "alone", "b")]
+    rows += [("once", "none", "b"), *[("İ Ä ä a_b@c[d`e{f\x7fg\xa0h 😀 \uffff", "alone", "a")] * 3, ("a", "alone", "b")]
     assert audit(spark, rows, top_terms=7, **blocks) == brute_force(rows, 7)
 
 

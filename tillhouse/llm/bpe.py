@@ -178,7 +178,8 @@ def encode_documents(
     """``doc_id`` and ``ids`` of every row; with ``round_trip`` also the text that they decode to, as ``decoded``.
 
     Null text is empty and has no ids. Repeated rows stay repeated, ids may be null, and other columns are ignored.
-    A text of at most ``leaf_chars`` is its own leaf and is not shuffled. The ids do not depend on that size.
+    A text of at most ``leaf_chars`` is its own leaf and is not shuffled. The ids do not depend on that size. An empty
+    table gives no rows.
     """
     schema = "doc_id long, ids binary" + (", decoded string" if round_trip else "")
 

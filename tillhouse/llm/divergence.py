@@ -197,9 +197,10 @@ def source_divergences(
     """
     if min(block_groups, block_terms) < 1:
         raise ValueError("a block holds at least one group and one term")
-    texts = documents.select(*(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in _GROUP), "text")
+    names = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in _GROUP)
+    texts = documents.select(*names, whole_text())
     with releasing_shuffles(documents.sparkSession):
-        counts = materialize(term_counts(texts.select(*_GROUP, whole_text()), min_documents))
+        counts = materialize(term_counts(texts, min_documents))
     groups, vocabulary = _groups(texts, counts), F.col("vocabulary")
     shares = groups.attach(counts, spread=F.xxhash64("term")).withColumns(
         {

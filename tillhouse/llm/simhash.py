@@ -128,6 +128,7 @@ def simhash_groups(
 
     Fingerprints link if at most ``max_distance`` bits differ. Null and wordless texts link like any other. Repeated
     rows stay repeated. A null id is never the least, unless its group has no other. Other columns are ignored.
+    Texts of any length count whole, and an empty table gives no rows.
     """
     rows = materialize(documents.select("doc_id", fingerprint(whole_text(), shingle_words).alias("fingerprint")))
     return group_fingerprints(rows, max_distance).select("doc_id", "fingerprint", "component_id")
