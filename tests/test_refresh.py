@@ -111,9 +111,12 @@ def test_a_refresh_with_inferred_types(warehouse, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("command", "table", "rows"), [
-        (["load", "--load-number", "1"], LOADED_SALES, 3), (["watch"], STREAMED_RAW_SALES, 6)
-    ]
+    ("command", "table", "rows"),
+    [
+        (["load", "--load-number", "1"], LOADED_SALES, 3),
+        (["watch"], STREAMED_RAW_SALES, 6),
+        (["follow", "--start-date", "2024", "--end-date", "2025"], gold.FACT_SALES, 4),
+    ],
 )
 def test_the_command_line_appends_each_file_once(warehouse, inbox, command, table, rows):
     (inbox / "copy.csv").write_text((inbox / "first.csv").read_text())
@@ -122,6 +125,16 @@ def test_the_command_line_appends_each_file_once(warehouse, inbox, command, tabl
         assert warehouse.read(table).count() == rows
 
 
+def test_the_command_line_publishes_and_rolls_back(warehouse, inbox, capsys):
+    place = ["--warehouse", warehouse.root, "--name", warehouse.name]
+    for end in ("2024", "2026"):
+        settings = ["--source", str(inbox), "--start-date", "2024", "--end-date", end, "--at", NOON.isoformat()]
+        assert main(["release", *settings, *place]) == 0
+    assert warehouse.read(gold.SALES_SUMMARY).count() == 2
+    assert [main(["roll-back", *place]) for _ in range(2)] == [0, 1]
+    assert warehouse.read(gold.SALES_SUMMARY).count() == 1 and "no earlier release" in capsys.readouterr().err
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert "validate_run_settings" in capsys.readouterr().out

@@ -12,14 +12,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.jobs import all_jobs
 from tillhouse.plans.intake.incremental import FILE_LEDGER, LOADED_SALES, load_folder, load_report
+from tillhouse.plans.layers.bronze import as_records, raw_sales
 from tillhouse.plans.layers.refresh import RefreshFailed, refresh, table_totals
 from tillhouse.plans.layers.silver import Conventions
+from tillhouse.plans.upkeep.releases import ReleaseFailed, publish_release, published_measures, roll_back
 from tillhouse.session import build_session
+from tillhouse.settings import Period
 from tillhouse.sources.bin_packing import compact_table
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.sizing import TARGET_FILE_BYTES, compact
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.ingest import start_file_ingest
-from tillhouse.streaming.runtime import AVAILABLE_NOW, finish
+from tillhouse.streaming.refresh import start_refresh
+from tillhouse.streaming.runtime import AVAILABLE_NOW, Trigger, finish
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -36,9 +41,29 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     load_report(warehouse).where(F.col("load_number") == args.load_number).show(truncate=False)
 
 
+def _trigger(args: argparse.Namespace) -> Trigger:
+    return {"processingTime": args.every} if args.every else AVAILABLE_NOW
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    trigger = {"processingTime": args.every} if args.every else AVAILABLE_NOW
-    finish(*start_file_ingest(Warehouse(spark, args.warehouse, args.name), args.source, trigger=trigger))
+    finish(*start_file_ingest(Warehouse(spark, args.warehouse, args.name), args.source, trigger=_trigger(args)))
+
+
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse, period = Warehouse(spark, args.warehouse, args.name), Period.parse(args.start_date, args.end_date)
+    finish(*start_refresh(warehouse, args.source, period, trigger=_trigger(args), target_bytes=args.target_bytes))
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse, period = Warehouse(spark, args.warehouse, args.name), Period.parse(args.start_date, args.end_date)
+    at = args.at or spark.range(1).select(F.localtimestamp()).first()[0]
+    raw = materialize(as_records(raw_sales(spark, args.source, at)))
+    print(f"readers now see release {publish_release(warehouse, raw, at, period, at)}")
+    published_measures(warehouse).show()
+
+
+def _roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(f"readers now see release {roll_back(Warehouse(spark, args.warehouse, args.name))}")
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -76,14 +101,26 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--name", default="tillhouse", help="prefix of the databases (default: %(default)s)")
         return sub
 
-    sub = command("refresh", _refresh, "rebuild all eight tables from a folder of CSV files", warehouse_required=True)
-    sub.add_argument("--source", required=True, help="folder of CSV files")
-    sub.add_argument("--start-date", required=True, help="first day of the calendar")
-    sub.add_argument("--end-date", required=True, help="last day of the calendar")
+    def refreshing(name: str, action, description: str) -> argparse.ArgumentParser:
+        sub = command(name, action, description, warehouse_required=True)
+        sub.add_argument("--source", required=True, help="folder of CSV files")
+        sub.add_argument("--start-date", required=True, help="first day of the calendar")
+        sub.add_argument("--end-date", required=True, help="last day of the calendar")
+        return sub
+
+    sub = refreshing("refresh", _refresh, "rebuild all eight tables from a folder of CSV files")
     sub.add_argument("--at", type=datetime.fromisoformat, help="run time, which dates undated sales (default: now)")
     sub.add_argument("--infer-types", action="store_true", help="type the raw columns; all headers must be equal")
     sub.add_argument("--float-money", action="store_true", help="hold money as 32-bit floats, not exact decimals")
 
+    sub = refreshing("follow", _follow, "keep all eight tables current from the CSV files that are new in a folder")
+    sub.add_argument("--every", help='keep running and look this often, such as "1 minute"')
+    sub.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
+
+    sub = refreshing("release", _release, "publish the silver and gold tables of a full reload together")
+    sub.add_argument("--at", type=datetime.fromisoformat, help="time of the reload (default: now)")
+    command("roll-back", _roll_back, "show readers the previous release again", warehouse_required=True)
+
     sub = command("load", _load, "append new CSV files, skipping copies of earlier ones", warehouse_required=True)
     sub.add_argument("--source", required=True, help="folder of CSV files")
     sub.add_argument("--load-number", type=int, required=True, help="recorded in the ledger with each file")
@@ -120,7 +157,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         args.action(build_session(args.master), args)
-    except (ValueError, FileExistsError, RefreshFailed) as error:
+    except (ValueError, FileExistsError, RefreshFailed, ReleaseFailed) as error:
         print(f"tillhouse: {error}", file=sys.stderr)
         return 1
     return 0
