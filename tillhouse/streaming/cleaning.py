@@ -19,7 +19,7 @@ from tillhouse.plans.layers.gold import SUMMARY_KEYS, SUMMARY_MEASURES
 from tillhouse.plans.quality.cleaning_audit import rejected_records, with_original
 from tillhouse.plans.upkeep.change_feeds import merge_into_summary
 from tillhouse.settings import REPORT_PERIOD, Period
-from tillhouse.sources.bin_packing import keep_compact
+from tillhouse.sources.bin_packing import Compactor
 from tillhouse.sources.change_log import ChangeLog
 from tillhouse.sources.warehouse import BATCH_COLUMN, BY_BATCH, Table, Warehouse
 from tillhouse.streaming import runtime
@@ -57,6 +57,7 @@ def start_cleaning(warehouse: Warehouse, records: DataFrame, trigger: Trigger =
     The files of earlier batches are compacted as they pile up.
     """
     prices = _price_source(warehouse)
+    compactors = [Compactor(warehouse, table) for table in (STREAMED_SALES, STREAMED_REJECTS)]
 
     def clean(batch: DataFrame, batch_id: int) -> None:
         repaired = silver.repaired_records(with_original(batch), prices())
@@ -67,8 +68,8 @@ def start_cleaning(warehouse: Warehouse, records: DataFrame, trigger: Trigger =
         totals = (F.lit(count).cast("long").alias(name) for name, count in counts.get.items())
         warehouse.append(BATCH_COUNTS, batch_id, warehouse.spark.range(1, numPartitions=1).select(*totals))
         log.info("batch %d: kept %d, dropped %d", batch_id, counts.get["kept"], counts.get["dropped"])
-        for table in (STREAMED_SALES, STREAMED_REJECTS):
-            keep_compact(warehouse, table, batch_id - 1)
+        for compactor in compactors:
+            compactor.compact_if_due(batch_id - 1)
 
     return [runtime.start_stream(warehouse, STREAMED_SALES, records, clean, trigger)]
 
