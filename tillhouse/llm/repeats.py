@@ -125,33 +125,33 @@ def _extract(batches: Batches) -> Batches:
         )
 
 
-def _window_states(index: RunIndex, firsts: pa.Array, owners: np.ndarray, length: int) -> np.ndarray:
+def _window_states(index: RunIndex, firsts: pa.Array, copies: np.ndarray, length: int) -> np.ndarray:
     """For each byte, 0 if its window occurs once, 1 if this is the first of its places in the corpus, and otherwise 2.
 
-    ``firsts`` tells where each piece occurs first, and ``owners`` which piece each text of the index is.
+    ``firsts`` tells where each piece of the index occurs first, and ``copies`` how often.
     """
-    texts = np.column_stack([firsts.field(name).to_numpy() for name in ("id", "text")])
+    texts, sizes = np.column_stack([firsts.field(name).to_numpy() for name in ("id", "text")]), np.diff(index.offsets)
     bases = (np.unique(texts, axis=0, return_inverse=True)[1].ravel() << 40) + firsts.field("offset").to_numpy()
-    places = np.repeat(bases[owners] - index.offsets[:-1], np.diff(index.offsets)) + np.arange(index.offsets[-1])
+    within = np.arange(index.offsets[-1]) - np.repeat(index.offsets[:-1], sizes)
+    places, has_window = np.repeat(bases, sizes) + within, within + length <= np.repeat(sizes, sizes)
     classes = index.match_classes(length)
-    sizes = np.bincount(classes)
-    earliest = np.full(len(sizes), np.iinfo(np.int64).max)
+    occurrences = np.bincount(classes, np.repeat(copies, sizes) * has_window)
+    earliest = np.full(len(occurrences), np.iinfo(np.int64).max)
     np.minimum.at(earliest, classes, places)
-    return (sizes[classes] > 1).astype(np.int8) + (places > earliest[classes])
+    return (occurrences[classes] > 1).astype(np.int8) + (places > earliest[classes])
 
 
 def _mark_matches(length: int, shard_bytes: int, tell_firsts: bool = False) -> Callable[[Batches], Batches]:
     """The task that indexes distinct pieces, sorted by anchor, and marks their long matches."""
 
     def mark_shard(shard: pa.RecordBatch) -> pa.RecordBatch:
-        # One further copy matches all that any number would, and adds no run to the index.
-        owners = np.concatenate([np.arange(len(shard)), np.flatnonzero(shard["copies"].to_numpy() > 1)])
-        data, offsets = as_bytes(shard["data"].take(owners))
-        index = RunIndex(data, offsets)
+        # One further copy matches all that any number would.
+        (data, offsets), copies = as_bytes(shard["data"]), np.minimum(shard["copies"].to_numpy(), 2)
         if tell_firsts:
-            states = _window_states(index, shard["first"], owners, length)[: offsets[len(shard)]]
+            states = _window_states(RunIndex(data, offsets), shard["first"], copies, length)
         else:
-            states = (index.matching_statistics(np.arange(len(shard))) >= length).view(np.int8)
+            lengths = RunIndex(data, offsets, copies).matching_statistics(np.arange(len(shard)))
+            states = (lengths >= length).view(np.int8)
         bounds = np.flatnonzero(np.diff(states, prepend=np.int8(0), append=np.int8(0)))
         is_match = states[bounds[:-1]] > 0
         firsts, stops = bounds[:-1][is_match], bounds[1:][is_match]
@@ -168,14 +168,24 @@ def _mark_matches(length: int, shard_bytes: int, tell_firsts: bool = False) -> C
     return mark
 
 
-def _shared_pieces(texts: DataFrame, cutter: Cutter) -> DataFrame:
+def _with_spans(rows: DataFrame, found: LookupTable | None, **names: str) -> DataFrame:
+    """Add columns of spans that were found for each ``key``, under new names. Rows without any get empty ones."""
+    none = F.array().cast(_SPANS)
+    if found is None:
+        return rows.withColumns(dict.fromkeys(names, none))
+    marked = found.attach(rows, {name: F.col(source) for name, source in names.items()}, sparse=True)
+    return marked.withColumns({name: F.coalesce(name, none) for name in names})
+
+
+def _shared_pieces(texts: DataFrame, cutter: Cutter, known: LookupTable | None) -> DataFrame:
     """Store every piece whose anchor has more than one place in the corpus, and one that is not ``known`` to repeat.
 
     Only the texts that have such a piece are joined to their list of them.
     """
     schema, places = "key binary, offset long, size long, anchor long, places long, is_open boolean", F.col("places")
+    marked = _with_spans(texts.select("key", "data"), known, known="spans")
     with scratch_made() as used_up:
-        cut = materialize(texts.select("key", "data", "known").mapInArrow(cutter.cut, schema))
+        cut = materialize(marked.mapInArrow(cutter.cut, schema))
         anchors = cut.groupBy("anchor").agg(F.sum(places).alias("places"), F.max("is_open").alias("is_open"))
         shared = LookupTable(anchors.where((places > 1) & F.col("is_open")), ["anchor"], places).holding(cut)
         lists = shared.groupBy("key").agg(
@@ -191,12 +201,14 @@ def _shared_pieces(texts: DataFrame, cutter: Cutter) -> DataFrame:
     return pieces
 
 
-def _matches(texts: DataFrame, cutter: Cutter, shard_bytes: int, tell_firsts: bool) -> DataFrame:
+def _matches(
+    texts: DataFrame, cutter: Cutter, shard_bytes: int, tell_firsts: bool, known: LookupTable | None = None
+) -> DataFrame:
     """For each ``key``, the ranges ``start`` to ``end`` that repeated windows cover. They may overlap.
 
     With ``tell_firsts``, a range ``is_echo`` if all its windows have occurred before, by the texts' ``origin``.
     """
-    pieces = _shared_pieces(texts, cutter)
+    pieces = _shared_pieces(texts, cutter, known)
     counted = pieces.groupBy("anchor", "piece").agg(
         F.count("*").alias("copies"), F.first("data").alias("data"), F.min("origin").alias("first")
     )
@@ -213,7 +225,7 @@ def _matches(texts: DataFrame, cutter: Cutter, shard_bytes: int, tell_firsts: bo
     # With one choice the anchor is the window itself, so its pieces are all equal and cannot crowd a shard.
     if crowded.measured["anchors"]:
         copies = F.explode(F.array_repeat("data", indexed_copies.cast("int"))).alias("data")
-        as_texts = F.col("piece").alias("key"), F.col("first").alias("origin"), copies, _no_spans().alias("known")
+        as_texts = F.col("piece").alias("key"), F.col("first").alias("origin"), copies
         overflow = materialize(dealt.where(load.isNotNull()).select(*as_texts))
         finer = _matches(overflow, replace(cutter, choices=max(cutter.choices // 8, 1)), shard_bytes, tell_firsts)
         marks = marks.unionByName(finer.withColumnRenamed("key", "piece"))
@@ -232,10 +244,6 @@ def _matches(texts: DataFrame, cutter: Cutter, shard_bytes: int, tell_firsts: bo
     )
 
 
-def _no_spans() -> Column:
-    return F.array().cast(_SPANS)
-
-
 def _maximal_spans(matches: DataFrame) -> DataFrame:
     """Per ``key``, the union of its ranges. Starts and ends are sorted apart, and a span ends where they part."""
     found = matches.groupBy("key").agg(
@@ -251,38 +259,39 @@ def _maximal_spans(matches: DataFrame) -> DataFrame:
     )
 
 
-class _Corpus:
-    """Searches the texts of some documents, and brings what was found back to their rows."""
+def _keyed(documents: DataFrame) -> DataFrame:
+    return documents.select(content_key(F.col("doc_id"), F.col("text")).alias("key"), boxed(documents))
 
-    def __init__(self, documents: DataFrame, shard_bytes: int) -> None:
-        self._shard_bytes = shard_bytes
-        self._rows = documents.select(content_key(F.col("doc_id"), F.col("text")).alias("key"), boxed(documents))
 
-    def search(self, length: int, *, keep_first: bool = False, known: LookupTable | None = None) -> LookupTable:
-        """The spans that repeated windows of a length cover. Those ``known`` from longer ones are not sought again."""
-        if not 2 <= length <= min(self._shard_bytes // 4, _BLOCK) or self._shard_bytes >= MAX_SYMBOLS:
-            raise ValueError(f"min_length must be from 2 to a quarter of shard_bytes, and that below {MAX_SYMBOLS}")
-        origin = F.struct(
-            F.coalesce(F.col("row.doc_id").try_cast("long"), F.lit((1 << 63) - 1)).alias("id"),
-            F.xxhash64("key").alias("text"),
-            F.lit(0).cast("long").alias("offset"),
-        )
-        rows = self.with_spans(known=known) if known else self.with_spans().withColumn("known", _no_spans())
-        texts = rows.select("key", origin.alias("origin"), "data", "known")
-        with releasing_shuffles(texts.sparkSession):
-            matches = _matches(texts, Cutter(length, length - length // 4), self._shard_bytes, keep_first)
-            matches = (matches.where("is_echo") if keep_first else matches).drop("is_echo")
-            if known:
-                matches = matches.unionByName(known.rows.select("key", F.inline("spans")))
-            return LookupTable(_maximal_spans(matches), ["key"], None if known else F.col("rows"))
-
-    def with_spans(self, **found: LookupTable) -> DataFrame:
-        """Each document as ``row``, with its ``data`` and the spans of each search under the name given."""
-        rows = self._rows
-        for name, spans in found.items():
-            rows = spans.attach(rows, {name: F.col("spans")}, sparse=True)
-            rows = rows.withColumn(name, F.coalesce(name, _no_spans()))
-        return rows.withColumn("data", F.make_valid_utf8(F.coalesce("row.text", F.lit(""))).cast("binary"))
+def _data() -> Column:
+    return F.make_valid_utf8(F.coalesce("row.text", F.lit(""))).cast("binary").alias("data")
+
+
+def _search(
+    documents: DataFrame, length: int, shard_bytes: int, keep_first: bool = False, known: LookupTable | None = None
+) -> LookupTable:
+    """The ``spans`` that repeated windows cover. Those ``known`` from longer windows are not sought again."""
+    if not 2 <= length <= min(shard_bytes // 4, _BLOCK) or shard_bytes >= MAX_SYMBOLS:
+        raise ValueError(f"min_length must be from 2 to a quarter of shard_bytes, and that below {MAX_SYMBOLS}")
+    origin = F.struct(
+        F.coalesce(F.col("row.doc_id").try_cast("long"), F.lit((1 << 63) - 1)).alias("id"),
+        F.xxhash64("key").alias("text"),
+        F.lit(0).cast("long").alias("offset"),
+    )
+    texts = _keyed(documents).select("key", origin.alias("origin"), _data())
+    with releasing_shuffles(documents.sparkSession):
+        matches = _matches(texts, Cutter(length, length - length // 4), shard_bytes, keep_first, known)
+        matches = (matches.where("is_echo") if keep_first else matches).drop("is_echo")
+        if known is None:
+            return LookupTable(_maximal_spans(matches), ["key"], F.col("rows"))
+        spans = _maximal_spans(matches.unionByName(known.rows.select("key", F.inline("spans"))))
+        both = spans.join(known.rows.toDF("key", "known_spans", "known_rows").hint("merge"), "key", "left")
+        return LookupTable(both, ["key"], F.greatest("rows", "known_rows"))
+
+
+def _marked(documents: DataFrame, found: LookupTable, **names: str) -> DataFrame:
+    """Each document as ``row``, with its ``data`` and the spans that were found in it."""
+    return _with_spans(_keyed(documents), found, **names).select("*", _data())
 
 
 def _data_with(spans: str) -> Column:
@@ -335,16 +344,16 @@ def find_repeats(
     searched whole. Repeated rows are copies of each other, none earlier than the other, and ids may be null or shared.
     Other columns are ignored. The result does not depend on ``shard_bytes``, which bounds an index.
     """
-    corpus = _Corpus(documents.select("doc_id", "text"), shard_bytes)
-    marked = corpus.with_spans(spans=corpus.search(min_length, keep_first=keep_first))
+    texts = documents.select("doc_id", "text")
+    marked = _marked(texts, _search(texts, min_length, shard_bytes, keep_first), spans="spans")
     return marked.select("row.doc_id", _size(), "spans", _remainder(b"".join).alias("kept"))
 
 
 def find_repeats_and_passages(documents: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """As ``find_repeats``, and in ``passages`` also the shorter repeats of more than 50 words, with the long ones."""
-    corpus = _Corpus(documents.select("doc_id", "text"), shard_bytes)
-    long = corpus.search(MIN_LENGTH)
-    marked = corpus.with_spans(spans=long, passages=corpus.search(PASSAGE_BYTES, known=long))
+    texts = documents.select("doc_id", "text")
+    found = _search(texts, PASSAGE_BYTES, shard_bytes, known=_search(texts, MIN_LENGTH, shard_bytes))
+    marked = _marked(texts, found, spans="known_spans", passages="spans")
     return _only_passages(marked, "passages", PASSAGE_WORDS).select(
         "row.doc_id", _size(), "spans", _remainder(b"".join).alias("kept"), "passages"
     )
@@ -368,8 +377,8 @@ def remove_repeats(
     def whole_characters(stretches: list[bytes]) -> bytes:
         return "".join(stretch.decode(errors="ignore") for stretch in stretches).encode()
 
-    corpus, touched, kept = _Corpus(documents, shard_bytes), F.col("touched"), F.col("kept")
-    marked = corpus.with_spans(spans=corpus.search(min_length, keep_first=keep_first))
+    touched, kept = F.col("touched"), F.col("kept")
+    marked = _marked(documents, _search(documents, min_length, shard_bytes, keep_first), spans="spans")
     marked = _only_passages(marked, "spans", min_words) if min_words else marked
     outcome = {"touched": F.size("spans") > 0, "kept": _remainder(whole_characters).cast("string")}
     row = F.col("row").withField("text", kept)

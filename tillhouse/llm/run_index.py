@@ -55,11 +55,19 @@ def _common_prefixes(symbols: np.ndarray, ones: np.ndarray, others: np.ndarray)
 
 
 class RunIndex:
-    """An index of UTF-8 texts, given end to end with the offsets between them."""
+    """An index of UTF-8 texts, given end to end with the offsets between them, and each with its number of ``copies``.
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray) -> None:
+    A further copy lengthens the runs and adds none. Its suffixes lie right below the original's and need no sorting.
+    """
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, copies: np.ndarray | int = 1) -> None:
         symbols = np.append(np.insert(data + _FIRST_LETTER, offsets[1:], _SEPARATOR), np.uint8(_END))
-        order = suffix_array(symbols)
+        order, copies = suffix_array(symbols).astype(np.int32), np.broadcast_to(copies, len(offsets) - 1)
+        # The separators sort right after the end mark, and each is the way into the text before it.
+        by_separator = np.searchsorted(offsets[1:] + np.arange(len(copies)), order[1 : len(offsets)])
+        self.entries = (1 + np.cumsum(copies[by_separator]) - copies[by_separator])[np.argsort(by_separator)]
+        rows_of_suffix = np.repeat(np.append(copies, 1).astype(np.uint8), np.append(np.diff(offsets) + 1, 1))
+        order = np.repeat(order, rows_of_suffix.take(order))
         transform = symbols[order - 1]
         self.offsets = offsets
         heads = np.concatenate([[True], transform[1:] != transform[:-1]])
@@ -74,7 +82,7 @@ class RunIndex:
         shifts[by_letter] = np.cumsum(sizes) - sizes - firsts[by_letter]
 
         # Only at the ends of a run does that step change a suffix's neighbour. The samples say how far they agree.
-        upper, lower = (last_samples[by_letter[:-1]] - 1) % len(order), (first_samples[by_letter[1:]] - 1) % len(order)
+        upper, lower = (np.stack([last_samples[by_letter[:-1]], first_samples[by_letter[1:]]]) - 1) % len(symbols)
         above[by_letter[1:]] = below[by_letter[:-1]] = _common_prefixes(symbols, upper, lower)
         self.runs = np.stack([firsts, lasts, shifts, above, below], axis=1, dtype=np.int32)
 
@@ -82,9 +90,6 @@ class RunIndex:
         self._heads = np.packbits(np.pad(heads, (0, -len(heads) % 64)), bitorder="little").view("<u8")
         self._runs_through = np.cumsum(np.bitwise_count(self._heads), dtype=np.int64) - 1
 
-        # The separators sort right after the end mark, and each is the way into the text before it.
-        self.entries = 1 + np.argsort(order[1 : len(offsets)])
-
     def _run_of(self, rows: np.ndarray) -> np.ndarray:
         words = rows >> 6
         return self._runs_through[words] - np.bitwise_count(self._heads[words] & _LATER_BITS[rows & 63])
@@ -117,7 +122,10 @@ class RunIndex:
         return lengths
 
     def match_classes(self, length: int) -> np.ndarray:
-        """A number for each byte, which two bytes share exactly if the same string of ``length`` starts at both."""
+        """A number for each byte, which two bytes share exactly if the same string of ``length`` starts at both.
+
+        The index must hold one copy of each text.
+        """
         row_of, begins_class = np.zeros(self.offsets[-1], np.int64), np.ones(self.runs[-1, 1] + 1, bool)
         for step, places, rows, above, _ in self._stream(np.arange(len(self.entries))):
             row_of[places], begins_class[rows] = rows, np.minimum(above, step) < length
