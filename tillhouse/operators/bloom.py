@@ -18,6 +18,7 @@ MAX_WORDS = 1 << 20
 MAX_KEYS = 40 * MAX_WORDS
 
 _KEYS_PER_WORD = 4
+_KEYS_PER_TASK = 500_000
 _WORD, _BITS = "_bloom_word", "_bloom_bits"
 
 
@@ -30,7 +31,8 @@ class BloomFilter:
         draws = (F.shiftrightunsigned(F.hash(*on), 6 * draw).bitwiseAND(63) for draw in range(bits_per_key))
         bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in draws)
         self._word, self._mask = F.pmod(F.xxhash64(*on), F.lit(words)), reduce(lambda a, b: a.bitwiseOR(b), bits)
-        self.words = materialize(keys.groupBy(self._word.alias(_WORD)).agg(F.bit_or(self._mask).alias(_BITS)))
+        filled = keys.groupBy(self._word.alias(_WORD)).agg(F.bit_or(self._mask).alias(_BITS))
+        self.words = materialize(filled.coalesce(1 + count // _KEYS_PER_TASK))
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the set, and those whose key is not."""

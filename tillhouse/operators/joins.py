@@ -94,9 +94,9 @@ class LookupTable:
         ways = F.coalesce(_WAYS, F.lit(1))
         keyless = reduce(operator.or_, (F.col(key).isNull() for key in on))
         salt = F.when(keyless, spread).otherwise(F.pmod(spread, ways)).cast("long")
-        salted = rows.join(F.broadcast(hot), on, "left").withColumn(_SALT, salt).drop(_WAYS)
+        salted = _with_ways(rows, hot, on).withColumn(_SALT, salt).drop(_WAYS)
         every_salt = F.explode(F.sequence(F.lit(0).cast("long"), ways - 1))
-        copies = table.join(F.broadcast(hot), on, "left").withColumn(_SALT, every_salt).drop(_WAYS)
+        copies = _with_ways(table, hot, on).withColumn(_SALT, every_salt).drop(_WAYS)
         return salted.join(copies, [*on, _SALT], "left").drop(_SALT)
 
     def holding(self, rows: DataFrame) -> DataFrame:
@@ -126,6 +126,13 @@ def _hot_keys(weights: DataFrame, on: Sequence[str], total: float | None, heavie
     return hot if (heaviest or 0) > share else hot.limit(0)
 
 
+def _with_ways(rows: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join the hot keys under names of their own, so that plans and metrics tell this join from the lookup itself."""
+    names = {key: f"_hot_{key}" for key in on}
+    same_key = [F.col(key) == F.col(name) for key, name in names.items()]
+    return rows.join(F.broadcast(hot.withColumnsRenamed(names)), same_key, "left").drop(*names.values())
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], *, weight: Column | None = None, costly: bool = False
 ) -> DataFrame:
