@@ -8,6 +8,7 @@ input, extra ones included, whatever their names.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,12 +43,12 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return drop_near_duplicates(docs)
 
 
-def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut each passage of more than 50 words, or of 400 bytes, wherever it occurs again. Its first occurrence stays.
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str, keep_first: bool = False) -> DataFrame:
+    """Cut each passage of more than 50 words, or of 400 bytes, that occurs twice: everywhere, unless ``keep_first``.
 
     Documents that this leaves empty are dropped. Those that were null or empty before pass unchanged.
     """
-    return remove_repeats(docs, PASSAGE_BYTES, keep_first=True, min_words=PASSAGE_WORDS)
+    return remove_repeats(docs, PASSAGE_BYTES, keep_first=keep_first, min_words=PASSAGE_WORDS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,10 +68,14 @@ STAGES = [
 ]
 
 
-def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Stage]]) -> DataFrame:
+def _stages(keep_first: bool) -> list[Stage]:
+    return [partial(stage, keep_first=keep_first) if stage is cut_repeated_passages else stage for _, stage in STAGES]
+
+
+def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[Stage]) -> DataFrame:
     """Once a stage's result is stored, its input and its working files are removed."""
     docs, stored_input = read_documents(spark, sf_dir), []
-    for _, stage in stages:
+    for stage in stages:
         with scratch_made() as made:
             docs = materialize(stage(spark, docs, sf_dir))
         for folder in (*stored_input, *made[:-1]):
@@ -79,11 +84,17 @@ def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Stage]]
     return docs
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder, and return the last one's result."""
-    return _apply(spark, sf_dir, STAGES)
+def run(spark: SparkSession, sf_dir: str, keep_first: bool = False) -> DataFrame:
+    """Apply all stages to the documents of a data folder, and return the last one's result.
+
+    With ``keep_first``, the first occurrence of each repeated passage stays.
+    """
+    return _apply(spark, sf_dir, _stages(keep_first))
+
 
+def write_shards(spark: SparkSession, sf_dir: str, folder: str, key: str, keep_first: bool = True) -> DataFrame:
+    """Write the sequences that ``run`` lays out to ``folder``, in the training order of a key, and list their slots.
 
-def write_shards(spark: SparkSession, sf_dir: str, folder: str, key: str) -> DataFrame:
-    """Write the sequences that ``run`` lays out to ``folder``, in the training order of a key, and list their slots."""
-    return write_training_order(_apply(spark, sf_dir, STAGES[:-1]), Vocabulary(), folder, key)
+    A trainer should see a repeated passage once, so here its first occurrence stays by default.
+    """
+    return write_training_order(_apply(spark, sf_dir, _stages(keep_first)[:-1]), Vocabulary(), folder, key)
