@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import documents, odd_documents, prose
 from tillhouse.llm.shards import read_training_order
@@ -35,7 +37,7 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     assert results[0] == clean | rude | copies | quoting
     assert results[1] == clean | copies | quoting
     assert results[2] == clean | quoting
-    assert results[3] == clean | {500: quoting[500], 501: quoting[501].replace(passage, "")}
+    assert results[3] == clean | {id_: text.replace(passage, "") for id_, text in quoting.items()}
     assert [
         row.doc_id for row in docs.where("doc_id >= 900").orderBy("doc_id").collect()
     ] == [900, 904, 904, 906, 907, 908]
@@ -43,12 +45,13 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, folder)
     assert {row.doc_id for row in pieces.collect()} == {row.doc_id for row in docs.collect()}
 
-    slots = corpus_pipeline.write_shards(spark, folder, f"{folder}/shards", "key").collect()
+    slots = corpus_pipeline.write_shards(spark, folder, f"{folder}/shards", "key", keep_first=False).collect()
     assert len(list(read_training_order(f"{folder}/shards"))) == len(slots)
     assert {row.sequence: row.n_tokens for row in slots} == dict(pieces.groupBy("sequence_id").sum("length").collect())
 
 
-def test_passages_of_more_than_fifty_short_words_are_cut_and_shorter_ones_stay(spark):
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_passages_of_more_than_fifty_short_words_are_cut_and_shorter_ones_stay(spark, keep_first):
     def passage(words: int) -> str:
         chance = random.Random(words)
         return " ".join("".join(chance.choices("abcdefgh", k=chance.randint(3, 5))) for _ in range(words))
@@ -59,8 +62,9 @@ def test_passages_of_more_than_fifty_short_words_are_cut_and_shorter_ones_stay(s
     ids = [10 * words + copy for words in range(48, 61) for copy in range(3)]
     assert all(200 <= len(passage(id_ // 10)) < 400 for id_ in ids)
     docs = documents(spark, [(id_, text(id_, passage(id_ // 10))) for id_ in ids])
-    left = dict(corpus_pipeline.cut_repeated_passages(spark, docs, "").select("doc_id", "text").collect())
-    assert left == {id_: text(id_, "" if id_ >= 510 and id_ % 10 else passage(id_ // 10)) for id_ in ids}
+    left = dict(corpus_pipeline.cut_repeated_passages(spark, docs, "", keep_first).select("doc_id", "text").collect())
+    cut = {id_ for id_ in ids if id_ >= 510 and (id_ % 10 or not keep_first)}
+    assert left == {id_: text(id_, "" if id_ in cut else passage(id_ // 10)) for id_ in ids}
 
 
 def test_an_empty_corpus(spark, tmp_path):
