@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.parsing import with_evaluated_once
 from tillhouse.llm.arrays import as_bytes, slices, small_batches, whole_groups
 from tillhouse.llm.run_index import MAX_SYMBOLS, RunIndex
-from tillhouse.llm.tables import boxed, content_key, read_documents, releasing_shuffles, whole_text
+from tillhouse.llm.tables import boxed, content_key, read_documents, releasing_shuffles
 from tillhouse.operators.joins import LookupTable, lookup
 from tillhouse.sources.scratch import materialize, scratch_made
 
