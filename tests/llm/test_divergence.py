@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,3 +76,12 @@ def test_no_documents_and_no_terms(spark):
 def test_the_audit_of_sample_data(spark, medium_dir):
     rows = read_documents(spark, medium_dir).select("text", "lang", "source").collect()
     assert as_tuples(divergence.run_source_divergences(spark, medium_dir)) == brute_force(rows)
+
+
+def test_the_audit_matches_its_statement(spark, small_dir):
+    odd = [(None, None, None), ("", "no terms", "a"), ("123", "no terms", "b"), *[("Ä ä A", "en", None)] * 3]
+    sample = read_documents(spark, small_dir).select("text", "lang", "source")
+    documents = sample.union(spark.createDataFrame(odd, sample.schema))
+    with duckdb.connect() as connection:
+        expected = connection.register("documents", documents.toArrow()).sql(divergence.SOURCE_DIVERGENCES_SQL)
+        assert as_tuples(divergence.source_divergences(documents)) == in_order(expected.fetchall())

@@ -31,6 +31,47 @@ _COUNTS_IN_MEMORY = 1_000_000
 
 Batches = Iterator[pa.RecordBatch]
 
+# The same audit for DuckDB, by a dense table of every group and term.
+SOURCE_DIVERGENCES_SQL = rf"""
+WITH texts AS (
+    SELECT row_number() OVER () AS document, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}') AS text
+    FROM documents
+), members AS (
+    SELECT DISTINCT lang, source FROM texts
+), uses AS (
+    SELECT document, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), kept AS (
+    SELECT lang, term, count(*) AS in_lang FROM uses GROUP BY ALL HAVING count(DISTINCT document) >= {MIN_DOCUMENTS}
+), counts AS (
+    SELECT lang, source, term, in_lang, count(document) AS in_group
+    FROM members JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY ALL
+), shares AS (
+    SELECT lang, source, term, in_group,
+        1 + {SCALE}::HUGEINT * (in_group + 1) // sum(in_group + 1) OVER own AS p,
+        1 + {SCALE}::HUGEINT * (in_lang + 1) // sum(in_lang + 1) OVER own AS q
+    FROM counts
+    WINDOW own AS (PARTITION BY lang, source)
+), summands AS (
+    SELECT lang, one.source, 'pair' AS part, other.source AS item, 0 AS summand
+    FROM members AS one JOIN members AS other USING (lang)
+    WHERE one.source <> other.source
+    UNION ALL
+    SELECT lang, one.source, 'pair', other.source, (one.p - other.p) * (one.p - other.p) // other.p
+    FROM shares AS one JOIN shares AS other USING (lang, term)
+    WHERE one.source <> other.source
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE in_group > 0 AND p > q
+), divergences AS (
+    SELECT lang, source, part, item, sum(summand)::BIGINT AS value FROM summands GROUP BY ALL
+)
+SELECT *, (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INTEGER AS rank
+FROM divergences
+QUALIFY part = 'pair' OR rank <= {TOP_TERMS}
+"""
+
 
 def _term_bytes() -> np.ndarray:
     """What each byte becomes in a term, or 0 if it ends one. All bytes of characters beyond ASCII stay as they are."""
