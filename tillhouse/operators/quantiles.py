@@ -73,6 +73,13 @@ def _narrow_once(values: DataFrame, most_cuts: int, seed: int) -> DataFrame:
     return middle.select(values.columns).union(ranges.rows.where(~F.col("has_median")).select(values.columns))
 
 
+def split_crowded(values: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that have at most ``limit``, and those of the others if there are any. No key is null."""
+    sizes = values.groupBy(key).agg(F.count("*").alias("size"))
+    crowded = LookupTable(sizes.where(F.col("size") > limit), [key], F.col("size"), groups=F.count("*"))
+    return (crowded.lacking(values), crowded.holding(values)) if crowded.measured["groups"] else (values, None)
+
+
 def narrowed(counts: DataFrame, keys: Sequence[str], value: str, limit: int = VALUES_PER_TASK) -> DataFrame:
     """A histogram with the same lower medians and totals in which no group has more than ``limit`` values.
 
@@ -90,12 +97,11 @@ def narrowed(counts: DataFrame, keys: Sequence[str], value: str, limit: int = VA
             # In one partition, the medians take no further shuffle.
             settled.append(values.coalesce(1))
             break
-        sizes = values.groupBy("group").agg(F.count("*").alias("size"))
-        crowded = LookupTable(sizes.where(F.col("size") > limit), ["group"], F.col("size"), groups=F.count("*"))
-        settled.append(crowded.lacking(values) if crowded.measured["groups"] else values)
-        if not crowded.measured["groups"]:
+        fitting, crowded = split_crowded(values, "group", limit)
+        settled.append(fitting)
+        if crowded is None:
             break
-        values = _narrow_once(crowded.holding(values), min(limit // 4, _MOST_CUTS), seed)
+        values = _narrow_once(crowded, min(limit // 4, _MOST_CUTS), seed)
     own_keys = (F.col("group")[key].alias(key) for key in keys)
     return reduce(DataFrame.union, settled).select(*own_keys, F.col("value").alias(value), WEIGHT)
 
@@ -108,16 +114,18 @@ def overall_median(counts: DataFrame, value: str) -> object:
     return placed.where(2 * (F.col("_before") + F.col(WEIGHT)) >= (measured["size"] or 0)).agg(F.min(value)).first()[0]
 
 
-def with_histogram_median(counts: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the group's lower median to every row of a histogram."""
-    median = lower_quantile(value, 50).over(Window.partitionBy(*keys))
-    return with_positions(counts, keys, value).withColumn(name, median).drop("_position", "_size")
+def weighted_median(
+    counts: DataFrame, keys: Sequence[str], value: str, name: str, count: str | None = None
+) -> DataFrame:
+    """As ``lower_median``, for rows that each stand for some ``occurrences``, such as those of a finer histogram."""
+    summed = counts.groupBy(*keys, value).agg(F.sum(WEIGHT).alias(WEIGHT))
+    others = [F.sum(WEIGHT).alias(count)] if count else []
+    return histogram_median(narrowed(summed, keys, value, VALUES_PER_TASK), keys, value, name, *others)
 
 
 def lower_median(rows: DataFrame, keys: Sequence[str], value: str, name: str, count: str | None = None) -> DataFrame:
     """The exact lower median of each group as ``name``, and its number of rows as ``count`` if that is given."""
-    others = [F.sum(WEIGHT).alias(count)] if count else []
-    return histogram_median(narrowed(histogram(rows, keys, value), keys, value), keys, value, name, *others)
+    return weighted_median(rows.select(*keys, value, F.lit(1).alias(WEIGHT)), keys, value, name, count)
 
 
 def approximate_median(

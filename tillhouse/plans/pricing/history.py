@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from tillhouse.columns import with_double_amounts
 from tillhouse.functions.amounts import ratio, sum_or_zero
 from tillhouse.functions.dates import month_of
-from tillhouse.operators.quantiles import WEIGHT, histogram, histogram_median, with_histogram_median
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.quantiles import WEIGHT, histogram, lower_median, weighted_median
 from tillhouse.plans.layers.silver import priced_records
 from tillhouse.sources.datasets import read_records
+from tillhouse.sources.scratch import materialize
 
 
 def _dated_by_month(priced: DataFrame) -> DataFrame:
@@ -18,9 +20,7 @@ def _dated_by_month(priced: DataFrame) -> DataFrame:
 def price_history(priced: DataFrame) -> DataFrame:
     """The periods in which an item's monthly median price at a location stayed the same. ``valid_to`` is exclusive."""
     keys = ["item", "location"]
-    # One shuffle by item and location serves the monthly medians and both windows.
-    counts = histogram(_dated_by_month(priced), [*keys, "sale_month"], "price_per_unit").repartition(*keys)
-    monthly = histogram_median(counts, [*keys, "sale_month"], "price_per_unit", "price", F.sum(WEIGHT).alias("records"))
+    monthly = lower_median(_dated_by_month(priced), [*keys, "sale_month"], "price_per_unit", "price", "records")
     in_order = Window.partitionBy(keys).orderBy("sale_month")
     changed = ~F.col("price").eqNullSafe(F.lag("price").over(in_order))
     periods = (
@@ -35,13 +35,13 @@ def price_history(priced: DataFrame) -> DataFrame:
 
 def rolling_master_prices(priced: DataFrame, months: int = 3) -> DataFrame:
     """For each month in which an item sold, the exact lower median of its prices over the last ``months`` months."""
-    counts = histogram(_dated_by_month(priced), ["item", "sale_month"], "price_per_unit")
+    keys = ["item", "sale_month"]
+    counts = materialize(histogram(_dated_by_month(priced), keys, "price_per_unit"))
     windows = counts.withColumn("age", F.explode(F.lit(list(range(months))))).withColumn(
         "sale_month", F.add_months("sale_month", "age")
     )
-    others = F.sum(WEIGHT).alias("priced_records"), F.min("age").alias("age")
-    medians = histogram_median(windows, ["item", "sale_month"], "price_per_unit", "master_price", *others)
-    return medians.where(F.col("age") == 0).select("item", "sale_month", "priced_records", "master_price")
+    medians = weighted_median(windows, keys, "price_per_unit", "master_price", "priced_records")
+    return medians.join(counts.select(keys).distinct(), keys, "semi").select(*keys, "priced_records", "master_price")
 
 
 def master_price_backtest(priced: DataFrame) -> DataFrame:
@@ -49,9 +49,11 @@ def master_price_backtest(priced: DataFrame) -> DataFrame:
     # Undated records have no quarter, but they count towards the master price.
     quarter = F.when(~F.col("date_assumed"), F.trunc("transaction_date", "quarter"))
     counts = histogram(priced.withColumn("quarter_start", quarter), ["item", "quarter_start"], "price_per_unit")
+    counts = materialize(counts)
+    masters = weighted_median(counts, ["item"], "price_per_unit", "master_price", "all_records")
     error, weight = F.col("master_price") - F.col("price_per_unit"), F.col(WEIGHT).cast("decimal(14,0)")
     return (
-        with_histogram_median(counts, ["item"], "price_per_unit", "master_price")
+        lookup(counts, masters, ["item"], weight=F.col("all_records"))
         .where(F.col("quarter_start").isNotNull())
         .groupBy("item", "quarter_start", "master_price")
         .agg(

@@ -1,5 +1,6 @@
 """Implausible prices, such as those keyed with a slipped decimal point."""
 
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 from tillhouse.columns import with_double_amounts
 from tillhouse.functions.amounts import ratio
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.quantiles import WEIGHT, histogram_median, with_histogram_median
+from tillhouse.operators.quantiles import VALUES_PER_TASK, WEIGHT, split_crowded, weighted_median
 from tillhouse.plans.layers.silver import price_counts, priced_records
 from tillhouse.sources.datasets import read_records
-from tillhouse.sources.scratch import materialize_and_measure
+from tillhouse.sources.scratch import materialize, materialize_and_measure
 
 _CLIPS_PER_PASS = 6
 
@@ -19,12 +20,12 @@ _CLIPS_PER_PASS = 6
 def price_outliers(raw: DataFrame, deviations: int = 5) -> DataFrame:
     """The priced records that are off their item's median by over ``deviations`` median deviations and half of it."""
     distance = F.abs(F.col("price_per_unit") - F.col("master_price"))
-    centred = with_histogram_median(price_counts(raw), ["item"], "price_per_unit", "master_price")
-    spreads = histogram_median(
-        centred.withColumn("distance", distance), ["item", "master_price"], "distance", "median_deviation"
-    )
+    counts, records = materialize(price_counts(raw)), F.col("records")
+    centres = weighted_median(counts, ["item"], "price_per_unit", "master_price", "records")
+    distances = lookup(counts, centres, ["item"], weight=records).withColumn("distance", distance)
+    spreads = weighted_median(distances, ["item", "master_price"], "distance", "median_deviation", "records")
     return (
-        lookup(priced_records(raw), spreads, ["item"])
+        lookup(priced_records(raw), spreads, ["item"], weight=records)
         .where((distance > F.col("median_deviation") * deviations) & (distance * 2 > F.abs("master_price")))
         .select("transaction_id", "item", "location", "price_per_unit", "master_price", "median_deviation", "file_name")
     )
@@ -34,38 +35,59 @@ def _weighted_price() -> Column:
     return F.col("price_per_unit") * F.col(WEIGHT).cast("decimal(14,0)")
 
 
-def _clip_once(prices: DataFrame, deviations: float) -> DataFrame:
+def _totals_by_window(prices: DataFrame, **totals: Column) -> DataFrame:
+    """Add aggregates over each row's item, whose prices meet in one task. Further calls share that shuffle."""
+    return prices.withColumns({name: total.over(Window.partitionBy("item")) for name, total in totals.items()})
+
+
+def _totals_by_lookup(prices: DataFrame, **totals: Column) -> DataFrame:
+    """Add aggregates over each row's item, whose prices stay spread over many tasks."""
+    items = prices.groupBy("item").agg(F.count("*").alias("prices"), *(own.alias(name) for name, own in totals.items()))
+    return lookup(prices.drop(*totals), items, ["item"], weight=F.col("prices")).drop("prices")
+
+
+def _clip_once(prices: DataFrame, deviations: float, with_totals: Callable[..., DataFrame]) -> DataFrame:
     """Remove the prices that lie too far from their item's mean, and note whether the item lost any."""
-    item, weight, offset = Window.partitionBy("item"), F.col(WEIGHT), F.col("offset")
-    size = F.sum(weight).over(item)
+    weight, size = F.col(WEIGHT), F.col("size")
     # The distance from the mean times the number of prices. It is exact, so equal prices give exactly zero.
-    scaled = F.col("price_per_unit") * size.cast("decimal(14,0)") - F.sum(_weighted_price()).over(item)
+    offset = F.abs((F.col("price_per_unit") * size.cast("decimal(14,0)") - F.col("total")).cast("double"))
+    centred = with_totals(prices, size=F.sum(weight), total=F.sum(_weighted_price()))
+    reach = deviations * F.sqrt(F.col("squares") / size)
     return (
-        prices.withColumn("offset", scaled.cast("double"))
-        .withColumn("extreme", F.abs(offset) > deviations * F.sqrt(F.sum(weight * offset * offset).over(item) / size))
-        .withColumn("clipped", F.bool_or("extreme").over(item))
-        .where(~F.col("extreme"))
+        with_totals(centred, squares=F.sum(weight * offset * offset), furthest=F.max(offset))
+        .where(offset <= reach)
+        .withColumn("clipped", F.col("furthest") > reach)
         .withColumn("rounds", F.col("rounds") + F.col("clipped").cast("int"))
-        .drop("offset", "extreme")
+        .drop("size", "total", "squares", "furthest")
     )
 
 
-def clipped_prices(raw: DataFrame, deviations: float = 3.09) -> DataFrame:
-    """Describe each item's prices after removing extreme ones again and again, until none is left.
-
-    The work is done on the histogram of prices. Several repetitions share one shuffle, and the items that have
-    settled drop out before the next pass.
-    """
-    start = {"priced_records": F.sum(WEIGHT).over(Window.partitionBy("item")), "rounds": F.lit(0)}
-    active, settled = price_counts(raw).withColumns(start), []
+def _clip_until_settled(
+    prices: DataFrame, deviations: float, with_totals: Callable[..., DataFrame], clips_per_pass: int
+) -> Iterator[DataFrame]:
+    """After each pass, what is left of the items that have settled in it."""
+    active = with_totals(prices, priced_records=F.sum(WEIGHT)).withColumn("rounds", F.lit(0))
     while True:
-        for _ in range(_CLIPS_PER_PASS):
-            active = _clip_once(active, deviations)
+        for _ in range(clips_per_pass):
+            active = _clip_once(active, deviations, with_totals)
         stored, measured = materialize_and_measure(active, unsettled=F.count_if("clipped"))
-        settled.append(stored.where(~F.col("clipped")))
+        yield stored.where(~F.col("clipped"))
         if not measured["unsettled"]:
-            break
+            return
         active = stored.where("clipped")
+
+
+def clipped_prices(raw: DataFrame, deviations: float = 3.09, prices_per_task: int = VALUES_PER_TASK) -> DataFrame:
+    """Describe each item's prices after removing extreme ones again and again, until none is left.
+
+    The work is done on the histogram of prices. Several repetitions share one shuffle, and the items that have
+    settled drop out before the next pass. An item with more than ``prices_per_task`` distinct prices is clipped by
+    aggregations alone, so no task holds them all.
+    """
+    fitting, crowded = split_crowded(materialize(price_counts(raw)), "item", prices_per_task)
+    settled = list(_clip_until_settled(fitting, deviations, _totals_by_window, _CLIPS_PER_PASS))
+    if crowded is not None:
+        settled += _clip_until_settled(crowded, deviations, _totals_by_lookup, 1)
     kept = reduce(DataFrame.unionByName, settled).groupBy("item", "priced_records", "rounds").agg(
         F.sum(WEIGHT).alias("kept_records"),
         ratio(F.sum(_weighted_price()), F.sum(WEIGHT)).alias("mean_price"),

@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.columns import with_double_amounts
 from tillhouse.functions.dates import local_time
 from tillhouse.operators.expectations import expect_or_drop
-from tillhouse.operators.joins import LookupTable
+from tillhouse.operators.joins import LookupTable, with_keys
+from tillhouse.operators.quantiles import WEIGHT, weighted_median
 from tillhouse.plans.layers import silver
 from tillhouse.plans.layers.calendar import dim_calendar
 from tillhouse.plans.layers.gold import SUMMARY_KEYS, SUMMARY_MEASURES
@@ -21,6 +22,7 @@ from tillhouse.plans.upkeep.change_feeds import merge_into_summary
 from tillhouse.settings import REPORT_PERIOD, Period
 from tillhouse.sources.bin_packing import Compactor
 from tillhouse.sources.change_log import ChangeLog
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import BATCH_COLUMN, BY_BATCH, Table, Warehouse
 from tillhouse.streaming import runtime
 from tillhouse.streaming.runtime import AVAILABLE_NOW, REPLAY_BATCHES, History, Trigger
@@ -45,6 +47,16 @@ LIVE_PRICES = ChangeLog(
 )
 
 
+def _latest_tallies(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("item", "price_per_unit").agg(*(F.max(own).alias(own) for own in (WEIGHT, "last_ingest")))
+
+
+PRICE_TALLIES = ChangeLog(
+    Table("silver", "price_tallies", "How many streamed records of each item have each price", partition_by=BY_BATCH),
+    _latest_tallies,
+)
+
+
 def _price_source(warehouse: Warehouse) -> Callable[[], LookupTable]:
     """Gives the stored master prices. They are measured again only when the table has been replaced."""
     measured = lru_cache(maxsize=1)(lambda location: silver.stored_prices(warehouse))
@@ -56,7 +68,7 @@ def start_cleaning(warehouse: Warehouse, records: DataFrame, trigger: Trigger =
 
     The files of earlier batches are compacted as they pile up.
     """
-    prices = _price_source(warehouse)
+    prices, append_counts = _price_source(warehouse), runtime.appender(warehouse, BATCH_COUNTS)
     compactors = [Compactor(warehouse, table) for table in (STREAMED_SALES, STREAMED_REJECTS)]
 
     def clean(batch: DataFrame, batch_id: int) -> None:
@@ -66,7 +78,7 @@ def start_cleaning(warehouse: Warehouse, records: DataFrame, trigger: Trigger =
         warehouse.append(STREAMED_SALES, batch_id, kept)
         warehouse.append(STREAMED_REJECTS, batch_id, rejected_records(repaired))
         totals = (F.lit(count).cast("long").alias(name) for name, count in counts.get.items())
-        warehouse.append(BATCH_COUNTS, batch_id, warehouse.spark.range(1, numPartitions=1).select(*totals))
+        append_counts(warehouse.spark.range(1, numPartitions=1).select(*totals), batch_id)
         log.info("batch %d: kept %d, dropped %d", batch_id, counts.get["kept"], counts.get["dropped"])
         for compactor in compactors:
             compactor.compact_if_due(batch_id - 1)
@@ -93,18 +105,22 @@ def start_master_prices(
 ) -> list[StreamingQuery]:
     """Keep exact median prices without reading old records again.
 
-    Spark's state store holds each item's count of prices. A batch touches and stores only the items that it sold.
+    Spark's state store holds one count per item and price, so an item with millions of prices fills no task and no
+    entry of the state. A batch stores the counts that it changed, and the medians of the items that it sold.
     """
-    medians = silver.priced_records(records).groupBy("item").agg(
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY price_per_unit)").alias("master_price"),
-        F.count("*").alias("priced_records"),
-        F.max("ingest_datetime").alias("last_ingest"),
+    tallies = silver.priced_records(records).groupBy("item", "price_per_unit").agg(
+        F.count("*").alias(WEIGHT), F.max("ingest_datetime").alias("last_ingest")
     )
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        LIVE_PRICES.add(warehouse, batch_id, changed)
-
-    return [runtime.start_stream(warehouse, LIVE_PRICES.table, medians, upsert, trigger, "update")]
+        changed = materialize(changed)
+        PRICE_TALLIES.add(warehouse, batch_id, changed.hint("rebalance"))
+        counts = _latest_tallies(with_keys(PRICE_TALLIES.versions(warehouse), changed.select("item").distinct()))
+        medians = weighted_median(counts, ["item"], "price_per_unit", "master_price", "priced_records")
+        last_ingests = counts.groupBy("item").agg(F.max("last_ingest").alias("last_ingest"))
+        LIVE_PRICES.add(warehouse, batch_id, medians.join(last_ingests, "item"))
+
+    return [runtime.start_stream(warehouse, PRICE_TALLIES.table, tallies, upsert, trigger, "update")]
 
 
 def run_stream_clean_sales(
