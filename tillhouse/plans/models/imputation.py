@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_of, week_of
 from tillhouse.operators.joins import LookupTable
-from tillhouse.operators.quantiles import WEIGHT, histogram, histogram_median, overall_median
+from tillhouse.operators.quantiles import WEIGHT, histogram, histogram_median, narrowed, overall_median
 from tillhouse.plans.layers.silver import is_priced, standardize
 from tillhouse.plans.models.scores import Predictions, Score, report
 from tillhouse.sources.datasets import read_records
@@ -40,7 +40,7 @@ def _training_counts(training: DataFrame, period: str) -> DataFrame:
 
 def _median(counts: DataFrame, keys: Sequence[str], value: Column, name: str, *others: Column) -> DataFrame:
     values = counts.groupBy(*keys, value.alias("value")).agg(F.sum(WEIGHT).alias(WEIGHT))
-    return histogram_median(values, keys, "value", name, *others)
+    return histogram_median(narrowed(values, keys, "value"), keys, "value", name, *others)
 
 
 def _factor_table(counts: DataFrame, keys: Sequence[str], fitted: Column) -> LookupTable:
