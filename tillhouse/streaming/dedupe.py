@@ -1,56 +1,96 @@
-"""Drop records that are sent again soon after, so that they are not counted twice."""
+"""Drop records that are sent again soon after, so that they are not counted twice.
+
+A repeat that is dropped still restarts the horizon, which ``dropDuplicatesWithinWatermark`` cannot express. So time is
+cut into spans of one horizon. Only the first copy in a span can be kept, and it is kept unless the last copy before the
+span is near enough. What a later batch can still match is kept in a table. A state store would first have to take in
+every record of a batch, however long ago it was sent.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.columns import SALE_COLUMNS
 from tillhouse.functions.categories import is_present
 from tillhouse.functions.dates import as_instant
+from tillhouse.operators.bloom import BloomFilter
+from tillhouse.sources.scratch import materialize_and_measure
 from tillhouse.sources.warehouse import BATCH_COLUMN, BY_BATCH, Table, Warehouse
 from tillhouse.streaming import runtime
 from tillhouse.streaming.runtime import AVAILABLE_NOW, REPLAY_BATCHES, History, Trigger
 
 FIRST_SENDINGS = Table("bronze", "first_sendings", "Raw records without recent repeats", partition_by=BY_BATCH)
+RECENT_SENDINGS = Table("bronze", "recent_sendings", "When the records that can still be repeated were last sent")
 
 REPEAT_HORIZON = timedelta(days=14)
 
+_TIME = "ingest_datetime"
+_COLUMNS = [*SALE_COLUMNS, _TIME]
+
+
+def _span(time: Column, horizon: timedelta = REPEAT_HORIZON) -> Column:
+    return F.floor(F.unix_seconds(as_instant(time)) / int(horizon.total_seconds()))
+
 
-def first_sendings(records: DataFrame, horizon: timedelta = REPEAT_HORIZON) -> DataFrame:
-    """The records of a stream, in ingest order, that no equal record preceded within ``horizon``. Use update mode.
+def _first_open_span() -> Column:
+    """Aggregate: the earliest span for which records can still arrive after these."""
+    return _span(F.max(_TIME) - F.expr(f"INTERVAL {runtime.CLOCK_SLACK}"))
+
+
+def first_sendings(
+    records: DataFrame, horizon: timedelta = REPEAT_HORIZON, earlier: DataFrame | None = None
+) -> DataFrame:
+    """The records of a batch that no equal record, in it or among the ``earlier`` ones, preceded within ``horizon``.
 
-    A repeat that is dropped still restarts the horizon, which ``dropDuplicatesWithinWatermark`` cannot express. So
-    time is cut into spans of one horizon. Only the first copy in a span can be kept, and it is kept unless the last
-    copy in the span before is near enough. A window over both spans holds those two times, whatever the number of
-    copies, and the watermark discards it afterwards. Records without a usable id always pass.
+    Most records are sent once. Counting digests shows which, and only the others are shuffled and compared in full.
+    Records without a usable id always pass.
     """
-    seconds, time = int(horizon.total_seconds()), F.col("ingest_datetime")
-    has_id = is_present(F.col("transaction_id"))
-    in_later_span = F.unix_seconds("instant") - F.unix_seconds("window.start") >= seconds
-    spans = (
-        records.where(has_id)
-        .withColumns({"instant": as_instant(time), "batch": F.current_timestamp()})
-        .withWatermark("instant", runtime.CLOCK_SLACK)
-        .withColumn("window", F.window("instant", f"{2 * seconds} seconds", f"{seconds} seconds"))
-        .groupBy("window", *SALE_COLUMNS)
-        .agg(
-            F.min(F.when(in_later_span, time)).alias("ingest_datetime"),
-            F.max(F.when(~in_later_span, time)).alias("sent_before"),
-            F.min(F.when(in_later_span, F.col("batch"))).alias("first_batch"),
-        )
+    time, has_id, is_new = F.col(_TIME), is_present(F.col("transaction_id")), F.col("is_new")
+    sendings = records.where(has_id).select(*_COLUMNS, F.lit(True).alias("is_new"))
+    if earlier is not None:
+        sendings = sendings.union(earlier.select(*_COLUMNS, F.lit(False)))
+    sendings = sendings.withColumn("digest", F.xxhash64(*SALE_COLUMNS))
+    shared = sendings.groupBy("digest").count().where("count > 1").select("digest")
+    shared, measured = materialize_and_measure(shared, size=F.count("*"))
+    suspects, unique = BloomFilter(shared, ["digest"], measured["size"]).split(sendings)
+
+    spans = suspects.groupBy(*SALE_COLUMNS, _span(time, horizon).alias("span")).agg(
+        F.min(time).alias(_TIME), F.max(time).alias("last_sent"), F.bool_and(is_new).alias("is_new")
     )
-    # In a stream the current timestamp names the batch, and is the same when the batch is run again after a stop.
-    is_new = F.col("first_batch") == F.current_timestamp()
-    is_repeat = (time - F.col("sent_before") <= F.lit(horizon)).eqNullSafe(True)
-    columns = [*SALE_COLUMNS, time]
-    return spans.where(is_new & ~is_repeat).select(columns).unionByName(records.where(~has_id).select(columns))
+    sent_before = F.lag("last_sent").over(Window.partitionBy(*SALE_COLUMNS).orderBy("span"))
+    judged = spans.withColumn("is_repeat", (time - sent_before <= F.lit(horizon)).eqNullSafe(True))
+    kept = unique.where(is_new).select(_COLUMNS).union(judged.where(is_new & ~F.col("is_repeat")).select(_COLUMNS))
+    return kept.union(records.where(~has_id).select(_COLUMNS))
 
 
 def start_dedupe(warehouse: Warehouse, records: DataFrame, trigger: Trigger = AVAILABLE_NOW) -> list[StreamingQuery]:
-    """Append the records that are no recent repeat, each in the batch that brought it."""
-    return [runtime.append_stream(warehouse, FIRST_SENDINGS, first_sendings(records), trigger, "update")]
+    """Append the records, in ingest order, that are no recent repeat, each in the batch that brought it.
+
+    Those of a span that an earlier batch has closed can no longer be judged. They are left out and counted as late.
+    """
+    append, too_late = runtime.appender(warehouse, FIRST_SENDINGS), {}
+    has_id, span = is_present(F.col("transaction_id")), _span(F.col(_TIME))
+
+    def dedupe(batch: DataFrame, batch_id: int) -> None:
+        done = warehouse.next_batch(RECENT_SENDINGS)
+        # The recent sendings are stored last, so a batch that is among them has been appended.
+        if batch_id < done:
+            return
+        recent = warehouse.read(RECENT_SENDINGS) if done else batch.select(_COLUMNS).limit(0)
+        [was_open] = recent.agg(_first_open_span()).first()
+        is_late = has_id & (span < F.lit(was_open).cast("long")).eqNullSafe(True)
+        is_open, too_late[batch_id] = batch.where(has_id).agg(_first_open_span(), F.count_if(is_late)).first()
+        timely = batch.where(~is_late).select(_COLUMNS)
+        append(first_sendings(timely, earlier=recent), batch_id)
+
+        oldest_needed = F.greatest(F.lit(was_open), F.lit(is_open)).cast("long") - 1
+        needed = timely.where(has_id).union(recent).where(span >= oldest_needed)
+        latest = needed.groupBy(*SALE_COLUMNS, span).agg(F.max(_TIME).alias(_TIME))
+        warehouse.replace(RECENT_SENDINGS, latest.select(_COLUMNS), batch_id)
+
+    return [runtime.start_stream(warehouse, FIRST_SENDINGS, records, dedupe, trigger, too_late=too_late)]
 
 
 def run_stream_dedupe(
