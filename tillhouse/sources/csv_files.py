@@ -9,6 +9,7 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from math import ceil
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql.types import StringType, StructType
 from tillhouse.functions.delimited import field_at, first_line, fold_name, folded, is_blank, plain_text, split_fields
 from tillhouse.functions.parsing import evaluated_once
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.folders import arrow_uri, data_files, qualified
+from tillhouse.sources.folders import arrow_uri, qualified
 from tillhouse.sources.scratch import materialize
 
 CORRUPT_RECORD = "corrupt_record"
@@ -30,6 +31,10 @@ HEAD_BYTES = 256 * 1024
 TINY_FILE_BYTES = 2 * 1024 * 1024
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
+# Spark gives a task some dozens of files at most, however tiny. Here it gets this many bytes, with a toll for each file.
+_TASK_BYTES, _OPENING_BYTES = 32 * 1024 * 1024, 16 * 1024
+_COMPRESSED = r"(?i)\.(?:gz|gzip|bz2|deflate|lz4|lzo|lzo_deflate|snappy|zst|zstd|br|xz)\z"
+
 _RESERVED_NAMES = (CORRUPT_RECORD, OTHER_FIELDS, "file_name", "ingest_datetime", "batch_id")
 # What reads as an escape, and what Spark would take for a variable in a table definition.
 _NEEDS_ESCAPE = re.compile(r"%(?=[0-9A-Fa-f]{2})|\$(?=\{)")
@@ -227,7 +232,8 @@ def _heads(listing: DataFrame) -> DataFrame:
 class CsvFolder(CsvFiles):
     """All files below a path, named by their full URI. Small ones are read whole and large ones in blocks.
 
-    To find the header of a plain ``.csv`` file above ``head_bytes``, only its first lines are read.
+    To find the header of a plain ``.csv`` file above ``head_bytes``, only its first lines are read. Every listing of the
+    folder ends up on the driver, so one serves all scans. Only compressed and large files need another.
     """
 
     def __init__(
@@ -236,21 +242,29 @@ class CsvFolder(CsvFiles):
         def scan(whole: bool) -> DataFrame:
             return spark.read.text(path, wholetext=whole, recursiveFileLookup=True)
 
-        listing = data_files(spark, path, recursive=True)
-        mean, largest = listing.agg(F.avg("length"), F.max("length")).first()
+        size, name = F.col("_metadata.file_size"), F.col("_metadata.file_name")
+        is_whole, is_compressed = size <= whole_file_bytes, name.rlike(_COMPRESSED)
+        listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+        cores = spark.sparkContext.defaultParallelism
+        sizes = listing.select("length", (is_whole & is_compressed).alias("compressed")).coalesce(cores)
+        files, mean, largest, compressed = sizes.agg(
+            F.count("*"), F.avg("length"), F.max("length"), F.count_if("compressed")
+        ).first()
         self.mean_file_bytes = mean or 0
+        tasks = max(cores, ceil(files * (self.mean_file_bytes + _OPENING_BYTES) / _TASK_BYTES))
 
-        def whole(which: Column) -> WholeFiles:
-            files = scan(whole=True).where(which)
-            return WholeFiles(files.select(source_file().alias("file_name"), F.col("value").alias("content")))
+        def whole(scanned: DataFrame, content: Column) -> WholeFiles:
+            return WholeFiles(scanned.select(source_file().alias("file_name"), content.alias("content")).coalesce(tasks))
 
-        size = F.col("_metadata.file_size")
-        self._parts: list[CsvFiles] = [whole(size <= whole_file_bytes)]
+        is_plain, text = is_whole & ~is_compressed, F.col("content").cast("string")
+        self._parts: list[CsvFiles] = [whole(listing.where(is_plain), text)]
         self._headers = self._parts[:]
         if (largest or 0) > head_bytes and _opens_in_tasks(qualified(spark, path)):
-            is_long = size.between(head_bytes + 1, whole_file_bytes) & F.lower("_metadata.file_name").endswith(".csv")
-            long_files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).where(is_long)
-            self._headers = [whole((size <= whole_file_bytes) & ~is_long), WholeFiles(_heads(long_files))]
+            is_long = size.between(head_bytes + 1, whole_file_bytes) & F.lower(name).endswith(".csv")
+            self._headers = [whole(listing.where(is_plain & ~is_long), text), WholeFiles(_heads(listing.where(is_long)))]
+        if compressed:
+            self._parts.append(whole(scan(whole=True).where(is_whole & is_compressed), F.col("value")))
+            self._headers.append(self._parts[-1])
         if (largest or 0) > whole_file_bytes:
             self._parts.append(SplitFiles(scan_lines(scan(whole=False).where(size > whole_file_bytes))))
             self._headers.append(self._parts[-1])
