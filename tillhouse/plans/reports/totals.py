@@ -1,6 +1,6 @@
 """Totals for dashboards: by time level, by payment method, and estimates that are too costly to count exactly."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.columns import with_double_amounts
@@ -18,17 +18,35 @@ SKETCH_BITS = 14
 
 
 def sales_rollup(sales: DataFrame) -> DataFrame:
-    """Totals by month, quarter, year and all time, for each location and, with a null location, for the chain."""
-    month, levels = F.col("sale_month"), ["year", "quarter", "month"]
-    # The eight groupings are applied to totals per item and month, not to every sale.
-    base = sales.groupBy("location", "item", month_of("transaction_date").alias("sale_month")).agg(*sales_measures())
-    base = base.withColumns({"year": F.year(month), "quarter": F.quarter(month), "month": F.month(month)})
-    groupings = [levels[:depth] + place for depth in range(4) for place in (["location"], [])]
-    totals = base.groupingSets(groupings, *levels, "location").agg(
-        *(F.sum(name).alias(name) for name in SUMMARY_MEASURES), F.count_distinct("item").alias("distinct_items")
+    """Totals by month, quarter, year and all time, for each location and, with a null location, for the chain.
+
+    An item counts towards a period in the first month of it in which it was sold. So distinct items add up like the
+    other measures, and the four levels are taken from one row per place and month.
+    """
+    month, before, levels = F.col("sale_month"), F.col("sold_before"), ["year", "quarter", "month"]
+    keys, place = ["item", "sale_month"], ["is_chain", "location"]
+    dated = sales.withColumn("sale_month", month_of("transaction_date"))
+    per_item = dated.groupingSets([[*keys, "location"], keys], *keys, "location").agg(
+        *sales_measures(), F.grouping("location").alias("is_chain")
+    )
+    per_item = per_item.withColumn("sold_before", F.lag(month).over(Window.partitionBy(*place, "item").orderBy(month)))
+    is_first = {level: ~F.trunc(before, level).eqNullSafe(F.trunc(month, level)) for level in levels}
+    is_first["all"] = before.isNull()
+    sums = [F.sum(name).alias(name) for name in SUMMARY_MEASURES]
+    monthly = per_item.groupBy(*place, month).agg(
+        *sums, *(F.count(F.when(first, F.col("item"))).alias(f"new_in_{level}") for level, first in is_first.items())
     )
-    finest = F.coalesce(*(F.when(F.col(level).isNotNull(), level) for level in reversed(levels)), F.lit("all"))
-    return totals.select(finest.alias("time_level"), "*")
+    monthly = monthly.withColumns({"year": F.year(month), "quarter": F.quarter(month), "month": F.month(month)})
+    totals = monthly.groupingSets([levels[:depth] + place for depth in range(4)], *levels, *place).agg(
+        *sums, *(F.sum(f"new_in_{level}").alias(f"new_in_{level}") for level in is_first)
+    )
+
+    def at_finest(value_at):
+        chosen = (F.when(F.col(level).isNotNull(), value_at(level)) for level in reversed(levels))
+        return F.coalesce(*chosen, value_at("all"))
+
+    items = at_finest(lambda level: F.col(f"new_in_{level}")).alias("distinct_items")
+    return totals.select(at_finest(F.lit).alias("time_level"), *levels, "location", *SUMMARY_MEASURES, items)
 
 
 def payment_mix(sales: DataFrame) -> DataFrame:
