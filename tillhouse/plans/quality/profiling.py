@@ -44,6 +44,9 @@ def column_profile(raw: DataFrame, columns: Sequence[str] = tuple(SALE_COLUMNS))
     text, count = F.col("raw_value"), F.col("occurrences")
     names = raw.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
     top = F.min(F.when(text.isNotNull(), F.struct((-count).alias("negated"), text)))
+    # With a set among its aggregates, Spark keeps the few groups as objects. For the text in ``top`` it would otherwise
+    # sort all distinct values of a task.
+    lengths = F.collect_set(F.length(text))
     return (
         value_counts(raw, columns)
         .unionByName(names, allowMissingColumns=True)
@@ -54,7 +57,7 @@ def column_profile(raw: DataFrame, columns: Sequence[str] = tuple(SALE_COLUMNS))
             sum_or_zero(count, F.col("junk")).alias("unreadable_values"),
             sum_or_zero(count, text.startswith(" ") | text.endswith(" ")).alias("padded_values"),
             F.count(text).alias("distinct_values"),
-            F.max(F.length(text)).alias("max_length"),
+            F.array_max(lengths).alias("max_length"),
             top["raw_value"].alias("top_value"),
             (-top["negated"]).alias("top_count"),
         )
