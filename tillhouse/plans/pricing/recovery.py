@@ -7,7 +7,7 @@ from tillhouse.columns import with_double_amounts
 from tillhouse.functions.categories import UNKNOWN
 from tillhouse.functions.dates import month_of
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.quantiles import WEIGHT, histogram, histogram_median
+from tillhouse.operators.quantiles import WEIGHT, histogram, with_positions
 from tillhouse.plans.layers.silver import master_prices, standardize
 from tillhouse.sources.datasets import read_records
 from tillhouse.sources.scratch import materialize
@@ -32,12 +32,14 @@ def price_as_of(raw: DataFrame) -> DataFrame:
     masters = master_prices(counts.groupBy("item", price).agg(F.sum(WEIGHT).alias(WEIGHT))).drop("records")
 
     both = counts.dropna(subset="location").unionByName(asked.select(day_keys).distinct(), allowMissingColumns=True)
-    wanted = F.bool_or(price.isNull()).alias("wanted")
-    days = histogram_median(both.repartition(*keys), day_keys, "price_per_unit", "store_price", wanted)
-    evidence = F.struct("store_price", F.col("transaction_date").alias("price_date"))
+    # Each day's median is marked where it stands, so both windows run over the rows of one sort.
+    days = with_positions(both.repartition(*keys), day_keys, "price_per_unit")
+    reached, size = 2 * F.col("_position"), F.col("_size")
+    is_median = (reached >= size) & (reached - 2 * F.col(WEIGHT) < size)
+    evidence = F.struct(price.alias("store_price"), F.col("transaction_date").alias("price_date"))
     so_far = Window.partitionBy(keys).orderBy("transaction_date")
-    known = days.withColumn("last", F.last(F.when(F.col("store_price").isNotNull(), evidence), True).over(so_far))
-    last_prices = known.where(F.col("wanted") & F.col("last").isNotNull()).select(*day_keys, "last.*")
+    known = days.withColumn("last", F.last(F.when(is_median, evidence), True).over(so_far))
+    last_prices = known.where(price.isNull() & F.col("last").isNotNull()).select(*day_keys, "last.*")
 
     gaps = lookup(gaps, last_prices, day_keys)
     source = F.when(F.col("store_price").isNotNull(), "store").when(F.col("master_price").isNotNull(), "master")
