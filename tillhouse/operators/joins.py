@@ -12,6 +12,8 @@ from tillhouse.operators.bloom import MAX_KEYS, BloomFilter
 from tillhouse.sources.scratch import materialize, materialize_and_measure
 
 HOT_KEY_SAMPLE = 0.01
+# A task can hash a table of this size even if all of it falls to that task.
+HASHED_TABLE_BYTES = 64 * 1024 * 1024
 
 _WEIGHT, _WAYS, _SALT = "_lookup_weight", "_lookup_ways", "_lookup_salt"
 
@@ -21,7 +23,8 @@ class LookupTable:
 
     Within the session's broadcast threshold it is broadcast, and the other rows are not shuffled at all. Beyond it,
     both sides are shuffled once, and a key with more rows than a task's share is salted over several tasks. Where few
-    rows are expected to match, a Bloom filter keeps the others out of that shuffle. The result is always the same.
+    rows are expected to match, a Bloom filter keeps the others out of that shuffle. Up to ``HASHED_TABLE_BYTES`` the
+    shuffled rows stream past the table, so a task neither holds nor sorts them. The result is always the same.
     """
 
     def __init__(
@@ -47,7 +50,8 @@ class LookupTable:
         else:
             stored, self.measured = materialize_and_measure(table, **aggregates)
         self.rows = stored.drop(_WEIGHT)
-        self.is_small = (self.measured.pop("_bytes") or 0) <= _broadcast_limit(table.sparkSession)
+        self._bytes = self.measured.pop("_bytes") or 0
+        self.is_small = self._bytes <= _broadcast_limit(table.sparkSession)
         self._keys, self._hot = self.measured.pop("_keys"), None
         if weight is not None:
             self._hot = _hot_keys(stored, self.on, self.measured.pop("_total"), self.measured.pop("_heaviest"))
@@ -97,6 +101,8 @@ class LookupTable:
         salted = _with_ways(rows, hot, on).withColumn(_SALT, salt).drop(_WAYS)
         every_salt = F.explode(F.sequence(F.lit(0).cast("long"), ways - 1))
         copies = _with_ways(table, hot, on).withColumn(_SALT, every_salt).drop(_WAYS)
+        if self._bytes <= HASHED_TABLE_BYTES:
+            copies = copies.hint("shuffle_hash")
         return salted.join(copies, [*on, _SALT], "left").drop(_SALT)
 
     def holding(self, rows: DataFrame) -> DataFrame:
