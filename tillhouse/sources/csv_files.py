@@ -22,6 +22,7 @@ from pyspark.sql.types import StringType, StructType
 from tillhouse.functions.delimited import field_at, first_line, fold_name, folded, is_blank, plain_text, split_fields
 from tillhouse.functions.parsing import evaluated_once
 from tillhouse.operators.joins import lookup
+from tillhouse.sources.crowded_folders import DRIVER_FILES, CrowdedFolder, is_crowded
 from tillhouse.sources.folders import arrow_uri, qualified
 from tillhouse.sources.scratch import materialize
 
@@ -324,12 +325,23 @@ class CsvFolder(_InParts):
 
     To find the header of a plain ``.csv`` file above ``head_bytes``, only its first lines are read. Every listing by
     Spark ends up on the driver, so one serves all scans. Only compressed and large files need another.
+
+    A folder of more than ``driver_files`` is listed by tasks instead, and its listing stays in a table. Spark lists it
+    only if Python cannot open its store, or if that many of its files are compressed or large.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES, head_bytes: int = HEAD_BYTES
+        self,
+        spark: SparkSession,
+        path: str,
+        whole_file_bytes: int = WHOLE_FILE_BYTES,
+        head_bytes: int = HEAD_BYTES,
+        driver_files: int = DRIVER_FILES,
     ) -> None:
-        sizes = self._scan(spark, path, whole_file_bytes, head_bytes)
+        if is_crowded(spark, path, driver_files):
+            sizes = self._open_in_tasks(spark, path, whole_file_bytes, driver_files)
+        else:
+            sizes = self._scan(spark, path, whole_file_bytes, head_bytes)
         self.mean_file_bytes = sizes.mean
 
     def _scan(self, spark: SparkSession, path: str, whole_file_bytes: int, head_bytes: int) -> _Sizes:
@@ -345,6 +357,16 @@ class CsvFolder(_InParts):
             self._headers = [short, WholeFiles(_heads(listing.where(is_long))), *others]
         return sizes
 
+    def _open_in_tasks(self, spark: SparkSession, path: str, whole_file_bytes: int, driver_files: int) -> _Sizes:
+        folder, is_plain = CrowdedFolder(spark, path), _is_plain(whole_file_bytes)
+        sizes, paths = _Sizes.of(folder.files, whole_file_bytes), path
+        if 0 < sizes.compressed + sizes.large <= driver_files:
+            paths = [_without_wildcards(folder.spark_path(row.path)) for row in folder.files.where(~is_plain).collect()]
+        plain, others = folder.files.where(is_plain), _not_plain(spark, paths, sizes, whole_file_bytes)
+        self._parts = [WholeFiles(folder.read(plain, sizes.tasks, lambda file: file.read())), *others]
+        self._headers = [WholeFiles(folder.read(plain, sizes.tasks, _head)), *others]
+        return sizes
+
     def balanced(self, records: DataFrame) -> DataFrame:
         """Prepare records of this folder to be written in files of a useful size.
 
