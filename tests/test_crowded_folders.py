@@ -1,8 +1,11 @@
 """A crowded folder is listed and opened by tasks. The files, and their damage, are made up."""
 
 import gzip
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import DataFrameReader
 
 from tests.compare import rows_of
@@ -52,3 +55,19 @@ def test_wildcards_single_files_and_the_output_of_streams_are_left_to_spark(spar
     assert not is_crowded(spark, f"{tmp_path}/*.csv", 0) and not is_crowded(spark, f"{tmp_path}/a.csv", 0)
     (tmp_path / "_spark_metadata").mkdir()
     assert not is_crowded(spark, str(tmp_path), 0)
+
+
+def test_the_tasks_do_not_need_the_library(spark, tmp_path, monkeypatch):
+    def spying(rows, function, schema):
+        functions.append(function)
+        return map_in_arrow(rows, function, schema)
+
+    frame_type = type(spark.range(0))
+    functions, map_in_arrow = [], frame_type.mapInArrow
+    monkeypatch.setattr(frame_type, "mapInArrow", spying)
+    (tmp_path / "a.csv").write_text("u\n1\n")
+    for driver_files in (0, 1):
+        CsvFolder(spark, str(tmp_path), head_bytes=1, driver_files=driver_files)
+    script = "import pickle, sys; sys.modules['tillhouse'] = None; pickle.load(sys.stdin.buffer)"
+    assert len(functions) == 4
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(functions), check=True)

@@ -5,7 +5,7 @@ driver learns only its totals. This needs a store that ``pyarrow.fs`` can open.
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import reduce
 from urllib.parse import quote
 
@@ -26,11 +26,15 @@ _HIDDEN = r"\A(?:\.|_[^=]*\Z)|\._COPYING_\Z"
 _ESCAPED = r"[^A-Za-z0-9_!.~'()*,;:$&+=/@\xa0-\U0010ffff-]|\s"
 
 
-def _entries(system: FileSystem, folder: str) -> Iterator[FileInfo]:
-    """The visible subfolders of a folder, and its visible files that are not empty."""
-    for entry in system.get_file_info(FileSelector(folder)):
-        if (entry.type == FileType.Directory or entry.size) and not re.search(_HIDDEN, entry.base_name):
-            yield entry
+def _lister() -> Callable[[FileSystem, str], list[FileInfo]]:
+    """Lists the visible subfolders and non-empty files. As a closure, it runs in tasks that lack this library."""
+    hidden = re.compile(_HIDDEN)
+
+    def entries_of(system, folder):
+        visible = (entry for entry in system.get_file_info(FileSelector(folder)) if not hidden.search(entry.base_name))
+        return [entry for entry in visible if entry.size or entry.type.name == "Directory"]
+
+    return entries_of
 
 
 def is_crowded(spark: SparkSession, path: str, most: int = DRIVER_FILES) -> bool:
@@ -41,7 +45,7 @@ def is_crowded(spark: SparkSession, path: str, most: int = DRIVER_FILES) -> bool
         # Of the files that a stream has written, only those in its log count, and Spark knows how to read that.
         waiting, seen = [root] if top.type == FileType.Directory and log.type == FileType.NotFound else [], 0
         while waiting and seen <= most:
-            entries = list(_entries(system, waiting.pop()))
+            entries = _lister()(system, waiting.pop())
             waiting += (entry.path for entry in entries if entry.type == FileType.Directory)
             seen += len(entries)
         return seen > most
@@ -56,12 +60,13 @@ class CrowdedFolder:
         self._folder = qualified(spark, path).rstrip("/")
         self._uri = uri = arrow_uri(qualified(spark, path))
         self._root = FileSystem.from_uri(uri)[1].rstrip("/")
+        entries_of = _lister()
 
         def list_folders(batches):
             system = FileSystem.from_uri(uri)[0]
             for batch in batches:
                 for folder in batch["path"].to_pylist():
-                    if entries := list(_entries(system, folder)):
+                    if entries := entries_of(system, folder):
                         lengths = pa.array([entry.size if entry.is_file else None for entry in entries], pa.int64())
                         yield pa.record_batch({"path": [entry.path for entry in entries], "length": lengths})
 

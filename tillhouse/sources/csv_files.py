@@ -7,7 +7,7 @@ different headers. For files that share a header, ``read_uniform_csv`` is simple
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from math import ceil
 from typing import NamedTuple
@@ -36,7 +36,6 @@ WHOLE_FILE_BYTES = 16 * 1024 * 1024
 # Spark gives a task some dozens of files at most, however tiny. Here it gets this many bytes, with a toll for each file.
 _TASK_BYTES, _OPENING_BYTES = 32 * 1024 * 1024, 16 * 1024
 _COMPRESSED = r"(?i)\.(?:gz|gzip|bz2|deflate|lz4|lzo|lzo_deflate|snappy|zst|zstd|br|xz)\z"
-_THROUGH_HEADER = re.compile(rb"(?:\xef\xbb\xbf)?+[ \r\n]*+[^\r\n]++[\r\n]")
 
 _RESERVED_NAMES = (CORRUPT_RECORD, OTHER_FIELDS, "file_name", "ingest_datetime", "batch_id")
 # What reads as an escape, and what Spark would take for a variable in a table definition.
@@ -213,16 +212,22 @@ def _opens_in_tasks(path: str) -> bool:
         return False
 
 
-def _head(file: pa.NativeFile) -> bytes:
-    """The content of a file as far as the end of its header at least."""
-    head = b""
-    while not _THROUGH_HEADER.match(head) and (more := file.read(max(len(head), 4096))):
-        head += more
-    return head
+def _head_reader() -> Callable[[pa.NativeFile], bytes]:
+    """Reads a file as far as the end of its header at least. As a closure, it runs in tasks that lack this library."""
+    through_header = re.compile(rb"(?:\xef\xbb\xbf)?+[ \r\n]*+[^\r\n]++[\r\n]")
+
+    def read_head(file):
+        head = b""
+        while not through_header.match(head) and (more := file.read(max(len(head), 4096))):
+            head += more
+        return head
+
+    return read_head
 
 
 def _heads(listing: DataFrame) -> DataFrame:
     """For each listed file, its ``file_name``, and its ``content`` as far as the end of its header at least."""
+    read_head = _head_reader()
 
     def read_heads(batches):
         for batch in batches:
@@ -230,7 +235,7 @@ def _heads(listing: DataFrame) -> DataFrame:
             for uri in batch["file_name"].to_pylist():
                 system, path = FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
                 with system.open_input_file(path) as file:
-                    heads.append(_head(file).decode(errors="replace"))
+                    heads.append(read_head(file).decode(errors="replace"))
             yield batch.append_column("content", pa.array(heads, pa.string()))
 
     return listing.select(source_file().alias("file_name")).mapInArrow(read_heads, "file_name string, content string")
@@ -364,7 +369,7 @@ class CsvFolder(_InParts):
             paths = [_without_wildcards(folder.spark_path(row.path)) for row in folder.files.where(~is_plain).collect()]
         plain, others = folder.files.where(is_plain), _not_plain(spark, paths, sizes, whole_file_bytes)
         self._parts = [WholeFiles(folder.read(plain, sizes.tasks, lambda file: file.read())), *others]
-        self._headers = [WholeFiles(folder.read(plain, sizes.tasks, _head)), *others]
+        self._headers = [WholeFiles(folder.read(plain, sizes.tasks, _head_reader())), *others]
         return sizes
 
     def balanced(self, records: DataFrame) -> DataFrame:
