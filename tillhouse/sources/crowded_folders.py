@@ -38,19 +38,33 @@ def _lister() -> Callable[[FileSystem, str], list[FileInfo]]:
 
 
 def is_crowded(spark: SparkSession, path: str, most: int = DRIVER_FILES) -> bool:
-    """Whether a path is a folder that Python can open and that has over ``most`` entries. The search ends there."""
+    """Whether a path is a folder that Python can open and that has over ``most`` entries. The search ends there.
+
+    A task does the counting, because each folder is listed whole, and a single one may hold all the files.
+    """
+    uri, entries_of = arrow_uri(qualified(spark, path)), _lister()
+
+    def has_more(folder):
+        waiting, seen = [folder], 0
+        try:
+            store = FileSystem.from_uri(uri)[0]
+            while waiting and seen <= most:
+                entries = entries_of(store, waiting.pop())
+                waiting += (entry.path for entry in entries if not entry.is_file)
+                seen += len(entries)
+        except (OSError, pa.ArrowException):
+            return False
+        return seen > most
+
     try:
-        system, root = FileSystem.from_uri(arrow_uri(qualified(spark, path)))
+        system, root = FileSystem.from_uri(uri)
         top, log = system.get_file_info([root, f"{root}/{_SINK_LOG}"])
-        # Of the files that a stream has written, only those in its log count, and Spark knows how to read that.
-        waiting, seen = [root] if top.type == FileType.Directory and log.type == FileType.NotFound else [], 0
-        while waiting and seen <= most:
-            entries = _lister()(system, waiting.pop())
-            waiting += (entry.path for entry in entries if entry.type == FileType.Directory)
-            seen += len(entries)
-        return seen > most
     except (OSError, pa.ArrowException):
         return False
+    # Of the files that a stream has written, only those in its log count, and Spark knows how to read that.
+    if top.type != FileType.Directory or log.type != FileType.NotFound:
+        return False
+    return spark.range(1, numPartitions=1).select(F.udf(has_more, "boolean")(F.lit(root))).first()[0]
 
 
 class CrowdedFolder:
