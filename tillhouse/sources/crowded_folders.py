@@ -27,12 +27,12 @@ _ESCAPED = r"[^A-Za-z0-9_!.~'()*,;:$&+=/@\xa0-\U0010ffff-]|\s"
 
 
 def _lister() -> Callable[[FileSystem, str], list[FileInfo]]:
-    """Lists the visible subfolders and non-empty files. As a closure, it runs in tasks that lack this library."""
+    """Lists the visible subfolders and files. As a closure, it runs in tasks that lack this library."""
     hidden = re.compile(_HIDDEN)
 
     def entries_of(system, folder):
         visible = (entry for entry in system.get_file_info(FileSelector(folder)) if not hidden.search(entry.base_name))
-        return [entry for entry in visible if entry.size or entry.type.name == "Directory"]
+        return [entry for entry in visible if entry.is_file or entry.type.name == "Directory"]
 
     return entries_of
 
@@ -40,7 +40,8 @@ def _lister() -> Callable[[FileSystem, str], list[FileInfo]]:
 def is_crowded(spark: SparkSession, path: str, most: int = DRIVER_FILES) -> bool:
     """Whether a path is a folder that Python can open and that has over ``most`` entries. The search ends there.
 
-    A task does the counting, because each folder is listed whole, and a single one may hold all the files.
+    A task does the counting, because each folder is listed whole, and a single one may hold all the files. Empty files
+    count too: Spark's readers gather them on the driver before they skip them.
     """
     uri, entries_of = arrow_uri(qualified(spark, path)), _lister()
 
@@ -90,7 +91,7 @@ class CrowdedFolder:
             dealt = folders.repartition(min(count, spark.sparkContext.defaultParallelism)) if count > 1 else folders
             entries = dealt.mapInArrow(list_folders, "path string, length long")
             level, measured = materialize_and_measure(entries, folders=F.count_if(is_folder))
-            levels.append(level.where(~is_folder))
+            levels.append(level.where(F.col("length") > 0))
             folders, count = level.where(is_folder).select("path"), measured["folders"]
         self.files = reduce(DataFrame.union, levels)
 
