@@ -13,6 +13,7 @@ from tillhouse.sources.crowded_folders import is_crowded
 
 LOADS = [
     "csv_typed_load",
+    "full_refresh",
 ]
 CONTENTS = {
     "a.csv": "Item,Quantity,Price Per Unit,Transaction Date\nTea,2,1.5,2024-03-01\nTea,1\n",
