@@ -15,6 +15,7 @@ LOADS = [
     "csv_typed_load",
     "full_refresh",
     "csv_permissive",
+    "csv_scan",
 ]
 CONTENTS = {
     "a.csv": "Item,Quantity,Price Per Unit,Transaction Date\nTea,2,1.5,2024-03-01\nTea,1\n",
