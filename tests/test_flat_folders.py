@@ -16,6 +16,7 @@ LOADS = [
     "full_refresh",
     "csv_permissive",
     "csv_scan",
+    "file_lineage",
 ]
 CONTENTS = {
     "a.csv": "Item,Quantity,Price Per Unit,Transaction Date\nTea,2,1.5,2024-03-01\nTea,1\n",
